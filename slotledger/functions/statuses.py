@@ -40,6 +40,18 @@ def canonical_status(status: Column, reason: Column, has_link: Column) -> Column
     )
 
 
+def reschedule_signals() -> dict[str, Column]:
+    """The never-null flags for a row with raw_status and the two link columns."""
+    keyed = is_true(F.col("raw_status") == "rescheduled")
+    linked = F.col("rescheduled_to_id").isNotNull()
+    return {
+        "has_rescheduled_status": keyed,
+        "has_rescheduled_to_link": linked,
+        "is_reschedule_target": F.col("rescheduled_from_id").isNotNull(),
+        "is_confirmed_reschedule_origin": linked & keyed,
+    }
+
+
 def final_status(canonical: Column, is_chain_validated: Column) -> Column:
     """A move only stands if the slot it names points back; otherwise it needs review."""
     unproven_move = (canonical == "rescheduled") & ~is_true(is_chain_validated)
@@ -51,6 +63,16 @@ def is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def is_keyed(*words: str) -> Column:
+    """Whether the desk keyed one of these status words; null without a status."""
+    return F.col("raw_status").isin(*words)
+
+
+def is_keyed_no_show() -> Column:
+    """What the operations dashboard counts: any no-show spelling, moved visit or not."""
+    return is_keyed(*NO_SHOW_SPELLINGS)
+
+
 def is_flagged() -> Column:
     return F.col("final_status") == FLAGGED
 

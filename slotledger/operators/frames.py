@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slotledger.sources.files import Location, scratch_path
+from slotledger.sources.files import scratch_path
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +30,15 @@ def literal_rows(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def one_row_each(alternatives: Iterable[Mapping[str, object]]) -> Column:
+    """Generator: turn every row into one row per mapping of column names to values."""
+    structs = [
+        F.struct(*[F.lit(value).alias(name) for name, value in columns.items()])
+        for columns in alternatives
+    ]
+    return F.inline(F.array(*structs))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder and read them back.
 
@@ -39,7 +48,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    Location(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -43,9 +43,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``left`` to ``right``, which holds each key at most once, whatever the skew of ``left``.
 
-    If either side is below Spark's broadcast threshold, a plain join is safe. Beyond it, the
-    rows of the commonest left keys (null included) are spread by a hash of ``spread_by``, and
-    only those keys' right rows are repeated to meet them.
+    A side within Spark's broadcast threshold spares the other its shuffle: a small ``right`` is
+    broadcast, and a small ``left`` filters ``right`` in the scan. Beyond the threshold, the rows
+    of the commonest left keys (null included) are spread by a hash of ``spread_by``, and only
+    those keys' right rows are repeated to meet them.
 
     Args:
         how: left, inner, semi or anti.
@@ -55,12 +56,13 @@ def lookup(
             broadcast.
         keys_from: a frame with the same keys as ``left`` that is cheaper to sample.
     """
-    if is_small(right) or is_small(left):
-        return join_on(left, right, on, how, null_safe)
-    if likely_small:
+    if likely_small and not is_small(right):
         right = materialize(right)
-        if is_small(right):
-            return join_on(left, right, on, how, null_safe)
+    if is_small(right):
+        return join_on(left, right, on, how, null_safe)
+    if is_small(left):
+        wanted = join_on(right, left.select(*on), on, "semi", null_safe)
+        return join_on(left, wanted, on, how, null_safe)
 
     is_hot = _hot_key_test(left if keys_from is None else keys_from, on)
     ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,87 +1,105 @@
-"""Running aggregates within a key that is too big for one task.
+"""Running aggregates and as-of joins within a key that is too big for one task.
 
 A window ``partitionBy(patient_id)`` sorts all rows of a patient in one task, and the placeholder
 patient may hold a third of the table. Here the sorted rows are cut into blocks of equal size
-regardless of the key. Each block runs its own window and adds what earlier blocks carry over.
+regardless of the key. Each block runs its own window and adds what the other blocks carry over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotledger.operators.frames import materialize
+from slotledger.operators.frames import materialize, union_all
 from slotledger.operators.joins import join_on
 
 _BLOCK = "_block"
 
 
 @dataclass(frozen=True)
-class Preceding:
-    """An aggregate of ``value`` over the rows of the key that come before the current one."""
+class Running:
+    """An aggregate of ``value`` over the key's rows on one side of the current row."""
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
+    direction: Callable[[Column | str], Column] = F.asc
 
-    @classmethod
-    def sum(cls, value: Column | str) -> Preceding:
-        """The sum, 0 on a key's first row."""
-        return cls(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    def over(self, value: Column | str, key: Sequence[str], order: Sequence[Column | str]) -> Column:
+        window = Window.partitionBy(*key).orderBy(*map(self.direction, order))
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    @classmethod
-    def min(cls, value: Column | str) -> Preceding:
-        """The least non-null value, else null."""
-        return cls(value, F.min, F.least)
 
-    @classmethod
-    def max(cls, value: Column | str) -> Preceding:
-        """The greatest non-null value, else null."""
-        return cls(value, F.max, F.greatest)
+def sum_before(value: Column | str) -> Running:
+    """The sum over the earlier rows, 0 on a key's first row."""
+    return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+def max_before(value: Column | str) -> Running:
+    """The greatest non-null value in the earlier rows, else null."""
+    return Running(value, F.max, F.greatest)
+
+
+def min_after(value: Column | str) -> Running:
+    """The least non-null value in the later rows, else null."""
+    return Running(value, F.min, F.least, F.desc)
 
 
 def with_running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **columns: Preceding
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **columns: Running
 ) -> DataFrame:
-    """Add one column per aggregate. ``order`` must be unique within a key; null is a key."""
+    """Add one column per aggregate; null is a key like any other.
+
+    ``order`` is ascending with nulls first and must be unique within a key.
+    """
     # Written out, because both uses below must see the same cuts, also after a retry.
     blocks = materialize(
         rows.repartitionByRange(*key, *order).withColumn(_BLOCK, F.spark_partition_id())
     )
-    carried = _carry_over(blocks, key, columns)
-    # Blocks are ranges, so at most one key continues into each: one carry row per block.
-    joined = join_on(blocks, F.broadcast(carried), [_BLOCK, *key], "left", null_safe=True)
-    earlier_in_block = (
-        Window.partitionBy(_BLOCK, *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    # Only a block's first and last key can reach into other blocks: two rows per block at most.
+    carried = F.broadcast(_carry_over(blocks, key, columns))
     results = [
-        column.combine(
-            column.aggregate(column.value).over(earlier_in_block), F.col(f"_carried_{name}")
+        running.combine(
+            running.over(running.value, [_BLOCK, *key], order), F.col(f"_carried_{name}")
         ).alias(name)
-        for name, column in columns.items()
+        for name, running in columns.items()
     ]
+    joined = join_on(blocks, carried, [_BLOCK, *key], "left", null_safe=True)
     return joined.select(*rows.columns, *results)
 
 
-def _carry_over(blocks: DataFrame, key: Sequence[str], columns: dict[str, Preceding]) -> DataFrame:
-    """For each key that continues into a block, the aggregates over its earlier blocks."""
+def with_next_event(
+    rows: DataFrame, events: DataFrame, key: Sequence[str], time: str, tie_break: str, name: str
+) -> DataFrame:
+    """As-of join: give each row its key's first event strictly after ``time``, else null.
+
+    Both frames have the ``key``, ``time`` and ``tie_break`` columns; among simultaneous events
+    the least ``tie_break`` wins. The struct ``name`` holds the event's columns outside the key.
+    Rows and events are sorted together, so no pairs are ever formed.
+    """
+    details = [column for column in events.columns if column not in (*key, time, tie_break)]
+    event = F.struct(time, tie_break, *details).alias("_event")
+    timeline = union_all([rows, events.select(*key, time, tie_break, event)])
+    is_row = F.col("_event").isNull()
+    matched = with_running(timeline, key, [time, is_row, tie_break], **{name: min_after("_event")})
+    return matched.where(is_row).drop("_event")
+
+
+def _carry_over(blocks: DataFrame, key: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """For each block of a key that spans several, the aggregates over its other blocks."""
     totals = blocks.groupBy(_BLOCK, *key).agg(
-        *[column.aggregate(column.value).alias(f"_total_{name}") for name, column in columns.items()]
+        *[each.aggregate(each.value).alias(f"_total_{name}") for name, each in columns.items()]
     )
-    earlier = Window.partitionBy(*key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = [
+        each.over(f"_total_{name}", key, [_BLOCK]).alias(f"_carried_{name}")
+        for name, each in columns.items()
+    ]
+    is_split = F.count(_BLOCK).over(Window.partitionBy(*key)) > 1
     return (
-        totals.select(
-            _BLOCK,
-            *key,
-            F.count(_BLOCK).over(earlier).alias("_earlier_blocks"),
-            *[
-                column.aggregate(f"_total_{name}").over(earlier).alias(f"_carried_{name}")
-                for name, column in columns.items()
-            ],
-        )
-        .where(F.col("_earlier_blocks") > 0)
-        .drop("_earlier_blocks")
+        totals.select(_BLOCK, *key, *carried, is_split.alias("_is_split"))
+        .where("_is_split")
+        .drop("_is_split")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -50,17 +51,20 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
-    def remove_on_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
-
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the folder that the cluster shares under ``spark.checkpoint.dir``."""
+    """A new path in the folder that the cluster shares under ``spark.checkpoint.dir``.
+
+    What is written there is removed when the application ends.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="slotledger-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/slotledger/{purpose}-{uuid.uuid4().hex}"
+    scratch = Location(spark, f"{shared.rstrip('/')}/slotledger/{purpose}-{uuid.uuid4().hex}")
+    scratch.make_folder()
+    scratch._fs.deleteOnExit(scratch._path)
+    return f"{scratch.path}/data"

@@ -76,65 +76,87 @@ class Snapshot:
             self._scan(patch_schema, [folder]).withColumn("_patch", F.lit(position))
             for position, folder in enumerate(table.patches)
         )
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_patch"))
-        patched = (
-            patches.withColumn("_age", F.row_number().over(newest_first))
-            .where((F.col("_age") == 1) & ~F.col(_REMOVED))
-            .select(schema.names)
-        )
         untouched = join_on(rows, patches.select(table.key), table.key, "anti", null_safe=True)
-        return untouched.unionByName(patched)
+        if len(table.patches) > 1:
+            # A key has at most one row per patch, so these windows are tiny.
+            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_patch")))
+            patches = patches.withColumn("_age", age).where(F.col("_age") == 1)
+        return untouched.unionByName(patches.where(~F.col(_REMOVED)).select(schema.names))
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)
         paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 class Transaction(Snapshot):
-    """Changes that become visible together. Reads see the changes made so far."""
+    """Changes that become visible together. Reads see the changes made so far.
+
+    A name such as ``staged/fct_appointments`` is a table of its own that keeps its files in the
+    folder of ``fct_appointments``, whose place it can later take.
+    """
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         folder = self._write(name, rows, partition_by)
-        self._tables[name] = _Table(rows.schema.jsonValue(), [folder], partition_by)
+        self._tables[name] = _Table(_stored_schema(rows), [folder], partition_by)
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows beside the stored ones, which stay untouched; returns how many."""
-        table = self._tables.get(name) or _Table(rows.schema.jsonValue())
+        table = self._tables.get(name) or _Table(_stored_schema(rows))
         if table.partition_by or table.patches:
             raise ValueError(f"{name} is partitioned or merged into, so it takes no appends")
-        folder = self._write(name, rows.to(StructType.fromJson(table.schema)))
-        added = self._count(folder)
+        schema = StructType.fromJson(table.schema)
+        folder = self._write(name, rows.select(schema.names).to(schema))
+        added = self._scan(schema, [folder]).count()
         self._tables[name] = replace(table, folders=[*table.folders, folder]) if added else table
         return added
 
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], remove_if: Column | None = None
-    ) -> int:
-        """Replace, add or remove the rows with these keys; returns the number of keys.
+    ) -> DataFrame:
+        """Replace, add or remove the rows with these keys; returns ``rows`` as written.
 
         ``rows`` holds each key at most once; null keys match each other.
         """
-        table = self._tables.get(name) or _Table(rows.schema.jsonValue())
+        table = self._tables.get(name) or _Table(_stored_schema(rows))
         schema = StructType.fromJson(table.schema)
-        removed = F.lit(False) if remove_if is None else F.coalesce(remove_if, F.lit(False))
-        columns = [F.col(column.name).cast(column.dataType) for column in schema]
-        folder = self._write(name, rows.select(*columns, removed.alias(_REMOVED)))
-        merged = self._count(folder)
-        if merged:
+        patch_schema = StructType(list(schema)).add(_REMOVED, "boolean")
+        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
+        patch = rows.select(*schema.names, removed.alias(_REMOVED)).to(patch_schema)
+        folder = self._write(name, patch)
+        written = self._scan(schema, [folder])
+        if not written.isEmpty():
             table = replace(table, key=list(key), patches=[*table.patches, folder])
         self._tables[name] = table
         if len(table.patches) > MAX_PATCHES:
-            self.replace(name, self.read(name), table.partition_by)
-        return merged
+            self.compact(name)
+        return written
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many merges or appends in one piece."""
+        rows, partition_by = self.read(name), self._tables[name].partition_by
+        self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
 
     def link(self, name: str, source: str) -> None:
         """Make ``name`` hold what ``source`` holds now, without copying a file."""
         self._tables[name] = self._tables[source]
 
+    def rename(self, source: str, name: str) -> None:
+        """Let ``source`` take the place of ``name``."""
+        self._tables[name] = self._tables.pop(source)
+
+    def claim(self, name: str, load: str) -> bool:
+        """Note that ``load`` is being applied to a table; false if it was applied before."""
+        applied = self.marks.setdefault(f"{name}.loads", [])
+        if load in applied:
+            return False
+        applied.append(load)
+        return True
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name.rpartition('/')[2]}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         if partition_by:
             # Rebalancing gives each partition few files, yet splits one that is too big for a task.
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
@@ -143,16 +165,13 @@ class Transaction(Snapshot):
         writer.parquet(f"{self.root}/{folder}")
         return folder
 
-    def _count(self, folder: str) -> int:
-        return self._scan(StructType().add(_REMOVED, "boolean"), [folder]).count()
-
     def _content(self) -> str:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return json.dumps({"tables": tables, "marks": self.marks}, sort_keys=True)
 
 
 class Warehouse:
-    """The tables under ``root``; without one, under a new folder in the shared scratch space."""
+    """The tables under ``root``; without one, in scratch space that ends with the application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -195,11 +214,16 @@ class Warehouse:
 
     def _latest_version(self) -> int:
         # Commits are numbered without gaps, so growing strides find the last without a listing.
-        stride = 1
+        version, stride = self._known_version, 1
         while stride:
-            if self._commit_file(self._known_version + stride).exists():
-                self._known_version += stride
+            if self._commit_file(version + stride).exists():
+                version += stride
                 stride *= 2
             else:
                 stride //= 2
-        return self._known_version
+        self._known_version = version
+        return version
+
+
+def _stored_schema(rows: DataFrame) -> dict:
+    return rows.schema.toNullable().jsonValue()
