@@ -1,7 +1,8 @@
 """The jobs' results restated as plain DuckDB SQL, to cross-check the Spark code on small data.
 
 Each ``sql/<name>.sql`` says what a result is in the most direct way, with no regard to scale. A
-line ``-- uses: a, b`` names the other definitions that it selects from.
+line ``-- uses: a, b`` names the other definitions that it selects from. There, ``a over b as c``
+stands for the definition ``a`` with the slots of ``b`` in place of the snapshot's.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USE = re.compile(r"(\w+)(?: over (\w+) as (\w+))?")
 
 
 def has_definition(name: str) -> bool:
@@ -19,22 +21,28 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One statement for ``name`` that needs nothing but the feeds as views."""
-    return standalone(_FILES[name].read_text(encoding="utf-8"))
+    return standalone(_text(name))
 
 
 def standalone(sql: str) -> str:
     """``sql`` preceded by the definitions that it uses, directly or through others."""
-    used = _used_by(sql)
-    if not used:
-        return sql
-    clauses = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
-    return f"WITH {clauses}\nSELECT * FROM (\n{sql})"
+    return _with(_used_by(sql), sql)
 
 
 def _used_by(sql: str) -> dict[str, str]:
     used: dict[str, str] = {}
-    for names in _USES.findall(sql):
-        for name in names.split(", "):
-            text = _FILES[name].read_text(encoding="utf-8")
-            used |= {**_used_by(text), name: text}
+    for name, slots, alias in _USE.findall(", ".join(_USES.findall(sql))):
+        if slots:
+            used[alias] = _with({"raw_appointments": f"SELECT * FROM {slots}"}, definition(name))
+        else:
+            used |= {**_used_by(_text(name)), name: _text(name)}
     return used
+
+
+def _with(named: dict[str, str], sql: str) -> str:
+    clauses = ",\n".join(f"{name} AS (\n{text})" for name, text in named.items())
+    return f"WITH {clauses}\nSELECT * FROM (\n{sql})" if named else sql
+
+
+def _text(name: str) -> str:
+    return _FILES[name].read_text(encoding="utf-8")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 # Least share of intended visits missed for each risk tier.
@@ -15,6 +15,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole)
 
 
+def share_within(count: str, *group: str) -> Column:
+    """A count's fraction of its group's total; for rows that are already aggregated."""
+    return ratio(count, F.sum(count).over(Window.partitionBy(*group)))
+
+
 def basis_points(part: Column | str, whole: Column | str) -> Column:
     """The fraction in hundredths of a percent, rounded half up, null over zero.
 

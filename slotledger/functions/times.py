@@ -16,6 +16,12 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_period(time: str, start: date | None, end: date | None) -> Column:
+    """Whether ``time`` is from ``start`` on and before ``end``; None leaves that side open."""
+    has_begun = F.lit(True) if start is None else F.col(time) >= wall_clock(start)
+    return has_begun if end is None else has_begun & (F.col(time) < wall_clock(end))
+
+
 def month_start(time: Column | str) -> Column:
     """Midnight on the first of the month, as timestamp_ntz."""
     return F.trunc(F.to_date(time), "month").cast("timestamp_ntz")

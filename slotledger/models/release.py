@@ -23,6 +23,9 @@ MARTS = (FACT, MONTHLY_RATES, ENGAGEMENT, QUEUE, BRIDGE)
 
 FACT_PARTITION = "appointment_month"
 
+# The slot changes that were carried into the published marts since they were last rebuilt.
+APPLIED_CHANGES = "applied_changes"
+
 
 def stage_fact(tables: Transaction, views: Views) -> None:
     """Write the slot fact, which is the only time that the slots are joined to anything."""
@@ -49,6 +52,7 @@ def staged_marts(tables: Snapshot) -> dict[str, DataFrame]:
 def publish_staged(tables: Transaction) -> None:
     for name in MARTS:
         tables.rename(_staged(name), name)
+    tables.forget(APPLIED_CHANGES)
 
 
 def build_marts(tables: Transaction, views: Views, run_time: datetime) -> dict[str, DataFrame]:

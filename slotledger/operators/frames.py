@@ -6,11 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slotledger.functions.rates import total
 from slotledger.sources.files import scratch_path
 
 
@@ -19,6 +20,28 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def add_up(frames: Iterable[DataFrame], key: Sequence[str] = ()) -> DataFrame:
+    """Stack the frames and sum every other column per key, 0 where no frame has a value.
+
+    This sets counts from different tables side by side without a join, and null keys match.
+    """
+    stacked = union_all(frames)
+    sums = [total(name).alias(name) for name in stacked.columns if name not in key]
+    return stacked.groupBy(*key).agg(*sums)
+
+
+def daily_balances(movements: Iterable[DataFrame], day: str) -> DataFrame:
+    """Per day the sum of each other column, and as ``<column>_to_date`` its running total.
+
+    Movements without a day are the opening balance and get no row. Only the daily sums pass
+    through the one ordered window, so its size is that of the calendar, not of the data.
+    """
+    daily = add_up(movements, [day])
+    so_far = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balances = {f"{name}_to_date": F.sum(name).over(so_far) for name in daily.columns[1:]}
+    return daily.withColumns(balances).where(F.col(day).isNotNull())
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -34,10 +34,9 @@ class Feeds:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
 
-    def snapshot_signature(self) -> str:
-        """Text that changes whenever one of the four snapshot tables is delivered anew."""
-        tables = (Location(self.spark, self.path(table)) for table in SNAPSHOT_TABLES)
-        return " ".join(table.signature() for table in tables)
+    def signature(self, *tables: str) -> str:
+        """Text that changes whenever one of the tables is delivered anew."""
+        return " ".join(Location(self.spark, self.path(table)).signature() for table in tables)
 
     @property
     def patients(self) -> DataFrame:

@@ -139,14 +139,24 @@ class Transaction(Snapshot):
         rows, partition_by = self.read(name), self._tables[name].partition_by
         self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
 
-    def link(self, name: str, source: str) -> None:
-        """Make ``name`` hold what ``source`` holds now, without copying a file."""
-        self._tables[name] = self._tables[source]
+    def link(self, name: str, source: str) -> bool:
+        """Make ``name`` what ``source`` is now, present or absent, without copying a file.
+
+        Returns whether that changed ``name``.
+        """
+        before = self._tables.pop(name, None)
+        if source in self:
+            self._tables[name] = self._tables[source]
+        return self._tables.get(name) != before
 
     def rename(self, source: str, name: str) -> None:
         """Let ``source`` take the place of ``name``."""
         self._tables[name] = self._tables.pop(source)
 
+    def forget(self, name: str) -> None:
+        """Leave a table, if there is one, out of this commit; earlier commits still have it."""
+        self._tables.pop(name, None)
+
     def claim(self, name: str, load: str) -> bool:
         """Note that ``load`` is being applied to a table; false if it was applied before."""
         applied = self.marks.setdefault(f"{name}.loads", [])
