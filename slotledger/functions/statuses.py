@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slotledger.functions.times import in_period
+
 # Words that front desks key into status and cancel_reason, after cleaning.
 NO_SHOW_SPELLINGS = ("no_show", "missed", "no-show")
-KNOWN_STATUS_WORDS = ("attended", *NO_SHOW_SPELLINGS, "cancelled", "rescheduled")
 PATIENT_REASONS = ("patient_request",)
 CLINIC_REASONS = ("clinic_cancelled", "provider_unavailable", "weather")
 
@@ -73,6 +76,21 @@ def is_keyed_no_show() -> Column:
     return is_keyed(*NO_SHOW_SPELLINGS)
 
 
+def is_kept_or_missed() -> Column:
+    """Whether a classified slot has a plain outcome: the patient came, or truly didn't."""
+    return is_keyed("attended") | F.col("is_true_no_show")
+
+
+def is_upcoming(today: date) -> Column:
+    """Whether a slot is still open and lies on ``today`` or later."""
+    return in_period("scheduled_for", today, None) & is_keyed("scheduled")
+
+
+def has_patient_and_time() -> Column:
+    """Whether a slot has a place in some patient's timeline."""
+    return F.col("patient_id").isNotNull() & F.col("scheduled_for").isNotNull()
+
+
 def is_flagged() -> Column:
     return F.col("final_status") == FLAGGED
 

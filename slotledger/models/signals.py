@@ -9,7 +9,7 @@ from slotledger.functions.billing import MONEY_TOTAL, money
 from slotledger.functions.statuses import is_true
 
 # Each signal and the column of the staged billing line that it is rolled up from.
-_ATTENDANCE_FLAGS = {
+ATTENDANCE_FLAGS = {
     "has_office_visit_charge": "is_office_visit",
     "has_no_show_fee": "is_no_show_fee",
     "has_late_cancel_fee": "is_late_cancel_fee",
@@ -24,7 +24,7 @@ _TOTALS = {
 
 def roll_up_billing(billing: DataFrame) -> DataFrame:
     """One row of signals per appointment_id in the staged lines; null ids form one row."""
-    sources = {**_ATTENDANCE_FLAGS, **_POSTING_FLAGS, **_TOTALS}
+    sources = {**ATTENDANCE_FLAGS, **_POSTING_FLAGS, **_TOTALS}
     per_line = billing.withColumnsRenamed({column: signal for signal, column in sources.items()})
     return combine_signals(per_line.withColumn("billing_line_count", F.lit(1)))
 
@@ -32,7 +32,7 @@ def roll_up_billing(billing: DataFrame) -> DataFrame:
 def combine_signals(signals: DataFrame) -> DataFrame:
     """Add up signal rows of the same slot, such as the stored one and that of a late load."""
     return signals.groupBy("appointment_id").agg(
-        *[F.bool_or(name).alias(name) for name in _ATTENDANCE_FLAGS],
+        *[F.bool_or(name).alias(name) for name in ATTENDANCE_FLAGS],
         *[F.sum(name).cast(MONEY_TOTAL).alias(name) for name in _TOTALS],
         *[F.bool_or(name).alias(name) for name in _POSTING_FLAGS],
         F.sum("billing_line_count").alias("billing_line_count"),
@@ -43,7 +43,7 @@ def with_signals(slots: DataFrame, signals: DataFrame) -> DataFrame:
     """Attach each slot's signals; a slot without billing gets false and 0."""
     return slots.join(signals, "appointment_id", "left").withColumns(
         {
-            **{name: is_true(F.col(name)) for name in (*_ATTENDANCE_FLAGS, *_POSTING_FLAGS)},
+            **{name: is_true(F.col(name)) for name in (*ATTENDANCE_FLAGS, *_POSTING_FLAGS)},
             **{name: money(name) for name in _TOTALS},
             "billing_line_count": F.zeroifnull("billing_line_count"),
         }

@@ -19,8 +19,12 @@ QUARANTINE = "export_quarantine"
 
 
 def land_lines(tables: Transaction, lines: DataFrame) -> None:
+    """Parse the lines once and store them."""
+    store_parsed(tables, materialize(parse_lines(lines)))
+
+
+def store_parsed(tables: Transaction, parsed: DataFrame) -> None:
     """Store the lines that aren't stored yet. Of a slot's lines, the greatest line_id stands."""
-    parsed = materialize(parse_lines(lines))
     accepted = accepted_lines(parsed)
     writes = [
         partial(_append_unseen, tables, ACCEPTED_LINES, accepted),

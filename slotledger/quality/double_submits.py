@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.rates import ratio
-from slotledger.functions.statuses import cleaned
+from slotledger.functions.statuses import cleaned, has_patient_and_time
 from slotledger.models.staging import classify_slots
 from slotledger.operators.frames import add_up
 from slotledger.operators.joins import lookup
@@ -21,7 +21,7 @@ BOOKING_KEY = ("patient_id", "doctor_id", "location", "scheduled_for")
 
 def comparable(appointments: DataFrame) -> DataFrame:
     """Without a patient or a time there is no telling that two slots are the same booking."""
-    return appointments.where(F.col("patient_id").isNotNull() & F.col("scheduled_for").isNotNull())
+    return appointments.where(has_patient_and_time())
 
 
 def group_members(appointments: DataFrame) -> DataFrame:
