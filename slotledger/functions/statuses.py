@@ -26,18 +26,22 @@ def cleaned(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
-def canonical_status(status: Column, reason: Column, has_link: Column) -> Column:
-    """Map a cleaned status and reason to a canonical status; what doesn't fit is flagged."""
-    cancellation = (
+def cancellation_kind(reason: Column) -> Column:
+    """Who a cleaned reason puts a cancellation down to; an unknown reason is flagged."""
+    return (
         F.when(reason.isNull(), "cancelled_unknown")
         .when(reason.isin(*PATIENT_REASONS), "cancelled_patient")
         .when(reason.isin(*CLINIC_REASONS), "cancelled_clinic")
         .otherwise(FLAGGED)
     )
+
+
+def canonical_status(status: Column, reason: Column, has_link: Column) -> Column:
+    """Map a cleaned status and reason to a canonical status; what doesn't fit is flagged."""
     return (
         F.when(status == "attended", "attended")
         .when(status.isin(*NO_SHOW_SPELLINGS), "no_show")
-        .when(status == "cancelled", cancellation)
+        .when(status == "cancelled", cancellation_kind(reason))
         .when((status == "rescheduled") & has_link, "rescheduled")
         .otherwise(FLAGGED)
     )
