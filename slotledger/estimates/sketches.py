@@ -22,7 +22,9 @@ OUTSIZED_SHARE = 0.005
 _LOG2_REGISTERS = 14
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_RANK_ERROR = 0.001
+
+# Merged sketches can exceed their nominal rank error, so it is set to half of what is promised.
+_QUANTILE_ACCURACY = 2_000
 
 
 def patient_reach(slots: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def delay_quantiles(slots: DataFrame, billing: DataFrame) -> DataFrame:
     lines = billing.select("appointment_id", *_delay("posting_lag", "service_at", "posted_at"))
     clinics = slots.select("appointment_id", "clinic")
     lags = lookup(lines, clinics, ["appointment_id"], spread_by=[F.spark_partition_id()])
-    quantiles = F.percentile_approx("seconds", list(_QUANTILES.values()), round(1 / _RANK_ERROR))
+    quantiles = F.percentile_approx("seconds", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         leads.unionByName(lags.drop("appointment_id"))
         .where(F.col("seconds").isNotNull())

@@ -83,7 +83,7 @@ def flagged_status_suggestion(
     The suggestions are learned from the decisions on earlier slots, and that model is stored too.
     """
     views = Views(spark, source)
-    labelled = materialize(suggestions.with_labels(views.flagged, views.feeds.decisions))
+    labelled = materialize(suggestions.describe_cases(views.flagged, views.feeds.decisions))
     earlier, later = _split(labelled, cutoff)
     with Warehouse(spark, output).transaction() as tables:
         tables.replace(SUGGESTION_VOTES, suggestions.learn_votes(earlier))

@@ -1,18 +1,16 @@
-"""Ridge logistic regression by Newton's method, one scan of the examples per step.
+"""Ridge logistic regression by Newton's method, one aggregation of the examples per step.
 
-The models here have few terms and very many rows. Newton's method then needs about six scans
+The models here have few terms and very many rows. Newton's method then needs about five scans
 where a gradient method needs dozens over a cached copy. It also ends at the optimum itself
 rather than near it, so the published odds don't depend on how the rows were partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +40,8 @@ def fit_logistic(
     examples: DataFrame,
     label: str,
     numbers: Sequence[str],
-    levels: Mapping[str, Sequence[str]],
+    category: str,
+    levels: Sequence[str],
     penalty: float = 1.0,
     intercept_penalty: float = 0.0,
 ) -> list[Term]:
@@ -52,18 +51,24 @@ def fit_logistic(
         examples: rows that are cheap to scan repeatedly, such as a written table.
         label: a boolean column without nulls.
         numbers: numeric or boolean columns without nulls; they enter unscaled.
-        levels: per text column, the values that get a 0/1 term. Others and null get none.
+        levels: the values of the text column ``category`` that get a 0/1 term each.
         intercept_penalty: must be above 0 unless both labels are sure to occur.
     """
     terms = [(name, None) for name in (INTERCEPT, *numbers)]
-    terms += [(name, level) for name, values in levels.items() for level in values]
+    terms += [(category, level) for level in levels]
     penalties = np.array([intercept_penalty] + [penalty] * (len(terms) - 1))
-    examples = examples.select(label, *numbers, *levels)
+    level = F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(category))
+    values = [F.lit(1), *map(F.col, numbers)]
+    design = examples.select(
+        F.col(label).cast("double").alias("y"),
+        F.zeroifnull(level).cast("int").alias("level"),
+        *[value.cast("double").alias(f"x{i}") for i, value in enumerate(values)],
+    )
 
     accepted, step, best = np.zeros(len(terms)), np.zeros(len(terms)), -np.inf
     for _ in range(_MAX_SCANS):
         trial = accepted + step
-        likelihood, slope, curvature = _derivatives(examples, label, numbers, levels, trial)
+        likelihood, slope, curvature = _derivatives(design, len(values), trial)
         objective = likelihood - penalties @ trial**2 / 2
         if objective < best and not np.isclose(objective, best, rtol=1e-10):
             step /= 2
@@ -81,55 +86,65 @@ def probability(terms: Sequence[Term]) -> Column:
     parts, by_level = [], {}
     for feature, level, coefficient in sorted(terms):
         if level is not None:
-            by_level.setdefault(feature, []).extend([F.lit(level), F.lit(coefficient)])
+            by_level.setdefault(feature, {})[level] = coefficient
         elif feature == INTERCEPT:
             parts.append(F.lit(coefficient))
         else:
             parts.append(F.col(feature).cast("double") * coefficient)
-    parts += [F.zeroifnull(F.create_map(pairs)[F.col(name)]) for name, pairs in by_level.items()]
+    parts += [level_weight(feature, weights) for feature, weights in by_level.items()]
     log_odds = F.greatest(F.least(sum(parts), F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
     return 1 / (1 + F.exp(-log_odds))
 
 
+def level_weight(feature: str, weights: Mapping[str, float]) -> Column:
+    """The weight of a text column's value; 0 for null and for a value without one."""
+    table = F.create_map([F.lit(part) for pair in weights.items() for part in pair])
+    return F.zeroifnull(table.cast("map<string,double>")[F.col(feature)])
+
+
 def _derivatives(
-    examples: DataFrame,
-    label: str,
-    numbers: Sequence[str],
-    levels: Mapping[str, Sequence[str]],
-    coefficients: np.ndarray,
+    design: DataFrame, width: int, coefficients: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log-likelihood, its gradient and its negated Hessian, summed in the tasks."""
-    size = len(coefficients)
-
-    def design(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = np.zeros((size, batch.num_rows))
-        matrix[0] = 1
-        for position, name in enumerate(numbers, start=1):
-            matrix[position] = batch[name].to_numpy(zero_copy_only=False)
-        first = 1 + len(numbers)
-        for name, values in levels.items():
-            known = pa.array(values, batch[name].type)
-            found = pc.index_in(batch[name], known).fill_null(-1).to_numpy()
-            rows = np.flatnonzero(found >= 0)
-            matrix[first + found[rows], rows] = 1
-            first += len(values)
-        return matrix
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size * size)
-        for batch in batches:
-            matrix, outcome = design(batch), batch[label].to_numpy(zero_copy_only=False)
-            log_odds = coefficients @ matrix
-            normaliser = np.logaddexp(0, log_odds)
-            chance = np.exp(log_odds - normaliser)
-            sums[0] += log_odds @ outcome - normaliser.sum()
-            sums[1 : 1 + size] += matrix @ (outcome - chance)
-            matrix *= np.sqrt(chance * (1 - chance))
-            sums[1 + size :] += (matrix @ matrix.T).ravel()
-        yield pa.record_batch({"position": np.arange(len(sums), dtype=np.int64), "value": sums})
-
-    partial_sums = examples.mapInArrow(summarise, "position bigint, value double")
-    added = partial_sums.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    totals = np.zeros(1 + size + size * size)
-    totals[added["position"].to_numpy()] = added["value"].to_numpy()
-    return totals[0], totals[1 : 1 + size], totals[1 + size :].reshape(size, size)
+    """The log-likelihood, its gradient and its negated Hessian.
+
+    Within one level, that level's term is the same column as the intercept, so the sums per
+    level over the ``width`` numeric columns give every entry.
+    """
+    size, upper = len(coefficients), np.triu_indices(width)
+    likelihood, slope, curvature = 0.0, np.zeros(size), np.zeros((size, size))
+    for sums in sorted(_sums_by_level(design, width, coefficients).collect()):
+        products = np.zeros((width, width))
+        products[upper] = products.T[upper] = sums.products
+        terms, columns = list(range(width)), list(range(width))
+        if sums.level:
+            terms, columns = [*terms, width + sums.level - 1], [*columns, 0]
+        likelihood += sums.likelihood
+        slope[terms] += np.take(sums.residuals, columns)
+        curvature[np.ix_(terms, terms)] += products[np.ix_(columns, columns)]
+    return likelihood, slope, curvature
+
+
+def _sums_by_level(design: DataFrame, width: int, coefficients: np.ndarray) -> DataFrame:
+    by_level = np.tile(coefficients[:width], (1 + len(coefficients) - width, 1))
+    by_level[1:, 0] += coefficients[width:]
+    # Looked up per row, the weights stay out of the generated code, which all steps then share.
+    weights = _array([_array([f"{weight!r}D" for weight in row]) for row in by_level.tolist()])
+    log_odds = " + ".join(f"weights[{i}] * x{i}" for i in range(width))
+    residuals = _array([f"sum((y - p) * x{i})" for i in range(width)])
+    products = _array([f"sum(spread * x{i} * x{j})" for i in range(width) for j in range(i, width)])
+    return (
+        design.selectExpr("*", f"{weights}[level] AS weights")
+        .selectExpr("*", f"{log_odds} AS z")
+        .selectExpr("*", "1 / (1 + exp(-z)) AS p")
+        .selectExpr("*", "p * (1 - p) AS spread")
+        .groupBy("level")
+        .agg(
+            F.expr("sum(y * z - greatest(z, 0) + ln(greatest(p, 1 - p)))").alias("likelihood"),
+            F.expr(residuals).alias("residuals"),
+            F.expr(products).alias("products"),
+        )
+    )
+
+
+def _array(expressions: Sequence[str]) -> str:
+    return f"array({', '.join(expressions)})"

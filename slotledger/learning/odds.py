@@ -53,7 +53,7 @@ def odds_ratios(slots: DataFrame, patients: DataFrame) -> DataFrame:
 
     by_type = {row.type: row[INTERCEPT] for row in types if row.type is not None}
     other_types = sorted(by_type, key=lambda name: (-by_type[name], name))[1:]
-    terms = fit_logistic(visits, "is_true_no_show", list(circumstances), {"type": other_types})
+    terms = fit_logistic(visits, "is_true_no_show", list(circumstances), "type", other_types)
     rows = [
         (feature, counts[feature], math.exp(coefficient))
         if level is None

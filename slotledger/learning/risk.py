@@ -7,13 +7,15 @@ reach a score. ``slots`` are classified; ``patients`` and ``doctors`` are staged
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.statuses import is_kept_or_missed, is_true
+from slotledger.functions.statuses import is_kept_or_missed
 from slotledger.functions.times import day_of_week
 from slotledger.learning.features import log_lead, season
-from slotledger.learning.logistic import TERM_SCHEMA, Term, fit_logistic, probability
+from slotledger.learning.logistic import TERM_SCHEMA, Term, fit_logistic, level_weight, probability
 from slotledger.models.facts import with_patient, with_provider
 from slotledger.operators.frames import literal_rows, materialize, one_row_each
 from slotledger.operators.joins import lookup
@@ -28,15 +30,19 @@ MIN_LEVEL_SHARE = 0.005
 # Every record starts as if it held these visits, so that one miss doesn't brand a newcomer.
 _PRIOR_MISSED, _PRIOR_KEPT = 1, 4
 
-# Few attributes move the log-odds by more than 0.3, and 1 / 0.3² is about 10. The slight penalty
-# on the intercept keeps the fit defined before both outcomes have been seen.
-_PENALTY, _INTERCEPT_PENALTY = 10.0, 0.1
+# An attribute's value starts with this many visits at the overall rate.
+_PRIOR_VISITS = 50
+
+# Keeps the fit defined before both outcomes have been seen.
+_INTERCEPT_PENALTY = 0.1
+
+_LABEL = "is_true_no_show"
 
 
 def train(tables: Transaction, slots: DataFrame, patients: DataFrame, doctors: DataFrame) -> None:
     """Learn from the kept and missed visits among ``slots`` and store the model."""
     visits = slots.where(is_kept_or_missed())
-    is_miss = F.col("is_true_no_show")
+    is_miss = F.col(_LABEL)
     records = visits.groupBy("patient_id").agg(
         F.count_if(is_miss).alias("missed"), F.count_if(~is_miss).alias("kept")
     )
@@ -54,11 +60,7 @@ def train(tables: Transaction, slots: DataFrame, patients: DataFrame, doctors: D
         .withColumns(numbers | attributes)
         .select(is_miss, *numbers, *attributes)
     )
-    levels = _common_levels(examples.select(*attributes))
-    terms = fit_logistic(
-        examples, "is_true_no_show", list(numbers), levels, _PENALTY, _INTERCEPT_PENALTY
-    )
-    tables.replace(SCORECARD, literal_rows(tables.spark, terms, TERM_SCHEMA))
+    tables.replace(SCORECARD, literal_rows(tables.spark, _fit(examples), TERM_SCHEMA).coalesce(1))
 
 
 def score(tables: Snapshot, slots: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
@@ -83,9 +85,7 @@ def _numbers() -> dict[str, Column]:
     return {
         "log_lead": log_lead(),
         "was_moved": F.col("is_reschedule_target"),
-        "is_away_from_home": is_true(F.trim("home_location") != F.col("clinic")),
         "record_log_odds": F.log(missed / kept),
-        "record_thinness": (_PRIOR_MISSED + _PRIOR_KEPT) / (missed + kept),
         **season(),
     }
 
@@ -102,11 +102,43 @@ def _attributes() -> dict[str, Column]:
     }
 
 
-def _common_levels(attributes: DataFrame) -> dict[str, list[str]]:
-    pairs = one_row_each({"feature": name, "level": F.col(name)} for name in attributes.columns)
-    counts = attributes.select(pairs).dropna().groupBy("feature", "level").count()
-    common = counts.where(F.col("count") >= MIN_LEVEL_SHARE * attributes.count()).collect()
-    return {
-        name: sorted(row.level for row in common if row.feature == name)
-        for name in attributes.columns
-    }
+def _fit(examples: DataFrame) -> list[Term]:
+    """The scorecard, with a term of its own for each clinic.
+
+    The other attributes enter as their values' weights of evidence, which the regression only
+    scales, so that it stays small and seldom overfits.
+    """
+    evidence = _weights_of_evidence(examples)
+    clinics = list(evidence.pop("clinic"))
+    encoded = examples.withColumns({name: level_weight(name, evidence[name]) for name in evidence})
+    numbers = [name for name in examples.columns if name not in (_LABEL, "clinic")]
+    fitted = fit_logistic(
+        encoded, _LABEL, numbers, "clinic", clinics, intercept_penalty=_INTERCEPT_PENALTY
+    )
+    scaled = [
+        Term(term.feature, level, term.coefficient * weight)
+        for term in fitted
+        for level, weight in evidence.get(term.feature, {}).items()
+    ]
+    return [term for term in fitted if term.feature not in evidence] + scaled
+
+
+def _weights_of_evidence(examples: DataFrame) -> dict[str, dict[str, float]]:
+    """Per attribute and common value, by how much its log-odds of a miss exceed the usual ones."""
+    counts = F.count("*").alias("visits"), F.count_if(_LABEL).alias("misses")
+    overall = examples.agg(*counts).first()
+    usual_rate = (overall.misses + 1) / (overall.visits + 2)
+
+    evidence = {name: {} for name, kind in examples.dtypes if kind == "string"}
+    values = one_row_each({"feature": name, "level": F.col(name)} for name in evidence)
+    common = (
+        examples.select(_LABEL, values)
+        .dropna()
+        .groupBy("feature", "level")
+        .agg(*counts)
+        .where(F.col("visits") >= MIN_LEVEL_SHARE * overall.visits)
+    )
+    for feature, level, visits, misses in sorted(common.collect()):
+        rate = (misses + _PRIOR_VISITS * usual_rate) / (visits + _PRIOR_VISITS)
+        evidence[feature][level] = math.log(rate / (1 - rate) * (1 - usual_rate) / usual_rate)
+    return evidence

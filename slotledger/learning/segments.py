@@ -21,7 +21,7 @@ MIN_SLOTS = 3
 
 SHARES = ("attended_share", "miss_share", "rescheduled_share", "cancelled_share")
 
-_TRIAL_POINTS = 2_000
+TRIAL_POINTS = 2_000
 _TRIALS = 40
 _TRIAL_STEPS = 50
 
@@ -60,23 +60,23 @@ def with_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(
-        *[
-            sum((F.col(name) - value) ** 2 for name, value in zip(SHARES, centre, strict=True))
-            for centre in centres.tolist()
-        ]
-    )
+    def distance(centre: list[float]) -> Column:
+        gaps = [f"({name} - {value!r}D)" for name, value in zip(SHARES, centre, strict=True)]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    distances = F.array(*map(distance, centres.tolist()))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Lloyd's steps over all points, until they hardly move anyone or would empty a segment."""
     means, _ = _step(points, centres, centres)
-    while True:
+    while len(means) == len(centres) and not np.allclose(means, centres, rtol=0, atol=1e-10):
         next_means, moved_share = _step(points, means, centres)
         if moved_share <= _SETTLED_SHARE or len(next_means) < len(centres):
-            return centres
+            break
         centres, means = means, next_means
+    return centres
 
 
 def _step(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
@@ -103,12 +103,12 @@ def _starting_centres(points: DataFrame, segments: int) -> np.ndarray:
     """The best centres found on a priority sample, which stands for all points without bias."""
     uniform = (F.pmod(F.xxhash64(*SHARES), 2**52) + 1) / 2**52
     ranked = points.withColumn("priority", F.col("patients") / uniform)
-    rows = np.array(ranked.orderBy(F.desc("priority"), *SHARES).take(_TRIAL_POINTS + 1))
+    rows = np.array(ranked.orderBy(F.desc("priority"), *SHARES).take(TRIAL_POINTS + 1))
     if not len(rows):
         return rows
-    threshold = rows[_TRIAL_POINTS, -1] if len(rows) > _TRIAL_POINTS else 0
-    sample = rows[:_TRIAL_POINTS, : len(SHARES)]
-    weights = np.maximum(rows[:_TRIAL_POINTS, len(SHARES)], threshold)
+    threshold = rows[TRIAL_POINTS, -1] if len(rows) > TRIAL_POINTS else 0
+    sample = rows[:TRIAL_POINTS, : len(SHARES)]
+    weights = np.maximum(rows[:TRIAL_POINTS, len(SHARES)], threshold)
 
     random = np.random.default_rng(0)
     trials = (_trial(sample, weights, min(segments, len(sample)), random) for _ in range(_TRIALS))

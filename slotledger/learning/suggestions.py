@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import SETTLED_STATUSES, cancellation_kind, cleaned
-from slotledger.operators.frames import one_row_each
 from slotledger.operators.joins import lookup
 from slotledger.review.decisions import is_valid, winning_decision
 
@@ -29,11 +28,12 @@ _VOTE = "decimal(14,10)"
 _GROUP = ("degree", "traits")
 
 
-def with_labels(flagged: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The flagged slots with the status of their winning decision, if any, as ``label``."""
+def describe_cases(flagged: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each flagged slot's ``groups``, and as ``label`` the status of its winning decision."""
     winners = decisions.where(is_valid()).groupBy("appointment_id").agg(winning_decision())
     labels = winners.select("appointment_id", F.col("decision.confirmed_status").alias("label"))
-    return flagged.join(labels, "appointment_id", "left")
+    cases = flagged.select("appointment_id", "scheduled_for", _groups().alias("groups"))
+    return cases.join(labels, "appointment_id", "left")
 
 
 def learn_votes(labelled: DataFrame) -> DataFrame:
@@ -44,8 +44,12 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
         (F.count_if(F.col("label") == status) * per_case).cast(_VOTE).alias(status)
         for status in SETTLED_STATUSES
     ]
-    decided = labelled.where(F.col("label").isNotNull()).select("label", _groups())
-    return decided.groupBy(*_GROUP).agg(cases.alias("cases"), *votes)
+    return (
+        labelled.where(F.col("label").isNotNull())
+        .select("label", F.posexplode("groups").alias(*_GROUP))
+        .groupBy(*_GROUP)
+        .agg(cases.alias("cases"), *votes)
+    )
 
 
 def suggest(labelled: DataFrame, votes: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def suggest(labelled: DataFrame, votes: DataFrame) -> DataFrame:
 
     The label is passed through for comparison and has no say.
     """
-    grouped = labelled.select("appointment_id", "label", _groups())
+    grouped = labelled.select("appointment_id", "label", F.posexplode("groups").alias(*_GROUP))
     tallies = (
         lookup(grouped, votes, _GROUP)
         .groupBy("appointment_id", "label")
@@ -75,7 +79,7 @@ def suggest(labelled: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def _groups() -> Column:
-    """Generator: the group that a flagged slot falls in at each degree of likeness."""
+    """The group that a flagged slot falls in at each degree of likeness."""
     has_reason = F.col("cancel_reason").isNotNull()
     shows_move = F.col("has_rescheduled_status") | F.col("has_rescheduled_to_link")
     traits_by_degree = [
@@ -88,7 +92,4 @@ def _groups() -> Column:
         [F.col("billing_hint"), F.when(has_reason, cancellation_kind(cleaned("cancel_reason")))],
         [F.col("raw_status")],
     ]
-    return one_row_each(
-        {"degree": degree, "traits": F.concat_ws("/", *traits)}
-        for degree, traits in enumerate(accumulate(traits_by_degree))
-    )
+    return F.array(*[F.concat_ws("/", *traits) for traits in accumulate(traits_by_degree)])

@@ -68,7 +68,7 @@ def repair_candidates(slots: DataFrame, max_days: int = MAX_MOVE_DAYS) -> DataFr
     unclaimed = slots.where(~F.col("is_reschedule_target") & F.col("scheduled_for").isNotNull())
     # Few patients have a lost move, so this spares nearly all bookings the sort.
     bookings = lookup(unclaimed, lost.select(pair).distinct(), pair, "semi")
-    bookings = bookings.select(*pair, "scheduled_for", "appointment_id")
+    bookings = materialize(bookings.select(*pair, "scheduled_for", "appointment_id"))
     matched = with_next_event(lost, bookings, pair, "scheduled_for", "appointment_id", "next")
 
     has_back_link = F.col("back_link").isNotNull()

@@ -23,7 +23,7 @@ def link_repair_candidates(
 
 def logical_visits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store one row per visit that a patient meant to make, however often it was moved."""
-    visits = walks.collapse_chains(Views(spark, source).resolved)
+    visits = walks.collapse_chains(Views(spark, source).slots)
     return Warehouse(spark, output).publish("logical_visits", visits)
 
 

@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import FLAGGED, is_true
+from slotledger.models.chains import with_final_status
 from slotledger.operators.frames import materialize, union_all
 from slotledger.operators.graph import connected_groups, follow_links
 from slotledger.operators.joins import lookup
 from slotledger.quality.double_submits import find_copies
 
+_VISIT_COLUMNS = ("appointment_id", "patient_id", "scheduled_for", "is_true_no_show")
+
 
 def collapse_chains(slots: DataFrame) -> DataFrame:
-    """One row per chain of validated moves, lone slots included; ``slots`` are resolved.
+    """One row per chain of validated moves, lone slots included; ``slots`` are classified.
 
     The last slot owns the outcome. A loop has none, so its least id stands for it, flagged.
     """
-    has_moved_on = F.col("final_status") == "rescheduled"
-    moved = materialize(
-        slots.where(has_moved_on).select(
-            F.col("appointment_id").alias("node"),
-            F.col("rescheduled_to_id").alias("next"),
-            "scheduled_for",
+    is_linked = F.col("is_reschedule_target") | F.col("is_confirmed_reschedule_origin")
+    lone = slots.where(~is_linked).select(
+        *_VISIT_COLUMNS, F.col("canonical_status").alias("final_status")
+    )
+    linked = materialize(
+        with_final_status(slots.where(is_linked)).select(
+            *_VISIT_COLUMNS, "final_status", F.col("rescheduled_to_id").alias("next")
         )
     )
+    has_moved_on = F.col("final_status") == "rescheduled"
+    moved = linked.where(has_moved_on).withColumnRenamed("appointment_id", "node")
     # A target names one origin, so chains never merge and the longest walk is the first slot's.
     chains = (
         follow_links(moved)
@@ -39,7 +45,7 @@ def collapse_chains(slots: DataFrame) -> DataFrame:
     is_loop, is_chain = is_true(F.col("is_endless")), F.col("first_id").isNotNull()
     first_time = F.when(is_chain, F.col("first_scheduled_for")).otherwise(F.col("scheduled_for"))
     return (
-        slots.join(chains, "appointment_id", "left")
+        union_all([lone, linked.join(chains, "appointment_id", "left")])
         .where(is_loop | ~has_moved_on)
         .select(
             "appointment_id",
@@ -57,32 +63,45 @@ def collapse_chains(slots: DataFrame) -> DataFrame:
 
 def eventual_outcomes(slots: DataFrame) -> DataFrame:
     """Where the forward links lead from each slot that has one, trusting every link."""
-    linked = slots.where("has_rescheduled_to_link")
-    links = linked.select(
-        F.col("appointment_id").alias("node"), F.col("rescheduled_to_id").alias("next")
+    link = ("appointment_id", "raw_status", "canonical_status", "rescheduled_to_id")
+    targets = slots.select(
+        F.col("appointment_id").alias("rescheduled_to_id"),
+        F.col("canonical_status").alias("target_status"),
+        F.col("has_rescheduled_to_link").alias("leads_on"),
     )
-    # Without its link, a slot that names nothing is where a walk stops, like any unlinked slot.
-    walks = follow_links(_naming_a_slot(links, "next", "node", slots))
-    is_loop = is_true(F.col("is_endless"))
-    walked = linked.join(walks, F.col("appointment_id") == F.col("node"), "left").select(
+    linked = slots.where("has_rescheduled_to_link").select(*link)
+    links = materialize(lookup(linked, targets, ["rescheduled_to_id"]))
+
+    # Most links are the last of their walk, and settle its outcome by themselves.
+    leads_on, is_reached = is_true(F.col("leads_on")), F.col("leads_on").isNotNull()
+
+    def either(if_reached: Column, if_dangling: Column, name: str) -> Column:
+        return F.when(is_reached, if_reached).otherwise(if_dangling).alias(name)
+
+    last_links = links.where(~leads_on).select(
         "appointment_id",
         "raw_status",
-        F.when(~is_loop, F.coalesce("last", "appointment_id")).alias("last_appointment_id"),
-        F.when(~is_loop, F.zeroifnull("hops")).alias("hops"),
+        either(F.lit("reached"), F.lit("dangling"), "ending"),
+        either(F.col("rescheduled_to_id"), F.col("appointment_id"), "last_appointment_id"),
+        is_reached.cast("bigint").alias("hops"),
+        either(F.col("target_status"), F.col("canonical_status"), "last_status"),
     )
-    ends = slots.select(
-        F.col("appointment_id").alias("last_appointment_id"),
-        F.when(F.col("has_rescheduled_to_link"), "dangling").otherwise("reached").alias("ending"),
-        F.col("canonical_status").alias("last_status"),
+    earlier_links = links.where(leads_on).select(
+        F.col("appointment_id").alias("node"), F.col("rescheduled_to_id").alias("next"), "raw_status"
     )
-    return lookup(walked, ends, ["last_appointment_id"]).select(
-        "appointment_id",
+    walks = follow_links(earlier_links).join(earlier_links, "node")
+    outcomes = last_links.drop("raw_status").withColumnsRenamed(
+        {"appointment_id": "last", "hops": "last_hop"}
+    )
+    walked = lookup(walks, outcomes, ["last"], spread_by=["node"]).select(
+        F.col("node").alias("appointment_id"),
         "raw_status",
         F.coalesce("ending", F.lit("loop")).alias("ending"),
         "last_appointment_id",
-        "hops",
+        (F.col("hops") + F.col("last_hop")).alias("hops"),
         "last_status",
     )
+    return last_links.unionByName(walked)
 
 
 def case_groups(appointments: DataFrame) -> DataFrame:
@@ -93,9 +112,9 @@ def case_groups(appointments: DataFrame) -> DataFrame:
     named = F.explode(F.array("rescheduled_to_id", "rescheduled_from_id"))
     links = appointments.select(F.col("appointment_id").alias("a"), named.alias("b"))
     copies = find_copies(appointments).select("appointment_id", "kept_appointment_id")
-    edges = union_all(
-        [_naming_a_slot(links.dropna(), "b", "a", appointments), copies.toDF("a", "b")]
-    )
+    existing = appointments.select(F.col("appointment_id").alias("b"))
+    sound_links = lookup(links.dropna(), existing, ["b"], "semi", spread_by=["a"])
+    edges = sound_links.union(copies)
     members = materialize(
         connected_groups(edges)
         .withColumnRenamed("node", "appointment_id")
@@ -105,8 +124,3 @@ def case_groups(appointments: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.count_distinct("patient_id").alias("group_patients")
     )
     return lookup(members.drop("patient_id"), groups, ["group_id"], "inner")
-
-
-def _naming_a_slot(links: DataFrame, target: str, origin: str, slots: DataFrame) -> DataFrame:
-    existing = slots.select(F.col("appointment_id").alias(target))
-    return lookup(links, existing, [target], "semi", spread_by=[origin])

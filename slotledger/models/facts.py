@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.billing import HINT_BY_SIGNAL
 from slotledger.functions.times import day_of_week
-from slotledger.operators.joins import lookup
+from slotledger.operators.joins import is_small, lookup
 from slotledger.sources import schemas
 
 _PATIENT_CONTEXT = ("birth_year", "sex", "insurance_plan", "home_location", "age_band")
 _PROVIDER_CONTEXT = ("provider_name", "specialty", "primary_location", "is_active_provider")
 
+FACT_PARTITION = "appointment_month"
 FACT_COLUMNS = (
     *[name for name in schemas.APPOINTMENTS.names if name != "status"],
     "target_appointment_id",
@@ -56,14 +57,30 @@ def with_provider(
 
 
 def with_context(
-    slots: DataFrame, patients: DataFrame, doctors: DataFrame, keys_from: DataFrame | None = None
+    slots: DataFrame,
+    patients: DataFrame,
+    doctors: DataFrame,
+    keys_from: DataFrame | None = None,
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Attach patient, provider and calendar context and the surrogate key.
 
-    ``keys_from`` are the same slots before any join, where hot keys are cheaper to look for.
+    Args:
+        keys_from: the same slots before any join, where hot keys are cheaper to look for.
+        cluster_by: the column that the result will be stored by. Each of its values goes to as
+            few tasks as its size allows, which keeps the files few and large.
     """
-    enriched = with_provider(with_patient(slots, patients, keys_from), doctors, keys_from)
-    return enriched.withColumns(
+    dimensions = {with_patient: patients, with_provider: doctors}
+    # What needs no shuffle of its own is attached after the last one, which keeps its rows narrow.
+    broadcast = [attach for attach, dimension in dimensions.items() if is_small(dimension)]
+    for attach, dimension in dimensions.items():
+        if attach not in broadcast:
+            slots = attach(slots, dimension, keys_from)
+    if cluster_by:
+        slots = slots.hint("rebalance", cluster_by)
+    for attach in broadcast:
+        slots = attach(slots, dimensions[attach], keys_from)
+    return slots.withColumns(
         {
             "day_of_week": day_of_week("scheduled_for"),
             "hour_of_day": F.hour("scheduled_for"),

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotledger.functions.billing import HINT_BY_SIGNAL
 from slotledger.models import marts, release
 from slotledger.models.chains import VERDICT_COLUMNS
-from slotledger.models.facts import FACT_COLUMNS, with_provider
-from slotledger.models.queue import review_queue
+from slotledger.models.facts import FACT_COLUMNS, FACT_PARTITION
 from slotledger.models.staging import stage_appointments
 from slotledger.models.views import Views
 from slotledger.sources.feeds import RUN_TIME, Feeds
@@ -80,14 +79,13 @@ def appointment_facts(spark: SparkSession, source: str) -> DataFrame:
 
 def fct_appointments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the slot fact that every team takes its numbers from, partitioned by month."""
-    fact = Views(spark, source).facts.select(*FACT_COLUMNS)
-    return Warehouse(spark, output).publish(release.FACT, fact, release.FACT_PARTITION)
+    fact = Views(spark, source).fact_by_month
+    return Warehouse(spark, output).publish(release.FACT, fact, FACT_PARTITION)
 
 
 def fct_no_show_by_month(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the rates by month, location, specialty and appointment type."""
-    views = Views(spark, source)
-    rates = marts.monthly_rates(with_provider(views.resolved, views.doctors, views.slots))
+    rates = Views(spark, source).monthly_rates
     return marts.in_monthly_order(Warehouse(spark, output).publish(release.MONTHLY_RATES, rates))
 
 
@@ -110,5 +108,4 @@ def dim_flagged_dq(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store the day's queue of ambiguous slots, each with its reason and a billing hint."""
-    queue = review_queue(Views(spark, source).flagged_facts, run_time)
-    return Warehouse(spark, output).publish(release.QUEUE, queue)
+    return Warehouse(spark, output).publish(release.QUEUE, Views(spark, source).queue(run_time))

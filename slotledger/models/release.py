@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from slotledger.models import marts
-from slotledger.models.facts import FACT_COLUMNS
+from slotledger.models.facts import FACT_PARTITION
 from slotledger.models.queue import review_queue
 from slotledger.models.views import Views
 from slotledger.operators.concurrency import side_by_side
@@ -21,15 +21,13 @@ QUEUE = "dim_flagged_dq"
 BRIDGE = "reconciliation_bridge"
 MARTS = (FACT, MONTHLY_RATES, ENGAGEMENT, QUEUE, BRIDGE)
 
-FACT_PARTITION = "appointment_month"
-
 # The slot changes that were carried into the published marts since they were last rebuilt.
 APPLIED_CHANGES = "applied_changes"
 
 
 def stage_fact(tables: Transaction, views: Views) -> None:
     """Write the slot fact, which is the only time that the slots are joined to anything."""
-    tables.replace(_staged(FACT), views.facts.select(*FACT_COLUMNS), FACT_PARTITION)
+    tables.replace(_staged(FACT), views.fact_by_month, FACT_PARTITION)
 
 
 def stage_summaries(tables: Transaction, views: Views, run_time: datetime) -> None:
@@ -55,11 +53,14 @@ def publish_staged(tables: Transaction) -> None:
     tables.forget(APPLIED_CHANGES)
 
 
-def build_marts(tables: Transaction, views: Views, run_time: datetime) -> dict[str, DataFrame]:
-    """Replace all five marts without testing them, and return them as stored."""
+def build_marts(tables: Transaction, views: Views, run_time: datetime) -> None:
+    """Replace all five marts without testing them."""
     stage_fact(tables, views)
     stage_summaries(tables, views, run_time)
     publish_staged(tables)
+
+
+def published_marts(tables: Snapshot) -> dict[str, DataFrame]:
     return {name: tables.read(name) for name in MARTS}
 
 

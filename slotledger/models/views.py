@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import FLAGGED
-from slotledger.models import chains, staging
-from slotledger.models.facts import with_context
-from slotledger.models.queue import flagged_slots
+from slotledger.models import chains, marts, staging
+from slotledger.models.facts import FACT_COLUMNS, FACT_PARTITION, with_context, with_provider
+from slotledger.models.queue import flagged_slots, review_queue
 from slotledger.models.signals import roll_up_billing, with_signals
 from slotledger.sources.feeds import Feeds
 
@@ -77,15 +78,26 @@ class Views:
         """``statuses`` with patient, provider and calendar context."""
         return with_context(self.statuses, self.patients, self.doctors, keys_from=self.slots)
 
+    @cached_property
+    def fact_by_month(self) -> DataFrame:
+        """The published columns of ``facts``, laid out to be stored by month."""
+        facts = with_context(self.statuses, self.patients, self.doctors, self.slots, FACT_PARTITION)
+        return facts.select(*FACT_COLUMNS)
+
+    @cached_property
+    def monthly_rates(self) -> DataFrame:
+        """The monthly rate table, without the detour over the fact."""
+        return marts.monthly_rates(with_provider(self.resolved, self.doctors, self.slots))
+
     @cached_property
     def flagged(self) -> DataFrame:
         """The ambiguous rows of ``statuses``, with the reason and the billing hint."""
         return flagged_slots(self._with_evidence(self._doubtful))
 
-    @cached_property
-    def flagged_facts(self) -> DataFrame:
-        """``flagged`` with patient, provider and calendar context."""
-        return with_context(self.flagged, self.patients, self.doctors, keys_from=self._doubtful)
+    def queue(self, run_time: datetime) -> DataFrame:
+        """The review queue, without the detour over the fact."""
+        facts = with_context(self.flagged, self.patients, self.doctors, keys_from=self._doubtful)
+        return review_queue(facts, run_time)
 
     @cached_property
     def _doubtful(self) -> DataFrame:

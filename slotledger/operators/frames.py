@@ -20,6 +20,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def stack_columns(columns: Mapping[int, DataFrame]) -> DataFrame:
+    """Stack one-column frames of one type as ``value``, each with its number as ``source``."""
+    return union_all(
+        column.toDF("value").withColumn("source", F.lit(source))
+        for source, column in columns.items()
+    )
+
+
 def add_up(frames: Iterable[DataFrame], key: Sequence[str] = ()) -> DataFrame:
     """Stack the frames and sum every other column per key, 0 where no frame has a value.
 

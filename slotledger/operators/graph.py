@@ -32,10 +32,14 @@ def follow_links(links: DataFrame) -> DataFrame:
     ended: list[DataFrame] = []
     while True:
         walks = materialize(_jump(walks, union_all([walks, *ended])))
-        ended.append(walks.where("has_ended"))
-        walks = walks.where(~F.col("has_ended"))
+        has_ended = F.col("has_ended")
+        still_open, changed = walks.agg(
+            F.count_if(~has_ended), F.count_if(has_ended | F.col("has_changed"))
+        ).first()
+        ended.append(walks.where(has_ended))
+        walks = walks.where(~has_ended)
         # If no open walk lowered its least id and none ended, all that are left go in circles.
-        if walks.isEmpty() or not _any_changed(ended[-1], walks):
+        if not still_open or not changed:
             break
     finite = union_all(ended).select(
         "node", F.lit(False).alias("is_endless"), F.col("position").alias("last"), "hops"
@@ -43,10 +47,6 @@ def follow_links(links: DataFrame) -> DataFrame:
     return union_all([finite, walks.select("node", F.lit(True).alias("is_endless"), "least")])
 
 
-def _any_changed(ended: DataFrame, still_open: DataFrame) -> bool:
-    return not union_all([ended, still_open.where("has_changed")]).isEmpty()
-
-
 def _jump(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     onward = all_walks.select(
         F.col("node").alias("position"),

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.operators.frames import materialize
+from slotledger.operators.skew import hot_key_test, shuffle_partitions
 
-# The commonest keys in a sample are salted. Any other key holds under about 1 % of the rows and
-# is left to adaptive execution. The sample steers the partitioning only, never a result.
-HOT_KEY_COUNT = 100
-HOT_KEY_SAMPLE_SHARE = 0.01
+# Salts land in partitions at random, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def join_on(
@@ -45,8 +44,8 @@ def lookup(
 
     A side within Spark's broadcast threshold spares the other its shuffle: a small ``right`` is
     broadcast, and a small ``left`` filters ``right`` in the scan. Beyond the threshold, the rows
-    of the commonest left keys (null included) are spread by a hash of ``spread_by``, and only
-    those keys' right rows are repeated to meet them.
+    of hot left keys (null included) are spread by a hash of ``spread_by``, and only those
+    keys' right rows are repeated to meet them.
 
     Args:
         how: left, inner, semi or anti.
@@ -64,8 +63,10 @@ def lookup(
         wanted = join_on(right, left.select(*on), on, "semi", null_safe)
         return join_on(left, wanted, on, how, null_safe)
 
-    is_hot = _hot_key_test(left if keys_from is None else keys_from, on)
-    ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = hot_key_test(left if keys_from is None else keys_from, on)
+    if is_hot is None:
+        return join_on(left, right, on, how, null_safe)
+    ways = _SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession)
     salt = F.when(is_hot, F.pmod(F.hash(*spread_by), ways)).otherwise(0)
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(F.lit(0)))
     return join_on(
@@ -84,14 +85,12 @@ def is_small(rows: DataFrame) -> bool:
     return estimate <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column:
-    key_hash = F.xxhash64(*key)
-    commonest = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(HOT_KEY_SAMPLE_SHARE, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .orderBy(F.desc("count"), "key_hash")
-        .take(HOT_KEY_COUNT)
-    )
-    return key_hash.isin([row.key_hash for row in commonest])
+def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The ``stored`` rows whose ``column`` lies between its least and greatest value in ``rows``.
+
+    Put before a join on that column, it lets the scan skip files by their Parquet statistics.
+    """
+    # As text, so that a wall-clock time doesn't pass through any time zone on its way.
+    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    least, greatest = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
+    return stored.where(F.col(column).between(least, greatest))

@@ -1,8 +1,8 @@
 """Running aggregates and as-of joins within a key that is too big for one task.
 
 A window ``partitionBy(patient_id)`` sorts all rows of a patient in one task, and the placeholder
-patient may hold a third of the table. Here the sorted rows are cut into blocks of equal size
-regardless of the key. Each block runs its own window and adds what the other blocks carry over.
+patient may hold a third of the table. Here the sorted rows of such keys are cut into blocks of
+equal size. Each block runs its own window and adds what the key's other blocks carry over.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from slotledger.operators.frames import materialize, union_all
 from slotledger.operators.joins import join_on
+from slotledger.operators.skew import hot_key_test, shuffle_partitions
+
+Order = Sequence[Column | str]
 
 _BLOCK = "_block"
 
@@ -28,14 +31,14 @@ class Running:
     combine: Callable[[Column, Column], Column]
     direction: Callable[[Column | str], Column] = F.asc
 
-    def over(self, value: Column | str, key: Sequence[str], order: Sequence[Column | str]) -> Column:
+    def over(self, value: Column | str, key: Sequence[str], order: Order) -> Column:
         window = Window.partitionBy(*key).orderBy(*map(self.direction, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def sum_before(value: Column | str) -> Running:
     """The sum over the earlier rows, 0 on a key's first row."""
-    return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b, F.lit(0)))
 
 
 def max_before(value: Column | str) -> Running:
@@ -49,12 +52,36 @@ def min_after(value: Column | str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **columns: Running
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Order,
+    keys_from: DataFrame | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add one column per aggregate; null is a key like any other.
 
-    ``order`` is ascending with nulls first and must be unique within a key.
+    Ordinary keys take a plain window and a single shuffle; only hot ones are cut into blocks.
+
+    Args:
+        rows: read up to four times, so write them out first if they are dear.
+        order: ascending with nulls first, and unique within a key.
+        keys_from: a frame with the same hot keys that is cheaper to sample.
     """
+    plain = {
+        name: running.combine(running.over(running.value, key, order), F.lit(None))
+        for name, running in columns.items()
+    }
+    is_hot = hot_key_test(rows if keys_from is None else keys_from, key)
+    if is_hot is None:
+        return rows.withColumns(plain)
+    hot = with_running_in_blocks(rows.where(is_hot), key, order, **columns)
+    return rows.where(~is_hot).withColumns(plain).unionByName(hot)
+
+
+def with_running_in_blocks(
+    rows: DataFrame, key: Sequence[str], order: Order, **columns: Running
+) -> DataFrame:
+    """``with_running`` for keys that are all big, such as clinics."""
     # Written out, because both uses below must see the same cuts, also after a retry.
     blocks = materialize(
         rows.repartitionByRange(*key, *order).withColumn(_BLOCK, F.spark_partition_id())
@@ -67,7 +94,9 @@ def with_running(
         ).alias(name)
         for name, running in columns.items()
     ]
-    joined = join_on(blocks, carried, [_BLOCK, *key], "left", null_safe=True)
+    # By number rather than by hash, which would put several blocks in one task.
+    spread = blocks.repartitionById(shuffle_partitions(rows.sparkSession), _BLOCK)
+    joined = join_on(spread, carried, [_BLOCK, *key], "left", null_safe=True)
     return joined.select(*rows.columns, *results)
 
 

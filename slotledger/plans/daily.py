@@ -52,7 +52,7 @@ class RunReport:
     failure_reason: str | None = None
 
 
-class _Halt(Exception):
+class RunHalted(RuntimeError):
     """A check has ended the run; the arguments are its status and the reason."""
 
 
@@ -85,7 +85,7 @@ class DailyRun:
         try:
             self._check_freshness(report)
             self._run_steps(stop_after)
-        except _Halt as halt:
+        except RunHalted as halt:
             report.status, report.failure_reason = halt.args
         except Exception as error:
             report.status, report.failure_reason = FAILED, f"{type(error).__name__}: {error}"
@@ -106,7 +106,7 @@ class DailyRun:
         for feed in verdicts.collect():
             findings[feed.status].append(f"{feed.source_table} last loaded {feed.max_loaded_at}")
         if findings["error"]:
-            raise _Halt(STALE_SOURCE, "; ".join(findings["error"]))
+            raise RunHalted(STALE_SOURCE, "; ".join(findings["error"]))
 
     def _run_steps(self, stop_after: str | None) -> None:
         attempt = f"{self.run_time.isoformat()} {self.views.feeds.signature(*self.inputs)}"
@@ -134,7 +134,7 @@ class DailyRun:
     def _publish(self, tables: Transaction) -> None:
         """The five marts and the audit trail's new rows appear in one commit."""
         if failures := data_tests.describe_failures(tables.read(data_tests.RESULTS)):
-            raise _Halt(TESTS_FAILED, failures)
+            raise RunHalted(TESTS_FAILED, failures)
         earlier_queue = tables.read(QUEUE) if QUEUE in tables else None
         release.publish_staged(tables)
         queue = tables.read(QUEUE)

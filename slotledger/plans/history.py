@@ -30,11 +30,17 @@ def status_periods(appointments: DataFrame, updates: DataFrame) -> DataFrame:
         union_all([changes.distinct(), snapshot.join(changed_ids, key, "semi")]),
         key,
         VERSION,
+        keys_from=updates,
         previous=max_before(F.struct(*VERSION, state.alias("state"))),
     )
     starts = versions.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous")
     periods = with_running(
-        starts, key, VERSION, earlier=sum_before(F.lit(1)), valid_to=min_after("changed_at")
+        starts,
+        key,
+        VERSION,
+        keys_from=updates,
+        earlier=sum_before(F.lit(1)),
+        valid_to=min_after("changed_at"),
     )
     return union_all([periods, snapshot.join(changed_ids, key, "anti")]).select(
         "appointment_id",

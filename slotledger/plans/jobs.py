@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.functions.times import in_period
-from slotledger.models import marts, release
-from slotledger.models.facts import FACT_COLUMNS, with_provider
+from slotledger.models import release
+from slotledger.models.facts import FACT_PARTITION, with_provider
 from slotledger.models.views import Views
 from slotledger.operators.frames import materialize
 from slotledger.plans import daily, history, landing, late_billing, refresh, slot_updates
@@ -40,14 +40,21 @@ LATE_BILLING_LOADS = (
 
 
 def daily_run(
-    spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """The morning job: build, test and publish the marts and extend the audit trail.
 
-    Returns how the run ended and the totals that readers find in each table afterwards.
+    Returns how the run ended and the totals that readers find in each table afterwards. If
+    ``strict``, a halt is raised as ``RunHalted`` instead, so that a scheduler sees a failure.
     """
     views, warehouse = Views(spark, source), Warehouse(spark, output)
     report = daily.DailyRun(views, warehouse, run_time, views.feeds.decisions).run()
+    if strict and report.status != daily.PUBLISHED:
+        raise daily.RunHalted(report.status, report.failure_reason)
     totals = daily.published_totals(warehouse.snapshot())
     name, *counts = totals.columns
     return totals.select(name, F.lit(report.status).alias("run_status"), *counts)
@@ -132,7 +139,7 @@ def refresh_fact_incremental(
     """
     views, warehouse = Views(spark, source), Warehouse(spark, output)
     if release.FACT not in warehouse.snapshot():
-        warehouse.publish(release.FACT, views.facts.select(*FACT_COLUMNS), release.FACT_PARTITION)
+        warehouse.publish(release.FACT, views.fact_by_month, FACT_PARTITION)
     changes = materialize(slot_updates.latest_changes(views.feeds.updates))
     with warehouse.transaction() as tables:
         return refresh.report_fact_changes(refresh.refresh_fact(tables, views, changes))
@@ -141,8 +148,7 @@ def refresh_fact_incremental(
 def restate_monthly_rates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the snapshot's monthly rates, adjust them for the updates and list the restatements."""
     views, warehouse = Views(spark, source), Warehouse(spark, output)
-    slots = with_provider(views.resolved, views.doctors, views.slots)
-    warehouse.publish(release.MONTHLY_RATES, marts.monthly_rates(slots))
+    warehouse.publish(release.MONTHLY_RATES, views.monthly_rates)
 
     changes = materialize(slot_updates.latest_changes(views.feeds.updates))
     before, after = (
@@ -193,13 +199,13 @@ def merge_late_billing(
         if late_billing.SIGNALS not in tables:
             is_early = in_period("posted_at", None, min(start for start, _ in loads))
             opening = billing.where(F.col("posted_at").isNull() | is_early)
-            late_billing.fold_in(tables, "opening", opening)
-    before = tables.read(late_billing.SIGNALS)
+            late_billing.store_opening(tables, opening)
+    changes = []
     for start, end in loads:
         lines = billing.where(in_period("posted_at", start, end))
         with warehouse.transaction() as tables:
-            late_billing.fold_in(tables, f"{start}/{end}", lines)
-    return late_billing.evidence_changes(before, tables.read(late_billing.SIGNALS))
+            changes.append(late_billing.fold_in(tables, f"{start}/{end}", lines))
+    return late_billing.net_changes(changes)
 
 
 def slot_status_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

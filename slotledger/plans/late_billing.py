@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.billing import NO_HINT, billing_hint, money
+from slotledger.functions.billing import billing_hint, money
 from slotledger.models.signals import combine_signals, roll_up_billing
+from slotledger.operators.frames import materialize, union_all
 from slotledger.operators.joins import join_on
 from slotledger.sources.warehouse import Transaction
 
@@ -15,44 +18,49 @@ SIGNALS = "billing_signals"
 _KEY = ["appointment_id"]
 
 
-def fold_in(tables: Transaction, load: str, billing: DataFrame) -> None:
+def store_opening(tables: Transaction, billing: DataFrame) -> None:
+    """Start the stored signals from the staged lines that are known so far."""
+    tables.replace(SIGNALS, roll_up_billing(billing))
+
+
+def fold_in(tables: Transaction, load: str, billing: DataFrame) -> DataFrame:
     """Add a load of staged lines to the stored signals, rewriting only the slots that it names.
 
     Repeated lines count each time, so a replay can't be told by its content. It is told by the
-    name of the ``load``, which is committed with the signals.
+    name of the ``load``, which is committed with the signals. Returns the ``old`` and ``new``
+    evidence of each slot that changed, and so no rows for a replay.
     """
+    stored = tables.read(SIGNALS)
     if not tables.claim(SIGNALS, load):
-        return
-    added = roll_up_billing(billing)
-    if SIGNALS not in tables:
-        tables.replace(SIGNALS, added)
-        return
-    touched = join_on(tables.read(SIGNALS), added.select(_KEY), _KEY, "semi", null_safe=True)
-    tables.merge(SIGNALS, combine_signals(touched.unionByName(added)), _KEY)
-
-
-def evidence_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The slots that gained lines between two states of the signals, with both states."""
-
-    def evidence(signals: DataFrame, side: str) -> DataFrame:
-        return signals.where(F.col("appointment_id").isNotNull()).select(
-            "appointment_id",
-            F.col("billing_line_count").alias(f"{side}_line_count"),
-            money("total_billed").alias(f"{side}_total_billed"),
-            billing_hint().alias(f"{side}_billing_hint"),
-        )
+        return _changes(stored.limit(0), stored.limit(0))
+    added = materialize(roll_up_billing(billing))
+    before = materialize(join_on(stored, added.select(_KEY), _KEY, "semi", null_safe=True))
+    return _changes(before, tables.merge(SIGNALS, combine_signals(before.unionByName(added)), _KEY))
+
 
+def net_changes(loads: Iterable[DataFrame]) -> DataFrame:
+    """Per slot, its evidence before the first and after the last load that changed it."""
+    # Lines are only ever added, so their count puts a slot's states in order.
+    net = union_all(loads).groupBy(_KEY).agg(F.min("old").alias("old"), F.max("new").alias("new"))
+    return net.select(
+        *_KEY,
+        *[
+            F.col(f"{side}.{name}").alias(f"{side}_{name}")
+            for name in ("line_count", "total_billed", "billing_hint")
+            for side in ("old", "new")
+        ],
+    )
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    evidence = F.struct(
+        F.zeroifnull("billing_line_count").alias("line_count"),
+        money("total_billed").alias("total_billed"),
+        billing_hint().alias("billing_hint"),
+    )
     return (
-        evidence(after, "new")
-        .join(evidence(before, "old"), "appointment_id", "left")
-        .select(
-            "appointment_id",
-            F.zeroifnull("old_line_count").alias("old_line_count"),
-            "new_line_count",
-            money("old_total_billed").alias("old_total_billed"),
-            "new_total_billed",
-            F.coalesce("old_billing_hint", F.lit(NO_HINT)).alias("old_billing_hint"),
-            "new_billing_hint",
-        )
-        .where(F.col("new_line_count") > F.col("old_line_count"))
+        after.where(F.col("appointment_id").isNotNull())
+        .select(*_KEY, evidence.alias("new"))
+        .join(before, _KEY, "left")
+        .select(*_KEY, evidence.alias("old"), "new")
     )

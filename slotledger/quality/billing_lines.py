@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import is_true
+from slotledger.operators.frames import materialize
 from slotledger.operators.joins import lookup
 
 FAULTS = ("is_repeated", "id_conflict", "no_slot", "wrong_patient", "bad_amounts", "bad_dates")
@@ -17,20 +18,15 @@ def judge_lines(billing: DataFrame, appointments: DataFrame) -> DataFrame:
     Negative amounts are reversals and no fault.
     """
     columns = billing.columns
-    lines = billing.groupBy(columns).agg(F.count("*").alias("copies"))
-    contested_ids = (
-        lines.groupBy("billing_id").agg(F.count("*").alias("variants")).where(F.col("variants") > 1)
-    )
     slots = appointments.select("appointment_id", F.struct("patient_id").alias("slot"))
-    skew = {"spread_by": columns, "keys_from": billing}
-    lines = lookup(lines, contested_ids, ["billing_id"], likely_small=True, **skew)
-    lines = lookup(lines, slots, ["appointment_id"], **skew)
-
+    lines = lookup(
+        _distinct_lines(billing), slots, ["appointment_id"], spread_by=columns, keys_from=billing
+    )
     shares = F.col("insurance_covered") + F.col("patient_responsibility")
     return lines.withColumns(
         {
             "is_repeated": F.col("copies") > 1,
-            "id_conflict": F.col("variants").isNotNull(),
+            "id_conflict": F.col("variants") > 1,
             "no_slot": F.col("slot").isNull(),
             "wrong_patient": is_true(F.col("slot.patient_id") != F.col("patient_id")),
             "bad_amounts": ~is_true(shares == F.col("billed_amount")),
@@ -41,3 +37,22 @@ def judge_lines(billing: DataFrame, appointments: DataFrame) -> DataFrame:
 
 def is_faulty() -> Column:
     return F.greatest(*FAULTS)
+
+
+def _distinct_lines(billing: DataFrame) -> DataFrame:
+    """Each line once, with its ``copies`` and the ``variants`` that go by its billing_id.
+
+    The ids are counted alone first, so only the few lines that share one are compared whole.
+    """
+    key, columns = ["billing_id"], billing.columns
+    shared_ids = materialize(billing.groupBy(key).count().where(F.col("count") > 1).select(key))
+    # Identical lines differ only in where they lie, which is all that the salt needs.
+    alone, sharing = (
+        lookup(billing, shared_ids, key, how, spread_by=[F.spark_partition_id()])
+        for how in ("anti", "semi")
+    )
+    lines = materialize(sharing.groupBy(columns).agg(F.count("*").alias("copies")))
+    variants = lines.groupBy(key).agg(F.count("*").alias("variants"))
+    return lookup(lines, variants, key, spread_by=columns).unionByName(
+        alone.withColumns({"copies": F.lit(1), "variants": F.lit(1)})
+    )

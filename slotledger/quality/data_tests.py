@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import FINAL_STATUSES
+from slotledger.models.marts import bridge, patient_engagement
 from slotledger.models.release import BRIDGE, ENGAGEMENT, FACT, QUEUE
 from slotledger.models.views import Views
-from slotledger.operators.frames import add_up, one_row_each, union_all
+from slotledger.operators.frames import add_up, materialize, one_row_each, union_all
 
 RESULTS = "data_test_results"
 PATIENTS = "stg_patients"
@@ -25,6 +27,19 @@ Models = Mapping[str, DataFrame]
 
 _LABELS = ("model", "column_name", "test")
 
+# What the tests, and the marts that they look at, need of the fact.
+_TESTED_FACT_COLUMNS = (
+    "appointment_id",
+    "patient_id",
+    "scheduled_for",
+    "cancel_reason",
+    "rescheduled_to_id",
+    "final_status",
+    "is_true_no_show",
+    "is_intended_visit",
+    "is_confirmed_reschedule_origin",
+)
+
 
 class DataTestsFailed(UserWarning):
     """At least one blocking test found violations. Issued as a warning, or raised."""
@@ -32,10 +47,13 @@ class DataTestsFailed(UserWarning):
 
 @dataclass(frozen=True)
 class DataTest:
+    """A named test of one model; ``row_rule`` is set if it judges each row on its own."""
+
     model: str
     column_name: str
     test: str
     violations: Callable[[Models], DataFrame]
+    row_rule: Callable[[], Column] | None = None
 
     @property
     def labels(self) -> dict[str, Column]:
@@ -45,13 +63,13 @@ class DataTest:
 def row_test(
     model: str, column_name: str, test: str, is_violation: Callable[[], Column], key: str
 ) -> DataTest:
-    """A test that looks at one row at a time, so its condition reaches the scan."""
+    """A test that looks at one row at a time, and so can share a scan with others."""
 
     def violations(models: Models) -> DataFrame:
         rows = models[model].where(is_violation())
         return rows.select(F.col(key).alias("key"), F.lit(1).cast("bigint").alias("discrepancy"))
 
-    return DataTest(model, column_name, test, violations)
+    return DataTest(model, column_name, test, violations, is_violation)
 
 
 def not_null(model: str, column: str) -> DataTest:
@@ -138,21 +156,44 @@ def models_under_test(views: Views, marts: Models) -> Models:
     return {PATIENTS: views.patients, DOCTORS: views.doctors, **marts}
 
 
+def trial_marts(views: Views, run_time: datetime) -> Models:
+    """The tested marts as a run would build them, at a fraction of the cost of storing them."""
+    fact = materialize(views.facts.select(*_TESTED_FACT_COLUMNS))
+    return {
+        FACT: fact,
+        ENGAGEMENT: patient_engagement(fact, views.patients),
+        QUEUE: materialize(views.queue(run_time).select("appointment_id")),
+        BRIDGE: bridge(fact),
+    }
+
+
 def run_tests(models: Models, tests: Sequence[DataTest] = BLOCKING_TESTS) -> DataFrame:
-    """One row per test with rows_checked, failures and status, all from a single query."""
-    sizes = [
-        models[model]
-        .agg(F.count("*").alias("rows_checked"))
-        .select(one_row_each(test.labels for test in tests if test.model == model), "rows_checked")
+    """One row per test with rows_checked, failures and status, all from a single query.
+
+    One scan of each model counts its rows and runs all its row tests.
+    """
+    scans = [
+        models[model].agg(
+            one_row_each(
+                {
+                    **test.labels,
+                    "rows_checked": F.count("*"),
+                    "failures": F.count_if(test.row_rule()) if test.row_rule else None,
+                }
+                for test in tests
+                if test.model == model
+            )
+        )
         for model in dict.fromkeys(test.model for test in tests)
     ]
-    failures = [
+    other_failures = [
         test.violations(models)
         .select(F.col("discrepancy").alias("failures"))
         .withColumns(test.labels)
         for test in tests
+        if not test.row_rule
     ]
-    return add_up([*sizes, *failures], _LABELS).withColumn(
+    return add_up([*scans, *other_failures], _LABELS).withColumn(
         "status", F.when(F.col("failures") == 0, "pass").otherwise("error")
     )
 

@@ -6,11 +6,10 @@ import warnings
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from slotledger.models.release import FACT, MONTHLY_RATES, QUEUE, build_marts
+from slotledger.models.release import FACT, MONTHLY_RATES, QUEUE, published_marts
 from slotledger.models.views import Views
-from slotledger.operators.frames import materialize, union_all
+from slotledger.operators.frames import materialize
 from slotledger.quality import billing_lines, data_tests, double_submits, keying, keys
 from slotledger.quality.freshness import DAILY_RULES, DECLARED_RULES, judge_freshness
 from slotledger.quality.profile import profile_columns
@@ -19,16 +18,20 @@ from slotledger.sources.feeds import RUN_TIME, SNAPSHOT_TABLES, Feeds
 from slotledger.sources.warehouse import Warehouse
 
 
-def data_test_suite(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
-    """Build the marts in scratch space and report on each of the sixteen blocking tests.
+def data_test_suite(
+    spark: SparkSession, source: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Run the sixteen blocking tests on the marts at ``output``, or on ones built for the purpose.
 
     All tests run even if one fails. Failures are then signalled by ``DataTestsFailed``: as a
     warning beside the returned report, or raised if ``strict``.
     """
     views = Views(spark, source)
-    with Warehouse(spark).transaction() as tables:
-        models = data_tests.models_under_test(views, build_marts(tables, views, RUN_TIME))
-    results = materialize(data_tests.run_tests(models))
+    if output:
+        marts = published_marts(Warehouse(spark, output).snapshot())
+    else:
+        marts = data_tests.trial_marts(views, RUN_TIME)
+    results = materialize(data_tests.run_tests(data_tests.models_under_test(views, marts)))
     if failures := data_tests.describe_failures(results):
         if strict:
             raise data_tests.DataTestsFailed(failures)
@@ -44,21 +47,18 @@ def source_freshness(
     return judge_freshness(Feeds(spark, source), DECLARED_RULES + DAILY_RULES, moments)
 
 
-def population_tie_out(spark: SparkSession, source: str) -> DataFrame:
-    """Build the marts in scratch space and show by month that they hold every booked slot."""
+def population_tie_out(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Show by month that the marts at ``output``, or ones built afresh, hold every booked slot."""
     views = Views(spark, source)
-    with Warehouse(spark).transaction() as tables:
-        marts = build_marts(tables, views, RUN_TIME)
+    if not output:
+        return tie_out(views.appointments, views.facts, views.monthly_rates, views.queue(RUN_TIME))
+    marts = published_marts(Warehouse(spark, output).snapshot())
     return tie_out(views.appointments, marts[FACT], marts[MONTHLY_RATES], marts[QUEUE])
 
 
 def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
     """Ids and links that occur more than once, and whether the rows repeat or conflict."""
-    feeds = Feeds(spark, source)
-    return union_all(
-        _labelled(table, keys.repeated_values(feeds.read(table), columns))
-        for table, columns in keys.EXPECTED_UNIQUE.items()
-    )
+    return keys.repeated_values(Feeds(spark, source))
 
 
 def check_relationships(spark: SparkSession, source: str) -> DataFrame:
@@ -69,9 +69,7 @@ def check_relationships(spark: SparkSession, source: str) -> DataFrame:
 def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Nulls, blanks and spelling variants in every column of the four snapshot tables."""
     feeds = Feeds(spark, source)
-    return union_all(
-        _labelled(table, profile_columns(feeds.read(table))) for table in SNAPSHOT_TABLES
-    )
+    return profile_columns({table: feeds.read(table) for table in SNAPSHOT_TABLES})
 
 
 def unmapped_status_values(spark: SparkSession, source: str) -> DataFrame:
@@ -122,7 +120,3 @@ def billing_line_validation(
         tables.replace("sound_billing", lines.where(~is_faulty).select(billing.columns))
         tables.replace("billing_quarantine", lines.where(is_faulty))
     return tables.read("billing_quarantine")
-
-
-def _labelled(table: str, findings: DataFrame) -> DataFrame:
-    return findings.select(F.lit(table).alias("table_name"), "*")

@@ -7,99 +7,112 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.operators.frames import add_up, literal_rows, one_row_each, union_all
+from slotledger.functions.rates import total
+from slotledger.operators.frames import materialize, one_row_each, stack_columns, union_all
 from slotledger.operators.joins import lookup
 from slotledger.sources.feeds import Feeds
 
-# Columns in which a repeated value needs an explanation.
-EXPECTED_UNIQUE = {
-    "raw_patients": ("patient_id",),
-    "raw_doctors": ("doctor_id",),
-    "raw_appointments": ("appointment_id", "rescheduled_to_id", "rescheduled_from_id"),
-    "raw_billing": ("billing_id",),
-    "review_decisions": ("appointment_id",),
-}
+# A table and one of its columns.
+FeedColumn = tuple[str, str]
 
-# Per table, its columns that name a row of a parent table by that table's first column.
+# Columns in which a repeated value needs an explanation.
+EXPECTED_UNIQUE = (
+    ("raw_patients", "patient_id"),
+    ("raw_doctors", "doctor_id"),
+    ("raw_appointments", "appointment_id"),
+    ("raw_appointments", "rescheduled_to_id"),
+    ("raw_appointments", "rescheduled_from_id"),
+    ("raw_billing", "billing_id"),
+    ("review_decisions", "appointment_id"),
+)
+
+# Each key and the columns that name rows by it.
 FOREIGN_KEYS = {
-    "raw_appointments": {
-        "patient_id": "raw_patients",
-        "doctor_id": "raw_doctors",
-        "rescheduled_to_id": "raw_appointments",
-        "rescheduled_from_id": "raw_appointments",
-    },
-    "raw_billing": {"appointment_id": "raw_appointments", "patient_id": "raw_patients"},
-    "review_decisions": {"appointment_id": "raw_appointments"},
+    ("raw_patients", "patient_id"): (
+        ("raw_appointments", "patient_id"),
+        ("raw_billing", "patient_id"),
+    ),
+    ("raw_doctors", "doctor_id"): (("raw_appointments", "doctor_id"),),
+    ("raw_appointments", "appointment_id"): (
+        ("raw_appointments", "rescheduled_to_id"),
+        ("raw_appointments", "rescheduled_from_id"),
+        ("raw_billing", "appointment_id"),
+        ("review_decisions", "appointment_id"),
+    ),
 }
 
-_RELATIONSHIP = ("child_table", "child_column", "parent_table")
-
 
-def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def repeated_values(feeds: Feeds, columns: Sequence[FeedColumn] = EXPECTED_UNIQUE) -> DataFrame:
     """The non-null values that occur repeatedly in a column, and how many of their rows differ.
 
-    The ids are counted alone first, so only rows with a repeated one are ever shuffled whole.
+    The ids are counted alone first, so only rows with a repeated one are compared whole.
     """
-    key = ["column_name", "key_value"]
-    values = one_row_each({"column_name": name, "key_value": F.col(name)} for name in columns)
-    keyed = rows.select(values, "*").where(F.col("key_value").isNotNull())
-    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
-    # Identical rows can only be told apart by where they lie, which is all that the salt needs.
-    spread_by = [F.spark_partition_id()]
-    suspects = lookup(keyed, repeated, key, "semi", spread_by=spread_by, likely_small=True)
-    variants = suspects.groupBy(keyed.columns).count()
-    return variants.groupBy(key).agg(
-        F.sum("count").alias("occurrences"), F.count("*").alias("distinct_rows")
+    key = ["source", "value"]
+    counts = _values(feeds, columns).dropna().groupBy(key).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select(key))
+
+    def variants(table: str) -> DataFrame:
+        values = one_row_each(
+            {"source": source, "value": F.col(column)}
+            for source, (owner, column) in enumerate(columns)
+            if owner == table
+        )
+        keyed = feeds.read(table).select(values, "*").where(F.col("value").isNotNull())
+        # Identical rows differ only in where they lie, which is all that the salt needs.
+        suspects = lookup(keyed, repeated, key, "semi", spread_by=[F.spark_partition_id()])
+        return suspects.groupBy(keyed.columns).count().select(*key, "count")
+
+    table_name, column_name = (F.lit(list(names))[F.col("source")] for names in zip(*columns))
+    return (
+        union_all(map(variants, dict(columns)))
+        .groupBy(
+            table_name.alias("table_name"),
+            column_name.alias("column_name"),
+            F.col("value").alias("key_value"),
+        )
+        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("distinct_rows"))
     )
 
 
 def orphan_counts(
-    feeds: Feeds, foreign_keys: Mapping[str, Mapping[str, str]] = FOREIGN_KEYS
+    feeds: Feeds, foreign_keys: Mapping[FeedColumn, Sequence[FeedColumn]] = FOREIGN_KEYS
 ) -> DataFrame:
-    """Per foreign key, its rows, its nulls and the values that the parent lacks.
+    """Per foreign key, its rows, its nulls and the values that the parent lacks."""
+    counts = union_all(_orphans(feeds, key, children) for key, children in foreign_keys.items())
+    return counts.withColumn("status", F.when(F.col("orphan_rows") == 0, "pass").otherwise("error"))
 
-    Values are counted before they meet the parents, so a hot one is a single row in the join.
-    """
-    children = union_all(
-        feeds.read(table).select(
-            one_row_each(
-                {**dict(zip(_RELATIONSHIP, (table, column, parent))), "value": F.col(column)}
-                for column, parent in columns.items()
-            )
-        )
-        for table, columns in foreign_keys.items()
-    )
-    declared = [
-        (table, column, parent)
-        for table, columns in foreign_keys.items()
-        for column, parent in columns.items()
-    ]
-    parents = union_all(_ids(feeds, name) for name in sorted({row[-1] for row in declared}))
-
-    value, rows = F.col("value"), F.col("count")
-    is_orphan = value.isNotNull() & F.col("is_known").isNull()
+
+def _orphans(feeds: Feeds, parent: FeedColumn, children: Sequence[FeedColumn]) -> DataFrame:
+    """A key and all its children meet in one aggregation, so no value can skew a join."""
     per_value = (
-        children.groupBy(*_RELATIONSHIP, "value")
-        .count()
-        .join(parents, ["parent_table", "value"], "left")
-        .select(
-            *_RELATIONSHIP,
-            rows.alias("child_rows"),
-            F.when(value.isNull(), rows).alias("null_rows"),
-            F.when(is_orphan, rows).alias("orphan_rows"),
-            F.when(is_orphan, 1).alias("orphan_values"),
+        _values(feeds, [parent, *children])
+        .groupBy("value")
+        .agg(
+            *[
+                F.count_if(F.col("source") == source).alias(f"rows_{source}")
+                for source in range(1 + len(children))
+            ]
         )
     )
-    even_if_empty = literal_rows(feeds.spark, declared, per_value.select(*_RELATIONSHIP).schema)
-    return add_up([per_value, even_if_empty], _RELATIONSHIP).withColumn(
-        "status", F.when(F.col("orphan_rows") == 0, "pass").otherwise("error")
-    )
+    is_null = F.col("value").isNull()
+    is_orphan = ~is_null & (F.col("rows_0") == 0)
+    findings = []
+    for source, (table, column) in enumerate(children, start=1):
+        rows = F.col(f"rows_{source}")
+        findings.append(
+            {
+                "child_table": table,
+                "child_column": column,
+                "parent_table": parent[0],
+                "child_rows": total(rows),
+                "null_rows": total(F.when(is_null, rows)),
+                "orphan_rows": total(F.when(is_orphan, rows)),
+                "orphan_values": F.count_if(is_orphan & (rows > 0)),
+            }
+        )
+    return per_value.agg(one_row_each(findings))
 
 
-def _ids(feeds: Feeds, table: str) -> DataFrame:
-    rows = feeds.read(table)
-    return rows.select(
-        F.lit(table).alias("parent_table"),
-        F.col(rows.columns[0]).alias("value"),
-        F.lit(True).alias("is_known"),
-    )
+def _values(feeds: Feeds, columns: Sequence[FeedColumn]) -> DataFrame:
+    selected = (feeds.read(table).select(column) for table, column in columns)
+    return stack_columns(dict(enumerate(selected)))

@@ -1,44 +1,57 @@
-"""Exact column profiles of a table."""
+"""Exact column profiles of tables."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import cleaned
-from slotledger.operators.frames import add_up, literal_rows, one_row_each
+from slotledger.operators.frames import add_up, literal_rows, stack_columns
+
+_TEXT_COUNTS = ("blank_count", "cleaned_distinct_count")
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column its rows, nulls and distinct values; for text also blanks and distinct spellings.
 
-    One scan serves all columns. Each value travels in a field of its own type, which is cheaper
-    to shuffle and compare than text.
+    Every column is read once. Columns of one type are counted together, so each value travels
+    in its own type beside a small number, which is cheaper to shuffle and compare than text.
     """
-    kinds = dict.fromkeys(["string", *[kind for _, kind in rows.dtypes]])
-    fields = {kind: f"value_{position}" for position, kind in enumerate(kinds)}
-    nulls = {field: F.lit(None).cast(kind) for kind, field in fields.items()}
-    cells = one_row_each(
-        {"column_name": name, "is_null": F.col(name).isNull(), **nulls, fields[kind]: F.col(name)}
-        for name, kind in rows.dtypes
-    )
-    values = rows.select(cells).groupBy("column_name", "is_null", *nulls).count()
+    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    by_type = defaultdict(dict)
+    for source, (table, name, kind) in enumerate(columns):
+        by_type[kind][source] = tables[table].select(name)
+    counts = [_counts(stack_columns(alike), kind == "string") for kind, alike in by_type.items()]
 
-    spelling = cleaned(fields["string"]).alias("spelling")
-    spellings = values.groupBy("column_name", "is_null", spelling).agg(
-        F.sum("count").alias("rows"), F.count("*").alias("variants")
+    spark = counts[0].sparkSession
+    even_if_empty = literal_rows(
+        spark,
+        [(source, 0, 0) for source in range(len(columns))],
+        "source int, blank_count bigint, cleaned_distinct_count bigint",
     )
-    counts = spellings.select(
-        "column_name",
-        F.col("rows").alias("row_count"),
-        F.when(F.col("is_null"), F.col("rows")).alias("null_count"),
-        F.when(~F.col("is_null"), F.col("variants")).alias("distinct_count"),
-        F.when(F.col("spelling") == "", F.col("rows")).alias("blank_count"),
-        F.when(F.col("spelling").isNotNull(), 1).alias("cleaned_distinct_count"),
-    )
-    names = [(name,) for name in rows.columns]
-    even_if_empty = literal_rows(rows.sparkSession, names, "column_name string")
-    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
-    return add_up([counts, even_if_empty], ["column_name"]).withColumns(
-        {name: F.when(is_text, F.col(name)) for name in ("blank_count", "cleaned_distinct_count")}
+    table_name, column_name, kind = (F.lit(list(each))[F.col("source")] for each in zip(*columns))
+    return add_up([*counts, even_if_empty], ["source"]).select(
+        table_name.alias("table_name"),
+        column_name.alias("column_name"),
+        "row_count",
+        "null_count",
+        "distinct_count",
+        *[F.when(kind == "string", F.col(name)).alias(name) for name in _TEXT_COUNTS],
     )
+
+
+def _counts(values: DataFrame, is_text: bool) -> DataFrame:
+    value, rows = F.col("value"), F.col("count")
+    counts = {
+        "row_count": F.sum(rows),
+        "null_count": F.sum(F.when(value.isNull(), rows)),
+        "distinct_count": F.count(value),
+    }
+    if is_text:
+        counts["blank_count"] = F.sum(F.when(F.trim(value) == "", rows))
+        counts["cleaned_distinct_count"] = F.count_distinct(cleaned(value))
+    per_value = values.groupBy("source", "value").count()
+    return per_value.groupBy("source").agg(*[count.alias(name) for name, count in counts.items()])

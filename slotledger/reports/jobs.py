@@ -92,6 +92,11 @@ def patient_history_at_booking(spark: SparkSession, source: str) -> DataFrame:
     return timelines.history_at_booking(Views(spark, source).slots)
 
 
+def risk_tier_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Whether patients in a higher risk tier at booking really went on to miss more often."""
+    return timelines.tier_outcomes(Views(spark, source).slots)
+
+
 def no_show_streaks(
     spark: SparkSession, source: str, min_length: int = timelines.MIN_STREAK
 ) -> DataFrame:
@@ -116,6 +121,17 @@ def wrongly_charged_fees(spark: SparkSession, source: str) -> DataFrame:
     return revenue.unjustified_fees(views.slots, views.feeds.billing)
 
 
+def unbilled_visits(
+    spark: SparkSession,
+    source: str,
+    today: date = SNAPSHOT_DATE,
+    grace_days: int = revenue.POSTING_GRACE_DAYS,
+) -> DataFrame:
+    """Attended visits that billing should show by now but doesn't: a lost claim or a wrong status."""
+    views = Views(spark, source)
+    return revenue.visits_without_charge(views.slots, views.billing, today, grace_days)
+
+
 def billing_posting_lag(spark: SparkSession, source: str) -> DataFrame:
     """How many months it takes until a month's billing is complete enough to use."""
     return revenue.posting_lag(Views(spark, source).billing)

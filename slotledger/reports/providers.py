@@ -83,7 +83,8 @@ def _with_specialty_rank(providers: DataFrame, min_visits: int) -> DataFrame:
     is_ranked = F.col("intended_visits") >= min_visits
     tie = ["specialty", "no_show_rate"]
     ties = providers.where(is_ranked).groupBy(tie).count()
-    places = with_running(ties, ["specialty"], [-F.col("no_show_rate")], ahead=sum_before("count"))
+    highest_first = [-F.col("no_show_rate")]
+    places = with_running(ties, ["specialty"], highest_first, ahead=sum_before("count"))
     placed = lookup(providers, places, tie, spread_by=["doctor_id"], null_safe=True)
     rank = F.when(is_ranked, F.col("ahead") + 1).cast("int")
     return placed.select(*providers.columns, rank.alias("specialty_rank"))

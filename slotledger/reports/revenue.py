@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotledger.functions.billing import billing_hint, money
 from slotledger.functions.rates import ratio, share_within, total
 from slotledger.functions.statuses import is_kept_or_missed, is_keyed
+from slotledger.functions.times import in_period
 from slotledger.models.signals import with_signals
 
+# Claims post weeks after the visit, so a younger one without a charge is no finding yet.
+POSTING_GRACE_DAYS = 60
+
 
 def corroboration(slots: DataFrame, signals: DataFrame) -> DataFrame:
     """The resolved ``slots`` by final status and by what billing alone would suggest."""
@@ -53,6 +59,33 @@ def unjustified_fees(slots: DataFrame, raw_billing: DataFrame) -> DataFrame:
     )
 
 
+def visits_without_charge(
+    slots: DataFrame, billing: DataFrame, today: date, grace_days: int = POSTING_GRACE_DAYS
+) -> DataFrame:
+    """Attended slots older than ``grace_days`` on which no office-visit charge stands."""
+    charges = (
+        billing.where("is_office_visit")
+        .groupBy("appointment_id")
+        .agg(total("billed_amount").alias("net_charge"))
+    )
+    is_due = in_period("scheduled_for", None, today - timedelta(days=grace_days))
+    finding = F.when(F.col("net_charge").isNull(), "never_billed").otherwise("nothing_standing")
+    return (
+        slots.where(is_due & is_keyed("attended"))
+        .join(charges, "appointment_id", "left")
+        .where(F.zeroifnull("net_charge") <= 0)
+        .select(
+            "appointment_id",
+            "patient_id",
+            "doctor_id",
+            "clinic",
+            "scheduled_for",
+            F.datediff(F.lit(today), "visit_date").alias("age_days"),
+            finding.alias("finding"),
+        )
+    )
+
+
 def posting_lag(billing: DataFrame) -> DataFrame:
     """How each service month's lines and amounts accumulate over the months of posting."""
     service_month = F.trunc(F.to_date("service_at"), "month")

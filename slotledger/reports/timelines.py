@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.rates import risk_tier
+from slotledger.functions.rates import ratio, risk_tier, share_within
 from slotledger.functions.statuses import has_patient_and_time, is_kept_or_missed, is_keyed, is_true
 from slotledger.functions.times import plus_days
 from slotledger.operators.frames import one_row_each
@@ -65,6 +65,27 @@ def history_at_booking(slots: DataFrame) -> DataFrame:
     )
 
 
+def tier_outcomes(slots: DataFrame) -> DataFrame:
+    """Per risk tier at booking, how the kept and missed visits that were booked in it turned out.
+
+    ``miss_share`` beside ``visit_share`` is what reminding only that tier would reach, and cost.
+    """
+    visits = slots.where(is_kept_or_missed()).select("appointment_id", "is_true_no_show")
+    tiers = (
+        history_at_booking(slots)
+        .join(visits, "appointment_id")
+        .groupBy("risk_at_booking")
+        .agg(F.count("*").alias("visits"), F.count_if("is_true_no_show").alias("misses"))
+    )
+    return tiers.withColumns(
+        {
+            "no_show_rate": ratio("misses", "visits"),
+            "visit_share": share_within("visits"),
+            "miss_share": share_within("misses"),
+        }
+    )
+
+
 def miss_streaks(slots: DataFrame, min_length: int = MIN_STREAK) -> DataFrame:
     """Runs of misses with no attended visit in between, and the visit that ended each.
 

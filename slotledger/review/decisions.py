@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.statuses import FLAGGED, SETTLED_STATUSES
+from slotledger.functions.statuses import FLAGGED, SETTLED_STATUSES, is_flagged
 from slotledger.sources.warehouse import Transaction
 
 CONFIRMED_FACT = "fct_appointments_confirmed"
@@ -34,6 +34,19 @@ def rate_flags(confirmed_status: Column) -> dict[str, Column]:
     }
 
 
+def with_decisions(slots: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Resolved ``slots`` in which the flagged ones have taken their winning decision, if any."""
+    winners = decisions.where(is_valid()).groupBy("appointment_id").agg(winning_decision())
+    status = F.col("decision.confirmed_status")
+    decided = {"final_status": status, **rate_flags(status)}
+    flagged = (
+        slots.where(is_flagged())
+        .join(winners, "appointment_id", "left")
+        .withColumns({name: F.coalesce(value, name) for name, value in decided.items()})
+    )
+    return slots.where(~is_flagged()).unionByName(flagged.drop("decision"))
+
+
 def store_unconfirmed(tables: Transaction, slots: DataFrame) -> None:
     """Start the confirmed fact afresh from slots with a final status, no decision applied."""
     statuses = slots.select(

@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import is_flagged
 from slotledger.functions.times import in_period
+from slotledger.models.facts import with_provider
+from slotledger.models.marts import in_monthly_order, monthly_rates
 from slotledger.models.views import Views
 from slotledger.operators.frames import materialize, union_all
 from slotledger.review import audit, progress
 from slotledger.review.cycle import run_review
-from slotledger.review.decisions import CONFIRMED_FACT, merge_decisions, store_unconfirmed
+from slotledger.review.decisions import (
+    CONFIRMED_FACT,
+    merge_decisions,
+    store_unconfirmed,
+    with_decisions,
+)
 from slotledger.sources.feeds import RUN_TIME, SNAPSHOT_DATE
 from slotledger.sources.warehouse import Warehouse
 
@@ -51,6 +58,16 @@ def fct_appointments_confirmed(
     return tables.read(CONFIRMED_FACT)
 
 
+def confirmed_no_show_by_month(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Store the monthly rates as they stand once the decisions on ambiguous slots are counted."""
+    views = Views(spark, source)
+    slots = with_decisions(views.resolved, views.feeds.decisions)
+    rates = monthly_rates(with_provider(slots, views.doctors, views.slots))
+    return in_monthly_order(Warehouse(spark, output).publish("confirmed_no_show_by_month", rates))
+
+
 def review_cycle(
     spark: SparkSession,
     source: str,

@@ -14,7 +14,7 @@ from slotledger.functions.billing import NO_HINT
 from slotledger.functions.rates import ratio
 from slotledger.functions.statuses import CANCELLED_STATUSES, is_flagged, is_true
 from slotledger.operators.frames import daily_balances, one_row_each
-from slotledger.operators.running import sum_before, with_running
+from slotledger.operators.running import sum_before, with_running_in_blocks
 from slotledger.review.decisions import is_valid, rate_flags, winning_decision
 
 # More new slots than this in a day point to a keying problem at a desk.
@@ -47,7 +47,9 @@ def open_slots(flagged: DataFrame, decisions: DataFrame, today: date) -> DataFra
         )
     )
     oldest_first = [F.col("scheduled_for").isNull(), "scheduled_for", "appointment_id"]
-    numbered = with_running(waiting, ["location"], oldest_first, ahead=sum_before(F.lit(1)))
+    numbered = with_running_in_blocks(
+        waiting, ["location"], oldest_first, ahead=sum_before(F.lit(1))
+    )
     return numbered.select(*waiting.columns, (F.col("ahead") + 1).alias("queue_position"))
 
 

@@ -1,4 +1,4 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""A Spark session with the settings the jobs are tuned for. No result depends on any of them."""
 
 from __future__ import annotations
 
@@ -6,16 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these, so the jobs also run in a session that was built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort where every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
+
+# The languages in which the JVM changes the case of some letters differently.
+_OWN_CASE_RULES = ("az", "lt", "tr")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,4 +30,17 @@ def build_session(
     builder = SparkSession.builder.appName("slotledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    prefer_jvm_case_mappings(spark)
+    return spark
+
+
+def prefer_jvm_case_mappings(spark: SparkSession) -> None:
+    """Change case without ICU, unless the session has chosen or its locale would make a difference.
+
+    Nearly every job lower-cases statuses. With ICU, the first such call in each new executor
+    stalls all its tasks while Spark builds a table over the whole of Unicode.
+    """
+    if spark.conf.get(_ICU_CASE_MAPPINGS, None) is None:
+        language = spark._jvm.java.util.Locale.getDefault().getLanguage()
+        spark.conf.set(_ICU_CASE_MAPPINGS, language in _OWN_CASE_RULES)

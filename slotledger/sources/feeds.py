@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slotledger.session import prefer_jvm_case_mappings
 from slotledger.sources import schemas
 from slotledger.sources.files import Location
 
@@ -17,26 +20,42 @@ RUN_TIME = datetime(2025, 1, 1, 6)
 
 SNAPSHOT_TABLES = ("raw_patients", "raw_doctors", "raw_appointments", "raw_billing")
 
+_CATALOG = "catalog:"
+
 
 @dataclass(frozen=True)
 class Feeds:
-    """A folder with one Parquet file or folder per feed, named ``<table>.parquet``.
+    """The feeds at ``source``, each opened on use, so a job needs only those that it reads.
 
-    A feed is opened on use, so a job needs only the feeds that it reads.
+    ``source`` is a folder with one Parquet file or folder per feed, named ``<table>.parquet``,
+    or ``catalog:<database>`` for tables of the session's catalog, in whatever format.
     """
 
     spark: SparkSession
-    folder: str
+    source: str
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def __post_init__(self) -> None:
+        prefer_jvm_case_mappings(self.spark)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
+        """The feed with its declared schema."""
+        schema = schemas.BY_TABLE[table]
+        if not self.source.startswith(_CATALOG):
+            return self.spark.read.schema(schema).parquet(self._path(table))
+        rows = self.spark.table(f"{self.source.removeprefix(_CATALOG)}.{table}")
+        return rows.select([F.col(each.name).cast(each.dataType) for each in schema])
 
     def signature(self, *tables: str) -> str:
-        """Text that changes whenever one of the tables is delivered anew."""
-        return " ".join(Location(self.spark, self.path(table)).signature() for table in tables)
+        """Text that changes when one of the tables is delivered anew.
+
+        A catalog doesn't tell when its tables changed, so theirs is never the same twice.
+        """
+        if self.source.startswith(_CATALOG):
+            return uuid.uuid4().hex
+        return " ".join(Location(self.spark, self._path(table)).signature() for table in tables)
+
+    def _path(self, table: str) -> str:
+        return f"{self.source}/{table}.parquet"
 
     @property
     def patients(self) -> DataFrame:

@@ -5,9 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -21,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def signature(self) -> str:
         """Size, file count and change time: differs once the content was replaced or extended."""
         summary = self._fs.getContentSummary(self._path)
@@ -57,14 +66,36 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     What is written there is removed when the application ends.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="slotledger-"))
-        shared = context.getCheckpointDir()
-    scratch = Location(spark, f"{shared.rstrip('/')}/slotledger/{purpose}-{uuid.uuid4().hex}")
-    scratch.make_folder()
-    scratch._fs.deleteOnExit(scratch._path)
+    scratch = _new_scratch_folder(spark, purpose)
+    if not _short_lived_folder.get():
+        scratch._fs.deleteOnExit(scratch._path)
     return f"{scratch.path}/data"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths taken in the block at its end, for an application that never ends."""
+    scratch = _new_scratch_folder(spark, "batch")
+    token = _short_lived_folder.set(scratch.path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        scratch._fs.delete(scratch._path, True)
+
+
+def _new_scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    parent = _short_lived_folder.get() or f"{_shared_folder(spark).rstrip('/')}/slotledger"
+    scratch = Location(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+    scratch.make_folder()
+    return scratch
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="slotledger-"))
+    return context.getCheckpointDir()

@@ -99,6 +99,7 @@ class Transaction(Snapshot):
     """
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Write the table anew; rows to be partitioned should come clustered by that column."""
         folder = self._write(name, rows, partition_by)
         self._tables[name] = _Table(_stored_schema(rows), [folder], partition_by)
 
@@ -136,8 +137,9 @@ class Transaction(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many merges or appends in one piece."""
-        rows, partition_by = self.read(name), self._tables[name].partition_by
-        self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+        partition_by = self._tables[name].partition_by
+        rows = self.read(name).hint("rebalance", *filter(None, [partition_by]))
+        self.replace(name, rows, partition_by)
 
     def link(self, name: str, source: str) -> bool:
         """Make ``name`` what ``source`` is now, present or absent, without copying a file.
@@ -167,12 +169,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{name.rpartition('/')[2]}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        if partition_by:
-            # Rebalancing gives each partition few files, yet splits one that is too big for a task.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return folder
 
     def _content(self) -> str:
@@ -216,6 +213,23 @@ class Warehouse:
             changes.replace(name, rows, partition_by)
         return changes.read(name)
 
+    def superseded_folders(self, keep_commits: int) -> list[str]:
+        """The folders that only commits before the last ``keep_commits`` refer to.
+
+        They can be archived or removed once those commits are no longer wanted as backups.
+        """
+        if keep_commits < 1:
+            raise ValueError("the latest commit must be kept")
+        latest = self._latest_version()
+        last_use = {
+            folder: version
+            for version in range(1, latest + 1)
+            for table in self._content(version)["tables"].values()
+            for folder in table["folders"] + table["patches"]
+        }
+        unused = (folder for folder, used in last_use.items() if used <= latest - keep_commits)
+        return [f"{self.root}/{folder}" for folder in sorted(unused)]
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:08d}.json")
 

@@ -2,7 +2,8 @@
 
 A partner may come years later, so a stream-to-stream join would hold every slot in its state for
 good, a hot key's all in one partition. These keep a narrow Parquet table of the slots seen
-instead, and join each batch to it with a lookup that spreads hot keys.
+instead, and join each batch to it with a lookup that spreads hot keys. A live feed comes roughly
+in order, so the batch's range of ids or times rules out nearly all of that table's files.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from slotledger.functions.statuses import is_true
 from slotledger.functions.times import whole_seconds_between
 from slotledger.models.staging import stage_appointments
-from slotledger.operators.joins import lookup
+from slotledger.operators.frames import materialize, union_all
+from slotledger.operators.joins import lookup, within_range_of
 from slotledger.quality.double_submits import BOOKING_KEY, comparable, find_copies
 from slotledger.sources.warehouse import Transaction
 from slotledger.streaming.runner import Stream
@@ -25,12 +27,16 @@ _SEEN_TARGETS = "seen_link_targets"
 _SEEN_BOOKINGS = "seen_bookings"
 _WAITING = "waiting"
 
+_BOOKING_COLUMNS = ("appointment_id", "booked_at", *BOOKING_KEY)
+_TARGET_COLUMNS = ("patient_id", "rescheduled_from_id", "scheduled_for")
+_LINK_COLUMNS = ("appointment_id", "status", "rescheduled_to_id", *_TARGET_COLUMNS)
+
 
 def validate_links(tables: Transaction, appointments: DataFrame) -> None:
     """Judge the batch's moves against all slots so far, and waiting moves against the batch."""
     arrived = appointments.select(
         F.col("appointment_id").alias("target_appointment_id"),
-        F.struct("patient_id", "rescheduled_from_id", "scheduled_for").alias("target"),
+        F.struct(*_TARGET_COLUMNS).alias("target"),
     )
     tables.append(_SEEN_TARGETS, arrived)
     moves = (
@@ -38,7 +44,8 @@ def validate_links(tables: Transaction, appointments: DataFrame) -> None:
         .where("is_confirmed_reschedule_origin")
         .withColumnRenamed("rescheduled_to_id", "target_appointment_id")
     )
-    states = _judged(moves, tables.read(_SEEN_TARGETS), "left")
+    seen = within_range_of(tables.read(_SEEN_TARGETS), moves, "target_appointment_id")
+    states = _judged(moves, seen, "left")
     if CHAIN_STATES in tables:
         waiting = tables.read(CHAIN_STATES).where(F.col("chain_state") == _WAITING)
         states = states.unionByName(_judged(waiting, arrived, "inner"))
@@ -50,10 +57,20 @@ def flag_copies(tables: Transaction, appointments: DataFrame) -> None:
 
     An original can become a copy but no copy an original, so no flag is ever withdrawn.
     """
-    arrived = comparable(appointments).select("appointment_id", "booked_at", *BOOKING_KEY)
+    arrived = comparable(appointments).select(
+        *_BOOKING_COLUMNS, F.xxhash64(*BOOKING_KEY).alias("fingerprint")
+    )
+    stored = tables.read(_SEEN_BOOKINGS, or_empty=arrived.schema)
     tables.append(_SEEN_BOOKINGS, arrived)
-    grown = arrived.select(*BOOKING_KEY).distinct()
-    members = lookup(tables.read(_SEEN_BOOKINGS), grown, BOOKING_KEY, "semi", null_safe=True)
+    earlier = within_range_of(stored, arrived, "scheduled_for")
+    bookings = union_all([earlier, arrived.withColumn("is_new", F.lit(True))])
+    # Only the fingerprints are shuffled. The few slots that share one are then compared in full.
+    grown = (
+        bookings.groupBy("fingerprint")
+        .agg(((F.count("*") > 1) & F.bool_or("is_new")).alias("has_grown"))
+        .where("has_grown")
+    )
+    members = materialize(lookup(bookings, grown, ["fingerprint"], "semi", likely_small=True))
     copies = find_copies(members).select(
         "appointment_id",
         F.col("kept_appointment_id").alias("original_appointment_id"),
@@ -80,5 +97,5 @@ def _judged(moves: DataFrame, targets: DataFrame, how: str) -> DataFrame:
     )
 
 
-LINK_VALIDATION = Stream(CHAIN_STATES, "raw_appointments", validate_links)
-DOUBLE_SUBMITS = Stream(FLAGGED_COPIES, "raw_appointments", flag_copies)
+LINK_VALIDATION = Stream(CHAIN_STATES, "raw_appointments", validate_links, columns=_LINK_COLUMNS)
+DOUBLE_SUBMITS = Stream(FLAGGED_COPIES, "raw_appointments", flag_copies, columns=_BOOKING_COLUMNS)

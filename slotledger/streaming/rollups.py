@@ -16,6 +16,7 @@ from slotledger.functions.statuses import is_keyed_no_show
 from slotledger.models.signals import ATTENDANCE_FLAGS
 from slotledger.models.staging import classify_slots, stage_appointments, stage_billing
 from slotledger.plans.slot_updates import VERSION, as_changes
+from slotledger.sources.warehouse import Transaction
 from slotledger.streaming.runner import Stream
 
 
@@ -66,15 +67,34 @@ def newest_version_by_slot(updates: DataFrame) -> DataFrame:
 
 
 def _merged_into(
-    table: str, key: Sequence[str], feed: str, transform: Callable[[DataFrame], DataFrame]
+    table: str,
+    key: Sequence[str],
+    feed: str,
+    transform: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str] = ("*",),
 ) -> Stream:
-    return Stream(table, feed, lambda tables, rows: tables.merge(table, rows, key), transform)
+    def store(tables: Transaction, changed: DataFrame) -> None:
+        tables.merge(table, changed, key)
 
+    return Stream(table, feed, store, transform, columns)
+
+
+_STATUS_COLUMNS = ("scheduled_for", "status", "cancel_reason", "rescheduled_to_id")
 
 DAILY_COUNTS = _merged_into(
-    "daily_status_counts", ["clinic", "visit_date"], "raw_appointments", count_by_clinic_and_day
+    "daily_status_counts",
+    key=["clinic", "visit_date"],
+    feed="raw_appointments",
+    transform=count_by_clinic_and_day,
+    columns=("location", *_STATUS_COLUMNS),
+)
+BILLING_HINTS = _merged_into(
+    "billing_hints", key=["appointment_id"], feed="raw_billing", transform=hint_by_slot
 )
-BILLING_HINTS = _merged_into("billing_hints", ["appointment_id"], "raw_billing", hint_by_slot)
 SLOT_STATES = _merged_into(
-    "slot_states", ["appointment_id"], "appointment_updates", newest_version_by_slot
+    "slot_states",
+    key=["appointment_id"],
+    feed="appointment_updates",
+    transform=newest_version_by_slot,
+    columns=(*VERSION, "is_deleted", "appointment_id", "patient_id", *_STATUS_COLUMNS),
 )

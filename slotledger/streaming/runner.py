@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slotledger.operators.skew import shuffle_partitions
 from slotledger.sources import schemas
-from slotledger.sources.files import Location, scratch_path
+from slotledger.sources.files import Location, scratch_path, short_lived_scratch
 from slotledger.sources.warehouse import Transaction, Warehouse
 
-# No row is ever too late to count, so there is no watermark and state never expires. RocksDB
-# keeps it off the heap, and a batch checkpoints only what it changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 DELIVERIES = 3
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Each state partition is a store to open and commit, which isn't worth it for less input.
+_BYTES_PER_PARTITION = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -34,37 +31,49 @@ class Stream:
         name: names its checkpoint and its progress in the warehouse.
         store: writes the output of one micro-batch; its changes are committed together.
         transform: the stateful part, if any. It passes on the rows that each batch changed.
+        columns: the columns of the feed that it uses, if not all.
     """
 
     name: str
     feed: str
     store: Callable[[Transaction, DataFrame], object]
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    columns: Sequence[str] = ("*",)
 
-    def start(self, inbox: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    def start(
+        self,
+        inbox: str,
+        warehouse: Warehouse,
+        every: str | None = None,
+        partitions: int | None = None,
+    ) -> StreamingQuery:
         """Process the Parquet files under ``inbox`` that no earlier start has processed.
 
-        With an interval such as ``"5 minutes"`` it keeps watching; without, it ends once it has
-        caught up.
+        Args:
+            every: with an interval such as ``"5 minutes"`` it keeps watching; without, it ends
+                once it has caught up.
+            partitions: in place of the session's shuffle partitions. The first start fixes the
+                partitioning of the state for good.
         """
-        spark = warehouse.spark
+        spark = _own_session(warehouse.spark, _state_settings(keeps_running=bool(every)))
+        if partitions:
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
         arriving = spark.readStream.schema(schemas.BY_TABLE[self.feed]).parquet(
             inbox, recursiveFileLookup=True
         )
-        writer = (
+        return (
             self.transform(arriving)
             .writeStream.outputMode("update")
             .foreachBatch(lambda rows, batch_id: self.commit(warehouse, rows, batch_id))
             .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
         )
-        with _unless_set(spark, STATE_SETTINGS):
-            return writer.start()
 
     def commit(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
         """Store a batch together with its number, so that one offered again is recognised."""
         progress = f"streams.{self.name}"
-        with warehouse.transaction() as tables:
+        with short_lived_scratch(warehouse.spark), warehouse.transaction() as tables:
             last_stored = tables.marks.get(progress, -1)
             if batch_id < last_stored:
                 raise RuntimeError(f"the checkpoint of {self.name} is behind its stored tables")
@@ -89,25 +98,38 @@ class Stream:
         """
         spark = warehouse.spark
         folder = scratch_path(spark, "replay")
-        part = F.pmod(F.xxhash64(*split_by), deliveries)
-        rows.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/parts")
+        part = F.pmod(F.xxhash64(*split_by), deliveries).alias("part")
+        rows.select(*self.columns, part).write.partitionBy("part").parquet(f"{folder}/parts")
+        needed = Location(spark, folder).size() // _BYTES_PER_PARTITION
+        cores = spark.sparkContext.defaultParallelism
+        partitions = min(shuffle_partitions(spark), max(needed, cores))
         Location(spark, f"{folder}/inbox").make_folder()
         for delivery in range(deliveries):
             waiting = Location(spark, f"{folder}/parts/part={delivery}")
             if not waiting.exists():
                 rows.where(F.lit(False)).write.parquet(waiting.path)
             waiting.move_to(Location(spark, f"{folder}/inbox/{delivery}"))
-            self.start(f"{folder}/inbox", warehouse).awaitTermination()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, just while a stream takes its copy of them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+            self.start(f"{folder}/inbox", warehouse, partitions=partitions).awaitTermination()
+
+
+def _state_settings(keeps_running: bool) -> dict[str, str | bool]:
+    """No row is ever too late to count, so state never expires. RocksDB keeps it off the heap.
+
+    A change log makes small batches cheap to commit, but has to be replayed by the next start,
+    so a stream that stops as soon as it has caught up checkpoints whole files instead.
+    """
+    return {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": keeps_running,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
+    }
+
+
+def _own_session(spark: SparkSession, defaults: Mapping[str, str | bool]) -> SparkSession:
+    """A session with the caller's settings over ``defaults``; the caller's stays as it is."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    return own
