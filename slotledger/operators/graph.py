@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,11 +79,11 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
         roots = follow_links(hooks).where(~F.col("is_endless")).select("node", "last")
         contractions.append(roots)
-        edges = _downward(_relabel(_relabel(edges, "a", roots, "b"), "b", roots, "a"))
+        edges = _downward(_relabel(edges, ["a", "b"], roots))
 
     members = contractions.pop()
     for roots in reversed(contractions):
-        members = materialize(_relabel(roots, "last", members, "node").unionByName(members))
+        members = materialize(_relabel(roots, ["last"], members).unionByName(members))
     founders = members.select(F.col("last").alias("node"), "last").distinct()
     return members.unionByName(founders).withColumnRenamed("last", "group_id")
 
@@ -95,8 +97,12 @@ def _downward(edges: DataFrame) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) -> DataFrame:
-    """Replace the ids in ``column`` by their roots, where they have one."""
-    roots = roots.select(F.col("node").alias(column), F.col("last").alias("_root"))
-    rooted = lookup(rows, roots, [column], spread_by=[spread_by])
-    return rooted.withColumn(column, F.coalesce("_root", column)).drop("_root")
+def _relabel(rows: DataFrame, columns: Sequence[str], roots: DataFrame) -> DataFrame:
+    """Replace the ids in ``columns`` of these distinct rows by their roots, where they have one."""
+    # Taken beforehand, since the rows of a big tree all look alike once relabelled.
+    rooted = rows.withColumn("_row", F.hash(*rows.columns))
+    for column in columns:
+        by_id = roots.select(F.col("node").alias(column), F.col("last").alias("_root"))
+        rooted = lookup(rooted, by_id, [column], spread_by=["_row"], keys_from=rows)
+        rooted = rooted.withColumn(column, F.coalesce("_root", column)).drop("_root")
+    return rooted.drop("_row")
