@@ -13,8 +13,10 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from slotledger.catalog import all_jobs
+from slotledger.models.release import published_marts
 from slotledger.plans.daily import RunHalted
-from slotledger.quality.data_tests import DataTestsFailed
+from slotledger.quality.data_tests import DataTestsFailed, list_violations
+from slotledger.review.audit import TrailShrank, offer_trail, restored_on_failure
 from slotledger.session import build_session
 from slotledger.sources.feeds import RUN_TIME
 from slotledger.sources.warehouse import Warehouse
@@ -43,6 +45,20 @@ def follow(
     stream_for(table, warehouse, run_time).start(inbox, warehouse, every).awaitTermination()
 
 
+def rule_violations(spark: SparkSession, output: str) -> DataFrame:
+    """List the slots of the published marts that break a business rule."""
+    return list_violations(published_marts(Warehouse(spark, output).snapshot()))
+
+
+def import_trail(
+    spark: SparkSession, trail: str, output: str, run_time: datetime = RUN_TIME
+) -> None:
+    """Take over a complete audit trail from a Parquet folder, unless it is the shorter one."""
+    warehouse = Warehouse(spark, output)
+    with restored_on_failure(warehouse, run_time):
+        print(offer_trail(warehouse, spark.read.parquet(trail), run_time))
+
+
 def compact(spark: SparkSession, output: str, table: str) -> None:
     """Rewrite a table that has grown by many small loads in one piece."""
     with Warehouse(spark, output).transaction() as tables:
@@ -55,14 +71,17 @@ def superseded_folders(spark: SparkSession, output: str, keep_commits: int = 50)
         print(folder)
 
 
+_TOOLS = (sql, follow, rule_violations, import_trail, compact, superseded_folders)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a freshness check or a data test stopped it."""
+    """Run one command. The exit status is 1 if a check on the data stopped it."""
     options = vars(build_parser().parse_args(arguments))
     command, target = options.pop("command"), options.pop("save", None)
     file_format, shown_rows = options.pop("format", None), options.pop("show", None)
     try:
         result = command(SparkSession.getActiveSession() or build_session(), **options)
-    except (RunHalted, DataTestsFailed) as halt:
+    except (RunHalted, DataTestsFailed, TrailShrank) as halt:
         print(*halt.args, sep=": ", file=sys.stderr)
         return 1
     if target:
@@ -75,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slotledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in (*all_jobs().values(), sql, follow, compact, superseded_folders):
+    for command in (*all_jobs().values(), *_TOOLS):
         description = inspect.getdoc(command).replace("``", "")
         options = commands.add_parser(
             command.__name__,

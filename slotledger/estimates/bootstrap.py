@@ -7,15 +7,13 @@ how many patients have each such record, and costs next to nothing at any size o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotledger.functions.chance import poisson
 from slotledger.functions.rates import ratio, visit_counts
 from slotledger.operators.joins import join_on
+from slotledger.operators.skew import shuffle_partitions
 
 REPLICATES = 2_000
 
@@ -40,9 +38,7 @@ def rate_intervals(slots: DataFrame, replicates: int = REPLICATES) -> DataFrame:
         *[F.sum(patients * F.col(name)).alias(name) for name in ("intended_visits", "misses")],
     )
     bounds = (
-        _resampled_totals(records, replicates)
-        .groupBy("clinic", "replicate")
-        .agg(ratio(F.sum("misses"), F.sum("intended_visits")).alias("rate"))
+        _resampled_rates(records, replicates)
         .groupBy("clinic")
         .agg(*[F.percentile("rate", level).alias(name) for name, level in _BOUNDS.items()])
     )
@@ -53,32 +49,18 @@ def rate_intervals(slots: DataFrame, replicates: int = REPLICATES) -> DataFrame:
     )
 
 
-def _resampled_totals(records: DataFrame, replicates: int) -> DataFrame:
-    """Partial sums of visits and misses per clinic and replicate, by the Poisson bootstrap.
+def _resampled_rates(records: DataFrame, replicates: int) -> DataFrame:
+    """The rate per clinic and replicate, by the Poisson bootstrap.
 
     How often a record is drawn is independent of the others and seeded by the record itself, so
     no task needs a whole clinic and every run draws the same.
     """
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = {}
-            for record in batch.to_pylist():
-                random = np.random.default_rng(record["seed"] % 2**64)
-                drawn = random.poisson(record["patients"], replicates)
-                brought = np.outer([record["intended_visits"], record["misses"]], drawn)
-                sums[record["clinic"]] = sums.get(record["clinic"], 0) + brought
-            for clinic, (visits, misses) in sums.items():
-                yield pa.record_batch(
-                    {
-                        "clinic": pa.repeat(pa.scalar(clinic, pa.string()), replicates),
-                        "replicate": np.arange(replicates, dtype=np.int64),
-                        "intended_visits": visits,
-                        "misses": misses,
-                    }
-                )
-
-    seeded = records.withColumn("seed", F.xxhash64("clinic", "intended_visits", "misses"))
-    return seeded.mapInArrow(
-        resample, "clinic string, replicate bigint, intended_visits bigint, misses bigint"
+    record = ("clinic", "intended_visits", "misses")
+    misses, visits = (F.sum(F.col("drawn") * F.col(name)) for name in ("misses", "intended_visits"))
+    return (
+        records.repartition(shuffle_partitions(records.sparkSession), *record)
+        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+        .withColumn("drawn", poisson(F.col("patients"), *record, "replicate"))
+        .groupBy("clinic", "replicate")
+        .agg(ratio(misses, visits).alias("rate"))
     )

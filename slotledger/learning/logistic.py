@@ -1,8 +1,8 @@
 """Ridge logistic regression by Newton's method, one aggregation of the examples per step.
 
 The models here have few terms and very many rows. Newton's method then needs about five scans
-where a gradient method needs dozens over a cached copy. It also ends at the optimum itself
-rather than near it, so the published odds don't depend on how the rows were partitioned.
+where a gradient method needs dozens over a cached copy. It also damps the noise of
+floating-point sums, so a fit doesn't depend on how the rows were partitioned.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 INTERCEPT = "intercept"
 TERM_SCHEMA = "feature string, level string, coefficient double"
 
-# Near the optimum each step squares the error, so one this small leaves about 1e-10.
-_FINAL_STEP = 1e-5
 _MAX_SCANS = 100
 
 # Keeping fewer digits than a double has hides the order in which the tasks' sums were added.
@@ -44,6 +42,7 @@ def fit_logistic(
     levels: Sequence[str],
     penalty: float = 1.0,
     intercept_penalty: float = 0.0,
+    tolerance: float = 1e-10,
 ) -> list[Term]:
     """Maximise the log-likelihood less ``penalty`` / 2 times the squared coefficients.
 
@@ -53,6 +52,7 @@ def fit_logistic(
         numbers: numeric or boolean columns without nulls; they enter unscaled.
         levels: the values of the text column ``category`` that get a 0/1 term each.
         intercept_penalty: must be above 0 unless both labels are sure to occur.
+        tolerance: about how far the coefficients may be from the optimum.
     """
     terms = [(name, None) for name in (INTERCEPT, *numbers)]
     terms += [(category, level) for level in levels]
@@ -75,7 +75,8 @@ def fit_logistic(
             continue
         accepted, best = trial, objective
         step = np.linalg.solve(curvature + np.diag(penalties), slope - penalties * accepted)
-        if np.abs(step).max() < _FINAL_STEP:
+        # Near the optimum, the error that a step leaves is about its square.
+        if np.square(step).max() < tolerance:
             fitted = np.round(accepted + step, _DECIMALS).tolist()
             return [Term(*term, weight) for term, weight in zip(terms, fitted, strict=True)]
     raise RuntimeError(f"the regression did not settle within {_MAX_SCANS} scans")

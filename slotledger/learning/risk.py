@@ -36,6 +36,9 @@ _PRIOR_VISITS = 50
 # Keeps the fit defined before both outcomes have been seen.
 _INTERCEPT_PENALTY = 0.1
 
+# Finer than this, a coefficient would change no decision and only cost another scan.
+_TOLERANCE = 1e-3
+
 _LABEL = "is_true_no_show"
 
 
@@ -113,7 +116,13 @@ def _fit(examples: DataFrame) -> list[Term]:
     encoded = examples.withColumns({name: level_weight(name, evidence[name]) for name in evidence})
     numbers = [name for name in examples.columns if name not in (_LABEL, "clinic")]
     fitted = fit_logistic(
-        encoded, _LABEL, numbers, "clinic", clinics, intercept_penalty=_INTERCEPT_PENALTY
+        encoded,
+        _LABEL,
+        numbers,
+        category="clinic",
+        levels=clinics,
+        intercept_penalty=_INTERCEPT_PENALTY,
+        tolerance=_TOLERANCE,
     )
     scaled = [
         Term(term.feature, level, term.coefficient * weight)

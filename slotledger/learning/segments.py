@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotledger.functions.chance import uniform
 from slotledger.functions.statuses import CANCELLED_STATUSES, count_status
 from slotledger.operators.frames import materialize
 
@@ -101,8 +102,7 @@ def _step(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[
 
 def _starting_centres(points: DataFrame, segments: int) -> np.ndarray:
     """The best centres found on a priority sample, which stands for all points without bias."""
-    uniform = (F.pmod(F.xxhash64(*SHARES), 2**52) + 1) / 2**52
-    ranked = points.withColumn("priority", F.col("patients") / uniform)
+    ranked = points.withColumn("priority", F.col("patients") / uniform(*SHARES))
     rows = np.array(ranked.orderBy(F.desc("priority"), *SHARES).take(TRIAL_POINTS + 1))
     if not len(rows):
         return rows

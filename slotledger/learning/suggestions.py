@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import SETTLED_STATUSES, cancellation_kind, cleaned
 from slotledger.operators.joins import lookup
-from slotledger.review.decisions import is_valid, winning_decision
+from slotledger.review.decisions import winning_decisions
 
 # Each degree of likeness counts this many times as much as the one before.
 _CLOSER_WEIGHT = 3
@@ -30,8 +30,8 @@ _GROUP = ("degree", "traits")
 
 def describe_cases(flagged: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each flagged slot's ``groups``, and as ``label`` the status of its winning decision."""
-    winners = decisions.where(is_valid()).groupBy("appointment_id").agg(winning_decision())
-    labels = winners.select("appointment_id", F.col("decision.confirmed_status").alias("label"))
+    label = F.col("decision.confirmed_status").alias("label")
+    labels = winning_decisions(decisions).select("appointment_id", label)
     cases = flagged.select("appointment_id", "scheduled_for", _groups().alias("groups"))
     return cases.join(labels, "appointment_id", "left")
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import final_status, is_true
-from slotledger.operators.frames import union_all
 from slotledger.operators.joins import lookup
 
 VERDICT_COLUMNS = ("target_appointment_id", "is_chain_validated", "is_broken_chain", "chain_role")
@@ -27,15 +26,14 @@ def with_final_status(slots: DataFrame, among: DataFrame | None = None) -> DataF
         "patient_id",
         F.lit(True).alias("_points_back"),
     )
-    is_origin = F.col("is_confirmed_reschedule_origin")
-    origins = slots.where(is_origin).join(
-        back_links, ["appointment_id", "rescheduled_to_id", "patient_id"], "left"
-    )
-    return (
-        union_all([slots.where(~is_origin), origins])
-        .withColumn("final_status", final_status(F.col("canonical_status"), F.col("_points_back")))
+    is_origin, canonical = F.col("is_confirmed_reschedule_origin"), F.col("canonical_status")
+    origins = (
+        slots.where(is_origin)
+        .join(back_links, ["appointment_id", "rescheduled_to_id", "patient_id"], "left")
+        .withColumn("final_status", final_status(canonical, F.col("_points_back")))
         .drop("_points_back")
     )
+    return slots.where(~is_origin).withColumn("final_status", canonical).unionByName(origins)
 
 
 def judge_moves(slots: DataFrame, among: DataFrame | None = None) -> DataFrame:

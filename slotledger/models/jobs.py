@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotledger.functions.billing import HINT_BY_SIGNAL
 from slotledger.models import marts, release
 from slotledger.models.chains import VERDICT_COLUMNS
-from slotledger.models.facts import FACT_COLUMNS, FACT_PARTITION
+from slotledger.models.facts import FACT_COLUMNS
 from slotledger.models.staging import stage_appointments
 from slotledger.models.views import Views
 from slotledger.sources.feeds import RUN_TIME, Feeds
@@ -79,8 +79,9 @@ def appointment_facts(spark: SparkSession, source: str) -> DataFrame:
 
 def fct_appointments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the slot fact that every team takes its numbers from, partitioned by month."""
-    fact = Views(spark, source).fact_by_month
-    return Warehouse(spark, output).publish(release.FACT, fact, FACT_PARTITION)
+    with Warehouse(spark, output).transaction() as tables:
+        release.rebuild_fact(tables, Views(spark, source))
+    return tables.read(release.FACT)
 
 
 def fct_no_show_by_month(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

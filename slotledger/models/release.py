@@ -53,6 +53,12 @@ def publish_staged(tables: Transaction) -> None:
     tables.forget(APPLIED_CHANGES)
 
 
+def rebuild_fact(tables: Transaction, views: Views) -> None:
+    """Replace the fact alone, without testing it."""
+    tables.replace(FACT, views.fact_by_month, FACT_PARTITION)
+    tables.forget(APPLIED_CHANGES)
+
+
 def build_marts(tables: Transaction, views: Views, run_time: datetime) -> None:
     """Replace all five marts without testing them."""
     stage_fact(tables, views)

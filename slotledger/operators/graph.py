@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.operators.frames import materialize, union_all
-from slotledger.operators.joins import lookup
+from slotledger.operators.joins import is_small, lookup
+
+# Further jumps over a broadcast table need no shuffle, and each saves part of a written pass.
+_JUMPS_IF_BROADCAST = 3
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -19,7 +22,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     ``least`` is the least id on it, which for the members of a loop identifies the loop.
 
     Every pass lets each open walk jump to where the walk from its current position has got, so
-    the distance covered doubles. Only the open walks are rewritten.
+    the distance covered at least doubles. Only the open walks are rewritten.
     """
     walks = materialize(
         links.select(
@@ -28,7 +31,6 @@ def follow_links(links: DataFrame) -> DataFrame:
             F.lit(1).cast("bigint").alias("hops"),
             F.col("node").alias("least"),
             F.lit(False).alias("has_ended"),
-            F.lit(True).alias("has_changed"),
         )
     )
     ended: list[DataFrame] = []
@@ -54,14 +56,17 @@ def _jump(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
         F.col("node").alias("position"),
         F.struct("position", "hops", "least", "has_ended").alias("onward"),
     )
-    return lookup(walks, onward, ["position"], spread_by=["node"]).select(
-        "node",
-        F.coalesce("onward.position", "position").alias("position"),
-        (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
-        F.least("least", "onward.least").alias("least"),
-        F.coalesce("onward.has_ended", F.lit(True)).alias("has_ended"),
-        (F.col("onward.least") < F.col("least")).alias("has_changed"),
-    )
+    walks = walks.withColumn("has_changed", F.lit(False))
+    for _ in range(_JUMPS_IF_BROADCAST if is_small(onward) else 1):
+        walks = lookup(walks, onward, ["position"], spread_by=["node"]).select(
+            "node",
+            F.coalesce("onward.position", "position").alias("position"),
+            (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
+            F.least("least", "onward.least").alias("least"),
+            F.coalesce("onward.has_ended", F.lit(True)).alias("has_ended"),
+            (F.col("has_changed") | (F.col("onward.least") < F.col("least"))).alias("has_changed"),
+        )
+    return walks
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.times import in_period
 from slotledger.models import release
-from slotledger.models.facts import FACT_PARTITION, with_provider
+from slotledger.models.facts import with_provider
 from slotledger.models.views import Views
 from slotledger.operators.frames import materialize
 from slotledger.plans import daily, history, landing, late_billing, refresh, slot_updates
@@ -131,18 +131,19 @@ def merge_slot_updates(
 
 
 def refresh_fact_incremental(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Carry the updates into the stored fact without rebuilding it, and list what moved.
 
-    If no fact is stored yet, the snapshot's is stored first.
+    If no fact is stored yet, the snapshot's is stored first. Marts stored beside it follow suit.
     """
     views, warehouse = Views(spark, source), Warehouse(spark, output)
-    if release.FACT not in warehouse.snapshot():
-        warehouse.publish(release.FACT, views.fact_by_month, FACT_PARTITION)
-    changes = materialize(slot_updates.latest_changes(views.feeds.updates))
     with warehouse.transaction() as tables:
-        return refresh.report_fact_changes(refresh.refresh_fact(tables, views, changes))
+        if release.FACT not in tables:
+            release.rebuild_fact(tables, views)
+    with warehouse.transaction() as tables:
+        refreshed = refresh.refresh_marts(tables, views, views.feeds.updates, run_time)
+    return refresh.report_fact_changes(refreshed)
 
 
 def restate_monthly_rates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -178,8 +179,7 @@ def overnight_refresh(
         if not all(name in tables for name in release.MARTS):
             release.build_marts(tables, views, run_time)
     with warehouse.transaction() as tables:
-        changes = slot_updates.merge_updates(tables, updates, release.APPLIED_CHANGES)
-        refresh.refresh_marts(tables, views, changes, run_time)
+        refresh.refresh_marts(tables, views, updates, run_time)
     return tables.read(release.BRIDGE)
 
 

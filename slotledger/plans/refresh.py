@@ -9,28 +9,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotledger.functions.statuses import is_flagged, is_true
 from slotledger.models import marts
 from slotledger.models.chains import judge_moves, with_final_status, with_verdicts
-from slotledger.models.facts import FACT_COLUMNS, as_appointments, with_context
+from slotledger.models.facts import as_appointments, with_context
 from slotledger.models.marts import MONTHLY_KEY
 from slotledger.models.queue import review_queue
-from slotledger.models.release import BRIDGE, ENGAGEMENT, FACT, MONTHLY_RATES, QUEUE
+from slotledger.models.release import (
+    APPLIED_CHANGES,
+    BRIDGE,
+    ENGAGEMENT,
+    FACT,
+    MONTHLY_RATES,
+    QUEUE,
+)
 from slotledger.models.signals import with_signals
 from slotledger.models.staging import classify_slots
 from slotledger.models.views import Views
 from slotledger.operators.concurrency import side_by_side
-from slotledger.operators.frames import add_up, materialize
+from slotledger.operators.frames import add_up, materialize, union_all
 from slotledger.operators.joins import join_on, lookup
-from slotledger.plans.slot_updates import apply_changes, surviving
+from slotledger.plans.slot_updates import apply_changes, merge_updates, surviving
 from slotledger.sources.warehouse import Transaction
 
 # The columns of the fact whose changes move a published figure.
 _REPORTED = ("final_status", "is_true_no_show", "is_intended_visit", "appointment_month")
 
+# What the other marts need to know of a slot to take it out of their counts.
+_COUNTED = (
+    *MONTHLY_KEY,
+    "appointment_id",
+    "patient_id",
+    "final_status",
+    "is_true_no_show",
+    "is_intended_visit",
+    "rescheduled_to_id",
+    "cancel_reason",
+)
+
 # The counts of the monthly mart whose changes are announced, under their names in that report.
 _ANNOUNCED = {
     "slots": "total_appointments",
@@ -39,6 +60,37 @@ _ANNOUNCED = {
 }
 
 
+class Refreshed(NamedTuple):
+    """The changes that took effect, and the fact's affected rows before and after them."""
+
+    changes: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+
+def refresh_marts(
+    tables: Transaction, views: Views, updates: DataFrame, run_time: datetime
+) -> Refreshed:
+    """Carry ``updates`` into the stored fact and into whichever other marts are stored.
+
+    The version of each applied change is committed with the marts, so updates that come again,
+    or after a newer one, change nothing.
+    """
+    changes = merge_updates(tables, updates, APPLIED_CHANGES)
+    before, after = _refresh_fact(tables, views, changes)
+    adjustments = {
+        MONTHLY_RATES: adjust_monthly_rates,
+        BRIDGE: _adjust_bridge,
+        ENGAGEMENT: partial(_recount_patients, patients=views.patients),
+        QUEUE: partial(_requeue, run_time=run_time),
+    }
+    due = [adjust for mart, adjust in adjustments.items() if mart in tables]
+    if due and not changes.isEmpty():
+        before = materialize(before)
+        side_by_side(tables.spark, [partial(adjust, tables, before, after) for adjust in due])
+    return Refreshed(changes, before, after)
+
+
 def partners(appointments: DataFrame, changes: DataFrame) -> DataFrame:
     """The unchanged slots that name a changed one as their target.
 
@@ -62,53 +114,27 @@ def affected_statuses(appointments: DataFrame, changes: DataFrame) -> tuple[Data
     )
 
 
-def refresh_fact(tables: Transaction, views: Views, changes: DataFrame) -> DataFrame:
-    """Merge the changed slots and their partners into the stored fact.
-
-    Returns the rows that really differ: the structs ``old`` and ``new``, null where the slot is
-    absent, and ``has_own_update``. Applying the same changes again finds none.
-    """
-    fact = tables.read(FACT)
-    stored = as_appointments(fact)
-    own = changes.select(*stored.columns, "is_deleted", F.lit(True).alias("has_own_update"))
-    bystanders = partners(stored, changes).withColumns(
-        {"is_deleted": F.lit(False), "has_own_update": F.lit(False)}
+def report_fact_changes(refreshed: Refreshed) -> DataFrame:
+    """The slots that came, went or changed in a way that moves a published figure."""
+    old, new = (
+        rows.select("appointment_id", F.struct(*_REPORTED).alias(side))
+        for side, rows in (("old", refreshed.before), ("new", refreshed.after))
     )
-    affected = materialize(own.unionByName(bystanders))
-
-    slots = classify_slots(surviving(affected))
-    moves = judge_moves(slots, among=classify_slots(apply_changes(stored, changes)))
-    signals = views.signals.join(affected, "appointment_id", "semi")
-    statuses = with_signals(with_verdicts(slots, moves), signals)
-    new = with_context(statuses, views.patients, views.doctors, keys_from=slots)
-    old = fact.join(affected, "appointment_id", "semi")
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("appointment_id", F.struct(*FACT_COLUMNS).alias(name))
-
-    differences = materialize(
-        affected.select("appointment_id", "has_own_update")
-        .join(packed(old, "old"), "appointment_id", "left")
-        .join(packed(new, "new"), "appointment_id", "left")
+    updated = refreshed.changes.select("appointment_id", F.lit(True).alias("was_updated"))
+    return (
+        old.join(new, "appointment_id", "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
-    )
-    latest = differences.withColumn("row", F.coalesce("new", "old")).select("row.*", "new")
-    tables.merge(FACT, latest, ["appointment_id"], remove_if=F.col("new").isNull())
-    return differences
-
-
-def report_fact_changes(differences: DataFrame) -> DataFrame:
-    """The slots that came, went or changed in a way that moves a published figure."""
-    old, new = (F.struct(*[f"{side}.{name}" for name in _REPORTED]) for side in ("old", "new"))
-    return differences.where(old != new).select(
-        "appointment_id",
-        _kind_of_change(F.col("old").isNull(), F.col("new").isNull()),
-        "has_own_update",
-        *[
-            F.col(f"{side}.{name}").alias(f"{side}_{name}")
-            for name in _REPORTED
-            for side in ("old", "new")
-        ],
+        .join(updated, "appointment_id", "left")
+        .select(
+            "appointment_id",
+            _kind_of_change(F.col("old").isNull(), F.col("new").isNull()),
+            is_true(F.col("was_updated")).alias("has_own_update"),
+            *[
+                F.col(f"{side}.{name}").alias(f"{side}_{name}")
+                for name in _REPORTED
+                for side in ("old", "new")
+            ],
+        )
     )
 
 
@@ -143,23 +169,28 @@ def adjust_monthly_rates(tables: Transaction, before: DataFrame, after: DataFram
     )
 
 
-def refresh_marts(
-    tables: Transaction, views: Views, changes: DataFrame, run_time: datetime
-) -> None:
-    """Carry ``changes`` into the fact, and what that changed into the other four marts."""
-    differences = refresh_fact(tables, views, changes)
-    if differences.isEmpty():
-        return
-    before, after = (
-        differences.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new")
+def _refresh_fact(
+    tables: Transaction, views: Views, changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the changed slots and their partners into the fact; returns ``before`` and ``after``.
+
+    The stored rows are never shuffled whole, only by the few columns that each step needs.
+    """
+    fact = tables.read(FACT)
+    stored = as_appointments(fact)
+    bystanders = materialize(partners(stored, changes))
+    affected = union_all([changes, bystanders]).select("appointment_id")
+
+    slots = classify_slots(surviving(changes).unionByName(bystanders))
+    moves = judge_moves(slots, among=classify_slots(apply_changes(stored, changes)))
+    signals = views.signals.join(affected, "appointment_id", "semi")
+    statuses = with_signals(with_verdicts(slots, moves), signals)
+    rebuilt = with_context(statuses, views.patients, views.doctors, keys_from=slots)
+    deleted = changes.where("is_deleted").select("appointment_id", "is_deleted")
+    after = tables.merge(
+        FACT, union_all([rebuilt, deleted]), ["appointment_id"], remove_if=F.col("is_deleted")
     )
-    adjustments = [
-        partial(adjust_monthly_rates, tables, before, after),
-        partial(_adjust_bridge, tables, before, after),
-        partial(_recount_patients, tables, before, after, views.patients),
-        partial(_requeue, tables, before, after, run_time),
-    ]
-    side_by_side(tables.spark, adjustments)
+    return fact.select(*_COUNTED).join(affected, "appointment_id", "semi"), after
 
 
 def _adjust_bridge(tables: Transaction, before: DataFrame, after: DataFrame) -> None:
@@ -173,14 +204,14 @@ def _recount_patients(
 ) -> None:
     """First and last visits can't be subtracted, so the affected patients are counted anew."""
     key = ["patient_id"]
-    affected = before.union(after).select(key).distinct()
+    affected = union_all([before, after]).select(key).distinct()
     slots = lookup(tables.read(FACT), affected, key, "semi", null_safe=True)
     rows = join_on(affected, marts.patient_engagement(slots, patients), key, "left", null_safe=True)
     tables.merge(ENGAGEMENT, rows, key, remove_if=F.col("total_appointments").isNull())
 
 
 def _requeue(tables: Transaction, before: DataFrame, after: DataFrame, run_time: datetime) -> None:
-    were_queued = review_queue(before, run_time).select("appointment_id")
+    were_queued = before.where(is_flagged()).select("appointment_id")
     rows = were_queued.join(review_queue(after, run_time), "appointment_id", "full")
     tables.merge(QUEUE, rows, ["appointment_id"], remove_if=F.col("dq_reason").isNull())
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.rates import percent
-from slotledger.functions.statuses import is_flagged
 from slotledger.operators.frames import add_up
 from slotledger.review.audit import TRAIL, append_entries, trail_entries
-from slotledger.review.decisions import CONFIRMED_FACT, merge_decisions
+from slotledger.review.decisions import CONFIRMED_FACT, merge_decisions, still_flagged
 from slotledger.sources.warehouse import Warehouse
 
 UNRESOLVED = "unresolved_slots"
@@ -28,10 +27,9 @@ def run_review(
     with warehouse.transaction() as tables:
         appended = append_entries(tables, trail_entries(queue, decisions, run_time))
         merge_decisions(tables, tables.read(TRAIL))
-        fact = tables.read(CONFIRMED_FACT)
-        tables.replace(UNRESOLVED, queue.join(fact.where(is_flagged()), "appointment_id", "semi"))
+        tables.replace(UNRESOLVED, queue.join(still_flagged(tables), "appointment_id", "semi"))
 
-    in_fact = fact.select(
+    in_fact = tables.read(CONFIRMED_FACT).select(
         F.col("confirmed_at").isNotNull().cast("int").alias("resolved_slots"),
         F.col("is_intended_visit").cast("int").alias("intended_visits"),
         F.col("is_true_no_show").cast("int").alias("true_no_show_count"),

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.statuses import FLAGGED, SETTLED_STATUSES, is_flagged
-from slotledger.sources.warehouse import Transaction
+from slotledger.functions.statuses import SETTLED_STATUSES, is_flagged
+from slotledger.operators.concurrency import side_by_side
+from slotledger.sources.warehouse import Snapshot, Transaction
 
 CONFIRMED_FACT = "fct_appointments_confirmed"
 
+# The confirmed fact is stored in two parts, so that a merge reads and writes only the small one.
+_CLEAR = f"clear/{CONFIRMED_FACT}"
+_DOUBTED = f"doubted/{CONFIRMED_FACT}"
+
 
 def is_usable() -> Column:
     """Whether an entry is dated and names a settled status, spelled exactly."""
@@ -26,6 +33,11 @@ def winning_decision() -> Column:
     return F.max(F.struct("confirmed_at", "confirmed_by", "confirmed_status")).alias("decision")
 
 
+def winning_decisions(decisions: DataFrame) -> DataFrame:
+    """Per slot that has a valid one in the feed, the ``decision`` that stands."""
+    return decisions.where(is_valid()).groupBy("appointment_id").agg(winning_decision())
+
+
 def rate_flags(confirmed_status: Column) -> dict[str, Column]:
     """The place that a confirmed status gives its slot in the no-show rate."""
     return {
@@ -36,12 +48,11 @@ def rate_flags(confirmed_status: Column) -> dict[str, Column]:
 
 def with_decisions(slots: DataFrame, decisions: DataFrame) -> DataFrame:
     """Resolved ``slots`` in which the flagged ones have taken their winning decision, if any."""
-    winners = decisions.where(is_valid()).groupBy("appointment_id").agg(winning_decision())
     status = F.col("decision.confirmed_status")
     decided = {"final_status": status, **rate_flags(status)}
     flagged = (
         slots.where(is_flagged())
-        .join(winners, "appointment_id", "left")
+        .join(winning_decisions(decisions), "appointment_id", "left")
         .withColumns({name: F.coalesce(value, name) for name, value in decided.items()})
     )
     return slots.where(~is_flagged()).unionByName(flagged.drop("decision"))
@@ -58,30 +69,35 @@ def store_unconfirmed(tables: Transaction, slots: DataFrame) -> None:
         F.lit(None).cast("string").alias("confirmed_by"),
         F.lit(None).cast("timestamp_ntz").alias("confirmed_at"),
     )
-    tables.replace(CONFIRMED_FACT, statuses)
+    parts = {_CLEAR: statuses.where(~is_flagged()), _DOUBTED: statuses.where(is_flagged())}
+    side_by_side(tables.spark, [partial(tables.replace, *part) for part in parts.items()])
+    tables.unite(CONFIRMED_FACT, list(parts))
 
 
 def merge_decisions(tables: Transaction, entries: DataFrame) -> None:
     """Let flagged slots of the confirmed fact take the winning one of these final ``entries``.
 
-    A slot is written only if that beats the decision it has, so late or repeated entries
+    A slot takes it only if it beats the decision that the slot has, so late or repeated entries
     change nothing.
     """
     winners = entries.where(is_usable()).groupBy("appointment_id").agg(winning_decision())
     held = F.struct("confirmed_at", "confirmed_by", F.col("final_status").alias("confirmed_status"))
     status = F.col("decision.confirmed_status")
-    decided = (
-        tables.read(CONFIRMED_FACT)
-        .where(F.col("status_before") == FLAGGED)
-        .join(winners, "appointment_id")
-        .where(F.col("decision") > held)
-        .withColumns(
-            {
-                "final_status": status,
-                **rate_flags(status),
-                "confirmed_by": F.col("decision.confirmed_by"),
-                "confirmed_at": F.col("decision.confirmed_at"),
-            }
-        )
-    )
-    tables.merge(CONFIRMED_FACT, decided, ["appointment_id"])
+    decided = {
+        "final_status": status,
+        **rate_flags(status),
+        "confirmed_by": F.col("decision.confirmed_by"),
+        "confirmed_at": F.col("decision.confirmed_at"),
+    }
+    merged = {
+        name: F.when(F.col("decision") > held, value).otherwise(F.col(name))
+        for name, value in decided.items()
+    }
+    doubted = tables.read(_DOUBTED).join(winners, "appointment_id", "left")
+    tables.replace(_DOUBTED, doubted.withColumns(merged).drop("decision"))
+    tables.unite(CONFIRMED_FACT, [_CLEAR, _DOUBTED])
+
+
+def still_flagged(tables: Snapshot) -> DataFrame:
+    """The rows of the confirmed fact that no decision has settled."""
+    return tables.read(_DOUBTED).where(is_flagged())

@@ -117,7 +117,7 @@ class Transaction(Snapshot):
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], remove_if: Column | None = None
     ) -> DataFrame:
-        """Replace, add or remove the rows with these keys; returns ``rows`` as written.
+        """Replace, add or remove the rows with these keys; returns those not removed, as written.
 
         ``rows`` holds each key at most once; null keys match each other.
         """
@@ -127,13 +127,13 @@ class Transaction(Snapshot):
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
         patch = rows.select(*schema.names, removed.alias(_REMOVED)).to(patch_schema)
         folder = self._write(name, patch)
-        written = self._scan(schema, [folder])
+        written = self._scan(patch_schema, [folder])
         if not written.isEmpty():
             table = replace(table, key=list(key), patches=[*table.patches, folder])
         self._tables[name] = table
         if len(table.patches) > MAX_PATCHES:
             self.compact(name)
-        return written
+        return written.where(~F.col(_REMOVED)).drop(_REMOVED)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many merges or appends in one piece."""
@@ -151,6 +151,11 @@ class Transaction(Snapshot):
             self._tables[name] = self._tables[source]
         return self._tables.get(name) != before
 
+    def unite(self, name: str, parts: Sequence[str]) -> None:
+        """Make ``name`` the rows of several plain tables of one schema, without copying a file."""
+        folders = [folder for part in parts for folder in self._tables[part].folders]
+        self._tables[name] = _Table(self._tables[parts[0]].schema, folders)
+
     def rename(self, source: str, name: str) -> None:
         """Let ``source`` take the place of ``name``."""
         self._tables[name] = self._tables.pop(source)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slotledger.definitions import standalone
 from slotledger.estimates import bootstrap, jobs, sketches
+from slotledger.functions.chance import poisson
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -127,3 +129,11 @@ def test_interval_does_not_depend_on_the_partitioning(spark, spark_at_scale, sam
     source = str(sample_data / "sf0.01")
     runs = (jobs.no_show_rate_interval(each, source).collect() for each in (spark, spark_at_scale))
     assert_same_rows(*runs)
+
+
+@pytest.mark.parametrize("mean", [1, 4, 100])
+def test_draws_follow_the_poisson_distribution(spark, mean):
+    draws = spark.range(400_000).select(poisson(F.lit(mean), "id")).toArrow()[0].to_numpy()
+    found = np.bincount(draws) / len(draws)
+    expected = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(len(found))]
+    np.testing.assert_allclose(found.cumsum(), np.cumsum(expected), atol=0.01)
