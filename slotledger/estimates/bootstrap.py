@@ -58,7 +58,7 @@ def _resampled_rates(records: DataFrame, replicates: int) -> DataFrame:
     record = ("clinic", "intended_visits", "misses")
     misses, visits = (F.sum(F.col("drawn") * F.col(name)) for name in ("misses", "intended_visits"))
     return (
-        records.repartition(shuffle_partitions(records.sparkSession), *record)
+        records.repartition(shuffle_partitions(records.sparkSession), F.hash(*record))
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
         .withColumn("drawn", poisson(F.col("patients"), *record, "replicate"))
         .groupBy("clinic", "replicate")

@@ -2,14 +2,14 @@
 
 The forecast is a recent weekly level, spread over the weekdays and moved by the season. A single
 clinic's few misses per day say little about the last two, so they are learned from a year of
-history and from all clinics together.
+history and from all clinics together. Bursts, such as a mass-clinic day, are trimmed first.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotledger.functions.rates import total
@@ -25,6 +25,9 @@ _YEAR_WEEKS = 52
 _OWN_PATTERN_MISSES = 300
 _SEASON_MISSES = 400
 
+# A day is a burst as far as it exceeds twice its weekday's median by more than this.
+_CHANCE_MISSES = 3
+
 
 def forecast_misses(slots: DataFrame, first_day: date) -> DataFrame:
     """Per clinic and day from ``first_day`` on: the misses, a plain baseline and the forecast.
@@ -49,7 +52,7 @@ def forecast_misses(slots: DataFrame, first_day: date) -> DataFrame:
     share = (F.col("year")[weekday] + _OWN_PATTERN_MISSES * usual_share) / (
         _sum_of("year") + _OWN_PATTERN_MISSES
     )
-    level = _sum_of("recent") / F.least(-F.col("first_week"), F.lit(RECENT_WEEKS))
+    level = F.col("recent") / F.least(-F.col("first_week"), F.lit(RECENT_WEEKS))
     return (
         clinics.withColumn("shared", shared.scalar())
         .select("*", F.posexplode("ahead").alias("day", "actual_misses"))
@@ -57,7 +60,7 @@ def forecast_misses(slots: DataFrame, first_day: date) -> DataFrame:
             "clinic",
             F.date_add(F.lit(first_day), "day").alias("visit_date"),
             "actual_misses",
-            (F.col("recent")[weekday] / RECENT_WEEKS).alias("baseline"),
+            (F.col("untrimmed")[weekday] / RECENT_WEEKS).alias("baseline"),
             (level * share * F.col("shared.season")).alias("forecast"),
         )
     )
@@ -66,8 +69,8 @@ def forecast_misses(slots: DataFrame, first_day: date) -> DataFrame:
 def _weekly_sums(slots: DataFrame, first_day: date) -> DataFrame:
     """One row per clinic that was open before ``first_day``, with its misses over several spans.
 
-    Weeks and weekdays are counted from ``first_day``. ``recent`` and ``year`` are arrays by
-    weekday, ``ahead`` by day; the ``_then`` sums are the same spans a year earlier.
+    Weeks and weekdays are counted from ``first_day``. ``year`` and the ``untrimmed`` recent weeks
+    are arrays by weekday, ``ahead`` by day; the ``_then`` sums are the same spans a year earlier.
     """
     end = first_day + timedelta(weeks=HORIZON_WEEKS)
     days = (
@@ -76,23 +79,28 @@ def _weekly_sums(slots: DataFrame, first_day: date) -> DataFrame:
         .agg(F.count_if("is_true_no_show").alias("misses"))
         .withColumns({"week": F.floor(F.col("day") / 7), "weekday": F.pmod("day", 7)})
     )
+    same_weekday = Window.partitionBy("clinic", "weekday")
+    usual = F.median(F.when(F.col("day") < 0, F.col("misses"))).over(same_weekday)
+    days = days.withColumn("trimmed", F.least("misses", F.floor(2 * usual) + _CHANCE_MISSES))
 
-    def misses(condition: Column) -> Column:
-        return total(F.when(condition, F.col("misses")))
+    def added(count: str, condition: Column) -> Column:
+        return total(F.when(condition, F.col(count)))
 
     def weeks(first: int, count: int) -> Column:
         return F.col("week").between(first, first + count - 1)
 
-    def by_weekday(span: Column) -> Column:
-        return F.array(*[misses(span & (F.col("weekday") == day)) for day in range(7)])
+    def by_weekday(count: str, span: Column) -> Column:
+        return F.array(*[added(count, span & (F.col("weekday") == day)) for day in range(7)])
 
+    ahead = [added("misses", F.col("day") == day) for day in range(7 * HORIZON_WEEKS)]
     sums = days.groupBy("clinic").agg(
         F.min("week").alias("first_week"),
-        by_weekday(weeks(-RECENT_WEEKS, RECENT_WEEKS)).alias("recent"),
-        by_weekday(weeks(-_YEAR_WEEKS, _YEAR_WEEKS)).alias("year"),
-        F.array(*[misses(F.col("day") == day) for day in range(7 * HORIZON_WEEKS)]).alias("ahead"),
-        misses(weeks(-_YEAR_WEEKS - RECENT_WEEKS, RECENT_WEEKS)).alias("recent_then"),
-        misses(weeks(-_YEAR_WEEKS, HORIZON_WEEKS)).alias("ahead_then"),
+        F.array(*ahead).alias("ahead"),
+        by_weekday("misses", weeks(-RECENT_WEEKS, RECENT_WEEKS)).alias("untrimmed"),
+        by_weekday("trimmed", weeks(-_YEAR_WEEKS, _YEAR_WEEKS)).alias("year"),
+        added("trimmed", weeks(-RECENT_WEEKS, RECENT_WEEKS)).alias("recent"),
+        added("trimmed", weeks(-_YEAR_WEEKS - RECENT_WEEKS, RECENT_WEEKS)).alias("recent_then"),
+        added("trimmed", weeks(-_YEAR_WEEKS, HORIZON_WEEKS)).alias("ahead_then"),
     )
     return sums.where(F.col("first_week") < 0)
 

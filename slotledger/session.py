@@ -1,4 +1,4 @@
-"""A Spark session with the settings the jobs are tuned for. No result depends on any of them."""
+"""The settings that the jobs are tuned for. No result depends on any of them."""
 
 from __future__ import annotations
 
@@ -6,25 +6,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# These can only be given when the application starts.
+STARTUP_SETTINGS = {
+    # Iterations, loads and micro-batches repeat their plans, and should not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort where every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task holds few months of the fact, and can write them without sorting its wide rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Room for a sketch per clinic and month; beyond it, Spark sorts the rows first.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Iterations, loads and micro-batches repeat their plans, and should not compile them again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
+# With ICU, the first change of case in each new executor stalls all its tasks while Spark builds
+# a table over the whole of Unicode. The JVM's own rules differ only in these languages.
 _ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
-
-# The languages in which the JVM changes the case of some letters differently.
-_OWN_CASE_RULES = ("az", "lt", "tr")
+_NEED_ICU = ("az", "lt", "tr")
 
 
 def build_session(
@@ -34,17 +37,14 @@ def build_session(
     builder = SparkSession.builder.appName("slotledger")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-    prefer_jvm_case_mappings(spark)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark)
     return spark
 
 
-def prefer_jvm_case_mappings(spark: SparkSession) -> None:
-    """Change case without ICU, unless the session has chosen or its locale would make a difference.
-
-    Nearly every job lower-cases statuses. With ICU, the first such call in each new executor
-    stalls all its tasks while Spark builds a table over the whole of Unicode.
-    """
-    if spark.conf.get(_ICU_CASE_MAPPINGS, None) is None:
-        language = spark._jvm.java.util.Locale.getDefault().getLanguage()
-        spark.conf.set(_ICU_CASE_MAPPINGS, language in _OWN_CASE_RULES)
+def apply_defaults(spark: SparkSession) -> None:
+    """Give a session, wherever it was built, the runtime settings that it has no value for."""
+    needs_icu = spark._jvm.java.util.Locale.getDefault().getLanguage() in _NEED_ICU
+    for key, value in {**RUNTIME_DEFAULTS, _ICU_CASE_MAPPINGS: needs_icu}.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

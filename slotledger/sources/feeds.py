@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotledger.session import prefer_jvm_case_mappings
+from slotledger.session import apply_defaults
 from slotledger.sources import schemas
 from slotledger.sources.files import Location
 
@@ -35,7 +35,7 @@ class Feeds:
     source: str
 
     def __post_init__(self) -> None:
-        prefer_jvm_case_mappings(self.spark)
+        apply_defaults(self.spark)
 
     def read(self, table: str) -> DataFrame:
         """The feed with its declared schema."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 # Each state partition is a store to open and commit, which isn't worth it for less input.
 _BYTES_PER_PARTITION = 16 * 2**20
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -55,20 +59,22 @@ class Stream:
             partitions: in place of the session's shuffle partitions. The first start fixes the
                 partitioning of the state for good.
         """
-        spark = _own_session(warehouse.spark, _state_settings(keeps_running=bool(every)))
+        spark = warehouse.spark
+        settings = _state_settings(spark, keeps_running=bool(every))
         if partitions:
-            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            settings["spark.sql.shuffle.partitions"] = partitions
         arriving = spark.readStream.schema(schemas.BY_TABLE[self.feed]).parquet(
             inbox, recursiveFileLookup=True
         )
-        return (
+        writer = (
             self.transform(arriving)
             .writeStream.outputMode("update")
             .foreachBatch(lambda rows, batch_id: self.commit(warehouse, rows, batch_id))
             .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        with _while_starting(spark, settings):
+            return writer.start()
 
     def commit(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
         """Store a batch together with its number, so that one offered again is recognised."""
@@ -112,24 +118,33 @@ class Stream:
             self.start(f"{folder}/inbox", warehouse, partitions=partitions).awaitTermination()
 
 
-def _state_settings(keeps_running: bool) -> dict[str, str | bool]:
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, object]:
     """No row is ever too late to count, so state never expires. RocksDB keeps it off the heap.
 
     A change log makes small batches cheap to commit, but has to be replayed by the next start,
     so a stream that stops as soon as it has caught up checkpoints whole files instead.
     """
-    return {
+    defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": keeps_running,
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
     }
-
-
-def _own_session(spark: SparkSession, defaults: Mapping[str, str | bool]) -> SparkSession:
-    """A session with the caller's settings over ``defaults``; the caller's stays as it is."""
-    own = spark.newSession()
-    inherited = own.conf.getAll
-    for key, value in {**defaults, **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
-            own.conf.set(key, value)
-    return own
+    with _starting:
+        return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply the settings to the session just while a stream takes its copy of them."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

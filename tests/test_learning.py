@@ -203,6 +203,15 @@ def test_forecast_beats_its_baseline(spark, sample_data):
     assert errors.forecast < 0.95 * errors.baseline
 
 
+def test_forecast_is_not_carried_away_by_one_burst(spark, feeds):
+    mondays = [at("2024-11-25 10:00") - timedelta(weeks=back) for back in range(20)]
+    times = mondays * 10 + [mondays[2]] * 500
+    slots = [slot(number, "missed", scheduled_for=time) for number, time in enumerate(times)]
+    days = jobs.no_show_forecast(spark, feeds(raw_appointments=slots))
+    baseline, forecast = by_key(days, "visit_date", "baseline", "forecast")[date(2024, 12, 2)]
+    assert baseline == 72.5 and 9 < forecast < 12
+
+
 def test_forecast_counts_exactly_and_does_not_look_ahead(spark, feeds):
     first_day = date(2024, 12, 16)
     slots = messy_tables(seed=3)["raw_appointments"]
