@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from pathlib import Path
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +14,9 @@ Job = Callable[..., DataFrame]
 
 
 def jobs_by_area() -> dict[str, dict[str, Job]]:
-    areas = sorted(path.parent.name for path in Path(__file__).parent.glob("*/jobs.py"))
-    return {area: _public_functions(f"{__package__}.{area}.jobs") for area in areas}
+    packages = pkgutil.iter_modules(import_module(__package__).__path__)
+    modules = {each.name: f"{__package__}.{each.name}.jobs" for each in packages if each.ispkg}
+    return {area: _public_functions(name) for area, name in modules.items() if find_spec(name)}
 
 
 def all_jobs() -> dict[str, Job]:

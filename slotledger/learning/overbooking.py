@@ -45,6 +45,11 @@ def plan_sessions(
     is_working = ~is_true(~F.col("is_active_provider"))
     break_even = overflow_cost / (1 + overflow_cost)
     paying = F.filter("at_least", lambda chance: is_working & (chance > break_even))
+    expectations = {
+        "expected_no_shows": F.col("expected_no_shows"),
+        "overflow_risk": F.zeroifnull(1 - F.array_min("paying")),
+        "chairs_recovered": F.aggregate("paying", F.lit(0.0), lambda a, b: a + b),
+    }
     return (
         _miss_distribution(slots, max_extra)
         .withColumn("paying", paying)
@@ -52,12 +57,8 @@ def plan_sessions(
             *_SESSION,
             *_PROVIDER,
             "booked_slots",
-            F.round("expected_no_shows", 4).alias("expected_no_shows"),
             F.size("paying").alias("extra_slots"),
-            F.round(F.zeroifnull(1 - F.array_min("paying")), 4).alias("overflow_risk"),
-            F.round(F.aggregate("paying", F.lit(0.0), lambda a, b: a + b), 4).alias(
-                "chairs_recovered"
-            ),
+            *[F.round(value, 4).alias(name) for name, value in expectations.items()],
         )
     )
 

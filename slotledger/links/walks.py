@@ -86,8 +86,8 @@ def eventual_outcomes(slots: DataFrame) -> DataFrame:
         is_reached.cast("bigint").alias("hops"),
         either(F.col("target_status"), F.col("canonical_status"), "last_status"),
     )
-    earlier_links = links.where(leads_on).select(
-        F.col("appointment_id").alias("node"), F.col("rescheduled_to_id").alias("next"), "raw_status"
+    earlier_links = links.where(leads_on).withColumnsRenamed(
+        {"appointment_id": "node", "rescheduled_to_id": "next"}
     )
     walks = follow_links(earlier_links).join(earlier_links, "node")
     outcomes = last_links.drop("raw_status").withColumnsRenamed(

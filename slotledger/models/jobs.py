@@ -79,15 +79,14 @@ def appointment_facts(spark: SparkSession, source: str) -> DataFrame:
 
 def fct_appointments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the slot fact that every team takes its numbers from, partitioned by month."""
-    with Warehouse(spark, output).transaction() as tables:
-        release.rebuild_fact(tables, Views(spark, source))
-    return tables.read(release.FACT)
+    return release.publish_fact(Warehouse(spark, output), Views(spark, source))
 
 
 def fct_no_show_by_month(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the rates by month, location, specialty and appointment type."""
     rates = Views(spark, source).monthly_rates
-    return marts.in_monthly_order(Warehouse(spark, output).publish(release.MONTHLY_RATES, rates))
+    stored = release.publish_summary(Warehouse(spark, output), release.MONTHLY_RATES, rates)
+    return marts.in_monthly_order(stored)
 
 
 def dim_patient_engagement(
@@ -96,17 +95,18 @@ def dim_patient_engagement(
     """Store each patient's counts, rates and risk tier, for outreach."""
     views = Views(spark, source)
     engagement = marts.patient_engagement(views.resolved, views.patients)
-    return Warehouse(spark, output).publish(release.ENGAGEMENT, engagement)
+    return release.publish_summary(Warehouse(spark, output), release.ENGAGEMENT, engagement)
 
 
 def reconciliation_bridge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the one row that explains why the dashboard's rate is not the true rate."""
     bridge = marts.bridge(Views(spark, source).resolved)
-    return Warehouse(spark, output).publish(release.BRIDGE, bridge)
+    return release.publish_summary(Warehouse(spark, output), release.BRIDGE, bridge)
 
 
 def dim_flagged_dq(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store the day's queue of ambiguous slots, each with its reason and a billing hint."""
-    return Warehouse(spark, output).publish(release.QUEUE, Views(spark, source).queue(run_time))
+    queue = Views(spark, source).queue(run_time)
+    return release.publish_summary(Warehouse(spark, output), release.QUEUE, queue)

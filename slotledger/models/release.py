@@ -12,18 +12,21 @@ from slotledger.models.facts import FACT_PARTITION
 from slotledger.models.queue import review_queue
 from slotledger.models.views import Views
 from slotledger.operators.concurrency import side_by_side
-from slotledger.sources.warehouse import Snapshot, Transaction
+from slotledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
 FACT = "fct_appointments"
 MONTHLY_RATES = "fct_no_show_by_month"
 ENGAGEMENT = "dim_patient_engagement"
 QUEUE = "dim_flagged_dq"
 BRIDGE = "reconciliation_bridge"
-MARTS = (FACT, MONTHLY_RATES, ENGAGEMENT, QUEUE, BRIDGE)
+SUMMARIES = (MONTHLY_RATES, ENGAGEMENT, QUEUE, BRIDGE)
+MARTS = (FACT, *SUMMARIES)
 
 # The slot changes that were carried into the published marts since they were last rebuilt.
 APPLIED_CHANGES = "applied_changes"
 
+_IN_STEP = "summaries_in_step"
+
 
 def stage_fact(tables: Transaction, views: Views) -> None:
     """Write the slot fact, which is the only time that the slots are joined to anything."""
@@ -51,12 +54,29 @@ def publish_staged(tables: Transaction) -> None:
     for name in MARTS:
         tables.rename(_staged(name), name)
     tables.forget(APPLIED_CHANGES)
+    tables.marks[_IN_STEP] = list(SUMMARIES)
 
 
-def rebuild_fact(tables: Transaction, views: Views) -> None:
-    """Replace the fact alone, without testing it."""
-    tables.replace(FACT, views.fact_by_month, FACT_PARTITION)
-    tables.forget(APPLIED_CHANGES)
+def publish_fact(warehouse: Warehouse, views: Views) -> DataFrame:
+    """Replace the fact alone, without testing it, and return it as stored."""
+    with warehouse.transaction() as tables:
+        tables.replace(FACT, views.fact_by_month, FACT_PARTITION)
+        tables.forget(APPLIED_CHANGES)
+        tables.marks[_IN_STEP] = []
+    return tables.read(FACT)
+
+
+def publish_summary(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Replace one other mart alone, without testing it, and return it as stored."""
+    with warehouse.transaction() as tables:
+        tables.replace(name, rows)
+        tables.marks[_IN_STEP] = [other for other in summaries_in_step(tables) if other != name]
+    return tables.read(name)
+
+
+def summaries_in_step(tables: Snapshot) -> list[str]:
+    """The marts that are known to sum up the stored fact, and so can be adjusted along with it."""
+    return tables.marks.get(_IN_STEP, [])
 
 
 def build_marts(tables: Transaction, views: Views, run_time: datetime) -> None:

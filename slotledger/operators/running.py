@@ -101,7 +101,13 @@ def with_running_in_blocks(
 
 
 def with_next_event(
-    rows: DataFrame, events: DataFrame, key: Sequence[str], time: str, tie_break: str, name: str
+    rows: DataFrame,
+    events: DataFrame,
+    key: Sequence[str],
+    time: str,
+    tie_break: str,
+    name: str,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """As-of join: give each row its key's first event strictly after ``time``, else null.
 
@@ -113,7 +119,8 @@ def with_next_event(
     event = F.struct(time, tie_break, *details).alias("_event")
     timeline = union_all([rows, events.select(*key, time, tie_break, event)])
     is_row = F.col("_event").isNull()
-    matched = with_running(timeline, key, [time, is_row, tie_break], **{name: min_after("_event")})
+    order = [time, is_row, tie_break]
+    matched = with_running(timeline, key, order, keys_from, **{name: min_after("_event")})
     return matched.where(is_row).drop("_event")
 
 

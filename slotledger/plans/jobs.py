@@ -84,7 +84,7 @@ def daily_run_restart(
 def daily_run_halt(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Publish the snapshot's marts as they are, then try the next day's run on the updated slots.
+    """Halt drill: publish the snapshot's marts untested, then try a run on the updated slots.
 
     Returns that run's test results, whether it halted, and what readers find afterwards.
     """
@@ -135,12 +135,11 @@ def refresh_fact_incremental(
 ) -> DataFrame:
     """Carry the updates into the stored fact without rebuilding it, and list what moved.
 
-    If no fact is stored yet, the snapshot's is stored first. Marts stored beside it follow suit.
+    If no fact is stored yet, the snapshot's is stored first. Marts published with it follow suit.
     """
     views, warehouse = Views(spark, source), Warehouse(spark, output)
-    with warehouse.transaction() as tables:
-        if release.FACT not in tables:
-            release.rebuild_fact(tables, views)
+    if release.FACT not in warehouse.snapshot():
+        release.publish_fact(warehouse, views)
     with warehouse.transaction() as tables:
         refreshed = refresh.refresh_marts(tables, views, views.feeds.updates, run_time)
     return refresh.report_fact_changes(refreshed)
@@ -149,7 +148,7 @@ def refresh_fact_incremental(
 def restate_monthly_rates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the snapshot's monthly rates, adjust them for the updates and list the restatements."""
     views, warehouse = Views(spark, source), Warehouse(spark, output)
-    warehouse.publish(release.MONTHLY_RATES, views.monthly_rates)
+    release.publish_summary(warehouse, release.MONTHLY_RATES, views.monthly_rates)
 
     changes = materialize(slot_updates.latest_changes(views.feeds.updates))
     before, after = (
@@ -167,19 +166,27 @@ def overnight_refresh(
     run_time: datetime = RUN_TIME,
     since: date | None = None,
     until: date | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Carry the updates received in a period into all five marts at once; return the new bridge.
 
     Only the affected rows are recomputed and written. Periods may overlap and come in any order.
-    If no marts are stored yet, the snapshot's are built first.
+    If no marts are stored yet, the snapshot's are built first. If ``strict``, the data tests must
+    pass on the result, or else ``DataTestsFailed`` is raised and the marts stay as they were.
     """
     views, warehouse = Views(spark, source), Warehouse(spark, output)
     updates = views.feeds.updates.where(in_period("received_at", since, until))
     with warehouse.transaction() as tables:
-        if not all(name in tables for name in release.MARTS):
+        if not any(name in tables for name in release.MARTS):
             release.build_marts(tables, views, run_time)
     with warehouse.transaction() as tables:
+        if len(release.summaries_in_step(tables)) < len(release.SUMMARIES):
+            raise RuntimeError("some marts were replaced on their own; publish all with daily_run")
         refresh.refresh_marts(tables, views, updates, run_time)
+        if strict:
+            models = data_tests.models_under_test(views, release.published_marts(tables))
+            if failures := data_tests.describe_failures(data_tests.run_tests(models)):
+                raise data_tests.DataTestsFailed(failures)
     return tables.read(release.BRIDGE)
 
 

@@ -27,6 +27,7 @@ from slotledger.models.release import (
     FACT,
     MONTHLY_RATES,
     QUEUE,
+    summaries_in_step,
 )
 from slotledger.models.signals import with_signals
 from slotledger.models.staging import classify_slots
@@ -71,7 +72,7 @@ class Refreshed(NamedTuple):
 def refresh_marts(
     tables: Transaction, views: Views, updates: DataFrame, run_time: datetime
 ) -> Refreshed:
-    """Carry ``updates`` into the stored fact and into whichever other marts are stored.
+    """Carry ``updates`` into the stored fact and into the marts that are in step with it.
 
     The version of each applied change is committed with the marts, so updates that come again,
     or after a newer one, change nothing.
@@ -84,7 +85,7 @@ def refresh_marts(
         ENGAGEMENT: partial(_recount_patients, patients=views.patients),
         QUEUE: partial(_requeue, run_time=run_time),
     }
-    due = [adjust for mart, adjust in adjustments.items() if mart in tables]
+    due = [adjustments[mart] for mart in summaries_in_step(tables)]
     if due and not changes.isEmpty():
         before = materialize(before)
         side_by_side(tables.spark, [partial(adjust, tables, before, after) for adjust in due])

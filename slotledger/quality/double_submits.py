@@ -18,6 +18,8 @@ from slotledger.operators.joins import lookup
 # What copies have in common. Null providers or locations match each other.
 BOOKING_KEY = ("patient_id", "doctor_id", "location", "scheduled_for")
 
+_LOG2_IDS_PER_PIECE = 16
+
 
 def comparable(appointments: DataFrame) -> DataFrame:
     """Without a patient or a time there is no telling that two slots are the same booking."""
@@ -51,20 +53,26 @@ def find_copies(appointments: DataFrame) -> DataFrame:
 def describe_groups(appointments: DataFrame) -> DataFrame:
     """One row per group with all its ids, its original and whether the statuses disagree.
 
-    A group's ids must fit in one row here. Jobs that act on copies use ``find_copies``, which
-    has a row per copy and no such limit.
+    The ids are gathered and sorted in pieces of bounded size, but a group's pieces must fit in
+    one row. Jobs that act on copies use ``find_copies``, which has a row per copy instead.
     """
     status = F.struct(cleaned("status"))
-    return (
+    pieces = (
         group_members(appointments)
-        .groupBy(*BOOKING_KEY)
+        .groupBy(*BOOKING_KEY, F.shiftright("appointment_id", _LOG2_IDS_PER_PIECE))
         .agg(
-            F.count("*").alias("slots"),
-            F.sort_array(F.collect_list("appointment_id")).alias("appointment_ids"),
-            _original()["appointment_id"].alias("kept_appointment_id"),
-            (F.min(status) != F.max(status)).alias("statuses_differ"),
+            F.sort_array(F.collect_list("appointment_id")).alias("ids"),
+            _original().alias("original"),
+            F.min(status).alias("least_status"),
+            F.max(status).alias("greatest_status"),
         )
     )
+    return pieces.groupBy(*BOOKING_KEY).agg(
+        F.sum(F.size("ids")).alias("slots"),
+        F.flatten(F.sort_array(F.collect_list("ids"))).alias("appointment_ids"),
+        F.min("original")["appointment_id"].alias("kept_appointment_id"),
+        (F.min("least_status") != F.max("greatest_status")).alias("statuses_differ"),
+    )
 
 
 def effect_on_rates(kept: DataFrame, dropped: DataFrame) -> DataFrame:

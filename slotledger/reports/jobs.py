@@ -127,7 +127,7 @@ def unbilled_visits(
     today: date = SNAPSHOT_DATE,
     grace_days: int = revenue.POSTING_GRACE_DAYS,
 ) -> DataFrame:
-    """Attended visits that billing should show by now but doesn't: a lost claim or a wrong status."""
+    """Attended visits that billing still doesn't show, which means a lost claim or wrong status."""
     views = Views(spark, source)
     return revenue.visits_without_charge(views.slots, views.billing, today, grace_days)
 

@@ -55,6 +55,7 @@ def history_at_booking(slots: DataFrame) -> DataFrame:
         timeline.where("applies").drop("applies"),
         ["patient_id"],
         ["at", "kind", "appointment_id"],
+        keys_from=slots,
         **record,
     )
     return known.where(is_kind(_BOOKING)).select(
@@ -97,7 +98,7 @@ def miss_streaks(slots: DataFrame, min_length: int = MIN_STREAK) -> DataFrame:
     )
     attended = F.when(~F.col("is_true_no_show"), F.struct(order))
     return (
-        with_running(outcomes, ["patient_id"], order, comeback=min_after(attended))
+        with_running(outcomes, ["patient_id"], order, keys_from=slots, comeback=min_after(attended))
         .where("is_true_no_show")
         .groupBy("patient_id", "comeback")
         .agg(
@@ -128,6 +129,7 @@ def return_visits(slots: DataFrame) -> DataFrame:
         time="scheduled_for",
         tie_break="appointment_id",
         name="comeback",
+        keys_from=slots,
     )
     returned_at = F.col("comeback.scheduled_for")
     same_provider = is_true(F.col("comeback.doctor_id") == F.col("doctor_id"))

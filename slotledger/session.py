@@ -16,8 +16,6 @@ STARTUP_SETTINGS = {
 
 RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash instead of sort where every partition of one side has been measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task holds few months of the fact, and can write them without sorting its wide rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Room for a sketch per clinic and month; beyond it, Spark sorts the rows first.

@@ -74,7 +74,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch paths taken in the block at its end, for an application that never ends."""
+    """Remove the block's scratch paths at its end, for an application that never ends."""
     scratch = _new_scratch_folder(spark, "batch")
     token = _short_lived_folder.set(scratch.path)
     try:

@@ -6,7 +6,7 @@ one key holds about a third of the rows.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import pairwise
 from random import Random
@@ -36,7 +36,7 @@ TIMES = [
     for days in (-365, -364, -60, -28, -15, 0, 0, 0, 1)
     for off in (-1, 0, 0, 0, 1)
 ]
-DELIVERIES = [at(f"2025-01-{day:02} {hour:02}:00") for day in (2, 9, 10, 20, 28) for hour in (0, 23)]
+DELIVERIES = [datetime(2025, 1, day, hour) for day in (2, 9, 10, 20, 28) for hour in (0, 23)]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:

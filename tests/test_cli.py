@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -21,14 +22,16 @@ def source(feeds) -> str:
     return feeds(raw_patients=[patient(1)], raw_appointments=[slot(1), slot(2, "missed")])
 
 
-def test_help_lists_every_job():
-    listing = build_parser().format_help()
-    assert all(name in listing for name in all_jobs())
+def test_help_and_readme_list_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for listing in (build_parser().format_help(), readme):
+        assert [name for name in all_jobs() if name not in listing] == []
 
 
 def test_options_are_read_by_their_types():
     parse = build_parser().parse_args
-    merge = parse("merge_slot_updates --source in --loads open..2025-01-10 2025-01-10..open".split())
+    loads = ["open..2025-01-10", "2025-01-10..open"]
+    merge = parse(["merge_slot_updates", "--source", "in", "--loads", *loads])
     assert merge.loads == [(None, date(2025, 1, 10)), (date(2025, 1, 10), None)]
     run = parse("daily_run --source in --run-time 2025-02-01T06:00".split())
     assert (run.run_time, run.output, run.strict) == (at("2025-02-01 06:00"), None, True)
@@ -63,6 +66,5 @@ def test_feeds_can_be_catalog_tables_with_looser_types(spark, source):
     as_text = appointments.withColumn("booked_at", appointments.booked_at.cast("string"))
     spark.sql("CREATE DATABASE clinic")
     as_text.write.saveAsTable("clinic.raw_appointments", format="orc")
-    assert_same_rows(
-        stg_appointments(spark, "catalog:clinic").collect(), stg_appointments(spark, source).collect()
-    )
+    from_catalog = stg_appointments(spark, "catalog:clinic")
+    assert_same_rows(from_catalog.collect(), stg_appointments(spark, source).collect())

@@ -65,7 +65,8 @@ def test_delay_quantiles_are_within_their_rank_error(spark, source):
         values = delays[row[:2]]
         for level, estimate in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
             assert estimate in values
-            assert np.mean(values < estimate) - 0.001 <= level <= np.mean(values <= estimate) + 0.001
+            assert np.mean(values < estimate) <= level + 0.001
+            assert np.mean(values <= estimate) >= level - 0.001
 
 
 def assert_finds_outsized_records(found: list, misses: dict[str, Counter]) -> None:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from slotledger.definitions import definition
 from slotledger.models import release
 from slotledger.models.views import Views
 from slotledger.plans import jobs, landing, late_billing
 from slotledger.plans.slot_updates import apply_changes, latest_changes
+from slotledger.quality.data_tests import DataTestsFailed
 from slotledger.sources.feeds import RUN_TIME, Feeds
 from slotledger.sources.warehouse import Warehouse
-from tests.builders import at, by_key, slot, update
+from tests.builders import at, by_key, patient, slot, update
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -31,6 +34,30 @@ def test_refreshed_marts_equal_rebuilt_ones(spark, messy, warehouse):
         assert_same_rows(warehouse.read(name).collect(), rebuilt.read(name).collect())
 
 
+def test_strict_refresh_that_fails_a_test_changes_nothing(spark, feeds, warehouse):
+    source = feeds(
+        raw_patients=[patient(1)],
+        raw_appointments=[slot(1)],
+        appointment_updates=[update(1, slot(2, patient_id=404))],
+    )
+    with pytest.raises(DataTestsFailed, match="relationships"):
+        jobs.overnight_refresh(spark, source, warehouse.root, strict=True)
+    assert warehouse.read(release.BRIDGE).first().total_slots == 1
+    assert release.APPLIED_CHANGES not in warehouse.snapshot()
+
+
+def test_mart_that_was_restated_on_its_own_is_not_shifted_again(spark, feeds, warehouse):
+    source = feeds(raw_appointments=[slot(1)], appointment_updates=[update(1, slot(2))])
+    with warehouse.transaction() as tables:
+        release.build_marts(tables, Views(spark, source), RUN_TIME)
+    jobs.restate_monthly_rates(spark, source, warehouse.root)
+    with pytest.raises(RuntimeError, match="on their own"):
+        jobs.overnight_refresh(spark, source, warehouse.root)
+    jobs.refresh_fact_incremental(spark, source, warehouse.root)
+    assert warehouse.read(release.MONTHLY_RATES).first().total_appointments == 2
+    assert warehouse.read(release.BRIDGE).first().total_slots == 2
+
+
 def test_deleting_a_target_flags_its_origin_once(spark, feeds, warehouse):
     source = feeds(
         raw_appointments=[slot(1, "rescheduled", to=2), slot(2, back=1), slot(3)],

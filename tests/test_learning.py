@@ -109,7 +109,8 @@ def test_risk_scores_beat_plain_guesses_on_later_visits(spark, typical, warehous
     earlier = visits[visits.scheduled_for < HELD_OUT]
     later = visits.merge(jobs.no_show_risk_model(spark, typical, warehouse.root).toPandas())
     missed, chance = later.missed, later.miss_probability
-    assert len(later) == (visits.scheduled_for >= HELD_OUT).sum() and (later.is_miss == missed).all()
+    assert len(later) == (visits.scheduled_for >= HELD_OUT).sum()
+    assert (later.is_miss == missed).all()
     assert log_loss(missed, chance) < log_loss(missed, earlier.missed.mean()) - 0.02
     assert area_under_roc(missed, chance) > area_under_roc(missed, later.lead) + 0.04
     assert chance.mean() == pytest.approx(missed.mean(), abs=0.02)
@@ -158,8 +159,9 @@ def test_overbooking_follows_the_exact_distribution_of_misses(spark):
 
 def test_overbooking_covers_all_open_slots_with_the_stored_model(spark, source, warehouse):
     views = Views(spark, source)
+    dated = views.slots.dropna(subset="scheduled_for")
     with warehouse.transaction() as tables:
-        risk.train(tables, views.slots.dropna(subset="scheduled_for"), views.patients, views.doctors)
+        risk.train(tables, dated, views.patients, views.doctors)
     model = warehouse.read(risk.SCORECARD).inputFiles()
     plan = jobs.overbooking_plan(spark, source, warehouse.root).toPandas()
     upcoming = "raw_status = 'scheduled' AND visit_date >= '2025-01-01' AND doctor_id IS NOT NULL"
@@ -193,8 +195,9 @@ def test_suggestion_comes_from_earlier_decisions_only(spark, feeds):
         (row,) = jobs.flagged_status_suggestion(spark, source).collect()
         return tuple(row)
 
-    assert suggested(decision(2, "no_show")) == (2, "no_show", None, None)
-    assert suggested(decision(2, "no_show"), decision(1, "attended")) == (2, "no_show", "attended", 1)
+    own = decision(2, "no_show")
+    assert suggested(own) == (2, "no_show", None, None)
+    assert suggested(own, decision(1, "attended")) == (2, "no_show", "attended", 1)
 
 
 def test_forecast_beats_its_baseline(spark, sample_data):
@@ -215,7 +218,8 @@ def test_forecast_is_not_carried_away_by_one_burst(spark, feeds):
 def test_forecast_counts_exactly_and_does_not_look_ahead(spark, feeds):
     first_day = date(2024, 12, 16)
     slots = messy_tables(seed=3)["raw_appointments"]
-    past = [row for row in slots if row["scheduled_for"] and row["scheduled_for"].date() < first_day]
+    dated = [row for row in slots if row["scheduled_for"]]
+    past = [row for row in dated if row["scheduled_for"].date() < first_day]
     source = feeds(raw_appointments=slots)
     sql = "SELECT clinic, visit_date FROM resolved_slots WHERE is_true_no_show"
     misses = Counter(table("resolved_slots", sql, source).itertuples(index=False, name=None))
@@ -247,7 +251,9 @@ def least_cost_found(points: np.ndarray, tries: int = 20) -> float:
 
 
 @pytest.mark.parametrize("trial_points", [segments.TRIAL_POINTS, 50])
-def test_segments_are_tight_and_repeatable(spark, spark_at_scale, typical, monkeypatch, trial_points):
+def test_segments_are_tight_and_repeatable(
+    spark, spark_at_scale, typical, monkeypatch, trial_points
+):
     monkeypatch.setattr(segments, "TRIAL_POINTS", trial_points)
     found = jobs.patient_segments(spark, typical).orderBy("patient_id").toPandas()
     habits = table(

@@ -85,8 +85,8 @@ MOVES = [
 def test_verdicts_on_moves(spark, feeds):
     moves = jobs.reschedule_chains(spark, feeds(raw_appointments=MOVES))
     broken = (False, True, None)
-    found = by_key(moves, "appointment_id", "is_chain_validated", "is_broken_chain", "target_status")
-    assert found == {
+    verdict = ("is_chain_validated", "is_broken_chain", "target_status")
+    assert by_key(moves, "appointment_id", *verdict) == {
         1: (True, False, "no_show"),
         3: (False, False, "no_show"),
         10: (True, False, "rescheduled"),
@@ -141,7 +141,8 @@ def test_fact_keeps_each_slot_once_and_billing_never_overrides(spark, feeds):
     first, second = jobs.fct_appointments(spark, source).orderBy("appointment_id").collect()
     assert (first.final_status, first.has_office_visit_charge) == ("no_show", True)
     assert (first.total_billed, first.billing_line_count) == (Decimal(200), 2)
-    assert (first.appointment_month, first.day_of_week, first.hour_of_day) == (at("2024-03-01"), 0, 2)
+    assert first.appointment_month == at("2024-03-01")
+    assert (first.day_of_week, first.hour_of_day) == (0, 2)
     assert (first.age_band, first.specialty) == ("35_49", "cardiology")
     assert first.appointment_sk == "c4ca4238a0b923820dcc509a6f75849b"
     assert (second.total_billed, second.age_band, second.appointment_month) == (0, None, None)

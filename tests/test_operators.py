@@ -28,7 +28,8 @@ from tests.comparison import assert_same_rows
 def skewed_rows(seed: int, size: int = 300) -> list[tuple]:
     random = Random(seed)
     keys = [1] * 10 + [None] * 6 + list(range(2, 16))
-    return [(number, random.choice(keys), random.choice([None, *range(9)])) for number in range(size)]
+    values = [None, *range(9)]
+    return [(number, random.choice(keys), random.choice(values)) for number in range(size)]
 
 
 def frame(spark, rows):

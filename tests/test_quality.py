@@ -72,7 +72,8 @@ def test_freshness_limits_are_strict(spark, feeds):
     expected = {warn: "pass", warn + tick: "warn", error: "warn", error + tick: "error"}
     source = Feeds(spark, feeds(raw_appointments=[slot(1, booked_at=loaded)]))
     verdicts = judge_freshness(source, DECLARED_RULES, list(expected))
-    assert by_key(verdicts.where("source_table = 'raw_appointments'"), "as_of", "status") == expected
+    schedule = verdicts.where("source_table = 'raw_appointments'")
+    assert by_key(schedule, "as_of", "status") == expected
     never_loaded = by_key(verdicts.where("source_table = 'raw_billing'"), "as_of", "status")
     assert never_loaded == dict.fromkeys(expected, "error")
 
