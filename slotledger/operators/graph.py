@@ -19,47 +19,49 @@ def follow_links(links: DataFrame) -> DataFrame:
     ``least`` is the least id on it, which for the members of a loop identifies the loop.
 
     Every pass lets each open walk jump to where the walk from its current position has got, so
-    the distance covered doubles. Only the open walks are rewritten.
+    the distance covered doubles. Only the open walks are rewritten. ``links`` are read more than
+    once, so write them out first if they are dear.
     """
-    walks = materialize(
-        links.select(
-            "node",
-            F.col("next").alias("position"),
-            F.lit(1).cast("bigint").alias("hops"),
-            F.col("node").alias("least"),
-            F.lit(False).alias("has_ended"),
-        )
+    # While a walk is open, is_endless is null.
+    is_open = F.col("is_endless").isNull()
+    walks = links.select(
+        "node",
+        F.col("next").alias("position"),
+        F.lit(1).cast("bigint").alias("hops"),
+        F.col("node").alias("least"),
+        F.lit(None).cast("boolean").alias("is_endless"),
     )
-    ended: list[DataFrame] = []
-    while True:
-        walks = materialize(_jump(walks, union_all([walks, *ended])))
-        has_ended = F.col("has_ended")
-        still_open, changed = walks.agg(
-            F.count_if(~has_ended), F.count_if(has_ended | F.col("has_changed"))
-        ).first()
-        ended.append(walks.where(has_ended))
-        walks = walks.where(~has_ended)
-        # If no open walk lowered its least id and none ended, all that are left go in circles.
-        if not still_open or not changed:
-            break
-    finite = union_all(ended).select(
-        "node", F.lit(False).alias("is_endless"), F.col("position").alias("last"), "hops"
+    settled: list[DataFrame] = []
+    while not settled or not walks.isEmpty():
+        advanced = materialize(_jump(walks, union_all([walks, *settled])))
+        settled.append(advanced.where(~is_open))
+        walks = advanced.where(is_open)
+    return union_all(settled).select(
+        "node",
+        "is_endless",
+        F.when(~F.col("is_endless"), F.col("position")).alias("last"),
+        F.when(~F.col("is_endless"), F.col("hops")).alias("hops"),
+        F.when(F.col("is_endless"), F.col("least")).alias("least"),
     )
-    return union_all([finite, walks.select("node", F.lit(True).alias("is_endless"), "least")])
 
 
 def _jump(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     onward = all_walks.select(
         F.col("node").alias("position"),
-        F.struct("position", "hops", "least", "has_ended").alias("onward"),
+        F.struct("position", "hops", "least", "is_endless").alias("onward"),
+    )
+    # If both stretches have the same least id, the walk has passed it twice.
+    is_endless = (
+        F.when(F.col("onward").isNull(), False)
+        .when(F.col("onward.least") == F.col("least"), True)
+        .otherwise(F.col("onward.is_endless"))
     )
     return lookup(walks, onward, ["position"], spread_by=["node"]).select(
         "node",
         F.coalesce("onward.position", "position").alias("position"),
         (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
         F.least("least", "onward.least").alias("least"),
-        F.coalesce("onward.has_ended", F.lit(True)).alias("has_ended"),
-        (F.col("onward.least") < F.col("least")).alias("has_changed"),
+        is_endless.alias("is_endless"),
     )
 
 
@@ -76,7 +78,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     contractions = []
     while not contractions or not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
-        roots = follow_links(hooks).where(~F.col("is_endless")).select("node", "last")
+        roots = follow_links(materialize(hooks)).select("node", "last")
         contractions.append(roots)
         edges = _downward(_relabel(edges, ["a", "b"], roots))
 

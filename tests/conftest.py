@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
         # Thousands of tiny queries run fastest on a small heap without the optimising compiler.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "3g",
