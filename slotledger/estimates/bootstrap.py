@@ -7,7 +7,7 @@ how many patients have each such record, and costs next to nothing at any size o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotledger.functions.chance import poisson
@@ -37,16 +37,15 @@ def rate_intervals(slots: DataFrame, replicates: int = REPLICATES) -> DataFrame:
         F.sum(patients).alias("patients"),
         *[F.sum(patients * F.col(name)).alias(name) for name in ("intended_visits", "misses")],
     )
+    has_enough = F.sum(patients).over(Window.partitionBy("clinic")) >= MIN_PATIENTS
+    eligible = records.withColumn("has_enough", has_enough).where("has_enough")
     bounds = (
-        _resampled_rates(records, replicates)
+        _resampled_rates(eligible, replicates)
         .groupBy("clinic")
         .agg(*[F.percentile("rate", level).alias(name) for name, level in _BOUNDS.items()])
     )
-    return join_on(observed, bounds, ["clinic"], "inner", null_safe=True).select(
-        *observed.columns,
-        ratio("misses", "intended_visits").alias("no_show_rate"),
-        *[F.when(patients >= MIN_PATIENTS, F.col(name)).alias(name) for name in _BOUNDS],
-    )
+    rates = observed.withColumn("no_show_rate", ratio("misses", "intended_visits"))
+    return join_on(rates, bounds, ["clinic"], "left", null_safe=True)
 
 
 def _resampled_rates(records: DataFrame, replicates: int) -> DataFrame:

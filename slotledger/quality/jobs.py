@@ -72,6 +72,11 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     return profile_columns({table: feeds.read(table) for table in SNAPSHOT_TABLES})
 
 
+def keying_defects_by_clinic(spark: SparkSession, source: str) -> DataFrame:
+    """What each front desk has to fix at the source, and how it compares with the others."""
+    return keying.defects_by_clinic(Views(spark, source).resolved)
+
+
 def unmapped_status_values(spark: SparkSession, source: str) -> DataFrame:
     """Unknown status words and cancellation reasons, each of which sends its slots to review."""
     return keying.unmapped_values(Views(spark, source).slots)

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotledger.functions.rates import ratio
-from slotledger.functions.statuses import FLAGGED, cleaned, is_keyed, is_keyed_no_show, is_true
+from slotledger.functions.statuses import (
+    FLAGGED,
+    cleaned,
+    is_flagged,
+    is_keyed,
+    is_keyed_no_show,
+    is_true,
+)
 from slotledger.functions.times import quarter_start, whole_seconds_between
 from slotledger.operators.frames import one_row_each
 from slotledger.operators.joins import lookup
@@ -20,6 +27,33 @@ _MOVE_SPELLINGS = {
 }
 
 
+def defects_by_clinic(slots: DataFrame) -> DataFrame:
+    """Per clinic and defect, its closed slots that have it, beside the share at all clinics.
+
+    ``slots`` carry their final status. None has more than one defect, so the shares add up.
+    """
+    status, keyed_as_moved = F.col("final_status"), F.col("has_rescheduled_status")
+    has_link, has_reason = F.col("has_rescheduled_to_link"), F.col("cancel_reason").isNotNull()
+    defects = {
+        "move_keyed_as_no_show": (status == "no_show") & has_link,
+        "cancellation_keyed_as_no_show": F.col("is_true_no_show") & has_reason,
+        "cancellation_without_reason": status == "cancelled_unknown",
+        "move_without_link": keyed_as_moved & ~has_link,
+        "link_not_returned": keyed_as_moved & has_link & is_flagged(),
+        "unknown_wording": ~keyed_as_moved & is_flagged(),
+    }
+    counts = one_row_each({"defect": name, "slots": F.count_if(it)} for name, it in defects.items())
+    everywhere = Window.partitionBy("defect")
+    overall = ratio(F.sum("slots").over(everywhere), F.sum("closed").over(everywhere))
+    return (
+        slots.where(~is_true(is_keyed("scheduled")))
+        .groupBy("clinic")
+        .agg(F.count("*").alias("closed"), counts)
+        .withColumns({"share": ratio("slots", "closed"), "all_clinics_share": overall})
+        .drop("closed")
+    )
+
+
 def unmapped_values(slots: DataFrame) -> DataFrame:
     """The status words, and the reasons on cancellations, that have no canonical status."""
     is_unmapped = (F.col("canonical_status") == FLAGGED) & ~F.col("has_rescheduled_status")

@@ -61,34 +61,42 @@ class Location:
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
 
+class _ScratchFolder(Location):
+    """A folder that is made here under a name of its own; nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        parent = _short_lived_folder.get() or f"{_shared_folder(spark).rstrip('/')}/slotledger"
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the folder that the cluster shares under ``spark.checkpoint.dir``.
 
     What is written there is removed when the application ends.
     """
-    scratch = _new_scratch_folder(spark, purpose)
+    scratch = _ScratchFolder(spark, purpose)
     if not _short_lived_folder.get():
-        scratch._fs.deleteOnExit(scratch._path)
+        scratch.remove_at_exit()
     return f"{scratch.path}/data"
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the block's scratch paths at its end, for an application that never ends."""
-    scratch = _new_scratch_folder(spark, "batch")
+    scratch = _ScratchFolder(spark, "batch")
     token = _short_lived_folder.set(scratch.path)
     try:
         yield
     finally:
         _short_lived_folder.reset(token)
-        scratch._fs.delete(scratch._path, True)
-
-
-def _new_scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    parent = _short_lived_folder.get() or f"{_shared_folder(spark).rstrip('/')}/slotledger"
-    scratch = Location(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
-    scratch.make_folder()
-    return scratch
+        scratch.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:

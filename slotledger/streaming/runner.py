@@ -121,11 +121,13 @@ class Stream:
 def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, object]:
     """No row is ever too late to count, so state never expires. RocksDB keeps it off the heap.
 
-    A change log makes small batches cheap to commit, but has to be replayed by the next start,
-    so a stream that stops as soon as it has caught up checkpoints whole files instead.
+    A change log makes small batches cheap to commit, but has to be replayed by the next start.
+    A stream that stops as soon as it has caught up checkpoints whole files instead, and closes
+    its stores rather than leave them to hold the executors' memory.
     """
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.unloadOnCommit": not keeps_running,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": keeps_running,
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from itertools import count
 
@@ -103,6 +104,16 @@ def test_file_that_comes_twice_is_loaded_once(deliver, warehouse):
     assert warehouse.read(QUARANTINE).count() == 1
 
 
+def test_stream_that_keeps_running_carries_on_from_a_catch_up(deliver, tmp_path, warehouse):
+    stream = rollups.DAILY_COUNTS
+    deliver(stream, [slot(1)])
+    shutil.copy(tmp_path / "inbox/0.parquet", tmp_path / "inbox/again.parquet")
+    running = stream.start(str(tmp_path / "inbox"), warehouse, every="1 second")
+    running.processAllAvailable()
+    running.stop()
+    assert deliver(stream, [slot(3)]).first().slots == 3
+
+
 def test_stream_leaves_the_session_settings_alone(spark, deliver):
     before = spark.conf.getAll
     deliver(rollups.DAILY_COUNTS, [slot(1)])
