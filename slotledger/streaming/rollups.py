@@ -5,7 +5,7 @@ A batch costs as much as it holds: it neither reads nor rewrites the rest of the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,17 +66,8 @@ def newest_version_by_slot(updates: DataFrame) -> DataFrame:
     )
 
 
-def _merged_into(
-    table: str,
-    key: Sequence[str],
-    feed: str,
-    transform: Callable[[DataFrame], DataFrame],
-    columns: Sequence[str] = ("*",),
-) -> Stream:
-    def store(tables: Transaction, changed: DataFrame) -> None:
-        tables.merge(table, changed, key)
-
-    return Stream(table, feed, store, transform, columns)
+def _merged_into(table: str, key: Sequence[str], **settings) -> Stream:
+    return Stream(table, store=lambda tables, rows: tables.merge(table, rows, key), **settings)
 
 
 _STATUS_COLUMNS = ("scheduled_for", "status", "cancel_reason", "rescheduled_to_id")
@@ -87,6 +78,7 @@ DAILY_COUNTS = _merged_into(
     feed="raw_appointments",
     transform=count_by_clinic_and_day,
     columns=("location", *_STATUS_COLUMNS),
+    has_small_state=True,
 )
 BILLING_HINTS = _merged_into(
     "billing_hints", key=["appointment_id"], feed="raw_billing", transform=hint_by_slot

@@ -36,6 +36,7 @@ class Stream:
         store: writes the output of one micro-batch; its changes are committed together.
         transform: the stateful part, if any. It passes on the rows that each batch changed.
         columns: the columns of the feed that it uses, if not all.
+        has_small_state: the state doesn't grow with the rows, so it can stay on the heap.
     """
 
     name: str
@@ -43,6 +44,7 @@ class Stream:
     store: Callable[[Transaction, DataFrame], object]
     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
     columns: Sequence[str] = ("*",)
+    has_small_state: bool = False
 
     def start(
         self,
@@ -60,7 +62,7 @@ class Stream:
                 partitioning of the state for good.
         """
         spark = warehouse.spark
-        settings = _state_settings(spark, keeps_running=bool(every))
+        settings = {} if self.has_small_state else _state_settings(spark, bool(every))
         if partitions:
             settings["spark.sql.shuffle.partitions"] = partitions
         arriving = spark.readStream.schema(schemas.BY_TABLE[self.feed]).parquet(

@@ -105,16 +105,16 @@ def test_file_that_comes_twice_is_loaded_once(deliver, warehouse):
 
 
 def test_stream_that_keeps_running_carries_on_from_a_catch_up(deliver, tmp_path, warehouse):
-    stream = rollups.DAILY_COUNTS
-    deliver(stream, [slot(1)])
+    stream = rollups.BILLING_HINTS
+    deliver(stream, [line(1, 7)])
     shutil.copy(tmp_path / "inbox/0.parquet", tmp_path / "inbox/again.parquet")
     running = stream.start(str(tmp_path / "inbox"), warehouse, every="1 second")
     running.processAllAvailable()
     running.stop()
-    assert deliver(stream, [slot(3)]).first().slots == 3
+    assert deliver(stream, [line(2, 7)]).first().line_count == 2
 
 
 def test_stream_leaves_the_session_settings_alone(spark, deliver):
     before = spark.conf.getAll
-    deliver(rollups.DAILY_COUNTS, [slot(1)])
+    deliver(rollups.BILLING_HINTS, [line(1, 7)])
     assert spark.conf.getAll == before
