@@ -94,6 +94,18 @@ class Views:
         """The ambiguous rows of ``statuses``, with the reason and the billing hint."""
         return flagged_slots(self._with_evidence(self._doubtful))
 
+    @cached_property
+    def flagged_with_entries(self) -> DataFrame:
+        """The ``flagged`` slots that occur in the decisions.
+
+        While those ids are few enough to broadcast, no other slot's billing is rolled up.
+        """
+        ids = self.feeds.decisions.select("appointment_id").distinct()
+        slots, signals = (
+            rows.join(ids, "appointment_id", "semi") for rows in (self._doubtful, self.signals)
+        )
+        return flagged_slots(with_signals(chains.with_verdicts(slots, self.moves), signals))
+
     def queue(self, run_time: datetime) -> DataFrame:
         """The review queue, without the detour over the fact."""
         facts = with_context(self.flagged, self.patients, self.doctors, keys_from=self._doubtful)

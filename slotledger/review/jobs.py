@@ -39,7 +39,7 @@ def dim_confirmed_dq(
     there are. Loads may overlap or repeat, since an entry is only ever stored once.
     """
     views, warehouse = Views(spark, source), Warehouse(spark, output)
-    queue = materialize(views.flagged.select(*audit.SLOT_COLUMNS))
+    queue = materialize(views.flagged_with_entries.select(*audit.SLOT_COLUMNS))
     for cutoff in cutoffs:
         entries = audit.trail_entries(queue, _received_before(views, cutoff), run_time)
         with warehouse.transaction() as tables:
@@ -116,7 +116,7 @@ def review_burn_down(spark: SparkSession, source: str) -> DataFrame:
 def hint_agreement(spark: SparkSession, source: str) -> DataFrame:
     """Whether the review staff follow the billing hint, and how often they overrule each other."""
     views = Views(spark, source)
-    return progress.agreement_with_hints(views.flagged, views.feeds.decisions)
+    return progress.agreement_with_hints(views.flagged_with_entries, views.feeds.decisions)
 
 
 def _received_before(views: Views, cutoff: date | None) -> DataFrame:

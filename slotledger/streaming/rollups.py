@@ -16,7 +16,6 @@ from slotledger.functions.statuses import is_keyed_no_show
 from slotledger.models.signals import ATTENDANCE_FLAGS
 from slotledger.models.staging import classify_slots, stage_appointments, stage_billing
 from slotledger.plans.slot_updates import VERSION, as_changes
-from slotledger.sources.warehouse import Transaction
 from slotledger.streaming.runner import Stream
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from slotledger.catalog import all_jobs
-from slotledger.cli import build_parser, main
+from slotledger.cli import build_parser, main, rule_violations
 from slotledger.models.jobs import stg_appointments
+from slotledger.review.audit import TRAIL
 from slotledger.sources.feeds import Feeds
-from tests.builders import at, patient, slot
+from tests.builders import at, decision, patient, slot
 from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -48,6 +50,32 @@ def test_run_then_query_then_compact(source, warehouse, capsys):
     assert main(["sql", "--query", query, *places]) == 0
     assert "|1 of 2" in capsys.readouterr().out
 
+    main(["superseded_folders", "--output", warehouse.root, "--keep-commits", "1"])
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert Path(superseded).parent.name == "fct_appointments" and Path(superseded).exists()
+    assert rule_violations(warehouse.spark, warehouse.root).isEmpty()
+
+
+def test_follow_catches_up_with_a_folder(source, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{source}/raw_appointments.parquet", inbox)
+    places = ["--inbox", str(inbox), "--output", warehouse.root]
+    assert main(["follow", "--table", "daily_status_counts", *places]) == 0
+    assert warehouse.read("daily_status_counts").first().no_show_rate == 0.5
+
+
+def test_saved_trail_is_imported_unless_it_is_the_shorter_one(feeds, warehouse, tmp_path):
+    def save_and_import(*entries: dict) -> int:
+        source = feeds(raw_appointments=[slot(1, "void")], review_decisions=entries)
+        saved = str(tmp_path / f"trail_of_{len(entries)}")
+        main(["dim_confirmed_dq", "--source", source, "--cutoffs", "open", "--save", saved])
+        return main(["import_trail", "--trail", saved, "--output", warehouse.root])
+
+    assert save_and_import(decision(1, "attended")) == 0
+    assert save_and_import() == 1
+    assert warehouse.read(TRAIL).count() == 1
+
 
 def test_halt_shows_in_the_exit_status(source, capsys):
     assert main(["daily_run", "--source", source, "--run-time", "2025-02-01T06:00"]) == 1
