@@ -7,7 +7,6 @@ Everything is built-in Spark functions, and the scan shuffles nothing.
 
 from __future__ import annotations
 
-import json
 import math
 import string
 from collections import Counter
@@ -52,7 +51,7 @@ class RandomnessModel:
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a ``TOKEN``; above 0 it is likelier random."""
         table = [self.log_ratios.get(chr(a) + chr(b), 0.0) for a in _CODES for b in _CODES]
-        by_pair = F.from_json(F.lit(json.dumps(table)), "array<double>")
+        by_pair = F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>")
 
         def add_step(total: Column, pair: Column) -> Column:
             first, second = (F.ascii(F.substring(pair, at, 1)) - _CODES.start for at in (1, 2))
