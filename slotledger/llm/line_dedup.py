@@ -62,7 +62,7 @@ def dedup_lines(docs: DataFrame, run: RunLength = RunLength()) -> DataFrame:
     """Every row with its later repeated runs cut from ``text``, and ``n_lines_removed``.
 
     Lines end at ``\\n`` and are compared without their outer white space. Blank lines don't break
-    a run, and go with it if they lie inside. Earlier means a smaller ``doc_id``, null first, then
+    a run, and go with the line before them. Earlier means a smaller ``doc_id``, null first, then
     an earlier line, so the first occurrence of every line stays. A full copy is left empty.
 
     Null texts stay null. Rows equal in id and text are one document and stay equal; different
@@ -103,14 +103,17 @@ def winnow(hashes: list[int], line_words: Sequence[int], run: RunLength) -> Iter
 
 
 def _winnow(docs: DataFrame, run: RunLength) -> DataFrame:
-    """Per document the ``numbers`` and ``hashes`` of its lines with words, and its ``windows``."""
+    """Per document the ``hashes`` of its lines with words, and the ``windows`` over them.
+
+    ``numbers`` are those lines' places in the text, followed by the number of all its lines.
+    """
 
     def describe(text: bytes) -> tuple[list, list, list]:
         lines = {at: line for at, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
         hashes = [xxhash.xxh3_64_intdigest(line) - 2**63 for line in lines.values()]
         # Words beyond a passage's make no difference to any window.
         words = [len(line.split(maxsplit=run.passage_words)) for line in lines.values()]
-        return list(lines), hashes, list(winnow(hashes, words, run))
+        return [*lines, text.count(b"\n") + 1], hashes, list(winnow(hashes, words, run))
 
     def describe_batch(ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> list:
         return [ids, text_hashes, *zip(*map(describe, texts.to_pylist()))]
@@ -146,7 +149,7 @@ def _extend(winnowed: DataFrame, positions: DataFrame) -> DataFrame:
     def extend(numbers: list, hashes: list, windows: list, shared: list) -> list[tuple]:
         picks = set(shared)
         return [
-            (hashes[pick], _hash_all(hashes[start:end]), numbers[start], numbers[end - 1])
+            (hashes[pick], _hash_all(hashes[start:end]), numbers[start], numbers[end] - 1)
             for start, end, pick in map(dict.values, windows)
             if pick in picks
         ]
