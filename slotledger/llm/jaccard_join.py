@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.llm import tiles
-from slotledger.llm.batches import list_column, map_batches, map_texts
-from slotledger.llm.expressions import doc_id, whole_text
+from slotledger.llm.batches import list_column, map_batches
+from slotledger.llm.expressions import WORD, doc_id, whole_text
 from slotledger.llm.prefixes import Threshold, signatures
 from slotledger.llm.selection import DOCUMENT_KEY, filter_by_keys, text_hash, without
 from slotledger.llm.shingles import count_shingles, shingle_sets
@@ -74,15 +74,16 @@ def similar_pairs(
 
 @dataclass(frozen=True)
 class _Candidates:
-    """Any two similar representatives are ``members`` of one cell, and have their ``sets`` here."""
+    """Any two similar representatives are ``members`` of one cell, with their ``texts`` here."""
 
+    width: int
     threshold: Threshold
     membership: DataFrame
     members: DataFrame
-    sets: DataFrame
+    texts: DataFrame
 
     def verify(self, rows: DataFrame, spanning: bool = True) -> DataFrame:
-        return tiles.verify(rows, self.sets, self.threshold, spanning)
+        return tiles.verify(rows, self.texts, self.width, self.threshold, spanning)
 
 
 def _find_candidates(docs: DataFrame, width: int, threshold: Threshold) -> _Candidates:
@@ -97,13 +98,9 @@ def _find_candidates(docs: DataFrame, width: int, threshold: Threshold) -> _Cand
         .select("doc_id", "n_shingles", F.inline(F.arrays_zip("signature", "reach")))
     )
     members = _cells(materialize(_with_possible_partner(postings)))
-    sets = map_texts(
-        filter_by_keys(docs, members.select("doc_id").distinct(), "semi"),
-        lambda texts: [[each.tobytes() for each in shingle_sets(texts, width)]],
-        "shingles binary",
-    )
-    sets = materialize(sets.where(F.length("shingles") > 0))
-    return _Candidates(threshold, membership, members, sets)
+    candidates = filter_by_keys(docs, members.select("doc_id").distinct(), "semi")
+    texts = materialize(candidates.select(doc_id(), "text").where(F.col("text").rlike(WORD)))
+    return _Candidates(width, threshold, membership, members, texts)
 
 
 def _sign(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:

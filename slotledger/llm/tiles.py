@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.llm.prefixes import Threshold
+from slotledger.llm.shingles import shingle_sets
 
 # A block holds about this many documents, or fewer if they have more than this many shingles.
 BLOCK_DOCUMENTS = 100
@@ -57,24 +58,33 @@ def probes_against_all(members: DataFrame, is_probe: Column) -> DataFrame:
     )
 
 
-def verify(tiles: DataFrame, sets: DataFrame, threshold: Threshold, spanning: bool) -> DataFrame:
+def verify(
+    tiles: DataFrame, texts: DataFrame, width: int, threshold: Threshold, spanning: bool
+) -> DataFrame:
     """The links ``a`` – ``b`` between the labels of similar documents, with their ``jaccard``.
 
     Args:
         tiles: the ``TILE`` columns, ``doc_id``, ``is_probe`` and ``label``. Each probe is compared
             with the tile's documents that have another label.
-        sets: ``doc_id`` and ``shingles``, the packed hashes.
+        texts: ``doc_id`` and ``text``. A text is half the size of its shingles' hashes, so these
+            are computed again after the shuffle.
         spanning: leave out the links between documents that a tile has already connected.
     """
     rows = (
-        tiles.join(sets, "doc_id")
-        .select(*TILE, "is_probe", "label", "shingles")
+        tiles.join(texts, "doc_id")
+        .select(*TILE, "is_probe", "label", "text")
         .repartition(*TILE)
         .sortWithinPartitions(*TILE, F.desc("is_probe"), "label")
     )
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (member for batch in batches for member in batch.to_pylist())
+        members = (
+            {**member, "shingles": shingles}
+            for batch in batches
+            for member, shingles in zip(
+                batch.drop_columns("text").to_pylist(), shingle_sets(batch["text"], width)
+            )
+        )
         links = (
             link
             for _, tile in groupby(members, itemgetter(*TILE))
@@ -88,7 +98,7 @@ def verify(tiles: DataFrame, sets: DataFrame, threshold: Threshold, spanning: bo
 
 def _links(members: list[dict], threshold: Threshold, spanning: bool) -> Iterator[dict]:
     """The links in one tile, whose probes come first."""
-    sets = [np.frombuffer(member["shingles"], np.uint64) for member in members]
+    sets = [member["shingles"] for member in members]
     labels = np.array([member["label"] for member in members])
     sizes = np.array([len(each) for each in sets])
     starts = np.append(0, sizes.cumsum())
