@@ -34,12 +34,12 @@ class Training:
         sparsity: the evidence that a feature needs for a weight, in wrongly graded documents.
     """
 
-    max_examples: int = 20_000
-    max_features: int = 16_000_000
-    steps: int = 1_500
+    max_examples: int = 12_000
+    max_features: int = 12_000_000
+    steps: int = 2_500
     batch_size: int = 64
     learning_rate: float = 1.0
-    sparsity: float = 1.0
+    sparsity: float = 0.5
     seed: int = 0
 
 

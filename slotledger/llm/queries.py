@@ -24,7 +24,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # The grades that the two labels of a document stand for.
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -69,12 +69,12 @@ def quality_grades(spark: SparkSession, source: str) -> DataFrame:
 
 
 def label_grades(labels: DataFrame) -> DataFrame:
-    """Junk ranks below well-formed but toxic text, and that below clean text."""
+    """Toxic text, which does harm, ranks below junk; a document that may be either has no grade."""
     quality, toxic = F.col("quality"), F.col("toxic")
     grade = (
-        F.when(quality == 0, JUNK)
-        .when((quality == 1) & (toxic == 1), TOXIC)
-        .when((quality == 1) & (toxic == 0), CLEAN)
+        F.when(toxic == 1, TOXIC)
+        .when((toxic == 0) & (quality == 0), JUNK)
+        .when((toxic == 0) & (quality == 1), CLEAN)
     )
     return labels.select("doc_id", grade.alias("grade"))
 

@@ -13,6 +13,9 @@ from slotledger.llm.batches import hash_strings, sorted_distinct, split_words
 
 FEATURES = 2**20
 
+# A word's start is a feature too, so that its unseen inflections inherit what was learned.
+STEM_CHARS = 5
+
 # Kinds of words whose share in a text describes its form.
 WORD_SHAPES = {
     "capitals": r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$",
@@ -33,7 +36,8 @@ def hashed_features(texts: pa.Array) -> list[np.ndarray]:
     text. Case and surrounding punctuation are left to the shapes.
     """
     words = split_words(texts)
-    plain = _buckets(pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation))
+    plain = pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation)
+    whole, stems = _buckets(plain), _buckets(pc.utf8_slice_codeunits(plain, 0, STEM_CHARS))
     shapes = np.stack(
         [
             pc.match_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False)
@@ -46,12 +50,13 @@ def hashed_features(texts: pa.Array) -> list[np.ndarray]:
 
     def features_of(codes: np.ndarray) -> np.ndarray:
         if not len(codes):
-            return plain[:0]
-        own = sorted_distinct(plain[codes])
+            return whole[:0]
+        own = sorted_distinct(whole[codes])
         pairs = codes[:-1].astype(np.int64) << 32 | codes[1:]
         repeats = [len(codes) - len(own), len(pairs) - len(sorted_distinct(pairs))]
         shares = np.append(shapes[codes].sum(axis=0), repeats) / len(codes)
-        return sorted_distinct(np.append(own, steps[np.greater.outer(shares, SHARE_STEPS).ravel()]))
+        exceeded = steps[np.greater.outer(shares, SHARE_STEPS).ravel()]
+        return sorted_distinct(np.concatenate([own, stems[codes], exceeded]))
 
     return [features_of(words.codes[start:end]) for start, end in pairwise(words.bounds)]
 
