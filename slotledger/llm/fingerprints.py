@@ -74,6 +74,9 @@ class Syncmers:
         packed["step"][1:] = positions[1:] - positions[:-1]
         return base64.b64encode(packed.tobytes()).decode()
 
+    def fingerprints(self, texts: pa.Array) -> list[str]:
+        return list(map(self.fingerprint, texts.to_pylist()))
+
 
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     """``doc_id`` and ``fingerprint`` for every row, repeated ones and null ids too.
@@ -81,9 +84,7 @@ def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> D
     Equal texts have equal fingerprints, which grow with the text; that of a null or empty text
     is the empty string. Other columns are ignored. Nothing is shuffled.
     """
-    return map_texts(
-        docs, lambda texts: [list(map(syncmers.fingerprint, texts.to_pylist()))], "fingerprint string"
-    )
+    return map_texts(docs, lambda texts: [syncmers.fingerprints(texts)], "fingerprint string")
 
 
 def list_anchors(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
@@ -112,9 +113,7 @@ def compare_texts(
     texts = [F.coalesce(name, F.lit("")) for name in ("text", *others)]
 
     def compare(*columns: pa.Array) -> list:
-        own, *rest = (
-            list(map(syncmers.fingerprint, column.to_pylist())) for column in columns[len(kept) :]
-        )
+        own, *rest = map(syncmers.fingerprints, columns[len(kept) :])
         likenesses = [list(map(likeness, own, other)) for other in rest]
         return [*columns[: len(kept)], own, *rest, *likenesses]
 

@@ -38,9 +38,9 @@ _FSF = "(?: license)?(?: as published by the free software foundation)?(?: eithe
 # By identifier, the wording that marks a normalised sentence. Version 2.0 reads "2 0" there.
 SENTENCES = {
     "reserved": "all rights reserved",
-    "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this",
+    "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "copyright notice and this permission notice shall be included in all copies",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",

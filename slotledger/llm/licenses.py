@@ -79,10 +79,8 @@ def _identify(plain: Column, sentences: Mapping[str, str]) -> Column:
     ]
     known = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["id"]
     is_about_licensing = plain.rlike(r"\blicensed? (?:under|agreement|terms|identifier)\b")
-    return let(
-        known,
-        lambda ids: F.when((F.size(ids) == 0) & is_about_licensing, F.lit([UNKNOWN])).otherwise(ids),
-    )
+    unknown = F.when(is_about_licensing, F.lit([UNKNOWN])).otherwise(F.array())
+    return let(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown))
 
 
 def _apply(rules: Sequence[Rule], sentence_ids: Column) -> Column:

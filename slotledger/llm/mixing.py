@@ -96,7 +96,7 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     sources = docs.select("source").distinct().withColumn("all", F.lit(0))
     order = [F.col("source").isNull(), "source"]
     ranked = with_running_in_blocks(sources, ["all"], order, rank=sum_before(F.lit(1)))
-    weight = F.get(F.lit([float(each) for each in pattern]), (ranked.rank % len(pattern)).cast("int"))
+    weight = F.lit(list(map(float, pattern)))[ranked.rank % len(pattern)]
     return ranked.select("source", weight.alias("weight"))
 
 

@@ -10,6 +10,7 @@ one pass without a shuffle; only the weights, whose number is fixed, are broadca
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -52,7 +53,9 @@ class OrdinalModel:
     weights: np.ndarray
 
 
-def fit_quality(docs: DataFrame, ratings: DataFrame, training: Training = Training()) -> OrdinalModel:
+def fit_quality(
+    docs: DataFrame, ratings: DataFrame, training: Training = Training()
+) -> OrdinalModel:
     """Learn from ``ratings``, which hold ``doc_id`` and an integer ``grade``, higher for better.
 
     Ratings with a null or without a document are skipped. A document with several takes their
@@ -99,12 +102,13 @@ def score_quality(
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     def score(texts: pa.Array) -> list:
-        return [[weights.value[each].sum() if len(each) else None for each in hashed_features(texts)]]
+        features = hashed_features(texts)
+        return [[weights.value[each].sum() if len(each) else None for each in features]]
 
-    never = F.col("score") * 0
-    at_least = [never + 1, *[1 / (1 + F.exp(at - F.col("score"))) for at in model.thresholds.tolist()]]
+    cuts = [-math.inf, *model.thresholds.tolist(), math.inf]
+    at_least = [1 / (1 + F.exp(cut - F.col("score"))) for cut in cuts]
     rises = np.diff(model.grades, prepend=0).tolist()
-    tail = [*at_least, F.abs(never)][int(model.grades.searchsorted(min_grade))]
+    tail = at_least[model.grades.searchsorted(min_grade)]
     return map_texts(docs, score, "score double").withColumns(
         {
             "expected_grade": sum(rise * chance for rise, chance in zip(rises, at_least)),
@@ -138,8 +142,9 @@ def fit_ordinal(
     random = np.random.default_rng(training.seed)
     for step in range(training.steps):
         batch = random.integers(len(ranks), size=training.batch_size)
-        used, column = np.unique(np.concatenate([features[at] for at in batch]), return_inverse=True)
-        row = np.repeat(np.arange(len(batch)), [len(features[at]) for at in batch])
+        examples = [features[at] for at in batch]
+        used, column = np.unique(np.concatenate(examples), return_inverse=True)
+        row = np.repeat(np.arange(len(batch)), list(map(len, examples)))
         scores = np.bincount(row, weights_of(used, step)[column], len(batch))
         by_score, by_threshold = loss_gradients(scores, ranks[batch], thresholds)
 

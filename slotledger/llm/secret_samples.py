@@ -17,22 +17,22 @@ from slotledger.llm.expressions import matches, whole_text
 # Words that identifiers are commonly made of, whatever language the corpus is in.
 CODE_WORDS = """
 abstract access account action adapter add address allow api application array async attribute
-authentication backup base batch block body browser buffer builder button byte cache callback change
-channel check child class client close code column command component configuration connection
-container content context controller convert copy count create current customer data database
-default delete dependency description device directory display document download driver element email
-enable encoding engine environment error event exception execute export factory field file filter
-find first format function generate get global group handler header height helper history host http
-image import index information initialize input insert instance interface internal invalid item java
-job json key keyboard label layout length library limit link list listener load local lock logger
-manager map maximum memory message method minimum model module name network next node notification
-null number object offset open option order output package page parameter parse password path payload
-policy position process product project property provider proxy public query queue read record remove
-render report repository request resource response result return role row schema script search
-security select server service session set settings size socket source split start state status
-storage stream string style support sync system table target task template test text thread timeout
-token transaction type unknown update upload url user util validate value version view widget width
-window with worker wrapper write
+authentication backup base batch block body browser buffer builder button byte cache callback
+change channel check child class client close code column command component configuration
+connection container content context controller convert copy count create current customer data
+database default delete dependency description device directory display document download element
+email enable encoding engine environment error event exception execute export factory field file
+filter find first format function generate get global group handler header height helper history
+host http image import index information initialize input insert instance interface internal
+invalid item java job json key keyboard label layout length library limit link list listener load
+local lock logger manager map maximum memory message method minimum model module name network next
+node notification null number object offset open option order output package page parameter parse
+password path payload policy position process product project property provider proxy public query
+queue read record remove render report repository request resource response result return role row
+schema script search security select server service session set settings size socket source split
+start state status storage stream string style support sync system table target task template test
+text thread timeout token transaction type unknown update upload url user util validate value
+version view widget width window with worker wrapper write
 """.split()
 
 _PHRASE = "(?<![A-Za-z0-9])[a-z]{2,20}(?: [a-z]{2,20}){2}(?![A-Za-z0-9])"
@@ -53,9 +53,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 5_000) -> DataFrame:
     )
     code_words = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     code_phrase = F.array(*[_pick(code_words, F.xxhash64("seed", F.lit(at))) for at in range(3)])
-    worded = phrases.select(
-        "seed", F.explode(F.array_compact(F.array(F.split("phrase", " "), code_phrase))).alias("words")
-    )
+    both_phrases = F.array_compact(F.array(F.split("phrase", " "), code_phrase))
+    worded = phrases.select("seed", F.explode(both_phrases).alias("words"))
     samples = [
         F.struct(sample.alias("sample"), F.lit(is_random).alias("is_random"))
         for is_random, styles in ((False, _identifiers), (True, _random_strings))

@@ -163,4 +163,4 @@ def _transition_probabilities(counts: dict[str, int]) -> dict[str, float]:
         smoothed = counts.get(first + second, 0) + CLASS_WEIGHT * to_class / len(target)
         return smoothed / (from_char[first] + CLASS_WEIGHT)
 
-    return {first + second: probability(first, second) for first in _CLASS_OF for second in _CLASS_OF}
+    return {a + b: probability(a, b) for a in _CLASS_OF for b in _CLASS_OF}

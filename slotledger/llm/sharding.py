@@ -70,7 +70,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
     a null id is hashed like any other, repeated rows each count, and a shard exactly on the limit
     stays whole. No rows give no rows.
     """
-    rows = docs.select(F.struct("*").alias("row"), _hash().alias("hash"), F.lit(None).alias("found"))
+    rows = docs.select(F.struct("*"), _hash(), F.lit(None)).toDF("row", "hash", "found")
     for bits, page in build_directory(docs, max_bytes).pages.items():
         rows = (
             rows.withColumn("slot", _prefix(F.col("hash"), bits))
@@ -101,11 +101,8 @@ def _page(rows: DataFrame, depths: range, max_bytes: int) -> DataFrame:
             F.max("hash").alias("greatest"),
         )
     )
-    ancestors = [
-        F.struct((_prefix(slots.least, depth) + 2**depth).alias("shard_id"), F.lit(depth).alias("depth"))
-        for depth in depths
-    ]
-    within = slots.select("*", F.inline(F.array(*ancestors)))
+    ancestors = [F.struct(_prefix(slots.least, depth) + 2**depth, F.lit(depth)) for depth in depths]
+    within = slots.select("*", F.inline(F.array(*ancestors)).alias("shard_id", "depth"))
     whole = (
         within.groupBy("shard_id")
         .agg(

@@ -22,7 +22,7 @@ def corpus(spark):
     """Makes documents from texts, which are numbered from 0, or from (id, text, source)."""
 
     def make(texts, session=spark):
-        rows = [each if isinstance(each, tuple) else (at, each, "a") for at, each in enumerate(texts)]
+        rows = [row if isinstance(row, tuple) else (at, row, "a") for at, row in enumerate(texts)]
         full = [(id_, text, "en", source, text and len(text) or None) for id_, text, source in rows]
         return literal_rows(session, full, SCHEMA)
 

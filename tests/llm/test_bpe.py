@@ -6,6 +6,7 @@ import hashlib
 import os
 import struct
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -38,7 +39,7 @@ def test_queue_merges_like_a_plain_loop():
         symbols = random.choices((0, 1), k=random.randrange(30))
         expected = list(symbols)
         while due := [
-            (merges[pair], at) for at, pair in enumerate(zip(expected, expected[1:])) if pair in merges
+            (merges[pair], at) for at, pair in enumerate(pairwise(expected)) if pair in merges
         ]:
             (_, merged), at = min(due)
             expected[at : at + 2] = [merged]

@@ -69,7 +69,8 @@ def test_stages_pass_odd_rows_on_unchanged(spark, odd, stage, ids):
 
 def test_last_stage_encodes_odd_rows(spark, odd):
     tokens = corpus_pipeline.encode_tokens(spark, odd, "").selectExpr("doc_id", "n_tokens > 0")
-    assert Counter(tokens.collect()) == Counter((row.doc_id, bool(row.text)) for row in odd.collect())
+    expected = Counter((row.doc_id, bool(row.text)) for row in odd.collect())
+    assert Counter(tokens.collect()) == expected
 
 
 @pytest.mark.parametrize(

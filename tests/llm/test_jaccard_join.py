@@ -56,7 +56,8 @@ def edited_copies(seed: int) -> list[str]:
             words = list(base)
             for _ in range(random.randrange(1 + length // 25 + 2)):
                 at = random.randrange(len(words) + 1)
-                words[at : at + random.randrange(2)] = random.choices("xyXÉé", k=random.randrange(2))
+                inserted = random.choices("xyXÉé", k=random.randrange(2))
+                words[at : at + random.randrange(2)] = inserted
             texts.append(" ".join(words))
     random.shuffle(texts)
     return texts
@@ -73,7 +74,9 @@ def test_sets_on_the_threshold_share_a_signature_within_reach(similarity):
         own = magnitudes.argsort(kind="stable")[: union - threshold.least_overlap(union)]
         is_first = random.random(len(own)) < random.random()
         sets = [np.delete(np.arange(union), lacking) for lacking in (own[is_first], own[~is_first])]
-        (a, reach_a), (b, reach_b) = (signatures(tokens[at], magnitudes[at], threshold) for at in sets)
+        (a, reach_a), (b, reach_b) = (
+            signatures(tokens[at], magnitudes[at], threshold) for at in sets
+        )
         assert set(a[reach_a >= len(sets[1])]) & set(b[reach_b >= len(sets[0])])
 
 
@@ -93,7 +96,9 @@ def test_signatures_grow_in_proportion_to_the_set():
     assert len(signatures(tokens, np.full(len(tokens), 12), Threshold.at(0.8))[0]) < 2 * len(tokens)
 
 
-@pytest.mark.parametrize(("width", "similarity", "block"), [(3, 0.9, 4), (5, 0.8, 100), (1, 0.5, 9)])
+@pytest.mark.parametrize(
+    ("width", "similarity", "block"), [(3, 0.9, 4), (5, 0.8, 100), (1, 0.5, 9)]
+)
 def test_groups_equal_brute_force(corpus, spark_at_scale, monkeypatch, width, similarity, block):
     monkeypatch.setattr(tiles, "BLOCK_DOCUMENTS", block)
     texts = edited_copies(width)

@@ -17,7 +17,7 @@ BSD_GRANT = """Copyright (c) 2020 Example Works. All rights reserved.
  * modification, are permitted provided that the following conditions are met:
 """
 BSD_SOURCE = " * 1. Redistributions of source code must retain the above copyright notice.\n"
-BSD_BINARY = " * 2. Redistributions in binary form must reproduce the above\n *  copyright notice.\n"
+BSD_BINARY = " * 2. Redistributions in binary form must reproduce the above\n *  notice.\n"
 BSD_NAME = """ * 3. Neither the name of Example Works nor those of its contributors may be used to
  *    endorse or promote products derived from this software without prior written permission.
 """
@@ -52,7 +52,7 @@ def test_notices(corpus):
         GPL: (["GPL-2.0-or-later"], "copyleft"),
         MIT + "\n" + GPL + "\n" + MIT: (["MIT", "GPL-2.0-or-later"], "copyleft"),
         "DISTRIBUTED UNDER THE LGPLv3 LICENCE": (["LGPL-3.0-only"], "copyleft"),
-        "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "copyleft"),
+        "It is subject to the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "copyleft"),
         "// SPDX-License-Identifier: MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
         "Available under a Creative Commons Attribution-ShareAlike 3.0 License": (
             ["CC-BY-SA-3.0"],

@@ -24,7 +24,7 @@ def plain_dedup(texts: dict, run: RunLength = RunLength()) -> dict:
         sizes = [len(words_of(content)) for content in contents]
         for start, end in combinations(range(len(numbers) + 1), 2):
             words = sum(sizes[start:end])
-            if words >= run.passage_words or end - start >= run.min_lines and words >= run.min_words:
+            if words >= (run.min_words if end - start >= run.min_lines else run.passage_words):
                 if tuple(contents[start:end]) in seen:
                     removed.update(range(numbers[start], [*numbers, len(lines)][end]))
                 seen.add(tuple(contents[start:end]))
@@ -47,7 +47,8 @@ def test_result_equals_brute_force(corpus, spark_at_scale, run):
 def test_whole_table_equals_brute_force(spark, sample_data):
     source = str(sample_data / "sf0.01")
     expected = plain_dedup(by_key(read_documents(spark, source), "doc_id", "text"))
-    assert by_key(deduplicated_lines(spark, source), "doc_id", "text", "n_lines_removed") == expected
+    found = deduplicated_lines(spark, source)
+    assert by_key(found, "doc_id", "text", "n_lines_removed") == expected
 
 
 def test_runs_go_and_lone_short_lines_stay(corpus):

@@ -81,7 +81,7 @@ def test_expected_grade_and_tails_follow_the_grades_as_given(corpus, ratings):
 
 def test_sample_keeps_its_bound(corpus, ratings):
     docs = corpus([prose(5, at) for at in range(50)])
-    model = fit_quality(docs, ratings((at, at) for at in range(50)), Training(max_examples=7, steps=5))
+    model = fit_quality(docs, ratings(enumerate(range(50))), Training(max_examples=7, steps=5))
     assert len(model.grades) == 7 and (np.diff(model.thresholds) > 0).all()
 
 

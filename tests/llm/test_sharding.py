@@ -17,8 +17,11 @@ def plain_shards(docs: list[tuple[int, str, int]], limit: int, prefix: str = "")
     size = sum(size for *_, size in docs)
     if size <= limit or len(docs) == 1:
         return {id_: (int(f"1{prefix}", 2), len(prefix), len(docs), size) for id_, *_ in docs}
-    halves = {bit: [doc for doc in docs if doc[1].startswith(prefix + bit)] for bit in "01"}
-    return plain_shards(halves["0"], limit, f"{prefix}0") | plain_shards(halves["1"], limit, f"{prefix}1")
+    zeros, ones = (
+        plain_shards([doc for doc in docs if doc[1].startswith(longer)], limit, longer)
+        for longer in (f"{prefix}0", f"{prefix}1")
+    )
+    return zeros | ones
 
 
 def sized_texts(count: int) -> list[str]:
@@ -30,7 +33,8 @@ def sized_texts(count: int) -> list[str]:
 def test_only_oversized_buckets_split(corpus, spark_at_scale, limit):
     docs = corpus(sized_texts(400), spark_at_scale)
     hashed = docs.select("doc_id", F.xxhash64("doc_id", "text"), F.octet_length("text")).collect()
-    expected = plain_shards([(id_, f"{bits % 2**64:064b}", size) for id_, bits, size in hashed], limit)
+    in_bits = [(id_, f"{hash_ % 2**64:064b}", size) for id_, hash_, size in hashed]
+    expected = plain_shards(in_bits, limit)
     columns = ("shard_id", "depth", "shard_documents", "shard_bytes")
     assert by_key(assign_shards(docs, limit), "doc_id", *columns) == expected
 
