@@ -22,11 +22,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
-# With ICU, the first change of case in each new executor stalls all its tasks while Spark builds
-# a table over the whole of Unicode. The JVM's own rules differ only in these languages.
-_ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
-_NEED_ICU = ("az", "lt", "tr")
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,7 +37,6 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> None:
     """Give a session, wherever it was built, the runtime settings that it has no value for."""
-    needs_icu = spark._jvm.java.util.Locale.getDefault().getLanguage() in _NEED_ICU
-    for key, value in {**RUNTIME_DEFAULTS, _ICU_CASE_MAPPINGS: needs_icu}.items():
+    for key, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
