@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.rates import ratio, total
-
-# Chances are ranked in this many steps, which bounds the one ordered window.
-_RANK_STEPS = 10_000
+from slotledger.operators.running import sum_before, with_running_in_blocks
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
@@ -17,9 +15,9 @@ def score_quality(scores: DataFrame) -> DataFrame:
     ``constant_log_loss`` is that of the best constant guess in hindsight, for comparison.
     """
     is_miss, chance = F.col("is_miss"), F.col("miss_probability")
-    steps = (
+    ties = (
         scores.where(is_miss.isNotNull())
-        .groupBy(F.floor(chance * _RANK_STEPS).alias("step"))
+        .groupBy(F.lit(True).alias("is_scored"), chance)
         .agg(
             F.count_if(is_miss).alias("missed"),
             F.count_if(~is_miss).alias("kept"),
@@ -28,10 +26,10 @@ def score_quality(scores: DataFrame) -> DataFrame:
         )
     )
     missed, kept = F.col("missed"), F.col("kept")
-    kept_below = F.sum(kept).over(Window.orderBy("step")) - kept / 2
+    ranked = with_running_in_blocks(ties, ["is_scored"], [chance], kept_below=sum_before(kept))
     visits = total(missed + kept)
     rate = ratio(F.sum(missed), visits)
-    return steps.withColumn("outranked", missed * kept_below).agg(
+    return ranked.withColumn("outranked", missed * (F.col("kept_below") + kept / 2)).agg(
         visits.alias("visits"),
         rate.alias("miss_rate"),
         ratio(F.sum("expected"), visits).alias("mean_probability"),

@@ -58,9 +58,9 @@ def overbooking_plan(
     output: str | None = None,
     today: date = SNAPSHOT_DATE,
     overflow_cost: float = overbooking.OVERFLOW_COST,
-    max_extra: int = overbooking.MAX_EXTRA_SLOTS,
+    max_extra: int | None = None,
 ) -> DataFrame:
-    """Store how many extra slots each upcoming provider session can take.
+    """Store how many extra slots each upcoming session can take, by provider and pooled.
 
     It uses the warehouse's risk model, and trains one on the past if there is none yet.
     """

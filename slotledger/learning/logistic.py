@@ -1,37 +1,36 @@
-"""Ridge logistic regression by Newton's method, one aggregation of the examples per step.
+"""Ridge logistic regression on a few numbers and one category with any number of values.
 
-The models here have few terms and very many rows. Newton's method then needs about five scans
-where a gradient method needs dozens over a cached copy. It also damps the noise of
-floating-point sums, so a fit doesn't depend on how the rows were partitioned.
+Newton's method takes about five scans of the examples, and fits rare values as exactly as common
+ones. The weight of a value interacts only with the numbers, so it is eliminated within its own
+row of a table: Spark holds a row per value, and only a system the size of the numbers is solved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from slotledger.operators.frames import materialize
+from slotledger.operators.joins import lookup
+
 INTERCEPT = "intercept"
-TERM_SCHEMA = "feature string, level string, coefficient double"
 
 _MAX_SCANS = 100
 
 # Keeping fewer digits than a double has hides the order in which the tasks' sums were added.
 _DECIMALS = 10
 
-# Beyond these log-odds a double can no longer tell the probability from 0 or 1.
-_MAX_LOG_ODDS = 30
-
 
-class Term(NamedTuple):
-    """The weight of a numeric column, or of a text column having the value ``level``."""
+class Fit(NamedTuple):
+    """The ``coefficients`` of intercept and numbers, and a ``coefficient`` per ``level``."""
 
-    feature: str
-    level: str | None
-    coefficient: float
+    coefficients: dict[str, float]
+    levels: DataFrame
 
 
 def fit_logistic(
@@ -39,113 +38,120 @@ def fit_logistic(
     label: str,
     numbers: Sequence[str],
     category: str,
-    levels: Sequence[str],
     penalty: float = 1.0,
     intercept_penalty: float = 0.0,
     tolerance: float = 1e-10,
-) -> list[Term]:
+    intercept: float = 0.0,
+) -> Fit:
     """Maximise the log-likelihood less ``penalty`` / 2 times the squared coefficients.
 
     Args:
         examples: rows that are cheap to scan repeatedly, such as a written table.
         label: a boolean column without nulls.
         numbers: numeric or boolean columns without nulls; they enter unscaled.
-        levels: the values of the text column ``category`` that get a 0/1 term each.
+        category: a text column; each of its values but null gets a 0/1 term.
         intercept_penalty: must be above 0 unless both labels are sure to occur.
         tolerance: about how far the coefficients may be from the optimum.
+        intercept: where to start; the overall log-odds save a scan.
     """
-    terms = [(name, None) for name in (INTERCEPT, *numbers)]
-    terms += [(category, level) for level in levels]
-    penalties = np.array([intercept_penalty] + [penalty] * (len(terms) - 1))
-    level = F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(category))
     values = [F.lit(1), *map(F.col, numbers)]
     design = examples.select(
         F.col(label).cast("double").alias("y"),
-        F.zeroifnull(level).cast("int").alias("level"),
+        F.col(category).alias("level"),
         *[value.cast("double").alias(f"x{i}") for i, value in enumerate(values)],
     )
-
-    accepted, step, best = np.zeros(len(terms)), np.zeros(len(terms)), -np.inf
+    penalties = np.array([intercept_penalty] + [penalty] * len(numbers))
+    accepted = np.array([intercept] + [0.0] * len(numbers))
+    step, length, best, levels = 0 * accepted, 1.0, -np.inf, None
     for _ in range(_MAX_SCANS):
-        trial = accepted + step
-        likelihood, slope, curvature = _derivatives(design, len(values), trial)
-        objective = likelihood - penalties @ trial**2 / 2
+        trial = accepted + length * step
+        sums = materialize(_sums_by_level(design, trial, levels, penalty))
+        system = _eliminate_levels(sums, len(values))
+        objective = system.objective - penalties @ trial**2 / 2
         if objective < best and not np.isclose(objective, best, rtol=1e-10):
-            step /= 2
-            continue
-        accepted, best = trial, objective
-        step = np.linalg.solve(curvature + np.diag(penalties), slope - penalties * accepted)
+            length /= 2
+        else:
+            accepted, accepted_sums, best, length = trial, sums, objective, 1.0
+            curvature, upper = np.zeros((len(values),) * 2), np.triu_indices(len(values))
+            curvature[upper] = curvature.T[upper] = system.curvature
+            step = np.linalg.solve(curvature + np.diag(penalties), system.slope - penalties * trial)
+        levels = _moved_levels(accepted_sums, step, length)
         # Near the optimum, the error that a step leaves is about its square.
-        if np.square(step).max() < tolerance:
+        if length == 1 and np.square([*step, system.level_step]).max() < tolerance:
             fitted = np.round(accepted + step, _DECIMALS).tolist()
-            return [Term(*term, weight) for term, weight in zip(terms, fitted, strict=True)]
+            return Fit(
+                dict(zip((INTERCEPT, *numbers), fitted, strict=True)),
+                levels.select("level", F.round("weight", _DECIMALS).alias("coefficient")),
+            )
     raise RuntimeError(f"the regression did not settle within {_MAX_SCANS} scans")
 
 
-def probability(terms: Sequence[Term]) -> Column:
-    """The fitted probability for a row with the terms' columns, strictly between 0 and 1."""
-    parts, by_level = [], {}
-    for feature, level, coefficient in sorted(terms):
-        if level is not None:
-            by_level.setdefault(feature, {})[level] = coefficient
-        elif feature == INTERCEPT:
-            parts.append(F.lit(coefficient))
-        else:
-            parts.append(F.col(feature).cast("double") * coefficient)
-    parts += [level_weight(feature, weights) for feature, weights in by_level.items()]
-    log_odds = F.greatest(F.least(sum(parts), F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def level_weight(feature: str, weights: Mapping[str, float]) -> Column:
-    """The weight of a text column's value; 0 for null and for a value without one."""
-    table = F.create_map([F.lit(part) for pair in weights.items() for part in pair])
-    return F.zeroifnull(table.cast("map<string,double>")[F.col(feature)])
-
+def _sums_by_level(
+    design: DataFrame, coefficients: np.ndarray, levels: DataFrame | None, penalty: float
+) -> DataFrame:
+    """Per level its part of the objective, and of the gradient and Hessian for the numbers.
 
-def _derivatives(
-    design: DataFrame, width: int, coefficients: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log-likelihood, its gradient and its negated Hessian.
-
-    Within one level, that level's term is the same column as the intercept, so the sums per
-    level over the ``width`` numeric columns give every entry.
+    Within a level, its term is the same column as the intercept. So the first of these sums also
+    give the ``slope`` and the inverse curvature, ``give``, of the level's own ``weight``.
     """
-    size, upper = len(coefficients), np.triu_indices(width)
-    likelihood, slope, curvature = 0.0, np.zeros(size), np.zeros((size, size))
-    for sums in sorted(_sums_by_level(design, width, coefficients).collect()):
-        products = np.zeros((width, width))
-        products[upper] = products.T[upper] = sums.products
-        terms, columns = list(range(width)), list(range(width))
-        if sums.level:
-            terms, columns = [*terms, width + sums.level - 1], [*columns, 0]
-        likelihood += sums.likelihood
-        slope[terms] += np.take(sums.residuals, columns)
-        curvature[np.ix_(terms, terms)] += products[np.ix_(columns, columns)]
-    return likelihood, slope, curvature
-
-
-def _sums_by_level(design: DataFrame, width: int, coefficients: np.ndarray) -> DataFrame:
-    by_level = np.tile(coefficients[:width], (1 + len(coefficients) - width, 1))
-    by_level[1:, 0] += coefficients[width:]
-    # Looked up per row, the weights stay out of the generated code, which all steps then share.
-    weights = _array([_array([f"{weight!r}D" for weight in row]) for row in by_level.tolist()])
-    log_odds = " + ".join(f"weights[{i}] * x{i}" for i in range(width))
-    residuals = _array([f"sum((y - p) * x{i})" for i in range(width)])
-    products = _array([f"sum(spread * x{i} * x{j})" for i in range(width) for j in range(i, width)])
+    width = len(coefficients)
+    shared = F.expr(_array(f"{each!r}D" for each in coefficients.tolist()))
+    if levels is None:
+        rows = design.withColumns({"weight": F.lit(0.0), "shared": shared})
+    else:
+        # Joined in, the coefficients stay out of the generated code, which all steps then share.
+        weights = levels.withColumn("shared", shared)
+        rows = lookup(design, weights, ["level"], "inner", spread_by=design.columns, null_safe=True)
+    log_odds = " + ".join(f"shared[{i}] * x{i}" for i in range(width))
+    residuals = _array(f"sum((y - p) * x{i})" for i in range(width))
+    products = _array(f"sum(spread * x{i} * x{j})" for i, j in _pairs(width))
     return (
-        design.selectExpr("*", f"{weights}[level] AS weights")
-        .selectExpr("*", f"{log_odds} AS z")
+        rows.selectExpr("*", f"weight + {log_odds} AS z")
         .selectExpr("*", "1 / (1 + exp(-z)) AS p")
         .selectExpr("*", "p * (1 - p) AS spread")
-        .groupBy("level")
+        .groupBy("level", "weight")
         .agg(
             F.expr("sum(y * z - greatest(z, 0) + ln(greatest(p, 1 - p)))").alias("likelihood"),
             F.expr(residuals).alias("residuals"),
             F.expr(products).alias("products"),
         )
+        .selectExpr(
+            "*",
+            f"likelihood - {penalty!r}D * weight * weight / 2 AS objective",
+            f"residuals[0] - {penalty!r}D * weight AS slope",
+            f"if(level IS NULL, 0, 1 / (products[0] + {penalty!r}D)) AS give",
+        )
     )
 
 
-def _array(expressions: Sequence[str]) -> str:
+def _eliminate_levels(sums: DataFrame, width: int) -> Row:
+    """The Newton system for the numbers alone, given that each level's weight follows suit."""
+    slope = _array(_total(f"residuals[{i}] - products[{i}] * slope * give") for i in range(width))
+    curvature = _array(
+        _total(f"products[{at}] - products[{i}] * products[{j}] * give")
+        for at, (i, j) in enumerate(_pairs(width))
+    )
+    return sums.selectExpr(
+        f"{_total('objective')} AS objective",
+        f"{slope} AS slope",
+        f"{curvature} AS curvature",
+        "zeroifnull(max(abs(slope * give))) AS level_step",
+    ).first()
+
+
+def _moved_levels(sums: DataFrame, step: np.ndarray, length: float) -> DataFrame:
+    taken_up = " + ".join(f"products[{i}] * {each!r}D" for i, each in enumerate(step.tolist()))
+    moved = f"weight + {length!r}D * give * (slope - ({taken_up}))"
+    return sums.selectExpr("level", f"{moved} AS weight")
+
+
+def _pairs(width: int) -> Iterable[tuple[int, int]]:
+    return combinations_with_replacement(range(width), 2)
+
+
+def _total(expression: str) -> str:
+    return f"coalesce(sum({expression}), 0)"
+
+
+def _array(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"

@@ -37,30 +37,28 @@ def odds_ratios(slots: DataFrame, patients: DataFrame) -> DataFrame:
             *[value.alias(name) for name, value in circumstances.items()],
         )
     )
-    # A row per visit type, each of which is a term of the model.
-    types = (
-        visits.groupBy("type")
-        .agg(
-            F.count("*").alias(INTERCEPT),
-            F.count_if("is_true_no_show").alias("misses"),
-            *[F.count_if(F.col(name).cast("boolean")).alias(name) for name in circumstances],
-        )
-        .collect()
-    )
-    counts = {name: sum(row[name] for row in types) for name in (INTERCEPT, *circumstances)}
-    if not 0 < sum(row.misses for row in types) < counts[INTERCEPT]:
+    counts = visits.agg(
+        F.count("*").alias(INTERCEPT),
+        F.count_if("is_true_no_show").alias("misses"),
+        *[F.count_if(F.col(name).cast("boolean")).alias(name) for name in circumstances],
+    ).first()
+    if not 0 < counts.misses < counts[INTERCEPT]:
         return literal_rows(slots.sparkSession, [], _SCHEMA)
 
-    by_type = {row.type: row[INTERCEPT] for row in types if row.type is not None}
-    other_types = sorted(by_type, key=lambda name: (-by_type[name], name))[1:]
-    terms = fit_logistic(visits, "is_true_no_show", list(circumstances), "type", other_types)
-    rows = [
-        (feature, counts[feature], math.exp(coefficient))
-        if level is None
-        else (f"{feature}_{level}", by_type[level], math.exp(coefficient))
-        for feature, level, coefficient in terms
-    ]
-    return literal_rows(slots.sparkSession, rows, _SCHEMA)
+    by_type = visits.groupBy("type").count().dropna().toDF("level", "visits")
+    commonest = [row.level for row in by_type.orderBy(F.desc("visits"), "level").take(1)]
+    fit = fit_logistic(
+        visits.withColumn("type", F.when(~F.col("type").isin(commonest), F.col("type"))),
+        "is_true_no_show",
+        list(circumstances),
+        "type",
+        intercept=math.log(counts.misses / (counts[INTERCEPT] - counts.misses)),
+    )
+    rows = [(name, counts[name], math.exp(weight)) for name, weight in fit.coefficients.items()]
+    types = fit.levels.join(by_type, "level").select(
+        F.concat(F.lit("type_"), "level"), "visits", F.exp("coefficient")
+    )
+    return literal_rows(slots.sparkSession, rows, _SCHEMA).union(types)
 
 
 def _circumstances() -> dict[str, Column]:

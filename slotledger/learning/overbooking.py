@@ -1,86 +1,125 @@
-"""How many patients to book beyond a provider session's slots.
+"""How many patients to book beyond a session's slots.
 
 An extra patient either takes a chair that a no-show left empty or makes the session run over.
 The k-th extra slot pays if the chance of at least k no-shows outweighs the cost of the rest.
 To be on the safe side, extra patients are assumed to come.
+
+A provider's own half day often holds too few slots to count on any no-show. So the plan also pools
+a clinic's providers of one specialty, for extra patients who will see whoever is free.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import is_true
+from slotledger.operators.frames import materialize, union_all
+from slotledger.operators.joins import lookup
 
 # What a patient too many costs, in empty chairs.
 OVERFLOW_COST = 1.5
 
-# The most extra patients that a session can absorb if everyone does come.
-MAX_EXTRA_SLOTS = 5
-
 AFTERNOON_FROM_HOUR = 13
 
-# No plan counts on any one absence more than this, which also keeps the odds' powers small.
-_SUREST_MISS = 0.95
+_GROUP = ("level", "doctor_id", "clinic", "specialty", "session_date", "session", "is_working")
 
-_SESSION = ("doctor_id", "session_date", "session")
-_PROVIDER = ("specialty", "is_active_provider")
+# A bell curve's higher harmonics vanish, so these suffice for a session of any size.
+_HARMONICS = 32
 
 
 def plan_sessions(
-    scored: DataFrame, overflow_cost: float = OVERFLOW_COST, max_extra: int = MAX_EXTRA_SLOTS
+    scored: DataFrame, overflow_cost: float = OVERFLOW_COST, max_extra: int | None = None
 ) -> DataFrame:
-    """One row per provider and half day, from open slots that carry a ``miss_probability``.
+    """Per half day, a row for each provider and each pool, from open slots' ``miss_probability``.
+
+    The two values of ``level`` are alternatives and must not be added up. ``overflow_risk`` is the
+    chance of running over with the ``extra_slots``, and ``chairs_recovered`` how many of them are
+    expected to find a chair. A provider who is known to be inactive gets none and is in no pool.
 
-    ``overflow_risk`` is the chance that the session runs over with its ``extra_slots``, and
-    ``chairs_recovered`` how many of them are expected to find a chair. A provider who is known
-    to be inactive is given none.
+    Args:
+        max_extra: a ceiling, where a clinic has such a policy.
     """
     half_day = F.when(F.hour("scheduled_for") < AFTERNOON_FROM_HOUR, "morning")
-    slots = scored.where(F.col("doctor_id").isNotNull()).withColumns(
-        {"session_date": F.col("visit_date"), "session": half_day.otherwise("afternoon")}
+    slots = materialize(
+        scored.where(F.col("doctor_id").isNotNull()).select(
+            "appointment_id",
+            "doctor_id",
+            "clinic",
+            F.trim("specialty").alias("specialty"),
+            F.col("visit_date").alias("session_date"),
+            half_day.otherwise("afternoon").alias("session"),
+            (~is_true(~F.col("is_active_provider"))).alias("is_working"),
+            F.col("miss_probability").alias("chance"),
+        )
+    )
+    grouped = union_all(
+        [
+            slots.drop("clinic").withColumn("level", F.lit("provider")),
+            slots.where("is_working").drop("doctor_id").withColumn("level", F.lit("pool")),
+        ]
     )
-    is_working = ~is_true(~F.col("is_active_provider"))
     break_even = overflow_cost / (1 + overflow_cost)
-    paying = F.filter("at_least", lambda chance: is_working & (chance > break_even))
+    paying = F.col("sure") + F.size(F.filter("at_least", lambda chance: chance > break_even))
+    extra = F.when(F.col("is_working"), F.least(paying, F.lit(max_extra))).otherwise(0)
+    unsure = F.slice("at_least", 1, F.greatest(F.col("extra_slots") - F.col("sure"), F.lit(0)))
     expectations = {
         "expected_no_shows": F.col("expected_no_shows"),
-        "overflow_risk": F.zeroifnull(1 - F.array_min("paying")),
-        "chairs_recovered": F.aggregate("paying", F.lit(0.0), lambda a, b: a + b),
+        "overflow_risk": F.zeroifnull(1 - F.array_min(unsure)),
+        "chairs_recovered": F.aggregate(
+            unsure, F.least("extra_slots", "sure").cast("double"), lambda a, b: a + b
+        ),
     }
     return (
-        _miss_distribution(slots, max_extra)
-        .withColumn("paying", paying)
+        _miss_distribution(grouped)
+        .withColumn("extra_slots", extra)
         .select(
-            *_SESSION,
-            *_PROVIDER,
+            *_GROUP,
             "booked_slots",
-            F.size("paying").alias("extra_slots"),
+            "extra_slots",
             *[F.round(value, 4).alias(name) for name, value in expectations.items()],
         )
     )
 
 
-def _miss_distribution(slots: DataFrame, most: int) -> DataFrame:
-    """Per session, as ``at_least``, the exact chances of at least 1, 2, … ``most`` no-shows.
+def _miss_distribution(slots: DataFrame) -> DataFrame:
+    """Per group the no-shows that are ``sure``, and the chances of ``at_least`` 1, 2, … more.
 
-    Newton's identities give the chance of exactly k no-shows from the sums of the first k powers
-    of the slots' odds. Sums aggregate partially, so no session's slots are ever gathered.
+    The characteristic function of the no-shows is a product over the slots, so its logarithm
+    aggregates partially and no group's slots are ever gathered. It is inverted over a ``span`` of
+    more than six standard deviations either side of the mean, which is right to eight decimals.
     """
-    chance = F.least("miss_probability", F.lit(_SUREST_MISS))
-    sessions = slots.groupBy(*_SESSION, *_PROVIDER).agg(
+    chance, span = F.col("chance"), F.col("span")
+    reach = F.ceil(6 * F.sqrt(F.sum(chance * (1 - chance)))) + 12
+    sizes = slots.groupBy(*_GROUP).agg(
         F.count("*").alias("booked_slots"),
-        F.sum("miss_probability").alias("expected_no_shows"),
-        F.exp(F.sum(F.log1p(-chance))).alias("exactly_0"),
-        *[F.sum((chance / (1 - chance)) ** k).alias(f"power_{k}") for k in range(1, most)],
+        F.sum(chance).alias("expected_no_shows"),
+        F.greatest(F.floor(F.sum(chance)) - reach, F.lit(0)).alias("sure"),
+        (2 * reach + 1).alias("span"),
     )
-    for k in range(1, most):
-        parts = [
-            (-1) ** (i - 1) * F.col(f"power_{i}") * F.col(f"exactly_{k - i}")
-            for i in range(1, k + 1)
-        ]
-        sessions = sessions.withColumn(f"exactly_{k}", sum(parts) / k)
-    fewer = accumulate(F.col(f"exactly_{k}") for k in range(most))
-    return sessions.withColumn("at_least", F.array(*[1 - each for each in fewer]))
+    harmonics = F.sequence(F.lit(1), F.least(F.floor(span / 2), F.lit(_HARMONICS)))
+    frequency = F.col("frequency")
+    real, imaginary = 1 - chance + chance * F.cos(frequency), chance * F.sin(frequency)
+    waves = (
+        lookup(slots, sizes, _GROUP, "inner", null_safe=True)
+        .withColumn("frequency", F.explode(F.transform(harmonics, lambda n: n * math.tau / span)))
+        .groupBy(*sizes.columns, frequency)
+        .agg(
+            F.exp(F.sum(F.log(F.hypot(real, imaginary)))).alias("amplitude"),
+            (F.sum(F.atan2(imaginary, real)) - frequency * (F.col("sure") - 0.5)).alias("phase"),
+        )
+        .groupBy(*sizes.columns)
+        .agg(F.sort_array(F.collect_list(F.struct(frequency, "amplitude", "phase"))).alias("waves"))
+    )
+
+    def at_least(more: Column) -> Column:
+        def take_off(rest: Column, wave: Column) -> Column:
+            swing = F.sin(wave.phase) - F.sin(wave.phase - wave.frequency * more)
+            return rest - wave.amplitude * swing / F.sin(wave.frequency / 2) / span
+
+        return F.round(F.aggregate("waves", 1 - more / span, take_off), 8)
+
+    counts = F.sequence(F.lit(1), F.least(span - 1, F.col("booked_slots") - F.col("sure")))
+    return waves.withColumn("at_least", F.transform(counts, at_least))

@@ -7,7 +7,7 @@ reach a score. ``slots`` are classified; ``patients`` and ``doctors`` are staged
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +15,15 @@ from pyspark.sql import functions as F
 from slotledger.functions.statuses import is_kept_or_missed
 from slotledger.functions.times import day_of_week
 from slotledger.learning.features import log_lead, season
-from slotledger.learning.logistic import TERM_SCHEMA, Term, fit_logistic, level_weight, probability
+from slotledger.learning.logistic import INTERCEPT, fit_logistic
 from slotledger.models.facts import with_patient, with_provider
-from slotledger.operators.frames import literal_rows, materialize, one_row_each
+from slotledger.operators.frames import literal_rows, materialize, one_row_each, union_all
 from slotledger.operators.joins import lookup
 from slotledger.sources.warehouse import Snapshot, Transaction
 
 SCORECARD = "risk_scorecard"
 PATIENT_RECORDS = "risk_patient_records"
 
-# A rarer value gets no term, which also limits an attribute to 200 terms however dirty it is.
-MIN_LEVEL_SHARE = 0.005
-
 # Every record starts as if it held these visits, so that one miss doesn't brand a newcomer.
 _PRIOR_MISSED, _PRIOR_KEPT = 1, 4
 
@@ -39,6 +36,9 @@ _INTERCEPT_PENALTY = 0.1
 # Finer than this, a coefficient would change no decision and only cost another scan.
 _TOLERANCE = 1e-3
 
+# Beyond these log-odds a double can no longer tell the probability from 0 or 1.
+_MAX_LOG_ODDS = 30
+
 _LABEL = "is_true_no_show"
 
 
@@ -63,17 +63,33 @@ def train(tables: Transaction, slots: DataFrame, patients: DataFrame, doctors: D
         .withColumns(numbers | attributes)
         .select(is_miss, *numbers, *attributes)
     )
-    tables.replace(SCORECARD, literal_rows(tables.spark, _fit(examples), TERM_SCHEMA).coalesce(1))
+    tables.replace(SCORECARD, _fit(examples).hint("rebalance"))
 
 
 def score(tables: Snapshot, slots: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
     """The dated ``slots`` with their context and the stored model's ``miss_probability``."""
-    terms = [Term(*row) for row in tables.read(SCORECARD).collect()]
-    return (
-        _with_background(slots, tables.read(PATIENT_RECORDS), patients, doctors)
-        .withColumns(_numbers() | _attributes())
-        .withColumn("miss_probability", probability(terms))
+    scorecard, numbers, attributes = tables.read(SCORECARD), _numbers(), _attributes()
+    slopes = dict(scorecard.where(F.col("level").isNull()).drop("level").collect())
+    known = _with_background(slots, tables.read(PATIENT_RECORDS), patients, doctors)
+    log_odds = (
+        slopes[INTERCEPT]
+        + sum(F.col(name).cast("double") * slopes[name] for name in numbers)
+        + sum(F.col(f"{name}_weight") for name in attributes)
     )
+    bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
+    weighed = _with_weights(known.withColumns(numbers | attributes), scorecard, attributes)
+    return weighed.withColumn("miss_probability", 1 / (1 + F.exp(-bounded)))
+
+
+def _with_weights(rows: DataFrame, terms: DataFrame, attributes: Iterable[str]) -> DataFrame:
+    """Add ``<attribute>_weight``: the coefficient of its value, 0 for null and unseen ones."""
+    weighed = rows
+    for name in attributes:
+        weights = terms.where(F.col("feature") == name).select(
+            F.col("level").alias(name), F.col("coefficient").alias(f"{name}_weight")
+        )
+        weighed = lookup(weighed, weights, [name], spread_by=list(_numbers()), keys_from=rows)
+    return weighed.fillna(0.0, [f"{name}_weight" for name in attributes])
 
 
 def _with_background(
@@ -105,49 +121,47 @@ def _attributes() -> dict[str, Column]:
     }
 
 
-def _fit(examples: DataFrame) -> list[Term]:
-    """The scorecard, with a term of its own for each clinic.
+def _fit(examples: DataFrame) -> DataFrame:
+    """The scorecard: a ``coefficient`` for each number, and for each ``level`` of an attribute.
 
-    The other attributes enter as their values' weights of evidence, which the regression only
-    scales, so that it stays small and seldom overfits.
+    Each clinic has a term of its own. The other attributes enter as their values' weights of
+    evidence, which the regression only scales, so that it stays small and seldom overfits.
     """
-    evidence = _weights_of_evidence(examples)
-    clinics = list(evidence.pop("clinic"))
-    encoded = examples.withColumns({name: level_weight(name, evidence[name]) for name in evidence})
-    numbers = [name for name in examples.columns if name not in (_LABEL, "clinic")]
-    fitted = fit_logistic(
-        encoded,
+    scaled = [name for name in _attributes() if name != "clinic"]
+    evidence = materialize(_weights_of_evidence(examples, scaled))
+    fit = fit_logistic(
+        materialize(_with_weights(examples, evidence, scaled).drop(*scaled)),
         _LABEL,
-        numbers,
+        [*_numbers(), *[f"{name}_weight" for name in scaled]],
         category="clinic",
-        levels=clinics,
         intercept_penalty=_INTERCEPT_PENALTY,
         tolerance=_TOLERANCE,
     )
-    scaled = [
-        Term(term.feature, level, term.coefficient * weight)
-        for term in fitted
-        for level, weight in evidence.get(term.feature, {}).items()
-    ]
-    return [term for term in fitted if term.feature not in evidence] + scaled
+    scale = F.coalesce(
+        *[F.when(F.col("feature") == name, fit.coefficients[f"{name}_weight"]) for name in scaled]
+    )
+    slopes = [(name, None, fit.coefficients[name]) for name in (INTERCEPT, *_numbers())]
+    return union_all(
+        [
+            literal_rows(examples.sparkSession, slopes, evidence.schema),
+            fit.levels.dropna().withColumn("feature", F.lit("clinic")),
+            evidence.withColumn("coefficient", F.col("coefficient") * scale),
+        ]
+    )
 
 
-def _weights_of_evidence(examples: DataFrame) -> dict[str, dict[str, float]]:
-    """Per attribute and common value, by how much its log-odds of a miss exceed the usual ones."""
+def _weights_of_evidence(examples: DataFrame, attributes: Iterable[str]) -> DataFrame:
+    """Per attribute and value, how far its smoothed log-odds of a miss exceed the usual ones."""
     counts = F.count("*").alias("visits"), F.count_if(_LABEL).alias("misses")
     overall = examples.agg(*counts).first()
     usual_rate = (overall.misses + 1) / (overall.visits + 2)
-
-    evidence = {name: {} for name, kind in examples.dtypes if kind == "string"}
-    values = one_row_each({"feature": name, "level": F.col(name)} for name in evidence)
-    common = (
+    rate = (F.col("misses") + _PRIOR_VISITS * usual_rate) / (F.col("visits") + _PRIOR_VISITS)
+    weight = F.log(rate / (1 - rate) * (1 - usual_rate) / usual_rate)
+    values = one_row_each({"feature": name, "level": F.col(name)} for name in attributes)
+    return (
         examples.select(_LABEL, values)
         .dropna()
         .groupBy("feature", "level")
         .agg(*counts)
-        .where(F.col("visits") >= MIN_LEVEL_SHARE * overall.visits)
+        .select("feature", "level", weight.alias("coefficient"))
     )
-    for feature, level, visits, misses in sorted(common.collect()):
-        rate = (misses + _PRIOR_VISITS * usual_rate) / (visits + _PRIOR_VISITS)
-        evidence[feature][level] = math.log(rate / (1 - rate) * (1 - usual_rate) / usual_rate)
-    return evidence

@@ -1,8 +1,10 @@
 """Grouping patients by what becomes of their bookings, by k-means.
 
 Most patients share their point with many others, so the clustering runs on the distinct points
-weighted by their patients. It starts from the best of many trials on a few of them, because a
-single random start often ends in a poor local optimum, and then iterates over all of them.
+weighted by their patients. A single random start often ends in a poor local optimum, so many
+trials share each pass over all the points, and after every step the worse half is given up.
+
+Centres are held as an array by trial, segment and share.
 """
 
 from __future__ import annotations
@@ -22,12 +24,10 @@ MIN_SLOTS = 3
 
 SHARES = ("attended_share", "miss_share", "rescheduled_share", "cancelled_share")
 
-TRIAL_POINTS = 2_000
-_TRIALS = 40
-_TRIAL_STEPS = 50
+TRIALS = 32
 
-# The segments are final once a further step would move no more than this share of the patients.
-_SETTLED_SHARE = 0.002
+# The segments are final once a step lowers their cost by less than this share.
+_SETTLED_GAIN = 0.0002
 
 
 def visit_habits(slots: DataFrame, min_slots: int = MIN_SLOTS) -> DataFrame:
@@ -53,90 +53,80 @@ def with_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each patient's ``segment``, numbered from 0 for those who attend most reliably."""
     habits = materialize(habits)
     points = materialize(habits.groupBy(*SHARES).agg(F.count("*").alias("patients")))
-    centres = _starting_centres(points, segments)
-    if not len(centres):
+    centres = _seed(points, segments)
+    if not centres.size:
         return habits.withColumn("segment", F.lit(0))
-    centres = _refined(points, centres)
-    return habits.withColumn("segment", _nearest(centres))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: list[float]) -> Column:
-        gaps = [f"({name} - {value!r}D)" for name, value in zip(SHARES, centre, strict=True)]
-        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    best = _refine(points, centres)
+    best = best[np.argsort(-best[:, 0], kind="stable")]
+    return _assign(habits, best[None]).select(*habits.columns, "segment")
 
-    distances = F.array(*map(distance, centres.tolist()))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
+def _seed(points: DataFrame, segments: int) -> np.ndarray:
+    """k-means++ in every trial; fewer centres than ``segments`` if the points run out.
 
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps over all points, until they hardly move anyone or would empty a segment."""
-    means, _ = _step(points, centres, centres)
-    while len(means) == len(centres) and not np.allclose(means, centres, rtol=0, atol=1e-10):
-        next_means, moved_share = _step(points, means, centres)
-        if moved_share <= _SETTLED_SHARE or len(next_means) < len(centres):
+    The point whose exponential clock rings first is drawn in proportion to the clock's rate.
+    """
+    centres = np.empty((TRIALS, 0, len(SHARES)))
+    for number in range(segments):
+        rate = F.col("patients") * F.coalesce("distance", F.lit(1))
+        clock = -F.log(uniform(*SHARES, "trial", F.size("centres"))) / rate
+        drawn = (
+            _assign(points, centres)
+            .where(rate > 0)
+            .groupBy("trial")
+            .agg(*[F.min_by(name, clock) for name in SHARES])
+            .collect()
+        )
+        if not drawn:
             break
-        centres, means = means, next_means
+        centres = np.insert(centres, number, np.array(sorted(drawn))[:, 1:], axis=1)
     return centres
 
 
-def _step(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the centres' segments, and the share of patients that ``earlier`` put elsewhere.
+def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's steps until the one trial left hardly gains, or would lose a segment."""
+    best, least_cost = centres[0], np.inf
+    while True:
+        costs, means = _step(points, centres)
+        ranking = np.argsort(costs, kind="stable")[: np.isfinite(costs).sum()]
+        if not len(ranking):
+            return best
+        best, cost = centres[ranking[0]], costs[ranking[0]]
+        if len(centres) == 1 and cost >= least_cost * (1 - _SETTLED_GAIN):
+            return best
+        centres, least_cost = means[ranking[: max(len(centres) // 2, 1)]], cost
+
+
+def _step(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each trial's cost, infinite if one of its segments is empty, and its segments' means.
 
     Decimals add up the same in any order, so every run takes the same steps.
     """
-    patients = F.col("patients")
-    segments = (
-        points.withColumn("segment", _nearest(centres))
-        .groupBy("segment")
-        .agg(
-            F.sum(patients),
-            F.sum(F.when(F.col("segment") != _nearest(earlier), patients).otherwise(0)),
-            *[F.sum((patients * F.col(name)).cast("decimal(28,12)")) for name in SHARES],
-        )
+    weighted = [(F.col("patients") * F.col(name)).cast("decimal(28,9)") for name in SHARES]
+    cost = (F.col("patients") * F.col("distance")).cast("decimal(28,9)")
+    segments = _assign(points, centres).groupBy("trial", "segment")
+    costs, means = np.full(centres.shape[:2], np.inf), centres.copy()
+    for trial, segment, *sums in segments.agg(*map(F.sum, ["patients", cost, *weighted])).collect():
+        patients, costs[trial, segment], *totals = map(float, sums)
+        means[trial, segment] = np.divide(totals, patients)
+    return costs.sum(axis=1), means
+
+
+def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each point once per ``trial``, with its nearest ``segment`` and squared ``distance``."""
+    trials = [", ".join(f"{value!r}D" for value in trial.ravel().tolist()) for trial in centres]
+    arrays = ", ".join(f"array({trial})" for trial in trials)
+    table = F.expr(f"array({arrays})").cast("array<array<double>>")
+
+    def distance(segment: int) -> Column:
+        first = segment * len(SHARES)
+        gaps = [f"({name} - centres[{at}])" for at, name in enumerate(SHARES, first)]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    distances = F.array(*map(distance, range(centres.shape[1]))).cast("array<double>")
+    return (
+        points.select("*", F.posexplode(table).alias("trial", "centres"))
+        .withColumn("distances", distances)
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("segment", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
     )
-    sums = np.array(sorted(segments.collect()), dtype=float)
-    sizes, moved = sums[:, 1], sums[:, 2]
-    return sums[:, 3:] / sizes[:, None], moved.sum() / sizes.sum()
-
-
-def _starting_centres(points: DataFrame, segments: int) -> np.ndarray:
-    """The best centres found on a priority sample, which stands for all points without bias."""
-    ranked = points.withColumn("priority", F.col("patients") / uniform(*SHARES))
-    rows = np.array(ranked.orderBy(F.desc("priority"), *SHARES).take(TRIAL_POINTS + 1))
-    if not len(rows):
-        return rows
-    threshold = rows[TRIAL_POINTS, -1] if len(rows) > TRIAL_POINTS else 0
-    sample = rows[:TRIAL_POINTS, : len(SHARES)]
-    weights = np.maximum(rows[:TRIAL_POINTS, len(SHARES)], threshold)
-
-    random = np.random.default_rng(0)
-    trials = (_trial(sample, weights, min(segments, len(sample)), random) for _ in range(_TRIALS))
-    _, centres = min(trials, key=lambda trial: trial[0])
-    return centres[np.argsort(-centres[:, 0], kind="stable")]
-
-
-def _trial(
-    sample: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ run in which every centre keeps a point."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((sample[:, [axis]] - centres[:, axis]) ** 2 for axis in range(len(SHARES)))
-
-    centres, chances = sample[:0], weights
-    for _ in range(segments):
-        centres = np.vstack([centres, random.choice(sample, p=chances / chances.sum())])
-        chances = weights * distances(centres).min(axis=1)
-
-    members = distances(centres).argmin(axis=1)
-    for _ in range(_TRIAL_STEPS):
-        mass = (members == np.arange(segments)[:, None]) * weights
-        means = mass @ sample / mass.sum(axis=1, keepdims=True)
-        earlier, members = members, distances(means).argmin(axis=1)
-        if len(np.unique(members)) < segments:
-            break
-        centres = means
-        if np.array_equal(members, earlier):
-            break
-    return weights @ distances(centres).min(axis=1), centres

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from datetime import date, timedelta
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from slotledger.definitions import standalone
 from slotledger.learning import jobs, overbooking, risk, segments
 from slotledger.models.views import Views
 from slotledger.operators.frames import literal_rows
-from tests.builders import at, by_key, decision, slot
+from tests.builders import at, by_key, decision, patient, slot
 from tests.comparison import run_sql
 from tests.messy import messy_tables
 
@@ -63,6 +64,17 @@ def test_no_slots_give_no_rows(spark, empty, job):
     assert job(spark, empty).collect() == []
 
 
+@pytest.fixture
+def many_types(feeds) -> str:
+    random = Random(0)
+    slots = [
+        slot(number, random.choice(["attended", "missed"]), appointment_type=f"t{number % 2_000}")
+        for number in range(12_001)
+    ]
+    return feeds(raw_patients=[patient(1)], raw_appointments=slots)
+
+
+@pytest.mark.parametrize("source", ["typical", "messy", "many_types"], indirect=True)
 def test_odds_ratios_are_at_the_optimum(spark, source):
     visits = table(
         "appointment_facts",
@@ -80,7 +92,8 @@ def test_odds_ratios_are_at_the_optimum(spark, source):
     missed, commonest = visits.pop("missed"), visits["type"].mode()[0]
     design = pd.get_dummies(visits).drop(columns=["age_35_49", f"type_{commonest}"]).astype(float)
 
-    found = jobs.no_show_odds_ratios(spark, source).toPandas().set_index("term")
+    found = jobs.no_show_odds_ratios(spark, source).where("visits > 0").toPandas()
+    found, design = found.set_index("term"), design.loc[:, design.any()]
     assert found["visits"].to_dict() == (design != 0).sum().to_dict()
     coefficients = np.log(found["odds_ratio"])
     residuals = missed - 1 / (1 + np.exp(-design @ coefficients))
@@ -117,7 +130,7 @@ def test_risk_scores_beat_plain_guesses_on_later_visits(spark, typical, warehous
 
     recorded = warehouse.read(jobs.RISK_QUALITY).first()
     assert recorded.log_loss == pytest.approx(log_loss(missed, chance))
-    assert recorded.area_under_roc == pytest.approx(area_under_roc(missed, chance), abs=1e-3)
+    assert recorded.area_under_roc == pytest.approx(area_under_roc(missed, chance), abs=1e-12)
 
 
 def test_risk_scores_ignore_later_outcomes_and_the_partitioning(spark, spark_at_scale, feeds):
@@ -133,26 +146,52 @@ def test_risk_scores_ignore_later_outcomes_and_the_partitioning(spark, spark_at_
     assert by_key(again, "appointment_id", "miss_probability") == scores
 
 
-def test_overbooking_follows_the_exact_distribution_of_misses(spark):
-    sessions = {1: [0.7], 2: [0.2, 0.3], 3: [0.1, 0.5, 0.9, 0.4, 0.6, 0.3], 4: [0.2] * 5_000}
+def test_a_rare_value_gets_a_weight_of_its_own(spark, feeds):
+    past = {"scheduled_for": at("2024-01-08 10:00")}
+    slots = [
+        slot(number, "attended" if number % 10 else "missed", patient_id=number, **past)
+        for number in range(10_000)
+    ]
+    slots += [
+        slot(number, "missed", patient_id=number, appointment_type="rare", **past)
+        for number in range(10_000, 10_030)
+    ]
+    slots += [slot(-1, patient_id=-1), slot(-2, patient_id=-2, appointment_type="rare")]
+    scores = jobs.no_show_risk_model(spark, feeds(raw_appointments=slots))
+    chances = by_key(scores, "appointment_id", "miss_probability")
+    assert chances[-1] == pytest.approx(0.1, abs=0.01) and chances[-2] > 0.8
+
+
+@pytest.mark.parametrize(("ceiling", "extra"), [(None, [1, 0, 3, 1, 993]), (2, [1, 0, 2, 1, 2])])
+def test_overbooking_follows_the_exact_distribution_of_misses(spark, ceiling, extra):
+    sessions = {
+        1: [0.7],
+        2: [0.2, 0.3],
+        3: [0.1, 0.5, 0.9, 0.4, 0.6, 0.3],
+        4: [0.999, 0.6],
+        5: [0.2] * 5_000,
+    }
     rows = [
-        (number, at("2025-01-06 09:00"), date(2025, 1, 6), None, is_active, chance)
+        (place, number, "north", at("2025-01-06 09:00"), date(2025, 1, 6), None, is_active, chance)
         for is_active in (None, False)
         for number, chances in sessions.items()
-        for chance in chances
+        for place, chance in enumerate(chances)
     ]
     schema = """
-        doctor_id bigint, scheduled_for timestamp_ntz, visit_date date, specialty string,
-        is_active_provider boolean, miss_probability double
+        appointment_id bigint, doctor_id bigint, clinic string, scheduled_for timestamp_ntz,
+        visit_date date, specialty string, is_active_provider boolean, miss_probability double
     """
-    plan = overbooking.plan_sessions(literal_rows(spark, rows, schema)).collect()
-    assert sorted(row.extra_slots for row in plan) == [0, 0, 0, 0, 0, 1, 3, 5]
-    for row in (row for row in plan if row.is_active_provider is None):
-        exactly = np.ones(1)
-        for chance in sessions[row.doctor_id]:
+    plan = overbooking.plan_sessions(literal_rows(spark, rows, schema), max_extra=ceiling).collect()
+    assert [row.extra_slots for row in plan if not row.is_working] == [0] * 5
+    working = {row.doctor_id: row for row in plan if row.is_working}
+    assert [working[number].extra_slots for number in sessions] == extra
+    sessions[None] = [chance for chances in sessions.values() for chance in chances]
+    for number, chances in sessions.items():
+        row, exactly = working[number], np.ones(1)
+        for chance in chances:
             exactly = np.convolve(exactly, [1 - chance, chance])
         filled = np.minimum(np.arange(len(exactly)), row.extra_slots)
-        assert row.extra_slots == np.sum(exactly.cumsum()[: overbooking.MAX_EXTRA_SLOTS] < 0.4)
+        assert row.extra_slots == np.sum(exactly.cumsum()[:ceiling] < 0.4)
         assert row.overflow_risk == pytest.approx(exactly[: row.extra_slots].sum(), abs=1e-4)
         assert row.chairs_recovered == pytest.approx(exactly @ filled, abs=1e-4)
 
@@ -165,7 +204,7 @@ def test_overbooking_covers_all_open_slots_with_the_stored_model(spark, source,
     model = warehouse.read(risk.SCORECARD).inputFiles()
     plan = jobs.overbooking_plan(spark, source, warehouse.root).toPandas()
     upcoming = "raw_status = 'scheduled' AND visit_date >= '2025-01-01' AND doctor_id IS NOT NULL"
-    assert plan.booked_slots.sum() == views.slots.where(upcoming).count()
+    assert plan[plan.level == "provider"].booked_slots.sum() == views.slots.where(upcoming).count()
     assert (plan.extra_slots <= plan.booked_slots).all() and (plan.overflow_risk <= 0.4).all()
     assert warehouse.read(risk.SCORECARD).inputFiles() == model
 
@@ -250,11 +289,7 @@ def least_cost_found(points: np.ndarray, tries: int = 20) -> float:
     return min(costs)
 
 
-@pytest.mark.parametrize("trial_points", [segments.TRIAL_POINTS, 50])
-def test_segments_are_tight_and_repeatable(
-    spark, spark_at_scale, typical, monkeypatch, trial_points
-):
-    monkeypatch.setattr(segments, "TRIAL_POINTS", trial_points)
+def test_segments_are_tight_and_repeatable(spark, spark_at_scale, typical):
     found = jobs.patient_segments(spark, typical).orderBy("patient_id").toPandas()
     habits = table(
         "resolved_slots",
