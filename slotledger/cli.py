@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotledger.catalog import all_jobs
 from slotledger.models.release import published_marts
+from slotledger.plans.backfill import backfill_exports
 from slotledger.plans.daily import RunHalted
 from slotledger.quality.data_tests import DataTestsFailed, list_violations
 from slotledger.review.audit import TrailShrank, offer_trail, restored_on_failure
@@ -41,8 +42,7 @@ def follow(
     run_time: datetime = RUN_TIME,
 ) -> None:
     """Keep ``table`` current from the files arriving in ``inbox``, once or ``every`` so often."""
-    warehouse = Warehouse(spark, output)
-    stream_for(table, warehouse, run_time).start(inbox, warehouse, every).awaitTermination()
+    stream_for(table, run_time).start(inbox, Warehouse(spark, output), every).awaitTermination()
 
 
 def rule_violations(spark: SparkSession, output: str) -> DataFrame:
@@ -71,7 +71,7 @@ def superseded_folders(spark: SparkSession, output: str, keep_commits: int = 50)
         print(folder)
 
 
-_TOOLS = (sql, follow, rule_violations, import_trail, compact, superseded_folders)
+_TOOLS = (sql, follow, backfill_exports, rule_violations, import_trail, compact, superseded_folders)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -9,11 +9,12 @@ from slotledger.functions.billing import HINT_BY_SIGNAL
 from slotledger.functions.times import day_of_week
 from slotledger.operators.joins import is_small, lookup
 from slotledger.sources import schemas
+from slotledger.sources.layouts import Layout, by_id_range
 
 _PATIENT_CONTEXT = ("birth_year", "sex", "insurance_plan", "home_location", "age_band")
 _PROVIDER_CONTEXT = ("provider_name", "specialty", "primary_location", "is_active_provider")
 
-FACT_PARTITION = "appointment_month"
+FACT_LAYOUT = by_id_range("appointment_id", folders_by="appointment_month")
 FACT_COLUMNS = (
     *[name for name in schemas.APPOINTMENTS.names if name != "status"],
     "target_appointment_id",
@@ -60,26 +61,31 @@ def with_context(
     slots: DataFrame,
     patients: DataFrame,
     doctors: DataFrame,
-    keys_from: DataFrame | None = None,
-    cluster_by: str | None = None,
+    keys_from: DataFrame,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Attach patient, provider and calendar context and the surrogate key.
 
+    A dimension too large to broadcast is looked up on the three ids alone. The wide rows meet the
+    result by their own id, which their earlier joins have already partitioned them by.
+
     Args:
-        keys_from: the same slots before any join, where hot keys are cheaper to look for.
-        cluster_by: the column that the result will be stored by. Each of its values goes to as
-            few tasks as its size allows, which keeps the files few and large.
+        keys_from: the same slots, or more, before any join.
+        layout: the one that the result will be stored in. Small dimensions are attached after the
+            rows were brought together for it, which keeps that shuffle narrow.
     """
     dimensions = {with_patient: patients, with_provider: doctors}
-    # What needs no shuffle of its own is attached after the last one, which keeps its rows narrow.
-    broadcast = [attach for attach, dimension in dimensions.items() if is_small(dimension)]
+    large = {attach: rows for attach, rows in dimensions.items() if not is_small(rows)}
+    if large:
+        context = ids = keys_from.select("appointment_id", "patient_id", "doctor_id")
+        for attach, dimension in large.items():
+            context = attach(context, dimension, ids)
+        slots = slots.join(context.drop("patient_id", "doctor_id"), "appointment_id", "left")
+    if layout:
+        slots = layout.cluster(slots)
     for attach, dimension in dimensions.items():
-        if attach not in broadcast:
-            slots = attach(slots, dimension, keys_from)
-    if cluster_by:
-        slots = slots.hint("rebalance", cluster_by)
-    for attach in broadcast:
-        slots = attach(slots, dimensions[attach], keys_from)
+        if attach not in large:
+            slots = attach(slots, dimension)
     return slots.withColumns(
         {
             "day_of_week": day_of_week("scheduled_for"),
@@ -89,6 +95,11 @@ def with_context(
     )
 
 
+def takes_decisions(fact: DataFrame) -> bool:
+    """Whether the fact was published with the review loop closed."""
+    return "confirmed_at" in fact.columns
+
+
 def as_appointments(fact: DataFrame) -> DataFrame:
     """The fact's slots in the shape of the raw feed; staging them again gives the same rows."""
     return fact.withColumnRenamed("raw_status", "status").select(schemas.APPOINTMENTS.names)

@@ -42,7 +42,7 @@ def in_monthly_order(rates: DataFrame) -> DataFrame:
 
 def monthly_rates(slots: DataFrame) -> DataFrame:
     """The monthly rate table, from slots that also carry their provider's specialty."""
-    return in_monthly_order(with_monthly_rates(monthly_counts(slots)))
+    return with_monthly_rates(monthly_counts(slots))
 
 
 def patient_engagement(slots: DataFrame, patients: DataFrame) -> DataFrame:

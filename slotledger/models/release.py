@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from slotledger.models import marts
-from slotledger.models.facts import FACT_PARTITION
+from slotledger.models.facts import FACT_LAYOUT
 from slotledger.models.queue import review_queue
+from slotledger.models.signals import lines_per_day
 from slotledger.models.views import Views
 from slotledger.operators.concurrency import side_by_side
+from slotledger.sources.layouts import BY_SLOT, by_id_range
 from slotledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
 FACT = "fct_appointments"
@@ -25,51 +27,60 @@ MARTS = (FACT, *SUMMARIES)
 # The slot changes that were carried into the published marts since they were last rebuilt.
 APPLIED_CHANGES = "applied_changes"
 
+# How many billing lines of each day of posting the fact has taken in.
+BILLED_DAYS = "billed_days"
+
 _IN_STEP = "summaries_in_step"
+_LAYOUTS = {ENGAGEMENT: by_id_range("patient_id"), QUEUE: BY_SLOT}
 
 
-def stage_fact(tables: Transaction, views: Views) -> None:
+def stage_fact(tables: Transaction, views: Views, statuses: DataFrame | None = None) -> None:
     """Write the slot fact, which is the only time that the slots are joined to anything."""
-    tables.replace(_staged(FACT), views.fact_by_month, FACT_PARTITION)
-
-
-def stage_summaries(tables: Transaction, views: Views, run_time: datetime) -> None:
-    """Write the other four marts, each from the few columns of the staged fact that it needs."""
-    fact = tables.read(_staged(FACT))
-    summaries = {
-        MONTHLY_RATES: marts.monthly_rates(fact),
-        ENGAGEMENT: marts.patient_engagement(fact, views.patients),
-        QUEUE: review_queue(fact, run_time).hint("rebalance"),
-        BRIDGE: marts.bridge(fact),
-    }
-    writes = [partial(tables.replace, _staged(name), rows) for name, rows in summaries.items()]
+    for name in SUMMARIES:
+        tables.forget(staged(name))
+    writes = [
+        partial(tables.replace, staged(FACT), views.fact(statuses), FACT_LAYOUT),
+        partial(tables.replace, staged(BILLED_DAYS), lines_per_day(views.billing)),
+    ]
     side_by_side(tables.spark, writes)
 
 
+def stage_summary(tables: Transaction, views: Views, run_time: datetime, name: str) -> None:
+    """Write one of the other four marts from the few columns of the staged fact that it needs."""
+    summarise = {
+        MONTHLY_RATES: marts.monthly_rates,
+        ENGAGEMENT: partial(marts.patient_engagement, patients=views.patients),
+        QUEUE: partial(review_queue, run_time=run_time),
+        BRIDGE: marts.bridge,
+    }[name]
+    tables.replace(staged(name), summarise(tables.read(staged(FACT))), _LAYOUTS.get(name))
+
+
 def staged_marts(tables: Snapshot) -> dict[str, DataFrame]:
-    return {name: tables.read(_staged(name)) for name in MARTS}
+    return {name: tables.read(staged(name)) for name in MARTS if staged(name) in tables}
 
 
 def publish_staged(tables: Transaction) -> None:
-    for name in MARTS:
-        tables.rename(_staged(name), name)
+    """Publish the staged fact and the marts staged with it; any other keeps its earlier rows."""
+    summaries = [name for name in SUMMARIES if staged(name) in tables]
+    for name in (FACT, BILLED_DAYS, *summaries):
+        tables.rename(staged(name), name)
     tables.forget(APPLIED_CHANGES)
-    tables.marks[_IN_STEP] = list(SUMMARIES)
+    tables.marks[_IN_STEP] = summaries
 
 
 def publish_fact(warehouse: Warehouse, views: Views) -> DataFrame:
     """Replace the fact alone, without testing it, and return it as stored."""
     with warehouse.transaction() as tables:
-        tables.replace(FACT, views.fact_by_month, FACT_PARTITION)
-        tables.forget(APPLIED_CHANGES)
-        tables.marks[_IN_STEP] = []
+        stage_fact(tables, views)
+        publish_staged(tables)
     return tables.read(FACT)
 
 
 def publish_summary(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace one other mart alone, without testing it, and return it as stored."""
     with warehouse.transaction() as tables:
-        tables.replace(name, rows)
+        tables.replace(name, rows, _LAYOUTS.get(name))
         tables.marks[_IN_STEP] = [other for other in summaries_in_step(tables) if other != name]
     return tables.read(name)
 
@@ -82,7 +93,8 @@ def summaries_in_step(tables: Snapshot) -> list[str]:
 def build_marts(tables: Transaction, views: Views, run_time: datetime) -> None:
     """Replace all five marts without testing them."""
     stage_fact(tables, views)
-    stage_summaries(tables, views, run_time)
+    writes = [partial(stage_summary, tables, views, run_time, name) for name in SUMMARIES]
+    side_by_side(tables.spark, writes)
     publish_staged(tables)
 
 
@@ -90,5 +102,6 @@ def published_marts(tables: Snapshot) -> dict[str, DataFrame]:
     return {name: tables.read(name) for name in MARTS}
 
 
-def _staged(name: str) -> str:
+def staged(name: str) -> str:
+    """The name of a table's next version until that is published."""
     return f"staged/{name}"

@@ -24,21 +24,19 @@ _TOTALS = {
 
 def roll_up_billing(billing: DataFrame) -> DataFrame:
     """One row of signals per appointment_id in the staged lines; null ids form one row."""
-    sources = {**ATTENDANCE_FLAGS, **_POSTING_FLAGS, **_TOTALS}
-    per_line = billing.withColumnsRenamed({column: signal for signal, column in sources.items()})
-    return combine_signals(per_line.withColumn("billing_line_count", F.lit(1)))
-
-
-def combine_signals(signals: DataFrame) -> DataFrame:
-    """Add up signal rows of the same slot, such as the stored one and that of a late load."""
-    return signals.groupBy("appointment_id").agg(
-        *[F.bool_or(name).alias(name) for name in ATTENDANCE_FLAGS],
-        *[F.sum(name).cast(MONEY_TOTAL).alias(name) for name in _TOTALS],
-        *[F.bool_or(name).alias(name) for name in _POSTING_FLAGS],
-        F.sum("billing_line_count").alias("billing_line_count"),
+    return billing.groupBy("appointment_id").agg(
+        *[F.bool_or(flag).alias(name) for name, flag in ATTENDANCE_FLAGS.items()],
+        *[F.sum(amount).cast(MONEY_TOTAL).alias(name) for name, amount in _TOTALS.items()],
+        *[F.bool_or(flag).alias(name) for name, flag in _POSTING_FLAGS.items()],
+        F.count("*").alias("billing_line_count"),
     )
 
 
+def lines_per_day(billing: DataFrame) -> DataFrame:
+    """Stored beside signals, this tells later on which days of posting have gained lines."""
+    return billing.groupBy(F.to_date("posted_at").alias("posted_on")).count()
+
+
 def with_signals(slots: DataFrame, signals: DataFrame) -> DataFrame:
     """Attach each slot's signals; a slot without billing gets false and 0."""
     return slots.join(signals, "appointment_id", "left").withColumns(

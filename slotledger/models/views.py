@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import FLAGGED
 from slotledger.models import chains, marts, staging
-from slotledger.models.facts import FACT_COLUMNS, FACT_PARTITION, with_context, with_provider
+from slotledger.models.facts import FACT_COLUMNS, FACT_LAYOUT, with_context, with_provider
 from slotledger.models.queue import flagged_slots, review_queue
 from slotledger.models.signals import roll_up_billing, with_signals
 from slotledger.sources.feeds import Feeds
+from slotledger.sources.layouts import PARTITION
 
 
 class Views:
@@ -25,11 +26,19 @@ class Views:
     Args:
         source: the folder with the feeds.
         appointments: slots to use in place of the snapshot's, such as the updated ones.
+        billing: likewise for the billing lines.
     """
 
-    def __init__(self, spark: SparkSession, source: str, appointments: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        appointments: DataFrame | None = None,
+        billing: DataFrame | None = None,
+    ):
         self.feeds = Feeds(spark, source)
         self._appointments = appointments
+        self._billing = billing
 
     @cached_property
     def appointments(self) -> DataFrame:
@@ -46,7 +55,7 @@ class Views:
 
     @cached_property
     def billing(self) -> DataFrame:
-        return staging.stage_billing(self.feeds.billing)
+        return staging.stage_billing(self.feeds.billing if self._billing is None else self._billing)
 
     @cached_property
     def signals(self) -> DataFrame:
@@ -78,12 +87,6 @@ class Views:
         """``statuses`` with patient, provider and calendar context."""
         return with_context(self.statuses, self.patients, self.doctors, keys_from=self.slots)
 
-    @cached_property
-    def fact_by_month(self) -> DataFrame:
-        """The published columns of ``facts``, laid out to be stored by month."""
-        facts = with_context(self.statuses, self.patients, self.doctors, self.slots, FACT_PARTITION)
-        return facts.select(*FACT_COLUMNS)
-
     @cached_property
     def monthly_rates(self) -> DataFrame:
         """The monthly rate table, without the detour over the fact."""
@@ -106,6 +109,16 @@ class Views:
         )
         return flagged_slots(with_signals(chains.with_verdicts(slots, self.moves), signals))
 
+    def fact(self, statuses: DataFrame | None = None) -> DataFrame:
+        """The published columns of ``facts``, laid out to be stored.
+
+        Given amended ``statuses`` it is built from these, and keeps the columns that they add.
+        """
+        statuses = self.statuses if statuses is None else statuses
+        added = [name for name in statuses.columns if name not in self.statuses.columns]
+        facts = with_context(statuses, self.patients, self.doctors, self.slots, FACT_LAYOUT)
+        return facts.select(*FACT_COLUMNS, *added, PARTITION)
+
     def queue(self, run_time: datetime) -> DataFrame:
         """The review queue, without the detour over the fact."""
         facts = with_context(self.flagged, self.patients, self.doctors, keys_from=self._doubtful)

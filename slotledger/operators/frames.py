@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slotledger.functions.rates import total
-from slotledger.sources.files import scratch_path
+from slotledger.sources.files import scratch_path, short_lived_scratch
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -82,6 +82,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``steps``, and free what they materialized on the way."""
+    path = scratch_path(spark, "step")
+    with short_lived_scratch(spark):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key the row that is greatest in ``order``, nulls least.
 

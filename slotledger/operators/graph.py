@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.operators.frames import materialize, union_all
+from slotledger.operators.frames import materialize, materialize_last, union_all
 from slotledger.operators.joins import lookup
 
 
@@ -22,6 +22,10 @@ def follow_links(links: DataFrame) -> DataFrame:
     the distance covered doubles. Only the open walks are rewritten. ``links`` are read more than
     once, so write them out first if they are dear.
     """
+    return materialize_last(links.sparkSession, lambda: _walk(links))
+
+
+def _walk(links: DataFrame) -> DataFrame:
     # While a walk is open, is_endless is null.
     is_open = F.col("is_endless").isNull()
     walks = links.select(
@@ -74,11 +78,15 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     roots, and the edges between different trees go into the next pass. Every id merges within
     two passes, so the number of passes is logarithmic, and no neighbour list is ever built.
     """
+    return materialize_last(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     edges = _downward(edges)
     contractions = []
     while not contractions or not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("next"))
-        roots = follow_links(materialize(hooks)).select("node", "last")
+        roots = _walk(materialize(hooks)).select("node", "last")
         contractions.append(roots)
         edges = _downward(_relabel(edges, ["a", "b"], roots))
 

@@ -83,14 +83,3 @@ def is_small(rows: DataFrame) -> bool:
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= settings.autoBroadcastJoinThreshold()
-
-
-def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The ``stored`` rows whose ``column`` lies between its least and greatest value in ``rows``.
-
-    Put before a join on that column, it lets the scan skip files by their Parquet statistics.
-    """
-    # As text, so that a wall-clock time doesn't pass through any time zone on its way.
-    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    least, greatest = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
-    return stored.where(F.col(column).between(least, greatest))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,14 @@ from slotledger.functions.rates import total
 from slotledger.models import release
 from slotledger.models.release import BRIDGE, ENGAGEMENT, FACT, MONTHLY_RATES, QUEUE
 from slotledger.models.views import Views
+from slotledger.operators.concurrency import side_by_side
 from slotledger.operators.frames import add_up, literal_rows, union_all
+from slotledger.plans.stages import STAGING, Stages
 from slotledger.quality import data_tests
 from slotledger.quality.alerts import record_alert
 from slotledger.quality.freshness import DAILY_RULES, FreshnessRule, judge_freshness
 from slotledger.review.audit import TRAIL, append_entries, trail_entries
+from slotledger.review.decisions import with_entries
 from slotledger.review.progress import QUEUE_GROWTH_LIMIT
 from slotledger.sources.feeds import SNAPSHOT_TABLES
 from slotledger.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -31,15 +35,28 @@ from slotledger.sources.warehouse import Snapshot, Transaction, Warehouse
 RUN_LOG = "run_log"
 STEPS = ("fact", "summaries", "tests", "publish")
 
-# How a run can end.
+# How a run can end. A stage that fails halts it; any other error leaves it failed.
 PUBLISHED = "published"
+PUBLISHED_WITH_ALERT = "published_with_alert"
 STALE_SOURCE = "stale_source"
 TESTS_FAILED = "tests_failed"
+HALTED = "halted"
 STOPPED = "stopped"
 FAILED = "failed"
 
 _PROGRESS = "daily_run"
+_NEW_ENTRIES = release.staged(TRAIL)
 _LOG_SCHEMA = "run_time timestamp_ntz, status string, warnings array<string>, failure_reason string"
+_STACKED_SCHEMA = """
+    table_name string, appointment_id bigint, patient_id bigint, appointment_month timestamp_ntz,
+    location string, specialty string, appointment_type string, final_status string,
+    is_true_no_show boolean, is_intended_visit boolean, total_billed decimal(22,2),
+    dq_reason string, billing_hint string, total_appointments bigint, total_slots bigint,
+    intended_visits bigint, attended_count bigint, true_no_show_count bigint,
+    rescheduled_count bigint, flagged_dq_count bigint, true_no_show_rate_pct double,
+    ops_dashboard_rate_pct double, worst_case_rate_pct double, engagement_risk string,
+    confirmed_by string, confirmed_at timestamp_ntz
+"""
 
 
 @dataclass
@@ -51,9 +68,18 @@ class RunReport:
     warnings: list[str] = field(default_factory=list)
     failure_reason: str | None = None
 
+    @property
+    def has_published(self) -> bool:
+        return self.status in (PUBLISHED, PUBLISHED_WITH_ALERT)
+
+    def raise_halt(self, strict: bool) -> None:
+        """Raise if a stage broke down, and if ``strict`` also if a check refused the data."""
+        if self.status == HALTED or (strict and not self.has_published):
+            raise RunHalted(self.status, self.failure_reason)
+
 
 class RunHalted(RuntimeError):
-    """A check has ended the run; the arguments are its status and the reason."""
+    """A check or a stage has ended the run; the arguments are its status and the reason."""
 
 
 @dataclass
@@ -64,6 +90,7 @@ class DailyRun:
         decisions: what to append to the audit trail; None leaves the trail alone.
         inputs: the feeds that the marts are built from. If one is delivered anew between two
             attempts, the second starts over instead of resuming.
+        closes_loop: let the trail's decisions settle the ambiguous slots in all five marts.
     """
 
     views: Views
@@ -72,17 +99,21 @@ class DailyRun:
     decisions: DataFrame | None = None
     freshness_rules: Sequence[FreshnessRule] = DAILY_RULES
     inputs: Sequence[str] = SNAPSHOT_TABLES
+    closes_loop: bool = False
+    stages: Stages = field(default_factory=Stages)
 
     def run(self, stop_after: str | None = None) -> RunReport:
         """Run or resume, at most through the step ``stop_after``, and log how it ended.
 
-        A halt by a check is reported; any other error is logged and then raised. A run that is
-        stopped leaves no more behind than one that was killed at that point.
+        A halt by a check or a stage is reported; any other error is logged and then raised. A
+        run that is stopped leaves no more behind than one that was killed at that point.
         """
         if stop_after not in (None, *STEPS):
             raise ValueError(f"stop_after must be one of {STEPS}")
         report = RunReport(self.run_time)
+        self.stages.failures.clear()
         try:
+            self._open_feeds()
             self._check_freshness(report)
             self._run_steps(stop_after)
         except RunHalted as halt:
@@ -94,10 +125,17 @@ class DailyRun:
         else:
             if stop_after:
                 return report
-            report.status = PUBLISHED
+            is_whole = BRIDGE in release.summaries_in_step(self.warehouse.snapshot())
+            report.status = PUBLISHED if is_whole else PUBLISHED_WITH_ALERT
         self._log(report)
         return report
 
+    def _open_feeds(self) -> None:
+        """The staging models are lazy, so theirs is the failure of a feed that cannot be opened."""
+        for stage, view in zip(STAGING, ("patients", "doctors", "slots", "billing"), strict=True):
+            self.stages.attempt(stage, partial(getattr, self.views, view))
+        self._halt_if_due()
+
     def _check_freshness(self, report: RunReport) -> None:
         if not self.freshness_rules:
             return
@@ -109,51 +147,99 @@ class DailyRun:
             raise RunHalted(STALE_SOURCE, "; ".join(findings["error"]))
 
     def _run_steps(self, stop_after: str | None) -> None:
-        attempt = f"{self.run_time.isoformat()} {self.views.feeds.signature(*self.inputs)}"
-        done = self.warehouse.snapshot().marks.get(_PROGRESS, {}).get(attempt, [])
+        delivery = self.views.feeds.signature(*self.inputs)
+        attempt = f"{self.run_time.isoformat()} {self.closes_loop} {delivery}"
+        stored = self.warehouse.snapshot()
+        done = stored.marks.get(_PROGRESS, {}).get(attempt, [])
+        if "publish" not in done and release.staged(FACT) not in stored:
+            # Another job has published a fact meanwhile, and the staged one went with that.
+            done = []
         actions = (self._stage_fact, self._stage_summaries, self._test, self._publish)
         for step, action in zip(STEPS, actions, strict=True):
             if step not in done:
                 with self.warehouse.transaction() as tables:
                     action(tables)
+                    self._halt_if_due()
                     done = [*done, step]
                     tables.marks[_PROGRESS] = {attempt: done}
             if step == stop_after:
                 return
 
+    def _halt_if_due(self) -> None:
+        if self.stages.must_halt:
+            raise RunHalted(HALTED, self.stages.describe_failures())
+
     def _stage_fact(self, tables: Transaction) -> None:
-        release.stage_fact(tables, self.views)
+        def stage() -> None:
+            statuses = self._decided_statuses(tables) if self.closes_loop else None
+            release.stage_fact(tables, self.views, statuses)
+
+        self.stages.attempt(FACT, stage)
+
+    def _decided_statuses(self, tables: Transaction) -> DataFrame:
+        """The new entries are judged by all flagged slots, so that corrections get in too."""
+        entries = trail_entries(self.views.flagged_with_entries, self.decisions, self.run_time)
+        tables.replace(_NEW_ENTRIES, entries)
+        trail = tables.read(TRAIL, or_empty=entries.schema).unionByName(tables.read(_NEW_ENTRIES))
+        return with_entries(self.views.statuses, trail)
 
     def _stage_summaries(self, tables: Transaction) -> None:
-        release.stage_summaries(tables, self.views, self.run_time)
+        def in_turn(*names: str) -> None:
+            for name in names:
+                stage = partial(release.stage_summary, tables, self.views, self.run_time, name)
+                self.stages.attempt(name, stage)
+
+        lanes = [(MONTHLY_RATES,), (ENGAGEMENT,), (QUEUE, BRIDGE)]
+        side_by_side(tables.spark, [partial(in_turn, *lane) for lane in lanes])
 
     def _test(self, tables: Transaction) -> None:
         models = data_tests.models_under_test(self.views, release.staged_marts(tables))
         tables.replace(data_tests.RESULTS, data_tests.run_tests(models))
 
     def _publish(self, tables: Transaction) -> None:
-        """The five marts and the audit trail's new rows appear in one commit."""
+        """The marts and the audit trail's new rows appear in one commit."""
         if failures := data_tests.describe_failures(tables.read(data_tests.RESULTS)):
             raise RunHalted(TESTS_FAILED, failures)
         earlier_queue = tables.read(QUEUE) if QUEUE in tables else None
         release.publish_staged(tables)
-        queue = tables.read(QUEUE)
         if self.decisions is not None:
-            append_entries(tables, trail_entries(queue, self.decisions, self.run_time))
+            self.stages.attempt(TRAIL, partial(self._extend_trail, tables))
         if earlier_queue is not None:
-            growth = queue.count() - earlier_queue.count()
+            growth = tables.read(QUEUE).count() - earlier_queue.count()
             if growth > QUEUE_GROWTH_LIMIT:
                 record_alert(tables, self.run_time, QUEUE, f"the queue grew by {growth} slots")
 
+    def _extend_trail(self, tables: Transaction) -> None:
+        if self.closes_loop:
+            append_entries(tables, tables.read(_NEW_ENTRIES))
+        else:
+            append_entries(tables, trail_entries(tables.read(QUEUE), self.decisions, self.run_time))
+        tables.forget(_NEW_ENTRIES)
+
     def _log(self, report: RunReport) -> None:
+        alerts = dict(self.stages.failures)
+        if report.failure_reason and report.status != HALTED:
+            alerts[report.status] = report.failure_reason
         with self.warehouse.transaction() as tables:
             tables.append(RUN_LOG, literal_rows(tables.spark, [astuple(report)], _LOG_SCHEMA))
-            if report.failure_reason:
-                record_alert(tables, self.run_time, report.status, report.failure_reason)
-            if report.status != FAILED:
+            for subject, reason in alerts.items():
+                record_alert(tables, self.run_time, subject, reason)
+            if report.status not in (FAILED, HALTED):
                 tables.marks.pop(_PROGRESS, None)
 
 
+def stacked_marts(tables: Snapshot, report: RunReport) -> DataFrame:
+    """The main columns of every row that a run published; after a halt, only its status."""
+    layout = literal_rows(tables.spark, [], _STACKED_SCHEMA)
+    if report.has_published:
+        published = release.published_marts(tables).items()
+        marts = [rows.withColumn("table_name", F.lit(name)) for name, rows in published]
+    else:
+        marts = [literal_rows(tables.spark, [(None,)], "table_name string")]
+    stacked = union_all([layout, *marts]).select(layout.columns)
+    return stacked.withColumn("run_status", F.lit(report.status))
+
+
 def published_totals(tables: Snapshot) -> DataFrame:
     """Rows, slots and true no-shows that readers find in each table; null if it isn't there."""
     distinct_slots, misses = F.count_distinct("appointment_id"), total("true_no_show_count")

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.functions.times import in_period
-from slotledger.models import release
+from slotledger.models import marts, release
 from slotledger.models.facts import with_provider
 from slotledger.models.views import Views
-from slotledger.operators.frames import materialize
+from slotledger.operators.frames import literal_rows, materialize, union_all
 from slotledger.plans import daily, history, landing, late_billing, refresh, slot_updates
 from slotledger.quality import data_tests
+from slotledger.quality.alerts import record_alert
 from slotledger.sources.feeds import RUN_TIME, SNAPSHOT_TABLES, Feeds
 from slotledger.sources.warehouse import Warehouse
 
@@ -32,11 +33,10 @@ UPDATE_LOADS = (
     (date(2025, 1, 20), None),
     (None, date(2025, 1, 10)),
 )
-LATE_BILLING_LOADS = (
-    (date(2024, 12, 1), date(2024, 12, 16)),
-    (date(2024, 12, 16), None),
-    (date(2024, 12, 1), date(2024, 12, 16)),
-)
+LATE_BILLING_CUTOFFS = (date(2024, 12, 16), None, date(2024, 12, 16))
+
+# Stored billing evidence starts from the lines posted before this day; the others are late.
+LATE_FROM = date(2024, 12, 1)
 
 
 def daily_run(
@@ -53,13 +53,39 @@ def daily_run(
     """
     views, warehouse = Views(spark, source), Warehouse(spark, output)
     report = daily.DailyRun(views, warehouse, run_time, views.feeds.decisions).run()
-    if strict and report.status != daily.PUBLISHED:
-        raise daily.RunHalted(report.status, report.failure_reason)
+    report.raise_halt(strict)
     totals = daily.published_totals(warehouse.snapshot())
     name, *counts = totals.columns
     return totals.select(name, F.lit(report.status).alias("run_status"), *counts)
 
 
+def daily_run_reviewed(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    cutoffs: Sequence[date | None] = (date(2024, 7, 1), None),
+    strict: bool = False,
+) -> DataFrame:
+    """The morning job with the review loop closed: decisions settle their slots in all five marts.
+
+    There is one run per cutoff, which sees the decisions received before it; None stands for all
+    that there are. Returns the rows of the published marts, or after a halt only its status.
+    """
+    views, warehouse = Views(spark, source), Warehouse(spark, output)
+    for cutoff in cutoffs:
+        report = daily.DailyRun(
+            views,
+            warehouse,
+            run_time,
+            views.feeds.decisions.where(in_period("received_at", None, cutoff)),
+            inputs=(*SNAPSHOT_TABLES, "review_decisions"),
+            closes_loop=True,
+        ).run()
+        report.raise_halt(strict)
+    return daily.stacked_marts(warehouse.snapshot(), report)
+
+
 def daily_run_restart(
     spark: SparkSession,
     source: str,
@@ -76,6 +102,7 @@ def daily_run_restart(
     for stop_after in (*stops, None):
         views, warehouse = Views(spark, source), Warehouse(spark, root)
         report = daily.DailyRun(views, warehouse, run_time, views.feeds.decisions).run(stop_after)
+        report.raise_halt(strict=False)
         if report.status != daily.STOPPED:
             break
     return daily.published_by_month(warehouse.snapshot())
@@ -100,12 +127,13 @@ def daily_run_halt(
         freshness_rules=(),
         inputs=(*SNAPSHOT_TABLES, "appointment_updates"),
     ).run()
+    report.raise_halt(strict=False)
 
     slots, misses = (
         warehouse.read(release.FACT).agg(F.count("*"), F.count_if("is_true_no_show")).first()
     )
     outcome = {
-        "halted": F.lit(report.status != daily.PUBLISHED),
+        "halted": F.lit(not report.has_published),
         "published_slots": F.lit(slots).cast("bigint"),
         "published_true_no_shows": F.lit(misses).cast("bigint"),
     }
@@ -142,7 +170,7 @@ def refresh_fact_incremental(
         release.publish_fact(warehouse, views)
     with warehouse.transaction() as tables:
         refreshed = refresh.refresh_marts(tables, views, views.feeds.updates, run_time)
-    return refresh.report_fact_changes(refreshed)
+    return refresh.report_fact_changes(refreshed, views.feeds.updates)
 
 
 def restate_monthly_rates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -168,50 +196,88 @@ def overnight_refresh(
     until: date | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Carry the updates received in a period into all five marts at once; return the new bridge.
+    """Carry a period's updates and all late claims into the five marts, test them and publish.
+
+    Only the affected rows are recomputed. Periods may overlap and come in any order. If no marts
+    are stored yet, the snapshot's are built first. Updates that name no known patient are set
+    aside with an alert. If a data test fails nonetheless, the marts stay as they were and an alert
+    is stored; if ``strict``, ``DataTestsFailed`` is raised too.
 
-    Only the affected rows are recomputed and written. Periods may overlap and come in any order.
-    If no marts are stored yet, the snapshot's are built first. If ``strict``, the data tests must
-    pass on the result, or else ``DataTestsFailed`` is raised and the marts stay as they were.
+    Returns how the refresh ended, beside the bridge that readers find afterwards.
     """
     views, warehouse = Views(spark, source), Warehouse(spark, output)
     updates = views.feeds.updates.where(in_period("received_at", since, until))
-    with warehouse.transaction() as tables:
-        if not any(name in tables for name in release.MARTS):
-            release.build_marts(tables, views, run_time)
-    with warehouse.transaction() as tables:
-        if len(release.summaries_in_step(tables)) < len(release.SUMMARIES):
-            raise RuntimeError("some marts were replaced on their own; publish all with daily_run")
-        refresh.refresh_marts(tables, views, updates, run_time)
-        if strict:
+    status = daily.PUBLISHED
+    try:
+        with warehouse.transaction() as tables:
+            if not any(name in tables for name in release.MARTS):
+                release.build_marts(tables, views, run_time)
+            if len(release.summaries_in_step(tables)) < len(release.SUMMARIES):
+                raise RuntimeError("some marts were replaced on their own; run daily_run first")
+            sound = refresh.quarantine_unknown_patients(tables, updates, views.patients, run_time)
+            refresh.refresh_marts(tables, views, sound, run_time)
+            late_billing.refresh_claims(tables, views.billing, run_time)
             models = data_tests.models_under_test(views, release.published_marts(tables))
             if failures := data_tests.describe_failures(data_tests.run_tests(models)):
                 raise data_tests.DataTestsFailed(failures)
-    return tables.read(release.BRIDGE)
+    except data_tests.DataTestsFailed as failed:
+        status = daily.TESTS_FAILED
+        with warehouse.transaction() as tables:
+            record_alert(tables, run_time, status, str(failed))
+        if strict:
+            raise
+    if release.BRIDGE in tables:
+        return tables.read(release.BRIDGE).select(F.lit(status).alias("run_status"), "*")
+    outcome = literal_rows(spark, [(status,)], "run_status string")
+    return union_all([outcome, marts.bridge(views.resolved).limit(0)])
+
+
+def refresh_late_claims(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    late_from: date = LATE_FROM,
+    cutoffs: Sequence[date | None] = (date(2024, 12, 16), None, None),
+) -> DataFrame:
+    """Carry late claims into the published fact and queue; show each slot's billing then and now.
+
+    There is one refresh per cutoff, which sees the lines posted before it; None stands for all.
+    If no marts are stored yet, they are first built from the lines before ``late_from``.
+    """
+    views, warehouse = Views(spark, source), Warehouse(spark, output)
+    with warehouse.transaction() as first:
+        if release.FACT not in first:
+            early = views.feeds.billing.where(late_billing.is_posted_before(late_from))
+            release.build_marts(first, Views(spark, source, billing=early), run_time)
+    changed = []
+    for cutoff in cutoffs:
+        with warehouse.transaction() as tables:
+            changed.append(late_billing.refresh_claims(tables, views.billing, run_time, cutoff))
+    return late_billing.evidence_then_and_now(first, warehouse.snapshot(), changed)
 
 
 def merge_late_billing(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    loads: Sequence[Period] = LATE_BILLING_LOADS,
+    late_from: date = LATE_FROM,
+    cutoffs: Sequence[date | None] = LATE_BILLING_CUTOFFS,
 ) -> DataFrame:
-    """Fold the lines posted in each of the ``loads`` into the stored signals; show what changed.
+    """Fold late claims into the stored billing signals, and show each slot's evidence that changed.
 
-    If no signals are stored yet, they start from the undated lines and those before the loads.
-    Different loads must not overlap.
+    There is one load per cutoff, of the lines posted before it; None stands for all. If no
+    signals are stored yet, they start from the undated lines and those before ``late_from``.
     """
     billing, warehouse = Views(spark, source).billing, Warehouse(spark, output)
     with warehouse.transaction() as tables:
         if late_billing.SIGNALS not in tables:
-            is_early = in_period("posted_at", None, min(start for start, _ in loads))
-            opening = billing.where(F.col("posted_at").isNull() | is_early)
-            late_billing.store_opening(tables, opening)
+            early = billing.where(late_billing.is_posted_before(late_from))
+            late_billing.store_opening(tables, early)
     changes = []
-    for start, end in loads:
-        lines = billing.where(in_period("posted_at", start, end))
+    for cutoff in cutoffs:
         with warehouse.transaction() as tables:
-            changes.append(late_billing.fold_in(tables, f"{start}/{end}", lines))
+            changes.append(late_billing.fold_in(tables, billing, cutoff))
     return late_billing.net_changes(changes)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slotledger.operators.concurrency import side_by_side
 from slotledger.operators.frames import greatest_per_key, materialize, union_all
 from slotledger.sources.export import accepted_lines, faulty_lines, parse_lines
+from slotledger.sources.layouts import BY_SLOT, by_id_range
 from slotledger.sources.warehouse import Snapshot, Transaction
 
 # Every readable line; the last of them per slot; and the lines that could not be read.
@@ -43,15 +44,15 @@ def line_verdicts(tables: Snapshot) -> DataFrame:
 
 
 def _append_unseen(tables: Transaction, name: str, lines: DataFrame) -> None:
-    stored = tables.read(name, or_empty=lines.schema)
-    tables.append(name, lines.join(stored, "line_id", "anti"))
+    stored = tables.read(name, or_empty=lines.schema, near=lines)
+    tables.append(name, lines.join(stored, "line_id", "anti"), by_id_range("line_id"))
 
 
 def _merge_later(tables: Transaction, accepted: DataFrame) -> None:
     last = greatest_per_key(accepted, ["appointment_id"], ["line_id"])
-    held = tables.read(EXPORTED_SLOTS, or_empty=last.schema).select(
+    held = tables.read(EXPORTED_SLOTS, or_empty=last.schema, near=accepted).select(
         "appointment_id", F.col("line_id").alias("held")
     )
     is_later = F.col("held").isNull() | (F.col("line_id") > F.col("held"))
     later = last.join(held, "appointment_id", "left").where(is_later).select(last.columns)
-    tables.merge(EXPORTED_SLOTS, later, ["appointment_id"])
+    tables.merge(EXPORTED_SLOTS, later, ["appointment_id"], layout=BY_SLOT)

@@ -1,41 +1,97 @@
-"""Folding claims that post weeks after the visit into the stored billing signals."""
+"""Carrying claims that post weeks after the visit into the stored signals, fact and queue.
+
+Repeated lines count each time, so a line that was seen before cannot be told by its content.
+Instead each table is stored with its number of lines per day of posting. Where the feed now has
+more, the slots billed on that day are rolled up again from all their lines. So loads may overlap
+or repeat, and lines may arrive long after their day. The feed is taken to only ever grow.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.billing import billing_hint, money
-from slotledger.models.signals import combine_signals, roll_up_billing
+from slotledger.functions.billing import HINT_BY_SIGNAL, billing_hint, money
+from slotledger.functions.times import in_period
+from slotledger.models.queue import review_queue
+from slotledger.models.release import BILLED_DAYS, FACT, QUEUE, summaries_in_step
+from slotledger.models.signals import lines_per_day, roll_up_billing
 from slotledger.operators.frames import materialize, union_all
-from slotledger.operators.joins import join_on
-from slotledger.sources.warehouse import Transaction
+from slotledger.operators.joins import lookup
+from slotledger.sources.layouts import BY_SLOT
+from slotledger.sources.warehouse import Snapshot, Transaction
 
 SIGNALS = "billing_signals"
 
+_SIGNAL_DAYS = "billing_signal_days"
 _KEY = ["appointment_id"]
+_IN_FACT = (*HINT_BY_SIGNAL, "total_billed", "billing_line_count")
+
+
+def is_posted_before(cutoff: date | None) -> Column:
+    """Undated lines always are; None stands for no cutoff."""
+    return F.col("posted_at").isNull() | in_period("posted_at", None, cutoff)
 
 
 def store_opening(tables: Transaction, billing: DataFrame) -> None:
     """Start the stored signals from the staged lines that are known so far."""
-    tables.replace(SIGNALS, roll_up_billing(billing))
+    tables.replace(SIGNALS, roll_up_billing(billing), BY_SLOT)
+    tables.replace(_SIGNAL_DAYS, lines_per_day(billing))
+
+
+def fold_in(tables: Transaction, billing: DataFrame, cutoff: date | None) -> DataFrame:
+    """Bring the stored signals up to the staged lines posted before ``cutoff``.
+
+    Returns the ``old`` and ``new`` evidence of each slot that changed, and so none for a replay.
+    """
+    signals = _grown_signals(tables, _SIGNAL_DAYS, billing, cutoff)
+    before = tables.read(SIGNALS, near=signals)
+    return _changes(before, tables.merge(SIGNALS, signals, _KEY))
 
 
-def fold_in(tables: Transaction, load: str, billing: DataFrame) -> DataFrame:
-    """Add a load of staged lines to the stored signals, rewriting only the slots that it names.
+def refresh_claims(
+    tables: Transaction, billing: DataFrame, run_time: datetime, cutoff: date | None = None
+) -> DataFrame:
+    """Likewise for the fact and the queue's hints; returns the fact's rows that changed.
 
-    Repeated lines count each time, so a replay can't be told by its content. It is told by the
-    name of the ``load``, which is committed with the signals. Returns the ``old`` and ``new``
-    evidence of each slot that changed, and so no rows for a replay.
+    Billing decides no status, so the other marts and who is queued stay as they are.
     """
-    stored = tables.read(SIGNALS)
-    if not tables.claim(SIGNALS, load):
-        return _changes(stored.limit(0), stored.limit(0))
-    added = materialize(roll_up_billing(billing))
-    before = materialize(join_on(stored, added.select(_KEY), _KEY, "semi", null_safe=True))
-    return _changes(before, tables.merge(SIGNALS, combine_signals(before.unionByName(added)), _KEY))
+    signals = _grown_signals(tables, BILLED_DAYS, billing, cutoff)
+    evidence = signals.withColumn("total_billed", money("total_billed")).select(
+        *_KEY, F.struct(*_IN_FACT).alias("new")
+    )
+    changed = (
+        tables.read(FACT, near=signals)
+        .join(evidence, _KEY)
+        .where(F.col("new.billing_line_count") > F.col("billing_line_count"))
+        .withColumns({name: F.col(f"new.{name}") for name in _IN_FACT})
+    )
+    changed = tables.merge(FACT, changed, _KEY)
+    if QUEUE in summaries_in_step(tables):
+        tables.merge(QUEUE, review_queue(changed, run_time), _KEY)
+    return changed
+
+
+def evidence_then_and_now(then: Snapshot, now: Snapshot, changed: Sequence[DataFrame]) -> DataFrame:
+    """Each slot's billing in two commits, and the last of the refreshes between that changed it."""
+
+    def evidence(tables: Snapshot) -> DataFrame:
+        hints = tables.read(QUEUE).select(*_KEY, "billing_hint")
+        return tables.read(FACT).select(*_KEY, "final_status", *_IN_FACT).join(hints, _KEY, "left")
+
+    old = [F.col(name).alias(f"old_{name}") for name in (*_IN_FACT[-2:], "billing_hint")]
+    refreshes = union_all(
+        rows.select(*_KEY, F.lit(number).alias("refresh")) for number, rows in enumerate(changed, 1)
+    )
+    return (
+        evidence(now)
+        .join(evidence(then).select(*_KEY, *old), _KEY, "left")
+        .join(refreshes.groupBy(_KEY).agg(F.max("refresh").alias("last_refresh")), _KEY, "left")
+        .fillna({"last_refresh": 0})
+    )
 
 
 def net_changes(loads: Iterable[DataFrame]) -> DataFrame:
@@ -52,6 +108,30 @@ def net_changes(loads: Iterable[DataFrame]) -> DataFrame:
     )
 
 
+def _grown_signals(
+    tables: Transaction, ledger: str, billing: DataFrame, cutoff: date | None
+) -> DataFrame:
+    """The signals of the slots billed on a day that has outgrown the ``ledger``, which is updated.
+
+    An earlier ``cutoff`` than before takes nothing back.
+    """
+    known = tables.read(ledger)
+    last_known = F.lit(known.agg(F.max("posted_on")).first()[0])
+    lines = billing.withColumn("posted_on", F.to_date("posted_at")).where(
+        is_posted_before(cutoff) | (F.col("posted_on") <= last_known)
+    )
+    grown = tables.merge(ledger, lines_per_day(lines).subtract(known), ["posted_on"])
+    if grown.isEmpty():
+        return roll_up_billing(lines.limit(0))
+
+    def lines_of(keys: DataFrame) -> DataFrame:
+        spread_by = ["billing_id", "posted_at"]
+        return lookup(lines, keys, keys.columns, "semi", spread_by=spread_by, null_safe=True)
+
+    touched = materialize(lines_of(grown.select("posted_on")).select(_KEY).distinct())
+    return materialize(roll_up_billing(lines_of(touched)))
+
+
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     evidence = F.struct(
         F.zeroifnull("billing_line_count").alias("line_count"),
@@ -63,4 +143,5 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .select(*_KEY, evidence.alias("new"))
         .join(before, _KEY, "left")
         .select(*_KEY, evidence.alias("old"), "new")
+        .where(F.col("old") != F.col("new"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from slotledger.functions.statuses import is_flagged, is_true
 from slotledger.models import marts
 from slotledger.models.chains import judge_moves, with_final_status, with_verdicts
-from slotledger.models.facts import as_appointments, with_context
+from slotledger.models.facts import as_appointments, takes_decisions, with_context
 from slotledger.models.marts import MONTHLY_KEY
 from slotledger.models.queue import review_queue
 from slotledger.models.release import (
@@ -36,8 +36,13 @@ from slotledger.operators.concurrency import side_by_side
 from slotledger.operators.frames import add_up, materialize, union_all
 from slotledger.operators.joins import join_on, lookup
 from slotledger.plans.slot_updates import apply_changes, merge_updates, surviving
+from slotledger.quality.alerts import record_alert
+from slotledger.review.audit import TRAIL
+from slotledger.review.decisions import with_entries
 from slotledger.sources.warehouse import Transaction
 
+QUARANTINED_UPDATES = "quarantined_updates"
+
 # The columns of the fact whose changes move a published figure.
 _REPORTED = ("final_status", "is_true_no_show", "is_intended_visit", "appointment_month")
 
@@ -62,9 +67,8 @@ _ANNOUNCED = {
 
 
 class Refreshed(NamedTuple):
-    """The changes that took effect, and the fact's affected rows before and after them."""
+    """The fact's affected rows before and after a refresh."""
 
-    changes: DataFrame
     before: DataFrame
     after: DataFrame
 
@@ -89,7 +93,35 @@ def refresh_marts(
     if due and not changes.isEmpty():
         before = materialize(before)
         side_by_side(tables.spark, [partial(adjust, tables, before, after) for adjust in due])
-    return Refreshed(changes, before, after)
+    return Refreshed(before, after)
+
+
+def quarantine_unknown_patients(
+    tables: Transaction, updates: DataFrame, patients: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Set aside the updates that name no known patient, with an alert, and return the others.
+
+    One such slot would fail the data tests and so hold up all changes. Updates from the
+    quarantine are returned too once their patient has been registered.
+    """
+    held = tables.read(QUARANTINED_UPDATES, or_empty=updates.schema)
+    known = patients.select("patient_id", F.lit(True).alias("is_known"))
+    offered = updates.unionByName(held).dropDuplicates(["update_id"])
+    judged = materialize(
+        lookup(offered, known, ["patient_id"], spread_by=["update_id"], keys_from=updates)
+        .join(held.select("update_id", F.lit(True).alias("was_held")), "update_id", "left")
+        .withColumn("is_sound", is_true(F.col("is_known") | F.col("is_deleted")))
+    )
+    is_sound, was_held = F.col("is_sound"), is_true(F.col("was_held"))
+    refused, released = judged.agg(
+        F.count_if(~is_sound & ~was_held), F.count_if(is_sound & was_held)
+    ).first()
+    if refused or released:
+        tables.replace(QUARANTINED_UPDATES, judged.where(~is_sound).select(updates.columns))
+    if refused:
+        message = f"set aside {refused} updates that name no known patient"
+        record_alert(tables, run_time, QUARANTINED_UPDATES, message)
+    return judged.where(is_sound).select(updates.columns)
 
 
 def partners(appointments: DataFrame, changes: DataFrame) -> DataFrame:
@@ -115,13 +147,13 @@ def affected_statuses(appointments: DataFrame, changes: DataFrame) -> tuple[Data
     )
 
 
-def report_fact_changes(refreshed: Refreshed) -> DataFrame:
+def report_fact_changes(refreshed: Refreshed, updates: DataFrame) -> DataFrame:
     """The slots that came, went or changed in a way that moves a published figure."""
     old, new = (
         rows.select("appointment_id", F.struct(*_REPORTED).alias(side))
         for side, rows in (("old", refreshed.before), ("new", refreshed.after))
     )
-    updated = refreshed.changes.select("appointment_id", F.lit(True).alias("was_updated"))
+    updated = updates.select("appointment_id").distinct().withColumn("was_updated", F.lit(True))
     return (
         old.join(new, "appointment_id", "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
@@ -186,6 +218,8 @@ def _refresh_fact(
     moves = judge_moves(slots, among=classify_slots(apply_changes(stored, changes)))
     signals = views.signals.join(affected, "appointment_id", "semi")
     statuses = with_signals(with_verdicts(slots, moves), signals)
+    if takes_decisions(fact):
+        statuses = with_entries(statuses, tables.read(TRAIL))
     rebuilt = with_context(statuses, views.patients, views.doctors, keys_from=slots)
     deleted = changes.where("is_deleted").select("appointment_id", "is_deleted")
     after = tables.merge(

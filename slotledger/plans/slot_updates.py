@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from slotledger.functions.statuses import is_true
 from slotledger.operators.frames import greatest_per_key
 from slotledger.sources import schemas
+from slotledger.sources.layouts import BY_SLOT
 from slotledger.sources.warehouse import Snapshot, Transaction
 
 SLOTS = "slots"
@@ -43,7 +44,8 @@ def apply_changes(appointments: DataFrame, changes: DataFrame) -> DataFrame:
 def store_snapshot(tables: Transaction, appointments: DataFrame) -> None:
     """Start the stored slot table. Its rows have no version yet, so any update beats them."""
     unversioned = {name: F.lit(None).cast(schemas.UPDATES[name].dataType) for name in VERSION}
-    tables.replace(SLOTS, appointments.withColumns({**unversioned, "is_deleted": F.lit(False)}))
+    slots = appointments.withColumns({**unversioned, "is_deleted": F.lit(False)})
+    tables.replace(SLOTS, slots, BY_SLOT)
 
 
 def merge_updates(tables: Transaction, updates: DataFrame, table: str = SLOTS) -> DataFrame:
@@ -54,13 +56,13 @@ def merge_updates(tables: Transaction, updates: DataFrame, table: str = SLOTS) -
     """
     changes = latest_changes(updates)
     held = (
-        tables.read(table, or_empty=changes.schema)
+        tables.read(table, or_empty=changes.schema, near=updates)
         .where(F.col("update_id").isNotNull())
         .select("appointment_id", F.struct(*VERSION).alias("held"))
     )
     is_newer = F.col("held").isNull() | (F.struct(*VERSION) > F.col("held"))
     newer = changes.join(held, "appointment_id", "left").where(is_newer).drop("held")
-    return tables.merge(table, newer, ["appointment_id"])
+    return tables.merge(table, newer, ["appointment_id"], layout=BY_SLOT)
 
 
 def current_slots(tables: Snapshot) -> DataFrame:

@@ -1,2 +1,5 @@
--- uses: merge_slot_updates, reconciliation_bridge over merge_slot_updates as next_bridge
-SELECT * FROM next_bridge
+-- uses: soundly_updated_slots, data_test_suite over soundly_updated_slots as next_tests
+-- uses: reconciliation_bridge over soundly_updated_slots as next_bridge
+SELECT *
+FROM (SELECT if(max(failures) > 0, 'tests_failed', 'published') AS run_status FROM next_tests)
+LEFT JOIN next_bridge ON run_status = 'published'

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import FINAL_STATUSES
+from slotledger.models.facts import takes_decisions
 from slotledger.models.marts import bridge, patient_engagement
 from slotledger.models.release import BRIDGE, ENGAGEMENT, FACT, QUEUE
 from slotledger.models.views import Views
@@ -127,12 +128,14 @@ def _is_linked_miss() -> Column:
     return F.col("is_true_no_show") & F.col("rescheduled_to_id").isNotNull()
 
 
-# If one of these fails, the classification itself has broken and the rate is wrong.
-BUSINESS_RULES = (
+_LINK_RULES = (
     row_test(FACT, "", "origins_not_in_denominator", _is_intended_origin, "appointment_id"),
     row_test(FACT, "", "true_no_show_has_no_link", _is_linked_miss, "appointment_id"),
-    DataTest(QUEUE, "", "flagged_count_ties_out", _queue_differs_from_bridge),
 )
+_TIE_OUT = DataTest(QUEUE, "", "flagged_count_ties_out", _queue_differs_from_bridge)
+
+# If one of these fails, the classification itself has broken and the rate is wrong.
+BUSINESS_RULES = (*_LINK_RULES, _TIE_OUT)
 
 BLOCKING_TESTS = (
     unique(PATIENTS, "patient_id"),
@@ -167,11 +170,33 @@ def trial_marts(views: Views, run_time: datetime) -> Models:
     }
 
 
+def applicable(tests: Sequence[DataTest], models: Models) -> list[DataTest]:
+    """The ``tests`` as they hold for these models.
+
+    Without a bridge there is nothing to tie the queue out with. And a person may rule that a slot
+    with a link was kept or missed after all, so the rules on links pass over decided slots.
+    """
+
+    def adapted(test: DataTest) -> DataTest:
+        if test in _LINK_RULES and takes_decisions(models[FACT]):
+            return row_test(
+                FACT,
+                test.column_name,
+                test.test,
+                lambda: test.row_rule() & F.col("confirmed_at").isNull(),
+                "appointment_id",
+            )
+        return test
+
+    return [adapted(test) for test in tests if test != _TIE_OUT or BRIDGE in models]
+
+
 def run_tests(models: Models, tests: Sequence[DataTest] = BLOCKING_TESTS) -> DataFrame:
     """One row per test with rows_checked, failures and status, all from a single query.
 
     One scan of each model counts its rows and runs all its row tests.
     """
+    tests = applicable(tests, models)
     scans = [
         models[model].agg(
             one_row_each(
@@ -213,5 +238,5 @@ def list_violations(models: Models, rules: Sequence[DataTest] = BUSINESS_RULES)
         rule.violations(models).select(
             F.lit(rule.test).alias("rule"), F.col("key").alias("appointment_id"), "discrepancy"
         )
-        for rule in rules
+        for rule in applicable(rules, models)
     )

@@ -58,6 +58,26 @@ def with_decisions(slots: DataFrame, decisions: DataFrame) -> DataFrame:
     return slots.where(~is_flagged()).unionByName(flagged.drop("decision"))
 
 
+def with_entries(slots: DataFrame, entries: DataFrame) -> DataFrame:
+    """Likewise for final ``entries``, as in the trail, adding who decided and when.
+
+    It is one join on the slot's id, so it suits ``slots`` that are partitioned by that already.
+    """
+    decision = F.when(is_flagged(), F.col("decision"))
+    status = decision["confirmed_status"]
+    decided = {"final_status": status, **rate_flags(status)}
+    return (
+        slots.join(_winning_entries(entries), "appointment_id", "left")
+        .withColumns(
+            {
+                **{name: F.coalesce(value, name) for name, value in decided.items()},
+                **{name: decision[name] for name in ("confirmed_by", "confirmed_at")},
+            }
+        )
+        .drop("decision")
+    )
+
+
 def store_unconfirmed(tables: Transaction, slots: DataFrame) -> None:
     """Start the confirmed fact afresh from slots with a final status, no decision applied."""
     statuses = slots.select(
@@ -80,7 +100,6 @@ def merge_decisions(tables: Transaction, entries: DataFrame) -> None:
     A slot takes it only if it beats the decision that the slot has, so late or repeated entries
     change nothing.
     """
-    winners = entries.where(is_usable()).groupBy("appointment_id").agg(winning_decision())
     held = F.struct("confirmed_at", "confirmed_by", F.col("final_status").alias("confirmed_status"))
     status = F.col("decision.confirmed_status")
     decided = {
@@ -93,7 +112,7 @@ def merge_decisions(tables: Transaction, entries: DataFrame) -> None:
         name: F.when(F.col("decision") > held, value).otherwise(F.col(name))
         for name, value in decided.items()
     }
-    doubted = tables.read(_DOUBTED).join(winners, "appointment_id", "left")
+    doubted = tables.read(_DOUBTED).join(_winning_entries(entries), "appointment_id", "left")
     tables.replace(_DOUBTED, doubted.withColumns(merged).drop("decision"))
     tables.unite(CONFIRMED_FACT, [_CLEAR, _DOUBTED])
 
@@ -101,3 +120,7 @@ def merge_decisions(tables: Transaction, entries: DataFrame) -> None:
 def still_flagged(tables: Snapshot) -> DataFrame:
     """The rows of the confirmed fact that no decision has settled."""
     return tables.read(_DOUBTED).where(is_flagged())
+
+
+def _winning_entries(entries: DataFrame) -> DataFrame:
+    return entries.where(is_usable()).groupBy("appointment_id").agg(winning_decision())

@@ -5,11 +5,13 @@ There is no quoting or trimming, and an empty field is null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from slotledger.operators.frames import materialize
 from slotledger.sources import schemas
+from slotledger.sources.files import Location
 
 SKIPPED = "skipped"
 ACCEPTED = "accepted"
@@ -24,6 +26,34 @@ _FORMATS = {
 }
 
 
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line under ``folder``: its ``file_name`` from there, ``line_text`` and ``line_id``.
+
+    The id is the line's number in its file, from 1. A large file is read in splits by many tasks,
+    and each split is then told how many lines the ones before it had.
+    """
+    # The path is a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    inside = F.regexp_replace(path, "^[^:]+:(//[^/]*)?", "")
+    lines = materialize(
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            F.substr(inside, F.lit(len(Location(spark, folder).absolute()) + 2)).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    offsets = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+        .select("file_name", "split", (through - F.col("last_row")).alias("offset"))
+    )
+    return lines.join(offsets, ["file_name", "split"]).select(
+        (F.col("row") + F.col("offset")).alias("line_id"), "file_name", "line_text"
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give every line a ``verdict``: skipped, accepted or its first fault. No line can fail this.
 

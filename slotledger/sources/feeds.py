@@ -84,3 +84,7 @@ class Feeds:
     @property
     def export(self) -> DataFrame:
         return self.read("appointment_export")
+
+    @property
+    def sessions(self) -> DataFrame:
+        return self.read("provider_sessions")

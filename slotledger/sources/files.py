@@ -26,6 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def absolute(self) -> str:
+        """The path from the root of its file system."""
+        return self._fs.makeQualified(self._path).toUri().getPath().rstrip("/")
+
     def size(self) -> int:
         """The bytes in the file, or in all files under the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -36,6 +40,10 @@ class Location:
         changed = self._fs.getFileStatus(self._path).getModificationTime()
         return f"{summary.getLength()}:{summary.getFileCount()}:{changed}"
 
+    def subfolders(self) -> list[str]:
+        entries = self._fs.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -89,7 +97,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the block's scratch paths at its end, for an application that never ends."""
+    """Remove the block's scratch paths at its end instead of the application's."""
     scratch = _ScratchFolder(spark, "batch")
     token = _short_lived_folder.set(scratch.path)
     try:

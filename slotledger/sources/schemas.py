@@ -87,6 +87,15 @@ UPDATES = StructType(
 
 EXPORT = _schema(line_id=ID, file_name=TEXT, line_text=TEXT)
 
+SESSIONS = _schema(
+    session_id=ID,
+    doctor_id=ID,
+    location=TEXT,
+    starts_at=TIME,
+    ends_at=TIME,
+    chairs=IntegerType(),
+)
+
 BY_TABLE = {
     "raw_patients": PATIENTS,
     "raw_doctors": DOCTORS,
@@ -95,4 +104,5 @@ BY_TABLE = {
     "review_decisions": DECISIONS,
     "appointment_updates": UPDATES,
     "appointment_export": EXPORT,
+    "provider_sessions": SESSIONS,
 }

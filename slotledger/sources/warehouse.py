@@ -3,6 +3,9 @@
 A job writes new folders and then adds a commit, so readers see all of its changes or none, and
 a job that dies leaves the earlier tables as they were. Nothing is overwritten or deleted, which
 makes every earlier commit a backup. One job at a time should write to a warehouse.
+
+Tables that grow are partitioned. A merge writes anew the partitions that its rows fall in and
+swaps their folders in the commit, so reading a table is always a plain scan.
 """
 
 from __future__ import annotations
@@ -11,19 +14,18 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotledger.operators.frames import literal_rows, union_all
+from slotledger.operators.frames import literal_rows, materialize
 from slotledger.operators.joins import join_on
 from slotledger.sources.files import Location, scratch_path
+from slotledger.sources.layouts import PARTITION, Layout
 
-# A merge writes only its own rows; after this many merges the table is rewritten in one piece.
-MAX_PATCHES = 16
-
+_WRITE = "write_id"
 _REMOVED = "_is_removed"
 
 
@@ -34,16 +36,25 @@ class WriteConflict(RuntimeError):
 @dataclass(frozen=True)
 class _Table:
     schema: dict
-    folders: list[str] = field(default_factory=list)
-    partition_by: str | None = None
-    key: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    folders: list[str]
+    layout: Layout | None = None
+
+    @classmethod
+    def from_commit(cls, schema: dict, folders: list[str], layout: dict | None) -> _Table:
+        return cls(schema, folders, layout and Layout(**layout))
+
+    def folders_near(self, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that ``rows`` fall in."""
+        if not (self.layout and self.folders):
+            return self.folders
+        wanted = self.layout.partitions_of(rows)
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
 
 
 class Snapshot:
     """The tables as of one commit.
 
-    ``marks`` are small facts that were committed with them, such as the loads already applied.
+    ``marks`` are small facts that were committed with them, such as a stream's last batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int, content: dict):
@@ -51,7 +62,9 @@ class Snapshot:
         self.root = root
         self.version = version
         self.marks: dict = content.get("marks", {})
-        self._tables = {name: _Table(**table) for name, table in content.get("tables", {}).items()}
+        self._tables = {
+            name: _Table.from_commit(**table) for name, table in content.get("tables", {}).items()
+        }
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -60,86 +73,85 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str, or_empty: StructType | None = None) -> DataFrame:
-        """The table; one that was never written is an error unless ``or_empty`` is its schema."""
+    def read(
+        self, name: str, or_empty: StructType | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The table; one that was never written is an error unless ``or_empty`` is its schema.
+
+        With ``near``, only the partitions are read that those rows fall in.
+        """
         if name not in self and or_empty is not None:
             return literal_rows(self.spark, [], or_empty)
         if name not in self:
             raise KeyError(f"no table {name} in {self.root}")
         table = self._tables[name]
+        return self._scan(table, table.folders if near is None else table.folders_near(near))
+
+    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        rows = self._scan(schema, table.folders)
-        if not table.patches:
-            return rows
-        patch_schema = StructType(list(schema)).add(_REMOVED, "boolean")
-        patches = union_all(
-            self._scan(patch_schema, [folder]).withColumn("_patch", F.lit(position))
-            for position, folder in enumerate(table.patches)
-        )
-        untouched = join_on(rows, patches.select(table.key), table.key, "anti", null_safe=True)
-        if len(table.patches) > 1:
-            # A key has at most one row per patch, so these windows are tiny.
-            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_patch")))
-            patches = patches.withColumn("_age", age).where(F.col("_age") == 1)
-        return untouched.unionByName(patches.where(~F.col(_REMOVED)).select(schema.names))
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)
         paths = [f"{self.root}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+        if not table.layout:
+            return self.spark.read.schema(schema).parquet(*paths)
+        in_paths = StructType(list(schema)).add(_WRITE, "string").add(PARTITION, "string")
+        reader = self.spark.read.option("basePath", f"{self.root}/{folders[0].partition('/')[0]}")
+        return reader.schema(in_paths).parquet(*paths).select(schema.names)
 
 
 class Transaction(Snapshot):
     """Changes that become visible together. Reads see the changes made so far.
 
     A name such as ``staged/fct_appointments`` is a table of its own that keeps its files in the
-    folder of ``fct_appointments``, whose place it can later take.
+    folder of ``fct_appointments``, whose place it can later take. A table keeps the ``layout``
+    that it was first written with until it is replaced.
     """
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Write the table anew; rows to be partitioned should come clustered by that column."""
-        folder = self._write(name, rows, partition_by)
-        self._tables[name] = _Table(_stored_schema(rows), [folder], partition_by)
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Write the table anew."""
+        self._tables[name] = _Table(_stored_schema(rows), self._write(name, rows, layout), layout)
 
-    def append(self, name: str, rows: DataFrame) -> int:
+    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> int:
         """Add rows beside the stored ones, which stay untouched; returns how many."""
-        table = self._tables.get(name) or _Table(_stored_schema(rows))
-        if table.partition_by or table.patches:
-            raise ValueError(f"{name} is partitioned or merged into, so it takes no appends")
+        table = self._tables.setdefault(name, _Table(_stored_schema(rows), [], layout))
         schema = StructType.fromJson(table.schema)
-        folder = self._write(name, rows.select(schema.names).to(schema))
-        added = self._scan(schema, [folder]).count()
-        self._tables[name] = replace(table, folders=[*table.folders, folder]) if added else table
+        folders = self._write(name, rows.select(schema.names).to(schema), table.layout)
+        if added := self._scan(table, folders).count():
+            self._tables[name] = replace(table, folders=[*table.folders, *folders])
         return added
 
     def merge(
-        self, name: str, rows: DataFrame, key: Sequence[str], remove_if: Column | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        remove_if: Column | None = None,
+        layout: Layout | None = None,
     ) -> DataFrame:
         """Replace, add or remove the rows with these keys; returns those not removed, as written.
 
-        ``rows`` holds each key at most once; null keys match each other.
+        ``rows`` holds each key at most once; null keys match each other. A key must always fall
+        in the same partition. A table without a layout, which should be small, is one partition.
         """
-        table = self._tables.get(name) or _Table(_stored_schema(rows))
+        table = self._tables.setdefault(name, _Table(_stored_schema(rows), [], layout))
         schema = StructType.fromJson(table.schema)
-        patch_schema = StructType(list(schema)).add(_REMOVED, "boolean")
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        patch = rows.select(*schema.names, removed.alias(_REMOVED)).to(patch_schema)
-        folder = self._write(name, patch)
-        written = self._scan(patch_schema, [folder])
-        if not written.isEmpty():
-            table = replace(table, key=list(key), patches=[*table.patches, folder])
-        self._tables[name] = table
-        if len(table.patches) > MAX_PATCHES:
-            self.compact(name)
-        return written.where(~F.col(_REMOVED)).drop(_REMOVED)
+        changes = rows.select(*schema.names, removed.alias(_REMOVED))
+        changes = materialize(changes.to(StructType(list(schema)).add(_REMOVED, "boolean")))
+        written = changes.where(~F.col(_REMOVED)).drop(_REMOVED)
+        if not changes.isEmpty():
+            touched = table.folders_near(changes)
+            stored = self._scan(table, touched)
+            kept = join_on(stored, changes.select(*key), key, "anti", null_safe=True)
+            rewritten = self._write(name, kept.unionByName(written), table.layout)
+            untouched = sorted(set(table.folders) - set(touched))
+            self._tables[name] = replace(table, folders=[*untouched, *rewritten])
+        return written
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by many merges or appends in one piece."""
-        partition_by = self._tables[name].partition_by
-        rows = self.read(name).hint("rebalance", *filter(None, [partition_by]))
-        self.replace(name, rows, partition_by)
+        """Rewrite a table that has grown by many small appends in few files."""
+        rows, layout = self.read(name), self._tables[name].layout
+        self.replace(name, rows if layout else rows.hint("rebalance"), layout)
 
     def link(self, name: str, source: str) -> bool:
         """Make ``name`` what ``source`` is now, present or absent, without copying a file.
@@ -164,18 +176,15 @@ class Transaction(Snapshot):
         """Leave a table, if there is one, out of this commit; earlier commits still have it."""
         self._tables.pop(name, None)
 
-    def claim(self, name: str, load: str) -> bool:
-        """Note that ``load`` is being applied to a table; false if it was applied before."""
-        applied = self.marks.setdefault(f"{name}.loads", [])
-        if load in applied:
-            return False
-        applied.append(load)
-        return True
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{name.rpartition('/')[2]}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
-        return folder
+    def _write(self, name: str, rows: DataFrame, layout: Layout | None) -> list[str]:
+        write = f"{_WRITE}={self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name.rpartition('/')[2]}/{write}"
+        target = Location(self.spark, f"{self.root}/{folder}")
+        if not layout:
+            rows.write.parquet(target.path)
+            return [folder]
+        layout.cluster(rows).write.parquet(target.path, partitionBy=layout.columns)
+        return [f"{folder}/{partition}" for partition in target.subfolders()]
 
     def _content(self) -> str:
         tables = {name: asdict(table) for name, table in self._tables.items()}
@@ -212,10 +221,10 @@ class Warehouse:
         except FileExistsError as error:
             raise WriteConflict(f"{self.root} changed after commit {version}") from error
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace one table and return it as stored."""
         with self.transaction() as changes:
-            changes.replace(name, rows, partition_by)
+            changes.replace(name, rows, layout)
         return changes.read(name)
 
     def superseded_folders(self, keep_commits: int) -> list[str]:
@@ -230,7 +239,7 @@ class Warehouse:
             folder: version
             for version in range(1, latest + 1)
             for table in self._content(version)["tables"].values()
-            for folder in table["folders"] + table["patches"]
+            for folder in table["folders"]
         }
         unused = (folder for folder, used in last_use.items() if used <= latest - keep_commits)
         return [f"{self.root}/{folder}" for folder in sorted(unused)]
@@ -255,4 +264,4 @@ class Warehouse:
 
 
 def _stored_schema(rows: DataFrame) -> dict:
-    return rows.schema.toNullable().jsonValue()
+    return rows.drop(PARTITION).schema.toNullable().jsonValue()

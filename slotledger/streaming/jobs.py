@@ -49,7 +49,7 @@ def stream_audit_trail(
 ) -> DataFrame:
     """The audit trail, extended by each final decision on a queued slot as soon as it arrives."""
     queue = materialize(Views(spark, source).flagged.select(*SLOT_COLUMNS))
-    trail = _replay(spark, source, ledgers.audit_stream(queue, run_time), "received_at")
+    trail = _replay(spark, source, ledgers.audit_stream(run_time, queue), "received_at")
     return trail.select(*ENTRY_KEY, "billing_hint", "billing_signal_used")
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import is_true
+from slotledger.models.release import QUEUE
 from slotledger.operators.concurrency import side_by_side
-from slotledger.operators.frames import materialize
+from slotledger.operators.frames import materialize, union_all
 from slotledger.operators.joins import lookup
 from slotledger.plans.landing import store_parsed
 from slotledger.review.audit import TRAIL, append_entries, trail_entries
@@ -22,12 +23,18 @@ SET_ASIDE = "decisions_set_aside"
 FILE_LEDGER = "export_ledger"
 
 
-def audit_stream(queue: DataFrame, run_time: datetime) -> Stream:
-    """Appends arriving decisions on the slots of ``queue`` to the trail that batch runs share."""
+def audit_stream(run_time: datetime, fixed_queue: DataFrame | None = None) -> Stream:
+    """Appends arriving decisions on queued slots to the trail that batch runs share.
+
+    Without a ``fixed_queue``, each batch goes by the queue that is published then. It also takes
+    in the entries that were set aside because their slots had not been queued yet.
+    """
 
     def store(tables: Transaction, decisions: DataFrame) -> None:
+        queue = tables.read(QUEUE) if fixed_queue is None else fixed_queue
+        offered = union_all([decisions, tables.read(SET_ASIDE, or_empty=decisions.schema)])
         writes = [
-            partial(append_entries, tables, trail_entries(queue, decisions, run_time)),
+            partial(append_entries, tables, trail_entries(queue, offered, run_time)),
             partial(tables.append, SET_ASIDE, not_for_the_trail(queue, decisions)),
         ]
         side_by_side(tables.spark, writes)

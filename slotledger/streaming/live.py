@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from slotledger.models.release import QUEUE
 from slotledger.review.audit import TRAIL
-from slotledger.sources.warehouse import Warehouse
 from slotledger.streaming import ledgers, matching, rollups
 from slotledger.streaming.runner import Stream
 
@@ -23,13 +21,10 @@ _SELF_CONTAINED = {
 }
 
 
-def stream_for(table: str, warehouse: Warehouse, run_time: datetime) -> Stream:
-    """The stream that keeps ``table``.
-
-    That of the audit trail goes by the queue that the run at ``run_time`` has published.
-    """
+def stream_for(table: str, run_time: datetime) -> Stream:
+    """The stream that keeps ``table``; that of the audit trail stamps it with ``run_time``."""
     if table == TRAIL:
-        return ledgers.audit_stream(warehouse.read(QUEUE), run_time)
+        return ledgers.audit_stream(run_time)
     if table not in _SELF_CONTAINED:
         raise ValueError(f"no stream keeps {table}; there are {[*_SELF_CONTAINED, TRAIL]}")
     return _SELF_CONTAINED[table]

@@ -2,8 +2,8 @@
 
 A partner may come years later, so a stream-to-stream join would hold every slot in its state for
 good, a hot key's all in one partition. These keep a narrow Parquet table of the slots seen
-instead, and join each batch to it with a lookup that spreads hot keys. A live feed comes roughly
-in order, so the batch's range of ids or times rules out nearly all of that table's files.
+instead, and join each batch to it with a lookup that spreads hot keys. That table is partitioned
+by what is matched on, and a batch reads only the partitions that it names.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from slotledger.functions.statuses import is_true
 from slotledger.functions.times import whole_seconds_between
 from slotledger.models.staging import stage_appointments
 from slotledger.operators.frames import materialize, union_all
-from slotledger.operators.joins import lookup, within_range_of
+from slotledger.operators.joins import lookup
 from slotledger.quality.double_submits import BOOKING_KEY, comparable, find_copies
+from slotledger.sources.layouts import BY_SLOT, by_id_range, by_month
 from slotledger.sources.warehouse import Transaction
 from slotledger.streaming.runner import Stream
 
@@ -26,6 +27,7 @@ FLAGGED_COPIES = "flagged_copies"
 _SEEN_TARGETS = "seen_link_targets"
 _SEEN_BOOKINGS = "seen_bookings"
 _WAITING = "waiting"
+_BY_TARGET = by_id_range("target_appointment_id")
 
 _BOOKING_COLUMNS = ("appointment_id", "booked_at", *BOOKING_KEY)
 _TARGET_COLUMNS = ("patient_id", "rescheduled_from_id", "scheduled_for")
@@ -38,18 +40,17 @@ def validate_links(tables: Transaction, appointments: DataFrame) -> None:
         F.col("appointment_id").alias("target_appointment_id"),
         F.struct(*_TARGET_COLUMNS).alias("target"),
     )
-    tables.append(_SEEN_TARGETS, arrived)
+    tables.append(_SEEN_TARGETS, arrived, _BY_TARGET)
     moves = (
         stage_appointments(appointments)
         .where("is_confirmed_reschedule_origin")
         .withColumnRenamed("rescheduled_to_id", "target_appointment_id")
     )
-    seen = within_range_of(tables.read(_SEEN_TARGETS), moves, "target_appointment_id")
-    states = _judged(moves, seen, "left")
+    states = _judged(moves, tables.read(_SEEN_TARGETS, near=moves), "left")
     if CHAIN_STATES in tables:
-        waiting = tables.read(CHAIN_STATES).where(F.col("chain_state") == _WAITING)
+        waiting = tables.read(CHAIN_STATES, near=arrived).where(F.col("chain_state") == _WAITING)
         states = states.unionByName(_judged(waiting, arrived, "inner"))
-    tables.merge(CHAIN_STATES, states, ["appointment_id"])
+    tables.merge(CHAIN_STATES, states, ["appointment_id"], layout=_BY_TARGET)
 
 
 def flag_copies(tables: Transaction, appointments: DataFrame) -> None:
@@ -60,9 +61,8 @@ def flag_copies(tables: Transaction, appointments: DataFrame) -> None:
     arrived = comparable(appointments).select(
         *_BOOKING_COLUMNS, F.xxhash64(*BOOKING_KEY).alias("fingerprint")
     )
-    stored = tables.read(_SEEN_BOOKINGS, or_empty=arrived.schema)
-    tables.append(_SEEN_BOOKINGS, arrived)
-    earlier = within_range_of(stored, arrived, "scheduled_for")
+    earlier = tables.read(_SEEN_BOOKINGS, or_empty=arrived.schema, near=arrived)
+    tables.append(_SEEN_BOOKINGS, arrived, by_month("scheduled_for"))
     bookings = union_all([earlier, arrived.withColumn("is_new", F.lit(True))])
     # Only the fingerprints are shuffled. The few slots that share one are then compared in full.
     grown = (
@@ -76,7 +76,7 @@ def flag_copies(tables: Transaction, appointments: DataFrame) -> None:
         F.col("kept_appointment_id").alias("original_appointment_id"),
         whole_seconds_between(F.col("kept_booked_at"), F.col("booked_at")).alias("seconds_after"),
     )
-    tables.merge(FLAGGED_COPIES, copies, ["appointment_id"])
+    tables.merge(FLAGGED_COPIES, copies, ["appointment_id"], layout=BY_SLOT)
 
 
 def _judged(moves: DataFrame, targets: DataFrame, how: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams that aggregate in Spark's state store and merge each batch's changed rows into a table.
 
-A batch costs as much as it holds: it neither reads nor rewrites the rest of the table.
+A batch rewrites the partitions that its rows fall in, and does not read the others.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from slotledger.functions.statuses import is_keyed_no_show
 from slotledger.models.signals import ATTENDANCE_FLAGS
 from slotledger.models.staging import classify_slots, stage_appointments, stage_billing
 from slotledger.plans.slot_updates import VERSION, as_changes
+from slotledger.sources.layouts import BY_SLOT, Layout
+from slotledger.sources.warehouse import Transaction
 from slotledger.streaming.runner import Stream
 
 
@@ -65,8 +67,13 @@ def newest_version_by_slot(updates: DataFrame) -> DataFrame:
     )
 
 
-def _merged_into(table: str, key: Sequence[str], **settings) -> Stream:
-    return Stream(table, store=lambda tables, rows: tables.merge(table, rows, key), **settings)
+def _merged_into(
+    table: str, key: Sequence[str], layout: Layout | None = None, **settings
+) -> Stream:
+    def store(tables: Transaction, rows: DataFrame) -> None:
+        tables.merge(table, rows, key, layout=layout)
+
+    return Stream(table, store=store, **settings)
 
 
 _STATUS_COLUMNS = ("scheduled_for", "status", "cancel_reason", "rescheduled_to_id")
@@ -80,11 +87,12 @@ DAILY_COUNTS = _merged_into(
     has_small_state=True,
 )
 BILLING_HINTS = _merged_into(
-    "billing_hints", key=["appointment_id"], feed="raw_billing", transform=hint_by_slot
+    "billing_hints", ["appointment_id"], BY_SLOT, feed="raw_billing", transform=hint_by_slot
 )
 SLOT_STATES = _merged_into(
     "slot_states",
     key=["appointment_id"],
+    layout=BY_SLOT,
     feed="appointment_updates",
     transform=newest_version_by_slot,
     columns=(*VERSION, "is_deleted", "appointment_id", "patient_id", *_STATUS_COLUMNS),

@@ -82,6 +82,16 @@ def update(update_id: int, changed: dict, **values) -> dict:
     return {"update_id": update_id, **usual, **changed, **values}
 
 
+def session(session_id: int, starts: str, ends: str, chairs: int | None, **values) -> dict:
+    hours = {"starts_at": at(starts), "ends_at": at(ends), "chairs": chairs}
+    return {"session_id": session_id, "doctor_id": 1, "location": "North", **hours, **values}
+
+
+def slots_of(*statuses: str | None, start: int = 1, **values) -> list[dict]:
+    """One slot per status, numbered from ``start``."""
+    return [slot(number, status, **values) for number, status in enumerate(statuses, start)]
+
+
 def write_feeds(folder: Path, **tables: list[dict]) -> str:
     """Write all feeds; tables and columns that aren't given are empty and null."""
     for table, rows in {**dict.fromkeys(schemas.BY_TABLE, []), **tables}.items():

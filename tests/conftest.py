@@ -45,16 +45,20 @@ def spark_at_scale(spark):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def hot_keys_in_small_tables():
+def shipped_sampling():
+    """Lets keys be hot in small tables, and yields the settings that this replaces."""
+    shipped = {name: getattr(skew, name) for name in ("SAMPLE_SHARE", "MIN_HOT_ROWS")}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "SAMPLE_SHARE", 1.0)
         patch.setattr(skew, "MIN_HOT_ROWS", 10)
-        yield
+        yield shipped
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

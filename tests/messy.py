@@ -13,7 +13,7 @@ from random import Random
 
 from slotledger.functions.statuses import SETTLED_STATUSES
 from slotledger.sources import schemas
-from tests.builders import at, decision, doctor, line, patient, slot, update
+from tests.builders import at, decision, doctor, line, patient, session, slot, update
 
 SLOT_IDS = [-5, 0, *range(1, 600), 2**63 - 1]
 HOT_SLOT, HOT_PATIENT, UNKNOWN = 100, 1, 9_999
@@ -52,6 +52,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             random, [_update(random, number, slots) for number in range(400)]
         ),
         "appointment_export": [_export_line(random, number) for number in range(200)],
+        "provider_sessions": [_session(random, number) for number in range(150)],
     }
 
 
@@ -173,6 +174,19 @@ def _update(random: Random, number: int, slots: list[dict]) -> dict:
     )
 
 
+def _session(random: Random, number: int) -> dict:
+    start = random.choice(TIMES)
+    hours = random.choice([-1, 0, 6, 6, 24, 24, 900] + [40_000] * (number > 140))
+    return session(
+        number,
+        start.isoformat(),
+        (start + timedelta(hours=hours)).isoformat(),
+        random.choice([None, -1, 0, 1, 2, 12]),
+        doctor_id=_skewed(random, 1, [None, UNKNOWN, 2, 3, 4]),
+        location=random.choice(LOCATIONS),
+    )
+
+
 def _export_line(random: Random, number: int) -> dict:
     exported = _slot(random, _skewed(random, 7, range(1, 60)))
     values = [exported[name] for name in schemas.APPOINTMENTS.names]

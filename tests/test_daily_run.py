@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 
 import pytest
 
 from slotledger.models import release
 from slotledger.models.views import Views
-from slotledger.plans import daily, jobs
+from slotledger.plans import daily, jobs, stages
 from slotledger.quality.alerts import ALERTS
 from slotledger.quality.jobs import data_test_suite, population_tie_out
 from slotledger.review.audit import TRAIL
 from slotledger.sources.feeds import RUN_TIME
-from tests.builders import at, decision, patient, slot
+from tests.builders import at, by_key, decision, patient, slot, update
 
 SLOTS = [slot(1), slot(2, "missed"), slot(3, "void")]
 
@@ -73,7 +74,7 @@ def test_run_that_died_resumes_without_rebuilding_the_fact(run, source, warehous
 
     feeds = source()
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(release, "stage_summaries", break_down)
+        patch.setattr(release, "staged_marts", break_down)
         run(feeds)
     assert not any(name in warehouse.snapshot() for name in (*release.MARTS, TRAIL))
     assert warehouse.read(daily.RUN_LOG).first().failure_reason == "OSError: disk full"
@@ -104,3 +105,71 @@ def test_alert_when_the_queue_grows_by_more_than_the_limit(run, source, warehous
 def test_strict_run_raises_its_halt(spark, source):
     with pytest.raises(daily.RunHalted, match=daily.STALE_SOURCE):
         jobs.daily_run(spark, source([slot(1, booked_at=at("2024-12-31 04:59"))]), strict=True)
+
+
+def test_a_failed_stage_halts_the_run_unless_it_is_the_bridge(spark, run, source, warehouse):
+    run(source())
+    published = published_files(warehouse)
+    views = Views(spark, source([*SLOTS, slot(4, "void")]))
+
+    def run_with_failing(failing: str) -> tuple[str, set[str]]:
+        started = set()
+
+        def on_start(stage: str) -> None:
+            started.add(stage)
+            if stage == failing:
+                raise OSError("disk full")
+
+        attempt, decisions = stages.Stages(on_start), views.feeds.decisions
+        report = daily.DailyRun(views, warehouse, RUN_TIME, decisions, stages=attempt).run()
+        skipped = {name for name in published if attempt.state(name) == stages.SKIPPED}
+        assert not skipped & started
+        return report.status, skipped
+
+    assert run_with_failing("stg_billing") == (daily.HALTED, set(published))
+    assert run_with_failing(release.QUEUE) == (daily.HALTED, {release.BRIDGE, TRAIL})
+    assert run_with_failing(TRAIL) == (daily.HALTED, set())
+    assert published_files(warehouse) == published
+
+    views = Views(spark, source([*SLOTS, slot(4, "void")]))
+    assert run_with_failing(release.BRIDGE) == (daily.PUBLISHED_WITH_ALERT, set())
+    assert warehouse.read(release.QUEUE).count() == 2
+    assert warehouse.read(release.BRIDGE).first().flagged_dq_count == 1
+    failed = ("stg_billing", release.QUEUE, TRAIL, release.BRIDGE)
+    alerts = by_key(warehouse.read(ALERTS), "subject", "message")
+    assert alerts == dict.fromkeys(failed, "OSError: disk full")
+
+
+def test_a_feed_that_cannot_be_opened_is_an_error(spark, source, tmp_path):
+    shutil.copy(f"{source()}/review_decisions.parquet", tmp_path)
+    with pytest.raises(daily.RunHalted, match="stg_patients"):
+        jobs.daily_run(spark, str(tmp_path))
+
+
+def test_decisions_reach_all_marts_and_survive_a_refresh(spark, feeds, warehouse):
+    early = {"confirmed_at": at("2024-05-01"), "received_at": at("2024-05-02")}
+    source = feeds(
+        raw_patients=[patient(1)],
+        raw_appointments=[*SLOTS, slot(4, "rescheduled", to=404), slot(5, "void")],
+        review_decisions=[
+            decision(1, "no_show"),
+            decision(3, "attended", **early),
+            decision(3, "cancelled_clinic"),
+            decision(4, "no_show"),
+            decision(5, "Attended"),
+        ],
+        appointment_updates=[update(1, slot(4, "rescheduled", to=404, location="South"))],
+    )
+    stacked = jobs.daily_run_reviewed(spark, source, warehouse.root)
+    fact = stacked.where(stacked.table_name == release.FACT)
+    statuses = {1: "attended", 2: "no_show", 3: "cancelled_clinic", 4: "no_show", 5: "flagged_dq"}
+    assert by_key(fact, "appointment_id", "final_status") == statuses
+    columns = ("true_no_show_count", "intended_visits", "flagged_dq_count")
+    counts = by_key(stacked.dropna(subset=columns), "table_name", *columns)
+    assert counts == dict.fromkeys(set(release.SUMMARIES) - {release.QUEUE}, (2, 4, 1))
+    assert warehouse.read(TRAIL).count() == 4
+
+    bridge = jobs.overnight_refresh(spark, source, warehouse.root).first()
+    assert (bridge.run_status, bridge.true_no_show_rate_pct) == (daily.PUBLISHED, 50)
+    assert by_key(warehouse.read(release.FACT), "appointment_id", "final_status") == statuses
+    assert by_key(warehouse.read(release.QUEUE), "appointment_id", "dq_reason") == {5: "other"}

@@ -41,5 +41,6 @@ def test_job_matches_its_definition(request, comparisons, job, scenario):
 
 
 def test_only_estimates_and_models_lack_a_definition():
-    lacking = {area for area, jobs in jobs_by_area().items() if not all(map(has_definition, jobs))}
-    assert lacking == {"estimates", "learning"}
+    areas = jobs_by_area()
+    lacking = {job for job in JOBS if not has_definition(job)}
+    assert lacking == {*areas["estimates"], *areas["learning"]}

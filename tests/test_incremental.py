@@ -9,41 +9,108 @@ import pytest
 from slotledger.definitions import definition
 from slotledger.models import release
 from slotledger.models.views import Views
-from slotledger.plans import jobs, landing, late_billing
+from slotledger.plans import backfill, daily, jobs, landing, late_billing, refresh
 from slotledger.plans.slot_updates import apply_changes, latest_changes
+from slotledger.quality.alerts import ALERTS
 from slotledger.quality.data_tests import DataTestsFailed
+from slotledger.quality.jobs import data_test_suite
+from slotledger.sources.export import read_text_files
 from slotledger.sources.feeds import RUN_TIME, Feeds
 from slotledger.sources.warehouse import Warehouse
-from tests.builders import at, by_key, patient, slot, update
+from slotledger.streaming.jobs import stream_slot_state
+from tests.builders import at, by_key, line, patient, slot, update
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.messy import UNKNOWN, messy_tables
 
 
-def test_refreshed_marts_equal_rebuilt_ones(spark, messy, warehouse):
-    split = date(2025, 1, 15)
-    jobs.overnight_refresh(spark, messy, warehouse.root, since=split)
-    jobs.overnight_refresh(spark, messy, warehouse.root, until=split)
+@pytest.fixture
+def growing(feeds) -> tuple[str, str]:
+    """Messy feeds whose slots all name a known patient: with half of the later rows, then all."""
+    tables = messy_tables(seed=4)
+    for row in tables["raw_appointments"] + tables["appointment_updates"]:
+        row["patient_id"] = row["patient_id"] or UNKNOWN
+    tables["raw_patients"].append(patient(UNKNOWN))
+    later = ("raw_billing", "appointment_updates", "appointment_export")
+    return feeds(**tables | {name: tables[name][::2] for name in later}), feeds(**tables)
+
+
+def test_refreshed_marts_equal_rebuilt_ones(spark, growing, warehouse):
+    first, grown = growing
+    jobs.overnight_refresh(spark, first, warehouse.root, since=date(2025, 1, 15), strict=True)
+    jobs.overnight_refresh(spark, grown, warehouse.root, strict=True)
     version = warehouse.snapshot().version
-    jobs.overnight_refresh(spark, messy, warehouse.root)
+    jobs.overnight_refresh(spark, grown, warehouse.root, until=date(2025, 1, 15))
     assert warehouse.snapshot().version == version
 
-    feeds = Feeds(spark, messy)
+    feeds = Feeds(spark, grown)
     updated = apply_changes(feeds.appointments, latest_changes(feeds.updates))
     with Warehouse(spark).transaction() as rebuilt:
-        release.build_marts(rebuilt, Views(spark, messy, updated), RUN_TIME)
+        release.build_marts(rebuilt, Views(spark, grown, updated), RUN_TIME)
     for name in release.MARTS:
         assert_same_rows(warehouse.read(name).collect(), rebuilt.read(name).collect())
 
 
-def test_strict_refresh_that_fails_a_test_changes_nothing(spark, feeds, warehouse):
-    source = feeds(
-        raw_patients=[patient(1)],
-        raw_appointments=[slot(1)],
-        appointment_updates=[update(1, slot(2, patient_id=404))],
-    )
-    with pytest.raises(DataTestsFailed, match="relationships"):
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (jobs.merge_slot_updates, ()),
+        (jobs.land_appointment_export, ()),
+        (jobs.backfill_daily_bridge, ()),
+        (jobs.restate_monthly_rates, ()),
+        (jobs.merge_late_billing, (late_billing.SIGNALS,)),
+        (jobs.refresh_late_claims, (release.FACT, release.QUEUE)),
+    ],
+)
+def test_second_run_on_a_grown_feed_equals_a_full_one(spark, growing, warehouse, job, tables):
+    for source in growing:
+        result = job(spark, source, warehouse.root)
+    found = {name: warehouse.read(name) for name in tables} or {job.__name__: result}
+    for name, rows in found.items():
+        assert_matches_sql(rows, definition(name), source)
+
+
+def test_late_lines_count_once_however_the_loads_overlap(spark, feeds, warehouse):
+    def load(lines: list[dict], *cutoffs: date | None) -> dict:
+        source = feeds(raw_billing=lines)
+        changed = jobs.merge_late_billing(spark, source, warehouse.root, cutoffs=cutoffs)
+        return by_key(changed, "appointment_id", "old_line_count", "new_line_count")
+
+    lines = [line(1, 7), line(2, 8)]
+    assert load(lines, None) == {7: (0, 1), 8: (0, 1)}
+    lines += [line(1, 7), *[line(3, 9, posted_at=at(day)) for day in ("2023-01-05", "2025-01-05")]]
+    assert load(lines, date(2024, 12, 20), None, date(2025, 2, 1)) == {7: (1, 2), 9: (0, 2)}
+    assert load(lines, date(2024, 12, 20), None) == {}
+
+
+def test_unknown_patients_wait_in_quarantine_and_claims_reach_the_queue(spark, feeds, warehouse):
+    tables = {
+        "raw_appointments": [slot(1, "void")],
+        "appointment_updates": [update(1, slot(2, patient_id=2)), update(2, slot(3))],
+    }
+    source = feeds(raw_patients=[patient(1)], **tables)
+    assert jobs.overnight_refresh(spark, source, warehouse.root).first()[:2] == (daily.PUBLISHED, 2)
+    data_test_suite(spark, source, warehouse.root, strict=True)
+    assert by_key(warehouse.read(refresh.QUARANTINED_UPDATES), "update_id", "patient_id") == {1: 2}
+
+    source = feeds(raw_patients=[patient(1), patient(2)], raw_billing=[line(1, 1)], **tables)
+    next_night = jobs.overnight_refresh(spark, source, warehouse.root, since=date(2025, 2, 1))
+    assert next_night.first().total_slots == 3
+    assert warehouse.read(refresh.QUARANTINED_UPDATES).isEmpty()
+    assert warehouse.read(release.QUEUE).first().billing_hint == "likely_attended"
+    (alert,) = warehouse.read(ALERTS).collect()
+    assert alert.subject == refresh.QUARANTINED_UPDATES
+
+
+def test_refresh_that_fails_a_test_changes_nothing(spark, feeds, warehouse):
+    slots = {"raw_appointments": [slot(1)]}
+    jobs.overnight_refresh(spark, feeds(raw_patients=[patient(1)], **slots), warehouse.root)
+    source = feeds(raw_patients=[patient(1)] * 2, appointment_updates=[update(1, slot(2))], **slots)
+    outcome = jobs.overnight_refresh(spark, source, warehouse.root).first()
+    assert (outcome.run_status, outcome.total_slots) == (daily.TESTS_FAILED, 1)
+    assert warehouse.read(ALERTS).first().subject == daily.TESTS_FAILED
+    with pytest.raises(DataTestsFailed, match="unique on stg_patients"):
         jobs.overnight_refresh(spark, source, warehouse.root, strict=True)
-    assert warehouse.read(release.BRIDGE).first().total_slots == 1
-    assert release.APPLIED_CHANGES not in warehouse.snapshot()
+    assert warehouse.read(release.APPLIED_CHANGES).isEmpty()
 
 
 def test_mart_that_was_restated_on_its_own_is_not_shifted_again(spark, feeds, warehouse):
@@ -71,6 +138,39 @@ def test_deleting_a_target_flags_its_origin_once(spark, feeds, warehouse):
     assert jobs.refresh_fact_incremental(spark, source, warehouse.root).isEmpty()
 
 
+def test_an_earlier_night_s_update_is_still_the_slot_s_own(spark, feeds, warehouse):
+    slots = [slot(1, "rescheduled", to=2), slot(2, back=1)]
+    updates = [update(1, slots[0]), update(2, slots[1], is_deleted=True)]
+    for night in (1, 2):
+        source = feeds(raw_appointments=slots, appointment_updates=updates[:night])
+        moved = jobs.refresh_fact_incremental(spark, source, warehouse.root)
+    assert by_key(moved, "appointment_id", "has_own_update") == {1: True, 2: True}
+
+
+def test_versions_go_by_change_time_then_id(spark, feeds):
+    first, second = at("2025-01-02 10:00"), at("2025-01-05 10:00")
+    changes = [
+        update(4, slot(1, "Missed"), changed_at=second, is_deleted=True),
+        update(3, slot(1, "missed"), changed_at=second),
+        *[update(9, slot(1, " ATTENDED"))] * 2,
+        update(5, slot(2, None)),
+    ]
+    source = feeds(raw_appointments=[slot(1), slot(3)], appointment_updates=changes)
+    assert_same_rows(
+        jobs.slot_status_history(spark, source).collect(),
+        [
+            (1, 1, "attended", False, None, second, False),
+            (1, 2, "missed", False, second, second, False),
+            (1, 3, "missed", True, second, None, True),
+            (2, 1, None, False, first, None, True),
+            (3, 1, "attended", False, None, None, True),
+        ],
+    )
+    columns = ("last_update_id", "is_deleted", "canonical_status", "updates")
+    states = by_key(stream_slot_state(spark, source), "appointment_id", *columns)
+    assert states == {1: (4, True, "no_show", 3), 2: (5, False, "flagged_dq", 1)}
+
+
 def test_late_older_change_neither_overwrites_nor_revives(spark, feeds):
     late = {"changed_at": at("2025-01-01 08:00"), "received_at": at("2025-01-25 02:00")}
     source = feeds(
@@ -146,3 +246,47 @@ def test_export_verdicts_and_reloading(spark, feeds, warehouse):
     slots = by_key(warehouse.read(landing.EXPORTED_SLOTS), "appointment_id", "doctor_id", "status")
     assert slots == dict.fromkeys([7, 8, 10**18 - 1], (None, " attended"))
     assert by_key(warehouse.read(landing.QUARANTINE), "line_id", "line_text")[13] == " "
+
+
+def test_a_folder_of_text_files_lands_once(spark, feeds, warehouse, tmp_path):
+    def text(appointment_id: int, status: str, patient_id: int = 1, to: str = "") -> str:
+        return f"{appointment_id}|{patient_id}||North||2022-11-08 10:15:00||||{status}||{to}|"
+
+    folder = tmp_path / "old exports"
+    folder.mkdir()
+    # The last line of the first file is deliberately cut off.
+    files = {
+        "a+b.txt": ["appointment_id|", text(7, "missed"), "", text(8, "rescheduled", to="1"), "9|"],
+        "é 2.txt": [text(7, "void"), text(7, "attended"), text(7, "missed", 404), text(1, "void")],
+    }
+    for name, lines in files.items():
+        (folder / name).write_text("\r\n".join(lines), encoding="utf-8")
+    slots = [slot(1, back=8), slot(2, patient_id=None)]
+    source = feeds(raw_patients=[patient(1)], raw_appointments=slots)
+    for _ in range(2):
+        fact = backfill.backfill_exports(spark, source, str(folder), warehouse.root)
+        assert by_key(fact, "appointment_id", "file_name", "line_number", "final_status") == {
+            1: (None, None, "attended"),
+            7: ("é 2.txt", 2, "attended"),
+            8: ("a+b.txt", 4, "rescheduled"),
+        }
+        quarantine = warehouse.read(backfill.QUARANTINE)
+        assert_same_rows(
+            quarantine.select("file_name", "line_number", "verdict").collect(),
+            [
+                ("a+b.txt", 5, "bad_field_count"),
+                ("é 2.txt", 3, "unknown_patient"),
+                (None, None, "unknown_patient"),
+            ],
+        )
+    rates = warehouse.read(release.MONTHLY_RATES)
+    months = by_key(rates, "appointment_month", "total_appointments")
+    assert months == {at("2022-11-01"): 2, at("2024-12-01"): 1}
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    (tmp_path / "long.txt").write_text("\n".join(map(str, range(1, 1_001))))
+    lines = by_key(read_text_files(session, str(tmp_path)), "line_id", "line_text")
+    assert lines == {number: str(number) for number in range(1, 1_001)}

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from slotledger.operators import skew
 from slotledger.operators.concurrency import side_by_side
-from slotledger.operators.frames import literal_rows
+from slotledger.operators.frames import literal_rows, materialize, materialize_last
 from slotledger.operators.graph import connected_groups, follow_links
 from slotledger.operators.joins import lookup
 from slotledger.operators.running import (
@@ -153,3 +156,27 @@ def test_side_by_side_finishes_the_others_before_it_raises(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_shipped_sampling_spreads_a_hot_key(spark, shipped_sampling, monkeypatch):
+    for name, value in shipped_sampling.items():
+        monkeypatch.setattr(skew, name, value)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    rows = session.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = lookup(rows, session.range(60_000).toDF("key"), ["key"], spread_by=["id"])
+    assert joined.count() == 60_000 and biggest_task_share(joined) < 2 / 16
+
+
+def test_only_the_last_of_several_steps_stays_on_disk(spark):
+    passing = []
+
+    def steps():
+        first = materialize(spark.range(3))
+        passing.extend(Path(urlparse(file).path) for file in first.inputFiles())
+        return first.where("id > 0")
+
+    assert materialize_last(spark, steps).count() == 2
+    assert passing and not any(file.exists() for file in passing)

@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotledger.catalog import all_jobs
-from slotledger.operators.joins import within_range_of
+from slotledger.models.views import Views
 from slotledger.operators.running import sum_before, with_running_in_blocks
-from slotledger.sources.feeds import Feeds
 
 JOBS = all_jobs()
 
@@ -74,7 +73,7 @@ def test_blocks_are_shuffled_once_more_and_no_further(spark_at_scale, plan_of):
     assert shuffles(plan) == 1 + for_the_carry_over
 
 
-def test_range_of_a_batch_reaches_the_scan(spark, messy, plan_of):
-    feeds = Feeds(spark, messy)
-    plan = plan_of(within_range_of(feeds.appointments, feeds.updates, "scheduled_for"))
-    assert re.search("PushedFilters: .*GreaterThanOrEqual.*LessThanOrEqual", plan)
+def test_free_text_is_shuffled_twice_on_its_way_into_the_fact(spark_at_scale, messy, plan_of):
+    plan = plan_of(Views(spark_at_scale, messy).fact())
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert sum("cancel_reason" in columns for columns in shuffled) == 2

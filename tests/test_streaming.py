@@ -17,10 +17,11 @@ from slotledger.plans.landing import QUARANTINE
 from slotledger.review.audit import TRAIL
 from slotledger.sources import schemas
 from slotledger.sources.feeds import RUN_TIME
+from slotledger.sources.warehouse import Transaction
 from slotledger.streaming import ledgers, matching, rollups
 from slotledger.streaming.live import stream_for
 from slotledger.streaming.runner import Stream
-from tests.builders import at, by_key, decision, line, slot
+from tests.builders import at, by_key, decision, line, slot, slots_of
 
 
 @pytest.fixture
@@ -87,14 +88,34 @@ def test_late_original_takes_over_its_group(deliver):
     assert copies(slot(3, booked_at=at("2024-12-31 08:59:58.5"))) == {1: (3, 1), 2: (3, 1)}
 
 
-def test_drafts_and_strays_are_set_aside(spark, feeds, deliver, warehouse):
+def test_strays_are_set_aside_until_their_slots_are_queued(spark, feeds, deliver, warehouse):
     dim_flagged_dq(spark, feeds(raw_appointments=[slot(1, "void"), slot(2)]), warehouse.root)
     entries = [decision(1, "attended"), decision(1, None, is_reviewed=None), decision(2, "no_show")]
-    trail = deliver(stream_for(TRAIL, warehouse, RUN_TIME), entries)
+    stream = stream_for(TRAIL, RUN_TIME)
+    trail = deliver(stream, entries)
     assert by_key(trail, "appointment_id", "confirmed_status") == {1: "attended"}
     set_aside = by_key(warehouse.read(ledgers.SET_ASIDE), "appointment_id", "reason")
     assert set_aside == {1: "draft", 2: "not_queued"}
 
+    dim_flagged_dq(spark, feeds(raw_appointments=slots_of("void", "void", "void")), warehouse.root)
+    trail = by_key(deliver(stream, [decision(3, "attended")]), "appointment_id", "confirmed_status")
+    assert trail == {1: "attended", 2: "no_show", 3: "attended"}
+
+
+@pytest.mark.parametrize("stream", [matching.LINK_VALIDATION, matching.DOUBLE_SUBMITS])
+def test_a_batch_reads_only_the_partitions_that_it_names(deliver, warehouse, monkeypatch, stream):
+    def pair(first: int, day: str) -> list[dict]:
+        origin = slot(first, "rescheduled", to=first + 1, scheduled_for=at(day))
+        return [origin, slot(first + 1, back=first, scheduled_for=at(day))]
+
+    deliver(stream, pair(1, "2023-05-05"))
+    scanned, scan = set(), Transaction._scan
+    monkeypatch.setattr(
+        Transaction, "_scan", lambda *arguments: scanned.update(arguments[2]) or scan(*arguments)
+    )
+    assert deliver(stream, pair(10**9, "2024-05-05")).count() == 2
+    assert scanned and not any("=00000001-" in folder for folder in scanned)
+
 
 def test_file_that_comes_twice_is_loaded_once(deliver, warehouse):
     lines = [{"line_id": 1, "file_name": "a.txt", "line_text": "cut|off"}]

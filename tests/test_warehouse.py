@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from slotledger.operators.concurrency import side_by_side
 from slotledger.operators.frames import literal_rows
-from slotledger.sources import warehouse as storage
 from slotledger.sources.files import scratch_path, short_lived_scratch
+from slotledger.sources.layouts import Layout
 from slotledger.sources.warehouse import Warehouse, WriteConflict
 from tests.builders import by_key
 
+BY_TENS = Layout("key div 10")
+
 
 @pytest.fixture
 def rows(spark):
@@ -50,17 +52,34 @@ def test_second_writer_cannot_overwrite_the_first(spark, warehouse, rows):
     assert stored(warehouse) == {1: "fast"}
 
 
-def test_merges_replace_add_remove_and_get_compacted(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PATCHES", 2)
-    expected = {1: "a", 2: "a", None: "a"}
-    warehouse.publish("t", rows(expected))
-    for changes in ({1: "b", None: "b", 3: "b"}, {1: None, 2: None, 9: None}, {1: "d"}, {3: "e"}):
+@pytest.mark.parametrize("layout", [None, BY_TENS, Layout("key div 10", folders_by="value")])
+def test_merges_replace_add_and_remove(warehouse, rows, layout):
+    expected = {1: "a", 12: "a", None: "a"}
+    warehouse.publish("t", rows(expected), layout)
+    for changes in ({1: "b", None: "b", 23: "b"}, {1: None, 12: None, 99: None}, {}, {1: "d/é"}):
         with warehouse.transaction() as tables:
             tables.merge("t", rows(changes), ["key"], remove_if=F.col("value").isNull())
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert stored(warehouse) == expected
-    assert len(warehouse.superseded_folders(keep_commits=1)) == 3
-    assert warehouse.superseded_folders(keep_commits=3) == []
+    assert warehouse.superseded_folders(keep_commits=1)
+    assert warehouse.superseded_folders(keep_commits=4) == []
+
+
+def test_merges_leave_other_partitions_alone_and_reading_is_a_scan(
+    spark_at_scale, warehouse, rows, capsys
+):
+    warehouse.publish("t", rows({1: "a", 11: "a", 21: "a"}), BY_TENS)
+    elsewhere = warehouse.snapshot().read("t", near=rows({5: None, 25: None}))
+    assert by_key(elsewhere, "key", "value") == {1: "a", 21: "a"}
+    for number in range(20):
+        with warehouse.transaction() as tables:
+            tables.merge("t", rows({12: str(number)}), ["key"])
+    merged = Warehouse(spark_at_scale, warehouse.root).read("t")
+    assert by_key(merged, "key", "value") == {1: "a", 11: "a", 12: "19", 21: "a"}
+    assert len(merged.inputFiles()) == 3 and set(elsewhere.inputFiles()) < set(merged.inputFiles())
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 def test_append_leaves_stored_files_alone(warehouse, rows):
