@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.rates import share_within
-from slotledger.functions.statuses import cleaned, is_true
+from slotledger.functions.statuses import is_true
 from slotledger.functions.times import plus_days
 from slotledger.operators.frames import materialize, one_row_each
 from slotledger.operators.joins import lookup
@@ -18,11 +18,22 @@ MAX_MOVE_DAYS = 60
 
 def link_states(slots: DataFrame) -> DataFrame:
     """Per clinic and direction, how many links are sound and in what way the others fail."""
+    return (
+        judge_links(slots)
+        .groupBy("clinic", "direction", "link_state")
+        .agg(F.count("*").alias("links"))
+        .withColumn("share", share_within("links", "clinic", "direction"))
+    )
+
+
+def judge_links(slots: DataFrame) -> DataFrame:
+    """Every link's ``direction`` and ``link_state``, with its own slot's clinic and month."""
     directions = [
         {"direction": "forward", "named_id": F.col("rescheduled_to_id")},
         {"direction": "backward", "named_id": F.col("rescheduled_from_id")},
     ]
-    links = slots.select("appointment_id", "patient_id", "location", one_row_each(directions))
+    cell = ("clinic", "appointment_month")
+    links = slots.select("appointment_id", "patient_id", *cell, one_row_each(directions))
     named = slots.select(
         F.col("appointment_id").alias("named_id"),
         F.struct("patient_id", "rescheduled_to_id", "rescheduled_from_id").alias("named"),
@@ -38,12 +49,8 @@ def link_states(slots: DataFrame) -> DataFrame:
         .when(return_link != F.col("appointment_id"), "returns_elsewhere")
         .otherwise("sound")
     )
-    return (
-        lookup(links.where(F.col("named_id").isNotNull()), named, ["named_id"])
-        .groupBy(cleaned("location").alias("clinic"), "direction", state.alias("link_state"))
-        .agg(F.count("*").alias("links"))
-        .withColumn("share", share_within("links", "clinic", "direction"))
-    )
+    followed = lookup(links.where(F.col("named_id").isNotNull()), named, ["named_id"])
+    return followed.select(*cell, "direction", state.alias("link_state"))
 
 
 def repair_candidates(slots: DataFrame, max_days: int = MAX_MOVE_DAYS) -> DataFrame:

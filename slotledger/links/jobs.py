@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotledger.links import integrity, walks
+from slotledger.functions.rates import total
+from slotledger.links import integrity, visits, walks
+from slotledger.models.facts import FACT_LAYOUT
 from slotledger.models.views import Views
+from slotledger.quality.data_tests import DataTestsFailed
 from slotledger.sources.warehouse import Warehouse
 
+VISIT_FACT = "fct_logical_visits"
+
 
 def link_mismatch_rate(spark: SparkSession, source: str) -> DataFrame:
     """How far each clinic's forward and backward links can be trusted."""
@@ -23,8 +28,27 @@ def link_repair_candidates(
 
 def logical_visits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store one row per visit that a patient meant to make, however often it was moved."""
-    visits = walks.collapse_chains(Views(spark, source).slots)
-    return Warehouse(spark, output).publish("logical_visits", visits)
+    chains = visits.collapse_chains(Views(spark, source).slots)
+    return Warehouse(spark, output).publish("logical_visits", chains.visits)
+
+
+def fct_logical_visits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the full fact at one row per visit, with its context and the whole chain's billing.
+
+    Unless the visits account for every slot, ``DataTestsFailed`` is raised and nothing changes.
+    """
+    views = Views(spark, source)
+    with Warehouse(spark, output).transaction() as tables:
+        tables.replace(VISIT_FACT, visits.visit_fact(views), FACT_LAYOUT)
+        (in_visits,) = tables.read(VISIT_FACT).agg(total("slots")).first()
+        if in_visits != (booked := views.appointments.count()):
+            raise DataTestsFailed(f"the visits hold {in_visits} slots, the source {booked}")
+    return tables.read(VISIT_FACT)
+
+
+def visit_slot_tie_out(spark: SparkSession, source: str) -> DataFrame:
+    """Booked slots reconciled to visits per clinic and month, with those that moved in and out."""
+    return visits.tie_out(Views(spark, source).slots)
 
 
 def forward_link_outcomes(spark: SparkSession, source: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotledger.models.release import FACT, MONTHLY_RATES, QUEUE, published_marts
 from slotledger.models.views import Views
 from slotledger.operators.frames import materialize
-from slotledger.quality import billing_lines, data_tests, double_submits, keying, keys
+from slotledger.quality import billing_lines, data_tests, double_submits, keying, keys, monitors
 from slotledger.quality.freshness import DAILY_RULES, DECLARED_RULES, judge_freshness
 from slotledger.quality.profile import profile_columns
 from slotledger.quality.tie_out import tie_out
@@ -39,6 +39,30 @@ def data_test_suite(
     return results
 
 
+def monitor_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    missing_reason_limit: float = monitors.MISSING_REASON_LIMIT,
+    link_mismatch_limit: float = monitors.LINK_MISMATCH_LIMIT,
+    runs: int = 2,
+) -> DataFrame:
+    """Judge each clinic's broken links and missing reasons by month, and store an alert per breach.
+
+    An alert is stored once, however many ``runs`` offer it.
+    """
+    limits = {
+        monitors.MISSING_REASON: missing_reason_limit,
+        monitors.LINK_MISMATCH: link_mismatch_limit,
+    }
+    warehouse = Warehouse(spark, output)
+    verdicts = materialize(monitors.judge_monitors(Views(spark, source).slots, limits))
+    for _ in range(runs):
+        with warehouse.transaction() as tables:
+            monitors.record_breaches(tables, verdicts)
+    return monitors.with_stored_alerts(warehouse.snapshot(), verdicts)
+
+
 def source_freshness(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME, days: int = 8
 ) -> DataFrame:

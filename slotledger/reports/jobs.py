@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotledger.models.views import Views
-from slotledger.reports import bridges, clinics, patients, providers, revenue, timelines
+from slotledger.reports import bridges, chairs, clinics, patients, providers, revenue, timelines
 from slotledger.sources.feeds import SNAPSHOT_DATE
 from slotledger.sources.warehouse import Warehouse
 
@@ -42,6 +42,12 @@ def vacated_slot_refill(spark: SparkSession, source: str) -> DataFrame:
     return clinics.refill_rates(Views(spark, source).slots)
 
 
+def empty_chair_report(spark: SparkSession, source: str, today: date = SNAPSHOT_DATE) -> DataFrame:
+    """How many rostered chairs no-shows leave empty, and how many stay empty for other reasons."""
+    views = Views(spark, source)
+    return chairs.chair_use(views.feeds.sessions, views.slots, views.doctors, today)
+
+
 def provider_scorecard(
     spark: SparkSession, source: str, min_visits: int = providers.MIN_VISITS_TO_RANK
 ) -> DataFrame:
@@ -129,7 +135,7 @@ def unbilled_visits(
 ) -> DataFrame:
     """Attended visits that billing still doesn't show, which means a lost claim or wrong status."""
     views = Views(spark, source)
-    return revenue.visits_without_charge(views.slots, views.billing, today, grace_days)
+    return revenue.visits_without_charge(views.slots, views.feeds.billing, today, grace_days)
 
 
 def billing_posting_lag(spark: SparkSession, source: str) -> DataFrame:

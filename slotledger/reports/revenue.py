@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.billing import billing_hint, money
 from slotledger.functions.rates import ratio, share_within, total
-from slotledger.functions.statuses import is_kept_or_missed, is_keyed
+from slotledger.functions.statuses import cleaned, is_kept_or_missed, is_keyed
 from slotledger.functions.times import in_period
 from slotledger.models.signals import with_signals
+from slotledger.quality.double_submits import BOOKING_KEY
 
 # Claims post weeks after the visit, so a younger one without a charge is no finding yet.
 POSTING_GRACE_DAYS = 60
@@ -60,27 +61,38 @@ def unjustified_fees(slots: DataFrame, raw_billing: DataFrame) -> DataFrame:
 
 
 def visits_without_charge(
-    slots: DataFrame, billing: DataFrame, today: date, grace_days: int = POSTING_GRACE_DAYS
+    slots: DataFrame, raw_billing: DataFrame, today: date, grace_days: int = POSTING_GRACE_DAYS
 ) -> DataFrame:
-    """Attended slots older than ``grace_days`` on which no office-visit charge stands."""
+    """Attended bookings older than ``grace_days`` on which no office-visit charge stands.
+
+    The double submits of a booking are one visit: a charge on any of them counts, and the visit
+    is listed once, under its least attended id. Resent lines count once, and padded types too.
+    """
     charges = (
-        billing.where("is_office_visit")
+        raw_billing.where(cleaned("line_type") == "office_visit")
+        .distinct()
         .groupBy("appointment_id")
         .agg(total("billed_amount").alias("net_charge"))
     )
-    is_due = in_period("scheduled_for", None, today - timedelta(days=grace_days))
+    due = slots.where(in_period("scheduled_for", None, today - timedelta(days=grace_days)))
+    # Without a patient there is no telling that two slots are the same booking.
+    on_its_own = F.when(F.col("patient_id").isNull(), F.col("appointment_id"))
     finding = F.when(F.col("net_charge").isNull(), "never_billed").otherwise("nothing_standing")
     return (
-        slots.where(is_due & is_keyed("attended"))
-        .join(charges, "appointment_id", "left")
-        .where(F.zeroifnull("net_charge") <= 0)
+        due.join(charges, "appointment_id", "left")
+        .groupBy(*BOOKING_KEY, on_its_own)
+        .agg(
+            F.min(F.when(is_keyed("attended"), F.col("appointment_id"))).alias("appointment_id"),
+            F.sum("net_charge").alias("net_charge"),
+        )
+        .where(F.col("appointment_id").isNotNull() & (F.zeroifnull("net_charge") <= 0))
         .select(
             "appointment_id",
             "patient_id",
             "doctor_id",
-            "clinic",
+            cleaned("location").alias("clinic"),
             "scheduled_for",
-            F.datediff(F.lit(today), "visit_date").alias("age_days"),
+            F.datediff(F.lit(today), F.to_date("scheduled_for")).alias("age_days"),
             finding.alias("finding"),
         )
     )

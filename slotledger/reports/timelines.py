@@ -12,6 +12,7 @@ from slotledger.functions.rates import ratio, risk_tier, share_within
 from slotledger.functions.statuses import has_patient_and_time, is_kept_or_missed, is_keyed, is_true
 from slotledger.functions.times import plus_days
 from slotledger.operators.frames import one_row_each
+from slotledger.operators.joins import lookup
 from slotledger.operators.running import (
     max_before,
     min_after,
@@ -23,6 +24,10 @@ from slotledger.operators.running import (
 RECENT_DAYS = 365
 MIN_STREAK = 2
 
+# No one person comes more often than daily, so a busier record is one that desks share.
+MAX_VISITS_PER_MONTH = 31
+SHARED_RECORD = "shared_record"
+
 # The kinds of entries in a patient's timeline. A booking sorts before all else at its moment, so
 # it sees only visits strictly before it, and still sees a miss that is exactly a year old.
 _BOOKING, _VISIT, _MISS, _MISS_AGES = range(4)
@@ -70,12 +75,22 @@ def tier_outcomes(slots: DataFrame) -> DataFrame:
     """Per risk tier at booking, how the kept and missed visits that were booked in it turned out.
 
     ``miss_share`` beside ``visit_share`` is what reminding only that tier would reach, and cost.
+    A record that stands for many people has no history of its own and nobody to remind, so such
+    records' visits get a row to themselves.
     """
-    visits = slots.where(is_kept_or_missed()).select("appointment_id", "is_true_no_show")
+    visits = slots.where(is_kept_or_missed())
+    shared = (
+        visits.groupBy("patient_id", "appointment_month")
+        .agg(F.count_distinct("scheduled_for").alias("visits"))
+        .where(F.col("visits") > MAX_VISITS_PER_MONTH)
+        .select("patient_id", F.lit(SHARED_RECORD).alias("own_row"))
+        .distinct()
+    )
+    visits = lookup(visits, shared, ["patient_id"], likely_small=True)
     tiers = (
         history_at_booking(slots)
-        .join(visits, "appointment_id")
-        .groupBy("risk_at_booking")
+        .join(visits.select("appointment_id", "is_true_no_show", "own_row"), "appointment_id")
+        .groupBy(F.coalesce("own_row", "risk_at_booking").alias("risk_at_booking"))
         .agg(F.count("*").alias("visits"), F.count_if("is_true_no_show").alias("misses"))
     )
     return tiers.withColumns(
