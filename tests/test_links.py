@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from slotledger.links import jobs
-from tests.builders import at, by_key, slot
+from tests.builders import at, by_key, line, slot
+from tests.comparison import assert_same_rows
 
 
 def test_chains_collapse_onto_their_last_slot_and_loops_onto_their_least(spark, feeds):
@@ -75,3 +76,50 @@ def test_repair_prefers_a_back_link_to_the_next_booking_within_sixty_days(spark,
         2: ("next_booking", 3),
         5: ("none", None),
     }
+
+
+def test_a_link_gets_the_first_state_that_applies(spark, feeds):
+    slots = [
+        slot(1, to=2),
+        slot(2, back=1),
+        slot(3, to=2),
+        slot(4, to=4, patient_id=None),
+        slot(5, to=404),
+        slot(6, to=2, back=1, patient_id=None),
+        slot(7, to=1),
+    ]
+    links = jobs.link_mismatch_rate(spark, feeds(raw_appointments=slots)).drop("clinic")
+    both_ways = ("sound", "other_patient")
+    states = (*both_ways, "returns_elsewhere", "self_link", "dangling", "no_return_link")
+    forward = [("forward", state, 1, 1 / 6) for state in states]
+    backward = [("backward", state, 1, 1 / 2) for state in both_ways]
+    assert_same_rows(links.collect(), forward + backward)
+
+
+def test_a_visit_has_its_last_slot_s_context_and_all_its_slots_billing(spark, feeds):
+    november = {"scheduled_for": at("2024-11-05"), "booked_at": None, "location": None}
+    source = feeds(
+        raw_appointments=[
+            slot(3, "rescheduled", to=1, **november),
+            slot(1, "rescheduled", to=2, back=3),
+            slot(2, "missed", back=1),
+            slot(5, "rescheduled", to=4, back=4),
+            slot(4, "rescheduled", to=5, back=5),
+            slot(6, "missed", to=404),
+        ],
+        raw_billing=[line(1, 3, "no_show_fee"), line(2, 2), line(3, 5), line(4, None)],
+    )
+    columns = ("location", "first_booked_at", "is_intended_visit")
+    visits = jobs.fct_logical_visits(spark, source)
+    assert by_key(visits, "appointment_id", *columns, "has_no_show_fee", "total_billed") == {
+        2: ("North", None, True, True, 200),
+        4: ("North", at("2024-12-31 09:00"), False, False, 100),
+        6: ("North", at("2024-12-31 09:00"), True, False, 0),
+    }
+    assert_same_rows(
+        jobs.visit_slot_tie_out(spark, source).collect(),
+        [
+            (None, at("2024-11-01"), 1, 1, 1, 1, 0, 0, 0, 0, 0, 0, 0, True),
+            ("north", at("2024-12-01"), 5, 2, 2, 0, 1, 3, 0, 1, 1, 0, 1, True),
+        ],
+    )

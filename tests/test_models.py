@@ -190,3 +190,33 @@ def test_monthly_rates_come_in_order(spark, messy):
     rates = jobs.fct_no_show_by_month(spark, messy).select("appointment_month", "location")
     keys = [tuple(row) for row in rates.collect() if None not in list(row)]
     assert keys == sorted(keys)
+
+
+def test_case_changes_are_the_session_s_own(spark, feeds):
+    session = spark.newSession()
+    source = feeds(raw_patients=[patient(1, insurance_plan="\ua7c0", home_location="ΑΣ1Α")])
+    staged = jobs.stg_patients(session, source).first()
+    assert (staged.insurance_plan, staged.home_location) == ("\ua7c1", "ας1α")
+    assert session.sql("SELECT lower('ΑΣ1Α')").first()[0] == "ας1α"
+
+
+def test_staged_flags_are_never_null_and_padding_stays(spark, feeds):
+    source = feeds(
+        raw_doctors=[doctor(1, specialty=" ENT", is_active=False), doctor(2, is_active=None)],
+        raw_appointments=[slot(1, "rescheduled"), slot(2, doctor_id=404)],
+        raw_billing=[
+            line(1, 1, "Office_Visit", posted_at=at("2025-12-31 15:00")),
+            line(2, 1, " office_visit", posted_at=at("2024-12-01")),
+            line(3, 1, None, posted_at=None),
+        ],
+    )
+    doctors = by_key(jobs.stg_doctors(spark, source), "specialty", "is_inactive_with_history")
+    assert doctors == {" ent": True, "cardiology": False}
+    flags = ("is_office_visit", "is_cross_month_posting")
+    lines = by_key(jobs.stg_billing(spark, source), "billing_id", *flags)
+    assert lines == {1: (True, True), 2: (False, False), 3: (False, False)}
+    columns = ("chain_role", "has_cross_month_posting", "specialty", "day_of_week", "age_band")
+    assert by_key(jobs.appointment_facts(spark, source), "appointment_id", *columns) == {
+        1: ("status_only_mismatch", True, " ent", 2, None),
+        2: (None, False, None, 2, None),
+    }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -11,7 +11,8 @@ from slotledger.operators.frames import literal_rows
 from slotledger.quality import data_tests, jobs
 from slotledger.quality.freshness import DECLARED_RULES, judge_freshness
 from slotledger.sources.feeds import Feeds
-from tests.builders import at, by_key, line, slot
+from tests.builders import at, by_key, decision, line, patient, slot, slots_of
+from tests.comparison import assert_same_rows
 
 FACT_SCHEMA = """
     appointment_id bigint, patient_id bigint, final_status string, rescheduled_to_id bigint,
@@ -100,3 +101,154 @@ def test_sound_and_quarantined_lines_account_for_all(spark, feeds, warehouse):
     faulty = jobs.billing_line_validation(spark, source, warehouse.root)
     assert sum(row.copies for row in faulty.collect()) == 5
     assert [row.asDict() for row in warehouse.read("sound_billing").collect()] == lines[:1]
+
+
+@pytest.fixture
+def loose_keys(feeds) -> str:
+    return feeds(
+        raw_patients=[patient(id_, sex=sex) for id_, sex in enumerate(["F", " f", " ", None], 1)],
+        raw_appointments=[*slots_of("missed", "missed", to=9), slot(3, patient_id=None, back=1)],
+        raw_billing=[line(1, 1), line(1, 1), line(2, None), line(2, 8)],
+        review_decisions=[decision(1, None)],
+    )
+
+
+def test_repeats_are_told_from_conflicts(spark, loose_keys):
+    assert sorted(jobs.check_unique_keys(spark, loose_keys).collect()) == [
+        ("raw_appointments", "rescheduled_to_id", 9, 2, 2),
+        ("raw_billing", "billing_id", 1, 2, 1),
+        ("raw_billing", "billing_id", 2, 2, 2),
+    ]
+
+
+def test_a_null_reference_is_no_orphan(spark, loose_keys):
+    assert sorted(jobs.check_relationships(spark, loose_keys).collect()) == [
+        ("raw_appointments", "doctor_id", "raw_doctors", 3, 0, 3, 1, "error"),
+        ("raw_appointments", "patient_id", "raw_patients", 3, 1, 0, 0, "pass"),
+        ("raw_appointments", "rescheduled_from_id", "raw_appointments", 3, 2, 0, 0, "pass"),
+        ("raw_appointments", "rescheduled_to_id", "raw_appointments", 3, 1, 2, 1, "error"),
+        ("raw_billing", "appointment_id", "raw_appointments", 4, 1, 1, 1, "error"),
+        ("raw_billing", "patient_id", "raw_patients", 4, 0, 0, 0, "pass"),
+        ("review_decisions", "appointment_id", "raw_appointments", 1, 0, 0, 0, "pass"),
+    ]
+
+
+def test_profile_tells_nulls_blanks_and_variants_apart(spark, loose_keys):
+    profile = {row[:2]: row[2:] for row in jobs.source_column_profile(spark, loose_keys).collect()}
+    assert len(profile) == 34
+    assert profile["raw_patients", "sex"] == (4, 1, 3, 1, 2)
+    assert profile["raw_billing", "appointment_id"] == (4, 1, 2, None, None)
+    assert profile["raw_doctors", "specialty"] == (0, 0, 0, 0, 0)
+
+
+def test_unknown_words_and_missing_reasons(spark, feeds):
+    december, seen = at("2024-12-01"), at("2024-12-31 15:00")
+    source = feeds(
+        raw_appointments=[
+            slot(1, "Void ", cancel_reason="ignored", location=" NORTH", scheduled_for=december),
+            slot(2, "void"),
+            slot(3, None, location=None, scheduled_for=None),
+            slot(4, "cancelled", cancel_reason=""),
+            slot(5, "cancelled"),
+            slot(6, "cancelled", cancel_reason=" Weather", location=None),
+        ]
+    )
+    assert_same_rows(
+        jobs.unmapped_status_values(spark, source).collect(),
+        [
+            ("void", None, 2, 1, december, seen),
+            (None, None, 1, 0, None, None),
+            ("cancelled", "", 1, 1, seen, seen),
+        ],
+    )
+    assert_same_rows(
+        jobs.cancel_reason_null_rate(spark, source).collect(),
+        [("north", december, 2, 1, 1, 0.5, 1 / 3), (None, december, 1, 0, 0, 0.0, 1 / 3)],
+    )
+
+
+def test_habits_tie_in_rank_and_look_back_one_quarter_only(spark, feeds):
+    slots = [
+        *slots_of("missed", "rescheduled", to=9, scheduled_for=at("2024-03-31 23:45")),
+        *slots_of("no-show", None, start=3, to=9, location=None, scheduled_for=at("2024-01-01")),
+        slot(5, "no_show", to=9, scheduled_for=at("2024-04-01")),
+        slot(6, "rescheduled", to=9, scheduled_for=at("2024-10-01")),
+        slot(7, "missed"),
+    ]
+    assert_same_rows(
+        jobs.keying_habits_by_clinic(spark, feeds(raw_appointments=slots)).collect(),
+        [
+            ("north", date(2024, 1, 1), 2, 1, 0, 1, 0, 0, 0.5, None, 1),
+            (None, date(2024, 1, 1), 2, 0, 0, 0, 1, 1, 0.5, None, 1),
+            ("north", date(2024, 4, 1), 1, 0, 1, 0, 0, 0, 1.0, 0.5, 1),
+            ("north", date(2024, 10, 1), 1, 1, 0, 0, 0, 0, 0.0, None, 1),
+        ],
+    )
+
+
+def test_each_closed_slot_has_one_defect_at_most(spark, feeds):
+    slots = [
+        slot(1, "missed", to=9, cancel_reason="weather"),
+        slot(2, "missed", cancel_reason="weather"),
+        slot(3, "rescheduled", to=404),
+        *slots_of("cancelled", "rescheduled", None, "attended", "attended", "scheduled", start=4),
+        *slots_of("attended", "attended", start=20, location=None),
+    ]
+    defects = jobs.keying_defects_by_clinic(spark, feeds(raw_appointments=slots)).collect()
+    assert len(defects) == 12
+    assert {(row.clinic, row.slots, *row[-2:]) for row in defects} == {
+        ("north", 1, 0.125, 0.1),
+        (None, 0, 0.0, 0.1),
+    }
+
+
+def test_times_conflict_only_strictly(spark, feeds):
+    visit = at("2024-12-31 15:00")
+    slots = [
+        slot(1, checked_in_at=visit, checkout_at=visit, booked_at=visit),
+        slot(2, checkout_at=visit, booked_at=visit + timedelta(seconds=1.9), patient_id=404),
+        slot(3, "no-show", checked_in_at=visit, checkout_at=visit - timedelta(microseconds=1)),
+        slot(4, None, scheduled_for=visit - timedelta(minutes=1)),
+    ]
+    source = feeds(raw_patients=[patient(1, registered_at=visit)], raw_appointments=slots)
+    assert sorted(jobs.status_time_conflicts(spark, source).drop("location").collect()) == [
+        (2, "attended_without_check_in", None),
+        (2, "booked_after_visit", 1),
+        (2, "checkout_without_check_in", None),
+        (3, "checkout_before_check_in", 0),
+        (3, "no_show_with_check_in", None),
+        (4, "visit_before_registration", 60),
+    ]
+
+
+def test_double_submits_match_on_null_providers_but_not_on_null_patients(spark, feeds):
+    slots = [
+        slot(1, None, doctor_id=None, booked_at=None),
+        *slots_of("attended", "attended", start=2, doctor_id=None),
+        *slots_of("attended", " Attended", start=4),
+        slot(6, location="north"),
+        *slots_of("attended", "attended", start=7, patient_id=None),
+    ]
+    groups = jobs.double_submit_report(spark, feeds(raw_appointments=slots))
+    found = by_key(groups, "kept_appointment_id", "appointment_ids", "statuses_differ")
+    assert found == {2: ([1, 2, 3], True), 4: ([4, 5], False)}
+
+
+def test_monitors_warn_beyond_the_limit_and_alert_once(spark, feeds, warehouse):
+    def cancelled(clinic: str, start: int, missing: int, of: int) -> list[dict]:
+        reasons = [None] * missing + [""] * (of - missing)
+        return [
+            slot(number, "cancelled", location=clinic, cancel_reason=reason)
+            for number, reason in enumerate(reasons, start)
+        ]
+
+    slots = [*cancelled("on", 0, 2, 10), *cancelled(None, 20, 3, 10), *cancelled("few", 40, 9, 9)]
+    slots += slots_of(*["missed"] * 5, start=60, to=404, back=404, location="linked")
+    for _ in range(2):
+        verdicts = jobs.monitor_alerts(spark, feeds(raw_appointments=slots), warehouse.root)
+    assert by_key(verdicts, "clinic", "monitor", "checked", "status", "stored_alerts") == {
+        "on": ("cancel_reason_null", 10, "pass", 0),
+        None: ("cancel_reason_null", 10, "warn", 1),
+        "few": ("cancel_reason_null", 9, "too_few", 0),
+        "linked": ("link_mismatch", 10, "warn", 1),
+    }

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from slotledger.reports import jobs
-from tests.builders import at, by_key, doctor, line, slot
+from tests.builders import at, by_key, doctor, line, patient, session, slot, slots_of
+from tests.comparison import assert_same_rows
 
 
 def timeline(*visits: tuple[str, str]) -> list[dict]:
@@ -101,7 +102,8 @@ def test_chair_is_refilled_only_by_someone_else(spark, feeds):
 
 
 def test_reversals_cancel_fees_and_charges(spark, feeds):
-    slots = timeline(*[("2024-01-01", status) for status in ("attended", "attended", "cancelled")])
+    days = ("2024-01-01", "2024-01-02", "2024-01-03")
+    slots = timeline(*zip(days, ("attended", "attended", "cancelled")))
     reversed_amount = {"billed_amount": Decimal("-100.00")}
     billing = [
         line(1, 1, "no_show_fee"),
@@ -116,3 +118,158 @@ def test_reversals_cancel_fees_and_charges(spark, feeds):
     assert fees == {1: ("attended", Decimal(100))}
     unbilled = by_key(jobs.unbilled_visits(spark, source), "appointment_id", "finding")
     assert unbilled == {1: "never_billed", 2: "nothing_standing"}
+
+
+def test_a_booking_is_unbilled_only_if_none_of_its_copies_has_a_charge(spark, feeds):
+    long_ago = {"scheduled_for": at("2024-06-01 09:00")}
+    slots = [slot(id_, patient_id=id_ // 10, **long_ago) for id_ in (10, 11, 20, 30, 40, 41)]
+    reversal = line(4, 30, billed_amount=Decimal("-100.00"))
+    lines = [line(1, 11), line(2, 20, " Office_Visit "), line(3, 30), line(3, 30), reversal]
+    found = jobs.unbilled_visits(spark, feeds(raw_appointments=slots, raw_billing=lines))
+    expected = {30: "nothing_standing", 40: "never_billed"}
+    assert by_key(found, "appointment_id", "finding") == expected
+
+
+def test_a_record_with_more_than_daily_visits_is_not_a_person(spark, feeds):
+    def visits(patient_id: int, count: int, status: str) -> list[dict]:
+        times = [at("2024-05-01") + timedelta(hours=hours) for hours in range(count)]
+        return [
+            slot(number, status, patient_id=patient_id, scheduled_for=time)
+            for number, time in enumerate(times, 100 * patient_id)
+        ]
+
+    slots = visits(1, 32, "missed") + visits(2, 31, "attended") + visits(3, 2, "missed")
+    tiers = jobs.risk_tier_backtest(spark, feeds(raw_appointments=slots))
+    assert by_key(tiers, "risk_at_booking", "visits", "misses") == {
+        "shared_record": (32, 32),
+        "no_history": (32, 1),
+        "high_risk": (1, 1),
+    }
+
+
+def test_a_slot_takes_a_chair_in_the_first_session_that_holds_it(spark, feeds):
+    rota = [
+        session(1, "2024-12-31 07:00", "2024-12-31 15:00", 4),
+        session(2, "2024-12-31 15:00", "2024-12-31 18:00", None),
+        session(3, "2024-12-30 20:00", "2024-12-31 16:00", 3, location="South"),
+        session(4, "2024-12-31 15:00", "2024-12-31 18:00", 2),
+        session(5, "2024-12-31 15:00", "2024-12-31 18:00", 0, doctor_id=2, location=None),
+        session(6, "2025-01-01 00:00", "2025-01-01 18:00", 9),
+    ]
+    slots = [*slots_of("attended", "attended", "missed", "missed", "void"), slot(9, doctor_id=2)]
+    source = feeds(raw_doctors=[doctor(1)], raw_appointments=slots, provider_sessions=rota)
+    assert_same_rows(
+        jobs.empty_chair_report(spark, source).drop("session_month").collect(),
+        [
+            ("north", "cardiology", 2, 2, 6, 0, 0, 6, 0, 0.0),
+            ("south", "cardiology", 1, 0, 3, 2, 1, 0, 0, 2 / 3),
+            (None, None, 1, 0, 0, 0, 0, 0, 1, None),
+        ],
+    )
+
+
+@pytest.fixture
+def mixed_book(feeds) -> str:
+    """On a Tuesday in December, but for one Sunday in May and a slot without a place or time."""
+    return feeds(
+        raw_patients=[patient(1, sex="f")],
+        raw_doctors=[doctor(id_, is_active=False if id_ < 3 else None) for id_ in (1, 2, 3)],
+        raw_appointments=[
+            *slots_of("attended", "missed", "cancelled"),
+            slot(4, "no-show", to=1, cancel_reason="weather"),
+            slot(5, scheduled_for=at("2024-05-05 00:00")),
+            slot(6, "void", patient_id=None, location=None, scheduled_for=None),
+        ],
+        raw_billing=[
+            *[line(1, 1)] * 2,
+            line(2, 5, billed_amount=Decimal("50.00"), posted_at=at("2025-02-01")),
+            line(3, 2, "no_show_fee", billed_amount=None, posted_at=at("2024-11-30")),
+            line(4, 404, service_at=None),
+        ],
+    )
+
+
+def test_written_policy_parks_link_only_moves(spark, mixed_book):
+    assert jobs.bridge_policy(spark, mixed_book).collect() == [(6, 2, 1, 2, 1, 3, 33.33, 60.0)]
+
+
+def test_subtotals_are_told_from_null_groups(spark, mixed_book):
+    rows = {row[:3]: row[3:] for row in jobs.bridge_by_clinic_month(spark, mixed_book).collect()}
+    assert len(rows) == 9
+    assert rows["total", None, None] == (6, 5, 1, 2, 1, 1, 2 / 6, 1 / 5)
+    assert rows["clinic_month", "north", at("2024-12-01")] == (4, 3, 1, 2, 1, 1, 0.5, 1 / 3)
+    assert rows["clinic", None, None] == rows["month", None, None] == (1, 1, 0, 0, 0, 0, 0.0, 0.0)
+
+    by_group = jobs.no_show_by_patient_group(spark, mixed_book)
+    groups = {row[:4]: row[4:] for row in by_group.collect()}
+    assert len(groups) == 14
+    assert groups["all", None, None, None] == groups["insurance_plan", None, None, None]
+    assert groups["all", None, None, None] == (1, 5, 1, 0.2)
+    assert groups["age_band,sex", "35_49", "F", None] == (1, 4, 1, 0.25)
+    assert groups["sex", None, None, None] == (0, 1, 0, 0.0)
+
+
+def test_the_week_starts_on_sunday_and_lift_is_over_the_clinic(spark, mixed_book):
+    assert_same_rows(
+        jobs.no_show_by_weekday_hour(spark, mixed_book).collect(),
+        [("north", 0, 0, 1, 0, 1, 0.0, 0.0, 0.0), ("north", 2, 15, 3, 1, 1, 1 / 3, 1.0, 4 / 3)],
+    )
+
+
+def test_only_providers_known_to_be_inactive_are_listed(spark, mixed_book):
+    history = jobs.inactive_provider_history(spark, mixed_book).drop("provider_name", "specialty")
+    assert sorted(history.collect()) == [
+        (1, 6, 2, 1, 0, at("2024-12-31 15:00"), True),
+        (2, 0, 0, 0, 0, None, False),
+    ]
+
+
+def test_risk_to_date_covers_the_earlier_months(spark, mixed_book):
+    assert sorted(jobs.patient_month_engagement(spark, mixed_book).collect()) == [
+        (1, at("2024-05-01"), 1, 1, 0, 1, 0, 0, 0.0, 1.0, 0.0, 0.0, "no_history"),
+        (1, at("2024-12-01"), 4, 3, 1, 1, 0, 0, 1 / 3, 1 / 3, 0.0, 0.0, "medium_risk"),
+    ]
+
+
+def test_billing_reports_count_repeats_and_skip_nulls(spark, mixed_book):
+    assert sorted(jobs.billing_corroboration(spark, mixed_book).collect()) == [
+        ("attended", "likely_attended", 2, 1.0, 250, 1),
+        ("cancelled_unknown", "no_billing_signal", 1, 1.0, 0, 0),
+        ("flagged_dq", "no_billing_signal", 1, 1.0, 0, 0),
+        ("no_show", "likely_no_show", 1, 0.5, 0, 1),
+        ("no_show", "no_billing_signal", 1, 0.5, 0, 0),
+    ]
+    assert sorted(jobs.billing_posting_lag(spark, mixed_book).collect()) == [
+        (date(2024, 12, 1), -1, 1, 0, 0, 0.25),
+        (date(2024, 12, 1), 0, 2, 200, 200, 0.75),
+        (date(2024, 12, 1), 2, 1, 50, 250, 1.0),
+    ]
+    cost = jobs.missed_visit_cost(spark, mixed_book).collect()
+    assert cost == [("north", at("2024-12-01"), 1, 0, 125.0, 0)]
+
+
+def test_a_tier_leads_only_to_the_very_next_quarter(spark, feeds):
+    slots = [
+        slot(1, "missed", scheduled_for=at("2024-03-31 23:45")),
+        slot(2, "cancelled", scheduled_for=at("2024-04-01")),
+        slot(3, "missed", patient_id=2, scheduled_for=at("2024-01-01")),
+        slot(4, "missed", patient_id=2, scheduled_for=at("2024-07-01")),
+        slot(5, "missed", patient_id=None),
+    ]
+    assert sorted(jobs.risk_tier_transitions(spark, feeds(raw_appointments=slots)).collect()) == [
+        (date(2024, 1, 1), "high_risk", "absent", 1, 0.5),
+        (date(2024, 1, 1), "high_risk", "no_history", 1, 0.5),
+        (date(2024, 4, 1), "no_history", "absent", 1, 1.0),
+        (date(2024, 7, 1), "high_risk", "absent", 1, 1.0),
+    ]
+
+
+def test_reminders_go_to_the_ten_riskiest_from_fifteen_percent_on(spark, feeds):
+    slots, today = [], {"scheduled_for": at("2025-01-01")}
+    for id_, (missed, kept, upcoming) in enumerate([(3, 17, 9), (1, 6, 1), (1, 1, 1), (2, 2, 1)]):
+        history = ["missed"] * missed + ["attended"] * kept
+        slots += slots_of(*["scheduled"] * upcoming, start=100 * id_, patient_id=id_, **today)
+        slots += slots_of(*history, start=100 * id_ + 50, patient_id=id_)
+    calls = jobs.reminder_list(spark, feeds(raw_appointments=slots))
+    expected = [(300, "high_risk"), (200, "high_risk"), *[(n, "medium_risk") for n in range(8)]]
+    assert by_key(calls, "call_order", "appointment_id", "risk") == dict(enumerate(expected, 1))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from slotledger.models.views import Views
 from slotledger.quality.alerts import ALERTS
 from slotledger.review import audit, jobs
 from slotledger.sources.feeds import RUN_TIME
-from tests.builders import at, by_key, decision, slot
+from tests.builders import at, by_key, decision, line, slot, slots_of
+from tests.comparison import assert_same_rows
 
 LATER = at("2024-12-31 20:00")
 
@@ -89,3 +92,92 @@ def test_rows_lost_behind_its_back_stop_the_next_append(warehouse, trail_of):
     warehouse.publish(audit.TRAIL, trail_of(1))
     with pytest.raises(audit.TrailShrank), warehouse.transaction() as tables:
         audit.append_entries(tables, trail_of(3))
+
+
+def on(day: str, received: str | None = None) -> dict:
+    return {"confirmed_at": at(day), "received_at": at(received or day)}
+
+
+@pytest.fixture
+def reviewed(feeds) -> str:
+    """Slot 3 is settled and corrected, then an older decision on it arrives. Slot 5 stays open."""
+    entries = [
+        decision(3, "attended", **on("2023-12-31 23:59")),
+        decision(3, "attended", **on("2023-12-31 23:59", received="2024-01-01")),
+        decision(3, "no_show", **on("2024-03-01"), confirmed_by=None),
+        decision(4, "cancelled_patient", **on("2024-07-01")),
+        decision(3, "rescheduled", **on("2024-02-01", received="2024-08-01")),
+        decision(5, "Attended", **on("2024-09-01")),
+        decision(1, "no_show", **on("2024-10-01")),
+    ]
+    return feeds(
+        raw_appointments=slots_of("attended", "missed", "void", "void", None),
+        raw_billing=[line(1, 3), line(2, 3, "no_show_fee"), line(3, 4, "late_cancel_fee")],
+        review_decisions=entries,
+    )
+
+
+def test_each_turn_of_the_loop_sees_what_was_received_before_its_cutoff(spark, reviewed):
+    assert sorted(jobs.review_cycle(spark, reviewed).collect()) == [
+        (1, 1, 1, 1, 2, 5, 1, 20.0),
+        (2, 1, 2, 1, 2, 5, 2, 40.0),
+        (3, 3, 5, 2, 1, 4, 2, 50.0),
+    ]
+
+
+def test_a_late_older_decision_does_not_move_the_burn_down(spark, reviewed):
+    assert sorted(jobs.review_burn_down(spark, reviewed).collect()) == [
+        (date(2023, 12, 31), 2, 5, 1, 0.2),
+        (date(2024, 1, 1), 2, 5, 1, 0.2),
+        (date(2024, 3, 1), 2, 5, 2, 0.4),
+        (date(2024, 7, 1), 1, 4, 2, 0.5),
+        (date(2024, 8, 1), 1, 4, 2, 0.5),
+    ]
+
+
+def test_agreement_goes_by_the_winning_decision(spark, reviewed):
+    assert_same_rows(
+        jobs.hint_agreement(spark, reviewed).collect(),
+        [(None, "likely_attended", 1, 0, 0.0, 1), ("desk_a", "likely_late_cancel", 1, 1, 1.0, 0)],
+    )
+
+
+def test_decisions_count_in_the_monthly_rates(spark, reviewed):
+    (month,) = jobs.confirmed_no_show_by_month(spark, reviewed).collect()
+    assert month[4:] == (5, 4, 1, 2, 0, 1, 0, 1, 50.0, 25.0, 0.0, 20.0)
+
+
+def test_open_queue_is_oldest_first_with_undated_slots_last(spark, feeds):
+    slots = [
+        slot(1, "void", scheduled_for=None),
+        *slots_of("void", "rescheduled", "void", start=2),
+        slot(5, None, location=None, scheduled_for=at("2025-01-03 08:00")),
+    ]
+    entries = [*[decision(2, "attended", confirmed_at=None)] * 2, decision(4, "attended")]
+    queue = jobs.open_review_queue(spark, feeds(raw_appointments=slots, review_decisions=entries))
+    columns = ("dq_reason", "unusable_entries", "age_days", "queue_position")
+    assert by_key(queue, "appointment_id", *columns) == {
+        1: ("other", 0, None, 3),
+        2: ("other", 2, 1, 1),
+        3: ("status_rescheduled_no_link", 0, 1, 2),
+        5: ("other", 0, -2, 1),
+    }
+
+
+def test_queue_alerts_only_beyond_fifty_and_no_slot_leaves_before_it_enters(spark, feeds):
+    slots = [
+        *slots_of(*["void"] * 51, scheduled_for=at("2024-05-01 23:45")),
+        *slots_of(*["void"] * 51, start=100, scheduled_for=at("2024-05-03")),
+        slot(200, "void", scheduled_for=None),
+    ]
+    entries = [
+        decision(1, "attended", **on("2024-04-01")),
+        decision(2, "attended", **on("2024-05-07")),
+        decision(2, "no_show", **on("2024-05-09")),
+    ]
+    days = jobs.queue_growth_alert(spark, feeds(raw_appointments=slots, review_decisions=entries))
+    assert sorted(days.collect()) == [
+        (date(2024, 5, 1), 51, 1, 50, 50, False),
+        (date(2024, 5, 3), 51, 0, 51, 101, True),
+        (date(2024, 5, 7), 0, 1, -1, 100, False),
+    ]
