@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,8 @@ class RandomnessModel:
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a ``TOKEN``; above 0 it is likelier random."""
         table = [self.log_ratios.get(chr(a) + chr(b), 0.0) for a in _CODES for b in _CODES]
-        by_pair = F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>")
+        # From numpy it is one literal; a list would be an expression with a node per entry.
+        by_pair = F.lit(np.array(table))
 
         def add_step(total: Column, pair: Column) -> Column:
             first, second = (F.ascii(F.substring(pair, at, 1)) - _CODES.start for at in (1, 2))
