@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import struct
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -26,6 +27,16 @@ from slotledger.llm.expressions import doc_id
 # The pieces of a text; byte-level tokenizers never merge across them.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Letters and digits that are younger than Unicode 16, and that tokenizers splits off as symbols.
+RECENT_CHARACTERS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+2CEA2-2CEAD 323B0-33479
+"""
+
 # A task remembers the ids of this many short pieces, in about 80 MB.
 REMEMBERED_PIECES = 500_000
 REMEMBERED_PIECE_CHARS = 32
@@ -170,6 +181,9 @@ class _Codec:
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._piece = regex.compile(PIECE)
+        recent = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), RECENT_CHARACTERS)
+        # The one wide range is checked first, since it rules out most text at once.
+        self._recent = re.compile(f"[{recent[0]}-{recent[-1]}](?<=[{recent}])")
         self._ids_of = _Remembered(self._encode_piece)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -188,9 +202,15 @@ class _Codec:
             if stretch in self._special_ids:
                 parts.append(_pack([self._special_ids[stretch]]))
             else:
-                parts.extend(map(self._ids_of.__getitem__, self._piece.findall(stretch)))
+                parts.extend(map(self._ids_of.__getitem__, self._pieces(stretch)))
         return b"".join(parts)
 
+    def _pieces(self, text: str) -> list[str]:
+        masked, replaced = self._recent.subn("?", text)
+        if not replaced:
+            return self._piece.findall(text)
+        return [text[slice(*piece.span())] for piece in self._piece.finditer(masked)]
+
     def _encode_piece(self, piece: str) -> bytes:
         symbols = map(self._byte_ids.__getitem__, piece.encode())
         return _pack(merge_symbols(symbols, self._merges.value))
