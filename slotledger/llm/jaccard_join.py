@@ -1,6 +1,6 @@
 """The exact Jaccard self-join on word shingles, and the groups of near duplicates that it links.
 
-1. Count in how many documents each shingle occurs (``shingles``).
+1. Count in how many documents each shingle occurs (``frequencies``).
 2. Sign each set by the tokens and token combinations of its prefix (``prefixes``). Of equal sets
    only one goes on.
 3. Keep the signatures that a set of a fitting size shares. The documents of a signature join the
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from slotledger.llm import tiles
 from slotledger.llm.batches import list_column, map_batches
 from slotledger.llm.expressions import WORD, doc_id, whole_text
+from slotledger.llm.frequencies import with_frequencies
 from slotledger.llm.prefixes import Threshold, signatures
 from slotledger.llm.selection import DOCUMENT_KEY, filter_by_keys, text_hash, without
-from slotledger.llm.shingles import count_shingles, shingle_sets
+from slotledger.llm.shingles import shingle_sets
 from slotledger.operators.frames import materialize
 from slotledger.operators.graph import connected_groups
 from slotledger.operators.joins import lookup
@@ -104,16 +105,20 @@ def _find_candidates(docs: DataFrame, width: int, threshold: Threshold) -> _Cand
 
 
 def _sign(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
-    frequencies = count_shingles(docs, width)
+    keyed = docs.select(doc_id(), text_hash(), whole_text().alias("text"))
+    rows, commonest = with_frequencies(keyed, width, threshold)
 
-    def sign(ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> list:
+    def sign(ids: pa.Array, text_hashes: pa.Array, texts: pa.Array, looked_up: pa.Array) -> list:
         sets = shingle_sets(texts, width)
-        prefixes = [signatures(each, frequencies.magnitudes(each), threshold) for each in sets]
+        prefixes = [
+            signatures(shingles, commonest.magnitudes(shingles, own.values), threshold)
+            for shingles, own in zip(sets, looked_up)
+        ]
         digests = [xxhash.xxh3_128_digest(each.tobytes()) for each in sets]
         return [ids, text_hashes, list(map(len, sets)), digests, *map(list_column, zip(*prefixes))]
 
     return map_batches(
-        docs.select(doc_id(), text_hash(), whole_text().alias("text")),
+        rows,
         sign,
         "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary,"
         " signature array<bigint>, reach array<bigint>",

@@ -43,6 +43,10 @@ class Threshold:
         """The tokens that a set shares with any partner, and so the least size of one."""
         return -(-size * self.shared // self.of)
 
+    def to_prove(self, size: int) -> int:
+        """How many of a set's tokens another must lack to be ruled out."""
+        return size - self.least_overlap(size) + 1
+
     def largest_partner(self, size: int, overlap: np.ndarray) -> np.ndarray:
         """The size up to which a set with this ``overlap`` reaches the threshold."""
         return overlap * (self.of + self.shared) // self.shared - size
@@ -64,11 +68,10 @@ def signatures(
         return np.empty(0, np.int64), np.empty(0, np.int64)
     order = magnitudes.argsort(kind="stable")
     tokens, magnitudes = tokens[order], magnitudes[order]
-    least_overlap = threshold.least_overlap(size)
     signed, missing = [], []
-    for size_class in range(least_overlap.bit_length(), size.bit_length() + 1):
+    for size_class in range(threshold.least_overlap(size).bit_length(), size.bit_length() + 1):
         groups = _groups_per_class(2 ** (size_class - 1), threshold)
-        for hashes, proven in _sign_prefix(tokens, magnitudes, size - least_overlap + 1, groups):
+        for hashes, proven in _sign_prefix(tokens, magnitudes, threshold.to_prove(size), groups):
             signed.append(chain_hashes(hashes, np.uint64(size_class)))
             missing.append(proven)
     reach = threshold.largest_partner(size, size - np.concatenate(missing))
@@ -81,8 +84,7 @@ def _groups_per_class(least_size: int, threshold: Threshold) -> int:
     The first token of a group of twos, and the first two of a group of threes, prove nothing.
     Together they must stay below the overlap, or no prefix might be long enough.
     """
-    overlap = threshold.least_overlap(least_size)
-    return min(least_size - overlap + 1, (overlap - 1) // 3)
+    return min(threshold.to_prove(least_size), (threshold.least_overlap(least_size) - 1) // 3)
 
 
 def _sign_prefix(

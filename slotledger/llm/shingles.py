@@ -1,33 +1,14 @@
-"""Sets of word shingles, and how many documents hold each shingle."""
+"""Sets of word shingles."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from slotledger.llm.batches import (
-    chain_hashes,
-    hash_strings,
-    map_batches,
-    sorted_distinct,
-    split_words,
-)
-from slotledger.llm.expressions import whole_text
-from slotledger.operators.frames import materialize
-from slotledger.operators.skew import shuffle_partitions
-
-MIN_FREQUENT_DOCUMENTS = 4
-
-# The commonest shingles are broadcast, in 18 MB at most. All others count as rare, which can
-# cost a join more candidates but never a result.
-MAX_FREQUENT_SHINGLES = 2_000_000
+from slotledger.llm.batches import chain_hashes, hash_strings, sorted_distinct, split_words
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -50,58 +31,3 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         else:
             sets.append(whole_texts[row : row + (end > start)])
     return sets
-
-
-@dataclass(frozen=True)
-class Frequencies:
-    """The frequent shingles' sorted hashes, less ``dropped_bits``, and their magnitudes."""
-
-    dropped_bits: int
-    table: Broadcast[tuple[np.ndarray, np.ndarray]]
-
-    def magnitudes(self, shingles: np.ndarray) -> np.ndarray:
-        """The binary logarithm of each shingle's documents, rounded down; 0 for rare ones."""
-        known, magnitudes = self.table.value
-        if not len(known):
-            return np.zeros(len(shingles), np.int8)
-        keys = shingles >> np.uint64(self.dropped_bits)
-        at = known[:-1].searchsorted(keys)
-        return magnitudes[at] * (known[at] == keys)
-
-
-def count_shingles(docs: DataFrame, width: int) -> Frequencies:
-    """Count the documents of every shingle in the corpus, and broadcast the frequent ones.
-
-    Most shingles occur once, so a row for each would make the shuffle far larger than the corpus.
-    Instead a batch sends one row per range of hashes, with 32 further bits for each shingle.
-    """
-    spark = docs.sparkSession
-    partitions = 2 * shuffle_partitions(spark)
-    range_bits = min((4 * partitions).bit_length(), 31)
-    dropped_bits = 32 - range_bits
-
-    def count_batch(texts: pa.Array) -> list:
-        shingles = np.concatenate(shingle_sets(texts, width))
-        keys, counts = np.unique(shingles >> np.uint64(dropped_bits), return_counts=True)
-        ranges, sizes = np.unique(keys >> np.uint64(32), return_counts=True)
-        bounds = np.append(0, sizes.cumsum()).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(bounds, each.astype(np.int32)) for each in (keys, counts)]
-        return [ranges.astype(np.int64), *lists]
-
-    texts = docs.select(whole_text().alias("text"))
-    key = F.shiftleft("range", 32) + F.col("rest").cast("bigint").bitwiseAND(2**32 - 1)
-    frequent = materialize(
-        map_batches(texts, count_batch, "range bigint, rest array<int>, documents array<int>")
-        .repartition(partitions, "range")
-        .select("range", F.inline(F.arrays_zip("rest", "documents")))
-        .groupBy("range", "rest")
-        .agg(F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= MIN_FREQUENT_DOCUMENTS)
-        .select(key.alias("key"), F.floor(F.log2("documents")).cast("tinyint").alias("magnitude"))
-    )
-    histogram = sorted(frequent.groupBy("magnitude").count().collect(), reverse=True)
-    totals = accumulate(count for _, count in histogram)
-    fitting = [row[0] for row, total in zip(histogram, totals) if total <= MAX_FREQUENT_SHINGLES]
-    table = frequent.where(F.col("magnitude").isin(fitting)).toArrow().sort_by("key")
-    arrays = (table["key"].to_numpy().astype(np.uint64), table["magnitude"].to_numpy())
-    return Frequencies(dropped_bits, spark.sparkContext.broadcast(arrays))

@@ -10,7 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from slotledger.llm import shingles, tiles
+from slotledger.llm import frequencies, jaccard_join, tiles
 from slotledger.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from slotledger.llm.prefixes import Threshold, signatures
 from slotledger.llm.queries import near_duplicate_groups, read_documents
@@ -107,9 +107,8 @@ def test_groups_equal_brute_force(corpus, spark_at_scale, monkeypatch, width, si
     assert by_key(groups, "doc_id", "n_shingles", "component_id") == expected
 
 
-def test_pairs_equal_brute_force_however_few_shingles_count_as_frequent(corpus, monkeypatch):
+def test_pairs_equal_brute_force(corpus, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_DOCUMENTS", 6)
-    monkeypatch.setattr(shingles, "MAX_FREQUENT_SHINGLES", 10)
     texts = edited_copies(0)
     first = {plain_set(text, 3): at for at, text in reversed(list(enumerate(texts)))}
     pairs, membership = similar_pairs(corpus(texts), 3, 0.8)
@@ -120,6 +119,20 @@ def test_pairs_equal_brute_force_however_few_shingles_count_as_frequent(corpus,
     }
 
 
+def test_signatures_are_the_same_however_few_frequencies_are_broadcast(corpus, monkeypatch):
+    passages = [prose(40, at) for at in range(8)]
+    quoting = [f"{passages[at % 8]} {prose(at, 'own' * at)}" for at in range(100)]
+    docs = corpus([*edited_copies(0), *quoting, None])
+
+    def signed() -> list:
+        return sorted(jaccard_join._sign(docs, 3, Threshold.at(0.9)).collect())
+
+    expected = signed()
+    for bound in (0, 700):
+        monkeypatch.setattr(frequencies, "MAX_BROADCAST_SHINGLES", bound)
+        assert signed() == expected
+
+
 def test_whole_table_equals_brute_force(spark, sample_data):
     source = str(sample_data / "sf0.01")
     expected = plain_groups(by_key(read_documents(spark, source), "doc_id", "text"), 3, 0.9)
