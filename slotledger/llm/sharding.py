@@ -41,6 +41,18 @@ class Directory:
         """One row per shard. In binary, ``shard_id`` is a 1 followed by the shard's prefix."""
         return union_all(self.pages.values()).select("shard.*").distinct()
 
+    def assign(self, docs: DataFrame) -> DataFrame:
+        """Add its shard's columns to each of the rows that the directory was built for."""
+        rows = docs.select(F.struct("*"), _hash(), F.lit(None)).toDF("row", "hash", "found")
+        for bits, page in self.pages.items():
+            rows = (
+                rows.withColumn("slot", _prefix(F.col("hash"), bits))
+                .join(page, "slot", "left")
+                .select("row", "hash", F.coalesce("found", "shard").alias("found"))
+            )
+        own = [name for name in docs.columns if name.lower() not in _SHARD]
+        return rows.select(*[F.col("row")[name].alias(name) for name in own], "found.*")
+
 
 def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Directory:
     """Split until the texts of every shard take at most ``max_bytes`` in UTF-8.
@@ -70,21 +82,16 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
     a null id is hashed like any other, repeated rows each count, and a shard exactly on the limit
     stays whole. No rows give no rows.
     """
-    rows = docs.select(F.struct("*"), _hash(), F.lit(None)).toDF("row", "hash", "found")
-    for bits, page in build_directory(docs, max_bytes).pages.items():
-        rows = (
-            rows.withColumn("slot", _prefix(F.col("hash"), bits))
-            .join(page, "slot", "left")
-            .select("row", "hash", F.coalesce("found", "shard").alias("found"))
-        )
-    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _SHARD]
-    return rows.select(*own, "found.*")
+    return build_directory(docs, max_bytes).assign(docs)
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard to ``path``/shard_id=…, a new folder, and read them back."""
-    sharded = assign_shards(docs, max_bytes)
-    sharded.repartition("shard_id").write.partitionBy("shard_id").parquet(path)
+    directory = build_directory(docs, max_bytes)
+    tasks = max(directory.shards.count(), 1)
+    # The ids of one depth are consecutive, so this gives nearly every shard a task to itself.
+    sharded = directory.assign(docs).repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
+    sharded.write.partitionBy("shard_id").parquet(path)
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
