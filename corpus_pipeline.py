@@ -6,6 +6,8 @@ read again as the next stage's documents, so a lost executor costs one stage's t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from slotledger.llm.line_dedup import dedup_lines
 from slotledger.llm.mixing import mix, repeating_weights
 from slotledger.llm.quality_rules import drop_rejected
 from slotledger.llm.queries import SOURCE_WEIGHTS, read_documents, read_vocabulary
-from slotledger.operators.frames import materialize
+from slotledger.operators.frames import materialize_last
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_last(spark, partial(stage, spark, docs, sf_dir))
     return docs
