@@ -90,9 +90,11 @@ def summaries_in_step(tables: Snapshot) -> list[str]:
     return tables.marks.get(_IN_STEP, [])
 
 
-def build_marts(tables: Transaction, views: Views, run_time: datetime) -> None:
+def build_marts(
+    tables: Transaction, views: Views, run_time: datetime, statuses: DataFrame | None = None
+) -> None:
     """Replace all five marts without testing them."""
-    stage_fact(tables, views)
+    stage_fact(tables, views, statuses)
     writes = [partial(stage_summary, tables, views, run_time, name) for name in SUMMARIES]
     side_by_side(tables.spark, writes)
     publish_staged(tables)

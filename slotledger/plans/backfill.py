@@ -8,21 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.models import release
+from slotledger.models.facts import takes_decisions
 from slotledger.models.views import Views
 from slotledger.operators.frames import greatest_per_key, materialize, union_all
 from slotledger.operators.joins import lookup
+from slotledger.review.audit import TRAIL
+from slotledger.review.decisions import with_entries
 from slotledger.sources import schemas
 from slotledger.sources.export import ACCEPTED, SKIPPED, parse_lines, read_text_files
 from slotledger.sources.feeds import RUN_TIME, Feeds
 from slotledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
-# Every line that was landed; the line behind each exported slot; and what was refused, and why.
+# Every line that was landed; the exported slots that stand; and what was refused, and why.
 LANDED_LINES = "backfill_lines"
-SLOT_ORIGINS = "backfill_origins"
+OLDER_SLOTS = "backfill_slots"
 QUARANTINE = "backfill_quarantine"
 
 UNKNOWN_PATIENT = "unknown_patient"
 
+_SLOT_COLUMNS = schemas.APPOINTMENTS.names
 _ORIGIN = ("file_name", "line_number")
 _REPORTED = (
     *("patient_id", "doctor_id", "location", "appointment_type", "scheduled_for", "cancel_reason"),
@@ -40,7 +44,7 @@ def backfill_exports(
 ) -> DataFrame:
     """Land the text files in ``exports`` and rebuild the marts from their slots and the snapshot's.
 
-    A file is landed once, by its name, and stays for later backfills. Unreadable lines and slots
+    A file is landed once, by its name, and stays for all later runs. Unreadable lines and slots
     without a known patient are quarantined. Of the rest the snapshot's version of a slot stands,
     else the last line of the greatest file name. Returns the fact's slots with their origins.
     """
@@ -54,12 +58,26 @@ def backfill_exports(
         current = judged.where(is_accepted & ~is_exported)
         exported = judged.where(is_accepted & is_exported)
         last = greatest_per_key(exported, ["appointment_id"], _ORIGIN)
-        older = materialize(last.join(current, "appointment_id", "anti"))
-        tables.replace(SLOT_ORIGINS, older.select("appointment_id", *_ORIGIN))
-        slots = current.unionByName(older).select(schemas.APPOINTMENTS.names)
-        release.build_marts(tables, Views(spark, source, slots), run_time)
-    fact = tables.read(release.FACT).join(tables.read(SLOT_ORIGINS), "appointment_id", "left")
-    return fact.select("appointment_id", *_ORIGIN, *_REPORTED)
+        older = last.join(current, "appointment_id", "anti")
+        tables.replace(OLDER_SLOTS, older.select(*_SLOT_COLUMNS, *_ORIGIN))
+
+        slots = union_all([current, tables.read(OLDER_SLOTS)]).select(_SLOT_COLUMNS)
+        views, statuses = Views(spark, source, slots), None
+        if release.FACT in tables and takes_decisions(tables.read(release.FACT)):
+            statuses = with_entries(views.statuses, tables.read(TRAIL))
+        release.build_marts(tables, views, run_time, statuses)
+    origins = tables.read(OLDER_SLOTS).select("appointment_id", *_ORIGIN)
+    fact = tables.read(release.FACT).join(origins, "appointment_id", "left")
+    return fact.select(*origins.columns, *_REPORTED)
+
+
+def views_with_older_slots(tables: Snapshot, source: str) -> Views:
+    """The models over the snapshot's slots and those that backfills have added, if any."""
+    if OLDER_SLOTS not in tables:
+        return Views(tables.spark, source)
+    current = Feeds(tables.spark, source).appointments
+    older = tables.read(OLDER_SLOTS).join(current, "appointment_id", "anti")
+    return Views(tables.spark, source, current.unionByName(older.select(_SLOT_COLUMNS)))
 
 
 def _land_new_files(tables: Transaction, lines: DataFrame) -> None:

@@ -18,6 +18,7 @@ from slotledger.models.facts import with_provider
 from slotledger.models.views import Views
 from slotledger.operators.frames import literal_rows, materialize, union_all
 from slotledger.plans import daily, history, landing, late_billing, refresh, slot_updates
+from slotledger.plans.backfill import views_with_older_slots
 from slotledger.quality import data_tests
 from slotledger.quality.alerts import record_alert
 from slotledger.sources.feeds import RUN_TIME, SNAPSHOT_TABLES, Feeds
@@ -51,7 +52,8 @@ def daily_run(
     Returns how the run ended and the totals that readers find in each table afterwards. If
     ``strict``, a halt is raised as ``RunHalted`` instead, so that a scheduler sees a failure.
     """
-    views, warehouse = Views(spark, source), Warehouse(spark, output)
+    warehouse = Warehouse(spark, output)
+    views = views_with_older_slots(warehouse.snapshot(), source)
     report = daily.DailyRun(views, warehouse, run_time, views.feeds.decisions).run()
     report.raise_halt(strict)
     totals = daily.published_totals(warehouse.snapshot())
@@ -72,7 +74,8 @@ def daily_run_reviewed(
     There is one run per cutoff, which sees the decisions received before it; None stands for all
     that there are. Returns the rows of the published marts, or after a halt only its status.
     """
-    views, warehouse = Views(spark, source), Warehouse(spark, output)
+    warehouse = Warehouse(spark, output)
+    views = views_with_older_slots(warehouse.snapshot(), source)
     for cutoff in cutoffs:
         report = daily.DailyRun(
             views,
@@ -243,11 +246,11 @@ def refresh_late_claims(
     """Carry late claims into the published fact and queue; show each slot's billing then and now.
 
     There is one refresh per cutoff, which sees the lines posted before it; None stands for all.
-    If no marts are stored yet, they are first built from the lines before ``late_from``.
+    Unless a fact is stored with its queue, the marts start from the lines before ``late_from``.
     """
     views, warehouse = Views(spark, source), Warehouse(spark, output)
     with warehouse.transaction() as first:
-        if release.FACT not in first:
+        if release.QUEUE not in release.summaries_in_step(first):
             early = views.feeds.billing.where(late_billing.is_posted_before(late_from))
             release.build_marts(first, Views(spark, source, billing=early), run_time)
     changed = []

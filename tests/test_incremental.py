@@ -283,6 +283,11 @@ def test_a_folder_of_text_files_lands_once(spark, feeds, warehouse, tmp_path):
     months = by_key(rates, "appointment_month", "total_appointments")
     assert months == {at("2022-11-01"): 2, at("2024-12-01"): 1}
 
+    next_snapshot = feeds(raw_patients=[patient(1)], raw_appointments=[slot(7)])
+    jobs.daily_run(spark, next_snapshot, warehouse.root)
+    statuses = by_key(warehouse.read(release.FACT), "appointment_id", "final_status")
+    assert statuses == {7: "attended", 8: "flagged_dq"}
+
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     session = spark.newSession()
