@@ -74,9 +74,9 @@ def superseded_folders(spark: SparkSession, output: str, keep_commits: int = 50)
 _TOOLS = (sql, follow, backfill_exports, rule_violations, import_trail, compact, superseded_folders)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Callable] = ()) -> int:
     """Run one command. The exit status is 1 if a check on the data stopped it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     command, target = options.pop("command"), options.pop("save", None)
     file_format, shown_rows = options.pop("format", None), options.pop("show", None)
     try:
@@ -91,12 +91,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """For these ``commands``, by default all jobs and tools."""
     parser = argparse.ArgumentParser(prog="slotledger", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for command in (*all_jobs().values(), *_TOOLS):
+    choices = parser.add_subparsers(required=True, metavar="command")
+    for command in commands or (*all_jobs().values(), *_TOOLS):
         description = inspect.getdoc(command).replace("``", "")
-        options = commands.add_parser(
+        options = choices.add_parser(
             command.__name__,
             help=description.splitlines()[0].replace("%", "%%"),
             description=description,
