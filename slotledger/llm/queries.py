@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.llm import bpe
+from slotledger.llm.fingerprints import fingerprint_documents
 from slotledger.llm.jaccard_join import similar_groups
 from slotledger.llm.licenses import scan_licenses
 from slotledger.llm.line_dedup import dedup_lines
@@ -89,6 +90,11 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return similar_groups(read_documents(spark, source), width=3, similarity=0.9).drop("text_hash")
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's fingerprint, by which it can be recognised after edits."""
+    return fingerprint_documents(read_documents(spark, source))
+
+
 def shard_assignments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the documents in shards to ``target``, and tell which shard holds each."""
     shards = write_shards(read_documents(spark, source), target or scratch_path(spark, "shards"))
@@ -126,3 +132,17 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         count(learned),
     )
+
+
+QUERIES = (
+    quality_verdicts,
+    token_digests,
+    source_mix,
+    quality_grades,
+    license_findings,
+    near_duplicate_groups,
+    document_fingerprints,
+    shard_assignments,
+    deduplicated_lines,
+    secret_findings,
+)

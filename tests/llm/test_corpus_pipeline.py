@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from slotledger.cli import main
 from slotledger.llm import bpe, queries
-from slotledger.llm.fingerprints import fingerprint_documents
 from slotledger.llm.quality_rules import text_statistics
 from slotledger.llm.sharding import assign_shards
 from slotledger.operators.frames import materialize
@@ -73,22 +73,7 @@ def test_last_stage_encodes_odd_rows(spark, odd):
     assert Counter(tokens.collect()) == expected
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.quality_verdicts,
-        queries.token_digests,
-        queries.source_mix,
-        queries.quality_grades,
-        queries.license_findings,
-        queries.near_duplicate_groups,
-        lambda spark, source: fingerprint_documents(queries.read_documents(spark, source)),
-        queries.shard_assignments,
-        queries.deduplicated_lines,
-        queries.secret_findings,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_no_documents_give_no_rows(spark, no_documents, query):
     assert query(spark, no_documents).collect() == []
 
@@ -101,3 +86,9 @@ def test_scans_run_without_python_or_a_shuffle(spark, sample_data, capsys):
     for operator in (text_statistics, assign_shards):
         operator(docs).explain()
     assert not re.search(r"Python|Arrow|Pandas|\bExchange", capsys.readouterr().out)
+
+
+def test_queries_run_from_the_command_line(spark, no_documents, tmp_path):
+    target = str(tmp_path / "licenses")
+    main(["license_findings", "--source", no_documents, "--save", target], queries.QUERIES)
+    assert spark.read.parquet(target).columns == ["doc_id", "sentence_ids", "licenses", "terms"]
