@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir). Its result is written as Parquet to the shared folder and
 read again as the next stage's documents, so a lost executor costs one stage's tasks at most.
+
+All stages take texts of any length whole and give no rows for no rows. Rows that are equal in id
+and text share one fate, and all but the last stage pass further columns on unchanged.
 """
 
 from __future__ import annotations
@@ -22,34 +25,49 @@ from slotledger.operators.frames import materialize_last
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule or come from a rejected source."""
+    """Drop the documents that break a rule or come from a rejected source.
+
+    Null and empty texts are too short and go. A document without a source is judged on its own.
+    """
     return drop_rejected(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that occurred earlier, and drop the documents that this empties."""
+    """Cut the runs of lines that occurred earlier, and drop the documents that this empties.
+
+    Earlier means a smaller id. Null and empty texts stay, and ``n_chars`` follows a cut text. A
+    column named ``n_lines_removed`` is used up.
+    """
     is_untouched = F.col("n_lines_removed") == 0
-    own_columns = [name for name in docs.columns if name.lower() != "n_lines_removed"]
     return (
         dedup_lines(docs)
         .where(is_untouched | F.col("text").rlike(WORD))
         .withColumn("n_chars", F.when(is_untouched, F.col("n_chars")).otherwise(F.length("text")))
-        .select(own_columns)
+        .drop("n_lines_removed")
     )
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that is linked by 80 % of its five-word shingles."""
+    """Keep the least id of each group that is linked by 80 % of its five-word shingles.
+
+    Documents without words or without an id link with nothing and stay.
+    """
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its share of the words."""
+    """Repeat and leave out documents until each source has its share of the words.
+
+    Null is a source like any other. A repeat keeps its id, and empty texts get whole epochs only.
+    """
     return mix(docs, repeating_weights(docs, SOURCE_WEIGHTS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row of the mix, and a digest of the text that they decode to."""
+    """The token ids of every row of the mix, and a digest of the text that they decode to.
+
+    A null or empty text has no tokens.
+    """
     return bpe.round_trip(docs, read_vocabulary()).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
