@@ -12,7 +12,10 @@ Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. No step c
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
 import xxhash
@@ -44,11 +47,9 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     id share their component. Other columns are ignored, and no rows give no rows.
     """
     found = _find_candidates(docs, width, Threshold.at(similarity))
-    groups = connected_groups(_link_within_blocks(found))
-    bridges = materialize(_link_across_blocks(found, groups))
-    rows = _relabel(found.membership.withColumn("label", F.col("representative")), groups)
-    if not bridges.isEmpty():
-        rows = _relabel(materialize(rows), connected_groups(bridges))
+    rows = found.membership.withColumn("label", F.col("representative"))
+    for groups in _connect(found):
+        rows = materialize(_relabel(rows, groups))
     return rows.select("doc_id", "n_shingles", F.col("label").alias("component_id"), "text_hash")
 
 
@@ -68,8 +69,7 @@ def similar_pairs(
     Odd rows fare as in ``similar_groups``, which is the one to use where near copies abound.
     """
     found = _find_candidates(docs, width, Threshold.at(similarity))
-    members = found.members.withColumns({"probe_blocks": F.col("blocks"), "label": F.col("doc_id")})
-    links = found.verify(tiles.probes_against_all(members, F.lit(True)), spanning=False)
+    links = found.verify(tiles.probes_against_all(found.members, F.lit(True)), spanning=False)
     return links.distinct(), found.membership.select("doc_id", "n_shingles", "representative")
 
 
@@ -157,7 +157,7 @@ def _with_possible_partner(postings: DataFrame) -> DataFrame:
 
 
 def _cells(postings: DataFrame) -> DataFrame:
-    """Each document once per cell that it is in, with the cell's number of ``blocks``.
+    """Each document once per cell that it is in, as its own ``label``, with the cell's ``blocks``.
 
     A signature belongs to the cell of the document that has the fewest rarer tokens before it.
     Among near copies that is the least edited one, to which most of the others link.
@@ -175,41 +175,41 @@ def _cells(postings: DataFrame) -> DataFrame:
         .where(F.col("documents") > 1)
         .drop("documents")
     )
-    return materialize(_by_cell(members, cells))
+    return materialize(tiles.with_cell(members, cells)).withColumn("label", F.col("doc_id"))
 
 
-def _link_within_blocks(found: _Candidates) -> DataFrame:
-    """Every block also gets its cell's leader, through which the blocks connect."""
-    blocks = F.when(F.col("doc_id") == F.col("cell"), tiles.every_block("blocks")).otherwise(
-        F.array(tiles.own_block("blocks"))
-    )
-    columns = {"probe_block": F.lit(0), "is_probe": F.lit(True), "label": F.col("doc_id")}
-    return found.verify(found.members.withColumns({**columns, "block": F.explode(blocks)}))
-
+def _connect(found: _Candidates) -> Iterator[DataFrame]:
+    """Groups of labels, each to be applied to the outcome of those before it.
 
-def _link_across_blocks(found: _Candidates, groups: DataFrame) -> DataFrame:
-    """Links between ``groups``: whoever is outside a cell's largest group probes the whole cell."""
-    split = found.members.where(F.col("blocks") > 1).withColumn("label", F.col("doc_id"))
-    members = materialize(_relabel(split, groups))
-    largest = (
+    Comparing within blocks takes linear work and settles all but the largest cells. Dealing these
+    anew joins the groups of different blocks, and is repeated while that pays. Whoever is then
+    still outside a cell's largest group is compared with the whole cell.
+    """
+    members, strays = found.members, math.inf
+    for deal in count():
+        groups = connected_groups(found.verify(tiles.single_blocks(members, deal)))
+        yield groups
+        members = _unsettled(materialize(_relabel(members.where(F.col("blocks") > 1), groups)))
+        strays, before = members.where("is_outside").select("label").distinct().count(), strays
+        if strays <= tiles.BLOCK_DOCUMENTS or strays > before * 0.75:
+            break
+    if strays:
+        yield connected_groups(found.verify(tiles.probes_against_all(members, F.col("is_outside"))))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of cells with several labels, and whether each ``is_outside`` the commonest."""
+    cells = (
         members.groupBy("cell", "label")
         .count()
         .groupBy("cell")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
+        .agg(F.max(F.struct("count", "label"))["label"].alias("commonest"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
     )
-    members = _by_cell(members, largest)
-    is_outside = F.col("label") != F.col("largest")
-    unsettled = (
-        members.groupBy("cell")
-        .agg(tiles.blocks_for(is_outside).alias("probe_blocks"))
-        .where(F.col("probe_blocks") > 0)
+    is_outside = F.col("label") != F.col("commonest")
+    return materialize(
+        tiles.with_cell(members, cells).withColumn("is_outside", is_outside).drop("commonest", "n")
     )
-    members = materialize(_by_cell(members, unsettled))
-    return found.verify(tiles.probes_against_all(members, is_outside))
-
-
-def _by_cell(members: DataFrame, cells: DataFrame) -> DataFrame:
-    return lookup(members, cells, ["cell"], "inner", spread_by=["doc_id"])
 
 
 def _relabel(rows: DataFrame, groups: DataFrame) -> DataFrame:

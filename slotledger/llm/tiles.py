@@ -18,40 +18,55 @@ from pyspark.sql import functions as F
 
 from slotledger.llm.prefixes import Threshold
 from slotledger.llm.shingles import shingle_sets
+from slotledger.operators.joins import lookup
 
 # A block holds about this many documents, or fewer if they have more than this many shingles.
 BLOCK_DOCUMENTS = 100
 BLOCK_SHINGLES = 1_000_000
 
+# Where many blocks must meet many, larger ones save copying the texts so often.
+LARGE_BLOCK_DOCUMENTS = 3_000
+
 TILE = ("cell", "probe_block", "block")
 
 _LINKS_PER_BATCH = 10_000
 
 
-def blocks_for(members: Column) -> Column:
-    """Aggregate: the number of blocks that the rows marked as ``members`` need."""
-    room = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
-    return F.ceil(F.sum(F.when(members, room).otherwise(0)) / BLOCK_SHINGLES)
+def blocks_for(members: Column, documents: Column | None = None) -> Column:
+    """Aggregate: how many blocks of so many ``documents`` the rows marked as ``members`` need."""
+    by_documents = F.count_if(members) / (BLOCK_DOCUMENTS if documents is None else documents)
+    by_shingles = F.sum(F.when(members, F.col("n_shingles"))) / BLOCK_SHINGLES
+    return F.ceil(F.greatest(by_documents, by_shingles))
 
 
-def own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+def with_cell(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """The members of these ``cells``, each with its cell's columns."""
+    return lookup(members, cells, ["cell"], "inner", spread_by=["doc_id"])
 
 
-def every_block(blocks: str) -> Column:
-    return F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)
+def single_blocks(members: DataFrame, deal: int) -> DataFrame:
+    """Tiles of one of a cell's ``blocks`` each, together with the cell's leader."""
+    is_leader = F.col("doc_id") == F.col("cell")
+    block = F.when(is_leader, _every("blocks")).otherwise(F.array(_one_of("blocks", deal)))
+    return members.withColumns(
+        {"probe_block": F.lit(0), "block": F.explode(block), "is_probe": F.lit(True)}
+    )
 
 
 def probes_against_all(members: DataFrame, is_probe: Column) -> DataFrame:
-    """Tiles in which every probe meets every member of its cell.
-
-    ``members`` have the number of ``blocks`` of their cell and of its ``probe_blocks``.
-    """
+    """Tiles in which every probe meets every member of its cell."""
+    wanted = F.greatest(F.count_if(is_probe), F.lit(BLOCK_DOCUMENTS))
+    documents = F.least(wanted, F.lit(LARGE_BLOCK_DOCUMENTS))
+    cells = members.groupBy("cell").agg(
+        blocks_for(is_probe, documents).alias("probe_blocks"),
+        blocks_for(F.lit(True), documents).alias("blocks"),
+    )
+    members = with_cell(members.drop("blocks"), cells)
     probes = members.where(is_probe).withColumns(
-        {"probe_block": own_block("probe_blocks"), "block": F.explode(every_block("blocks"))}
+        {"probe_block": _one_of("probe_blocks"), "block": F.explode(_every("blocks"))}
     )
     targets = members.withColumns(
-        {"probe_block": F.explode(every_block("probe_blocks")), "block": own_block("blocks")}
+        {"probe_block": F.explode(_every("probe_blocks")), "block": _one_of("blocks")}
     )
     return probes.withColumn("is_probe", F.lit(True)).unionByName(
         targets.withColumn("is_probe", F.lit(False))
@@ -96,6 +111,14 @@ def verify(
     return rows.mapInArrow(link_tiles, "a bigint, b bigint, jaccard double")
 
 
+def _one_of(blocks: str, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col(blocks))
+
+
+def _every(blocks: str) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)
+
+
 def _links(members: list[dict], threshold: Threshold, spanning: bool) -> Iterator[dict]:
     """The links in one tile, whose probes come first."""
     sets = [member["shingles"] for member in members]
@@ -114,7 +137,8 @@ def _links(members: list[dict], threshold: Threshold, spanning: bool) -> Iterato
         overlap = np.add.reduceat(in_probe[codes[end:]], starts[later] - end, dtype=np.int64)
         is_similar = sizes[later] <= threshold.largest_partner(sizes[probe], overlap)
         jaccard = overlap / (sizes[probe] + sizes[later] - overlap)
-        for other in np.flatnonzero(is_similar):
+        _, one_per_label = np.unique(labels[later][is_similar], return_index=True)
+        for other in np.flatnonzero(is_similar)[one_per_label]:
             a, b = sorted((int(labels[probe]), int(labels[later][other])))
             if a != b:
                 yield {"a": a, "b": b, "jaccard": float(jaccard[other])}

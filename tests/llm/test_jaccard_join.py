@@ -101,6 +101,7 @@ def test_signatures_grow_in_proportion_to_the_set():
 )
 def test_groups_equal_brute_force(corpus, spark_at_scale, monkeypatch, width, similarity, block):
     monkeypatch.setattr(tiles, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(tiles, "LARGE_BLOCK_DOCUMENTS", block + 1)
     texts = edited_copies(width)
     groups = similar_groups(corpus(texts, spark_at_scale), width, similarity)
     expected = plain_groups(dict(enumerate(texts)), width, similarity)
@@ -108,7 +109,7 @@ def test_groups_equal_brute_force(corpus, spark_at_scale, monkeypatch, width, si
 
 
 def test_pairs_equal_brute_force(corpus, monkeypatch):
-    monkeypatch.setattr(tiles, "BLOCK_DOCUMENTS", 6)
+    monkeypatch.setattr(tiles, "LARGE_BLOCK_DOCUMENTS", 6)
     texts = edited_copies(0)
     first = {plain_set(text, 3): at for at, text in reversed(list(enumerate(texts)))}
     pairs, membership = similar_pairs(corpus(texts), 3, 0.8)
