@@ -30,6 +30,9 @@ _ANCHOR = np.dtype([("hash", "<u4"), ("step", "u1")])
 # Matches whose offsets differ by no more characters than this support each other.
 MAX_DRIFT = 64
 
+# Anchors need no context, so a long text is taken in parts, which bounds the working memory.
+CHARS_AT_ONCE = 2**16
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -44,16 +47,10 @@ class Syncmers:
 
     def anchors(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Their positions and 32-bit hashes. A text too short to have one is its own anchor."""
-        if len(text) >= self.k:
-            inner = self.inner_hashes(text)
-            last = self.k - self.s
-            least = _window_minima(inner, last + 1)
-            positions = np.flatnonzero((least == inner[:-last]) | (least == inner[last:]))
-            if len(positions):
-                hashes = inner[positions + last]
-                for offset in range(0, last, self.s):
-                    hashes = chain_hashes(hashes, inner[positions + offset])
-                return positions, (hashes >> np.uint64(32)).astype(np.uint32)
+        starts = range(0, len(text) - self.k + 1, CHARS_AT_ONCE)
+        found = [self._anchors_from(text, start) for start in starts]
+        if any(len(positions) for positions, _ in found):
+            return tuple(map(np.concatenate, zip(*found)))
         whole = [xxhash.xxh32_intdigest(text.encode())] if text else []
         return np.zeros(len(whole), np.int64), np.array(whole, np.uint32)
 
@@ -77,6 +74,16 @@ class Syncmers:
     def fingerprints(self, texts: pa.Array) -> list[str]:
         return list(map(self.fingerprint, texts.to_pylist()))
 
+    def _anchors_from(self, text: str, start: int) -> tuple[np.ndarray, np.ndarray]:
+        inner = self.inner_hashes(text[start : start + CHARS_AT_ONCE + self.k - 1])
+        last = self.k - self.s
+        least = _window_minima(inner, last + 1)
+        positions = np.flatnonzero((least == inner[:-last]) | (least == inner[last:]))
+        hashes = inner[positions + last]
+        for offset in range(0, last, self.s):
+            hashes = chain_hashes(hashes, inner[positions + offset])
+        return start + positions, (hashes >> np.uint64(32)).astype(np.uint32)
+
 
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     """``doc_id`` and ``fingerprint`` for every row, repeated ones and null ids too.

@@ -34,6 +34,12 @@ def test_anchors_are_the_stretches_with_their_least_substring_at_an_edge(syncmer
     assert np.diff(positions).max() <= syncmers.k - syncmers.s
 
 
+def test_a_text_taken_in_parts_has_the_same_fingerprint(monkeypatch):
+    at_once = fingerprint(TEXT)
+    monkeypatch.setattr("slotledger.llm.fingerprints.CHARS_AT_ONCE", 7)
+    assert fingerprint(TEXT) == at_once
+
+
 def test_likeness_follows_the_share_of_text_in_common():
     half = len(TEXT) // 2
     other = prose(800, "other")
