@@ -12,7 +12,7 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from slotledger.operators.frames import materialize
@@ -65,8 +65,9 @@ def fit_logistic(
     step, length, best, levels = 0 * accepted, 1.0, -np.inf, None
     for _ in range(_MAX_SCANS):
         trial = accepted + length * step
-        sums = materialize(_sums_by_level(design, trial, levels, penalty))
-        system = _eliminate_levels(sums, len(values))
+        sums, totals = _sums_by_level(design, trial, levels, penalty), Observation()
+        sums = materialize(sums.observe(totals, *_without_levels(len(values))))
+        system = Row(**totals.get)
         objective = system.objective - penalties @ trial**2 / 2
         if objective < best and not np.isclose(objective, best, rtol=1e-10):
             length /= 2
@@ -124,19 +125,19 @@ def _sums_by_level(
     )
 
 
-def _eliminate_levels(sums: DataFrame, width: int) -> Row:
-    """The Newton system for the numbers alone, given that each level's weight follows suit."""
+def _without_levels(width: int) -> list[Column]:
+    """Aggregates: the Newton system for the numbers, given that each level's weight follows."""
     slope = _array(_total(f"residuals[{i}] - products[{i}] * slope * give") for i in range(width))
     curvature = _array(
         _total(f"products[{at}] - products[{i}] * products[{j}] * give")
         for at, (i, j) in enumerate(_pairs(width))
     )
-    return sums.selectExpr(
-        f"{_total('objective')} AS objective",
-        f"{slope} AS slope",
-        f"{curvature} AS curvature",
-        "zeroifnull(max(abs(slope * give))) AS level_step",
-    ).first()
+    return [
+        F.expr(_total("objective")).alias("objective"),
+        F.expr(slope).alias("slope"),
+        F.expr(curvature).alias("curvature"),
+        F.expr("coalesce(max(abs(slope * give)), 0)").alias("level_step"),
+    ]
 
 
 def _moved_levels(sums: DataFrame, step: np.ndarray, length: float) -> DataFrame:
