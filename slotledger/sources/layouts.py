@@ -14,6 +14,10 @@ PARTITION = "part_id"
 LOG2_IDS_PER_RANGE = 22
 MAX_ID_RANGES = 2**16
 
+# Tasks take turns at runs of ids, which keeps similar rows together for Parquet to compress.
+_TASKS_PER_RANGE = 8
+_IDS_IN_A_ROW = 10_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -22,10 +26,12 @@ class Layout:
     Attributes:
         number: SQL for the number of a row's partition; null is a partition too.
         folders_by: a column whose values get a folder each within it, for readers to prune by.
+        tasks_by: SQL that lets several tasks share the writing of one folder.
     """
 
     number: str
     folders_by: str | None = None
+    tasks_by: str = "0"
 
     @property
     def columns(self) -> list[str]:
@@ -35,7 +41,8 @@ class Layout:
         """Bring each folder's rows together in as few tasks as they need, unless that is done."""
         if PARTITION in rows.columns:
             return rows
-        return rows.withColumn(PARTITION, self._number()).hint("rebalance", *self.columns)
+        numbered = rows.withColumns({PARTITION: self._number(), "_task": F.expr(self.tasks_by)})
+        return numbered.hint("rebalance", *self.columns, "_task").drop("_task")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The folder names of the partitions that ``rows`` fall in."""
@@ -48,7 +55,10 @@ class Layout:
 
 def by_id_range(column: str, folders_by: str | None = None) -> Layout:
     """Ids rise with time, so a night's changes fall in few ranges."""
-    return Layout(f"pmod(shiftright({column}, {LOG2_IDS_PER_RANGE}), {MAX_ID_RANGES})", folders_by)
+    number = f"pmod(shiftright({column}, {LOG2_IDS_PER_RANGE}), {MAX_ID_RANGES})"
+    if folders_by:
+        return Layout(number, folders_by)
+    return Layout(number, tasks_by=f"pmod({column} div {_IDS_IN_A_ROW}, {_TASKS_PER_RANGE})")
 
 
 def by_month(time: str) -> Layout:
