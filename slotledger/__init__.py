@@ -4,4 +4,4 @@ Turns raw scheduling and billing feeds into one trustworthy no-show rate, explai
 operations dashboard disagrees with it, and runs the review loop for slots that stay ambiguous.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
