@@ -9,6 +9,7 @@ size grows with the corpus, so it never passes through one machine.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from slotledger.llm.expressions import doc_id, whole_text
 from slotledger.operators.frames import materialize, union_all
 from slotledger.operators.joins import lookup
+from slotledger.operators.running import sum_before, with_running_in_blocks
 
 MAX_SHARD_BYTES = 16 * 2**20
 HASH_BITS = 62
@@ -41,28 +43,63 @@ class Directory:
         """One row per shard. In binary, ``shard_id`` is a 1 followed by the shard's prefix."""
         return union_all(self.pages.values()).select("shard.*").distinct()
 
-    def assign(self, docs: DataFrame) -> DataFrame:
-        """Add its shard's columns to each of the rows that the directory was built for."""
-        rows = docs.select(F.struct("*"), _hash(), F.lit(None)).toDF("row", "hash", "found")
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Add the ``shard`` for the ``hash`` of each of the rows that it was built for."""
+        rows = rows.withColumn("shard", F.lit(None))
         for bits, page in self.pages.items():
             rows = (
                 rows.withColumn("slot", _prefix(F.col("hash"), bits))
-                .join(page, "slot", "left")
-                .select("row", "hash", F.coalesce("found", "shard").alias("found"))
+                .join(page.withColumnRenamed("shard", "found"), "slot", "left")
+                .withColumn("shard", F.coalesce("shard", "found"))
+                .select(rows.columns)
             )
-        own = [name for name in docs.columns if name.lower() not in _SHARD]
-        return rows.select(*[F.col("row")[name].alias(name) for name in own], "found.*")
+        return rows
 
 
-def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Directory:
-    """Split until the texts of every shard take at most ``max_bytes`` in UTF-8.
+class Sharded(NamedTuple):
+    rows: DataFrame
+    directory: Directory
 
-    No bit can split one document, or rows that are equal in id and text. If they exceed the limit
-    by themselves, they get a shard of their own. Shards without documents don't exist.
+
+def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Sharded:
+    """Every row with its ``shard_id``, and that shard's ``depth``, documents and bytes.
+
+    The texts of a shard take at most ``max_bytes`` in UTF-8; one exactly on the limit stays whole.
+    Only a single document that is larger exceeds it, in a shard of its own.
+
+    Columns that already have these names are replaced; the others stay. A null text has no bytes,
+    a null id is hashed like any other, and no rows give no rows. Repeated rows each count, and
+    stay together unless they alone would overfill a shard.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    pending = materialize(docs.select(_hash().alias("hash"), _bytes().alias("bytes")))
+    columns = F.struct("*"), _hash(doc_id(), whole_text()), F.octet_length(whole_text())
+    rows = docs.select(*columns).toDF("row", "hash", "bytes")
+    directory = _split(rows, max_bytes)
+
+    is_crowded = (F.col("shard_bytes") > max_bytes) & (F.col("shard_documents") > 1)
+    if not directory.shards.where(is_crowded).isEmpty():
+        placed = directory.look_up(rows).select(*rows.columns, "shard.*")
+        rows = union_all([placed.where(~is_crowded), _salted(placed.where(is_crowded))])
+        directory = _split(rows, max_bytes)
+
+    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _SHARD]
+    return Sharded(directory.look_up(rows).select(*own, "shard.*"), directory)
+
+
+def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
+    """Write one Parquet file per shard to ``path``/shard_id=…, a new folder, and read them back."""
+    rows, directory = assign_shards(docs, max_bytes)
+    tasks = max(directory.shards.count(), 1)
+    # The ids of one depth are consecutive, so this gives nearly every shard a task to itself.
+    rows = rows.repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
+    rows.write.partitionBy("shard_id").parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _split(rows: DataFrame, max_bytes: int) -> Directory:
+    """Split until every bucket fits, or holds only one hash."""
+    pending = materialize(rows.select("hash", "bytes"))
     all_bytes = pending.agg(F.sum("bytes")).first()[0] or 0
     pages, shallowest, bits = {}, 0, (all_bytes // max_bytes).bit_length()
     while not pages or not pending.isEmpty():
@@ -75,24 +112,11 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Direct
     return Directory(pages)
 
 
-def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """Every row with its ``shard_id``, and that shard's ``depth``, documents and bytes.
-
-    Columns that already have these names are replaced; the others stay. A null text has no bytes,
-    a null id is hashed like any other, repeated rows each count, and a shard exactly on the limit
-    stays whole. No rows give no rows.
-    """
-    return build_directory(docs, max_bytes).assign(docs)
-
-
-def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard to ``path``/shard_id=…, a new folder, and read them back."""
-    directory = build_directory(docs, max_bytes)
-    tasks = max(directory.shards.count(), 1)
-    # The ids of one depth are consecutive, so this gives nearly every shard a task to itself.
-    sharded = directory.assign(docs).repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
-    sharded.write.partitionBy("shard_id").parquet(path)
-    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
+def _salted(repeats: DataFrame) -> DataFrame:
+    """No bit tells equal rows apart, so they are numbered and hashed again with their numbers."""
+    repeats = materialize(repeats.withColumn("arrival", F.monotonically_increasing_id()))
+    numbered = with_running_in_blocks(repeats, ["hash"], ["arrival"], number=sum_before(F.lit(1)))
+    return numbered.withColumn("hash", _hash("hash", "number"))
 
 
 def _page(rows: DataFrame, depths: range, max_bytes: int) -> DataFrame:
@@ -126,12 +150,8 @@ def _page(rows: DataFrame, depths: range, max_bytes: int) -> DataFrame:
     )
 
 
-def _hash() -> Column:
-    return F.shiftrightunsigned(F.xxhash64(doc_id(), whole_text()), 64 - HASH_BITS)
-
-
-def _bytes() -> Column:
-    return F.octet_length(whole_text())
+def _hash(*key: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*key), 64 - HASH_BITS)
 
 
 def _prefix(hash_: Column, bits: int) -> Column:

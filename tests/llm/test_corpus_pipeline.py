@@ -83,8 +83,8 @@ def test_scans_run_without_python_or_a_shuffle(spark, sample_data, capsys):
     docs = queries.read_documents(spark, source)
     for query in (queries.secret_findings, queries.license_findings):
         query(spark, source).explain()
-    for operator in (text_statistics, assign_shards):
-        operator(docs).explain()
+    text_statistics(docs).explain()
+    assign_shards(docs).rows.explain()
     assert not re.search(r"Python|Arrow|Pandas|\bExchange", capsys.readouterr().out)
 
 

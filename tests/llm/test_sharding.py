@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from slotledger.llm.sharding import assign_shards, build_directory, write_shards
+from slotledger.llm.sharding import assign_shards, write_shards
 from tests.builders import by_key
 
 
@@ -36,12 +36,12 @@ def test_only_oversized_buckets_split(corpus, spark_at_scale, limit):
     in_bits = [(id_, f"{hash_ % 2**64:064b}", size) for id_, hash_, size in hashed]
     expected = plain_shards(in_bits, limit)
     columns = ("shard_id", "depth", "shard_documents", "shard_bytes")
-    assert by_key(assign_shards(docs, limit), "doc_id", *columns) == expected
+    assert by_key(assign_shards(docs, limit).rows, "doc_id", *columns) == expected
 
 
 def test_growth_moves_a_document_only_to_a_child_of_its_shard(corpus):
     before, after = (
-        by_key(assign_shards(corpus(sized_texts(count)), 2_000), "doc_id", "shard_id")
+        by_key(assign_shards(corpus(sized_texts(count)), 2_000).rows, "doc_id", "shard_id")
         for count in (200, 400)
     )
     assert before.items() - after.items()
@@ -50,8 +50,8 @@ def test_growth_moves_a_document_only_to_a_child_of_its_shard(corpus):
 
 def test_a_shard_on_the_limit_stays_whole(corpus):
     docs = corpus(["ab", "é"])
-    assert build_directory(docs, 4).shards.collect() == [(1, 0, 2, 4)]
-    assert build_directory(docs, 3).shards.count() == 2
+    assert assign_shards(docs, 4).directory.shards.collect() == [(1, 0, 2, 4)]
+    assert assign_shards(docs, 3).directory.shards.count() == 2
 
 
 def test_odd_rows_are_written_once_and_each_shard_is_one_file(odd, tmp_path):
@@ -59,4 +59,13 @@ def test_odd_rows_are_written_once_and_each_shard_is_one_file(odd, tmp_path):
     assert Counter(stored.select(odd.columns).collect()) == Counter(odd.collect())
     assert len(stored.inputFiles()) == stored.select("shard_id").distinct().count()
     oversized = stored.where("shard_bytes > 100").select("doc_id", "shard_documents")
-    assert set(oversized.collect()) == {(4, 2), (5, 1)}
+    assert sorted(oversized.collect()) == [(4, 1), (4, 1), (5, 1)]
+
+
+def test_a_row_that_is_repeated_beyond_the_limit_is_spread(corpus):
+    docs = corpus([(7, "x" * 10, "a")] * 300 + ["y" * 10] * 100)
+    first, second = (
+        Counter(row.shard_id for row in assign_shards(rows, 200).rows.collect())
+        for rows in (docs, docs.repartition(5))
+    )
+    assert first == second and first.total() == 400 and max(first.values()) <= 20
