@@ -101,6 +101,9 @@ def _find_candidates(docs: DataFrame, width: int, threshold: Threshold) -> _Cand
     members = _cells(materialize(_with_possible_partner(postings)))
     candidates = filter_by_keys(docs, members.select("doc_id").distinct(), "semi")
     texts = materialize(candidates.select(doc_id(), "text").where(F.col("text").rlike(WORD)))
+    if not texts.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        # However often a row is repeated, its tiles need it once.
+        texts = materialize(texts.distinct())
     return _Candidates(width, threshold, membership, members, texts)
 
 

@@ -145,7 +145,7 @@ def test_a_chain_is_one_group_and_a_shared_passage_is_none(corpus):
     words, passage = invented_words(300, 0), prose(60, "passage")
     chain = [" ".join(words[start : start + 100]) for start in range(0, 200, 8)]
     quoting = [f"{passage} {prose(30, at)}" for at in range(1, 40)]
-    kept = drop_near_duplicates(corpus(chain + quoting))
+    kept = drop_near_duplicates(corpus(chain + quoting + [(3, chain[3], "a")] * 50))
     assert sorted(row.text for row in kept.collect()) == sorted([chain[0], *quoting])
 
 
