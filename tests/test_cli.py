@@ -52,7 +52,7 @@ def test_run_then_query_then_compact(source, warehouse, capsys):
 
     main(["superseded_folders", "--output", warehouse.root, "--keep-commits", "1"])
     (superseded,) = capsys.readouterr().out.splitlines()
-    assert Path(superseded).parent.name == "fct_appointments" and Path(superseded).exists()
+    assert Path(superseded).parents[1].name == "fct_appointments" and Path(superseded).exists()
     assert rule_violations(warehouse.spark, warehouse.root).isEmpty()
 
 
