@@ -32,6 +32,7 @@ class Training:
     Attributes:
         max_examples: the bound on the sample, which is drawn by a seeded hash of the ids.
         max_features: the bound on the features of all its documents together, 4 bytes each.
+        batch_size: the documents per step; fewer if they would hold over ``batch_features``.
         sparsity: the evidence that a feature needs for a weight, in wrongly graded documents.
     """
 
@@ -39,6 +40,7 @@ class Training:
     max_features: int = 12_000_000
     steps: int = 2_500
     batch_size: int = 64
+    batch_features: int = 100_000
     learning_rate: float = 1.0
     sparsity: float = 0.5
     seed: int = 0
@@ -133,15 +135,17 @@ def fit_ordinal(
     thresholds = np.log(below / (1 - below))
     threshold_squares = np.ones(len(thresholds))
     gradients, squares = np.zeros(FEATURES), np.ones(FEATURES)
+    fitting = training.batch_features * len(ranks) // (sum(map(len, features)) + 1)
+    batch_size = max(min(training.batch_size, fitting), 1)
 
     def weights_of(used: np.ndarray | slice, step: int) -> np.ndarray:
-        penalty = training.sparsity * step * training.batch_size / len(ranks)
+        penalty = training.sparsity * step * batch_size / len(ranks)
         surplus = gradients[used] - gradients[used].clip(-penalty, penalty)
         return -training.learning_rate * surplus / np.sqrt(squares[used])
 
     random = np.random.default_rng(training.seed)
     for step in range(training.steps):
-        batch = random.integers(len(ranks), size=training.batch_size)
+        batch = random.integers(len(ranks), size=batch_size)
         examples = [features[at] for at in batch]
         used, column = np.unique(np.concatenate(examples), return_inverse=True)
         row = np.repeat(np.arange(len(batch)), list(map(len, examples)))
