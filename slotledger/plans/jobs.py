@@ -50,7 +50,8 @@ def daily_run(
     """The morning job: build, test and publish the marts and extend the audit trail.
 
     Returns how the run ended and the totals that readers find in each table afterwards. If
-    ``strict``, a halt is raised as ``RunHalted`` instead, so that a scheduler sees a failure.
+    ``strict``, a halt is raised as ``RunHalted`` instead, so that a scheduler sees a failure. A
+    stage that breaks down is always raised.
     """
     warehouse = Warehouse(spark, output)
     views = views_with_older_slots(warehouse.snapshot(), source)
@@ -167,12 +168,14 @@ def refresh_fact_incremental(
     """Carry the updates into the stored fact without rebuilding it, and list what moved.
 
     If no fact is stored yet, the snapshot's is stored first. Marts published with it follow suit.
+    Claims that have come since are carried in too, so the fact equals a full rebuild.
     """
     views, warehouse = Views(spark, source), Warehouse(spark, output)
     if release.FACT not in warehouse.snapshot():
         release.publish_fact(warehouse, views)
     with warehouse.transaction() as tables:
         refreshed = refresh.refresh_marts(tables, views, views.feeds.updates, run_time)
+        late_billing.refresh_claims(tables, views.billing, run_time)
     return refresh.report_fact_changes(refreshed, views.feeds.updates)
 
 

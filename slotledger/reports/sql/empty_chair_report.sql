@@ -32,6 +32,8 @@ SELECT
     sum(chairs - filled - missed)::BIGINT AS other_empty_chairs,
     sum(attended - filled)::BIGINT AS overflow_visits,
     sum(filled) / nullif(sum(chairs), 0) AS fill_rate
-FROM (SELECT *, least(attended, chairs) AS filled, least(misses, chairs - filled) AS missed FROM used)
+FROM (
+    SELECT *, least(attended, chairs) AS filled, least(misses, chairs - filled) AS missed FROM used
+)
 LEFT JOIN stg_doctors USING (doctor_id)
 GROUP BY ALL

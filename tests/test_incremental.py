@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from slotledger.definitions import definition
+from slotledger.definitions import definition, standalone
 from slotledger.models import release
 from slotledger.models.views import Views
 from slotledger.plans import backfill, daily, jobs, landing, late_billing, refresh
@@ -69,6 +69,14 @@ def test_second_run_on_a_grown_feed_equals_a_full_one(spark, growing, warehouse,
         assert_matches_sql(rows, definition(name), source)
 
 
+def test_fact_refreshed_twice_equals_a_rebuilt_one(spark, growing, warehouse):
+    for source in growing:
+        jobs.refresh_fact_incremental(spark, source, warehouse.root)
+    uses = "merge_slot_updates, fct_appointments over merge_slot_updates as rebuilt"
+    rebuilt = standalone(f"-- uses: {uses}\nSELECT * FROM rebuilt")
+    assert_matches_sql(warehouse.read(release.FACT), rebuilt, source)
+
+
 def test_late_lines_count_once_however_the_loads_overlap(spark, feeds, warehouse):
     def load(lines: list[dict], *cutoffs: date | None) -> dict:
         source = feeds(raw_billing=lines)
