@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from slotledger.sources import schemas
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BIGINT[]": "array<bigint>",
@@ -22,16 +20,16 @@ _SPARK_TYPES = {
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
 }
 
 
 def run_sql(sql: str, source: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns with their Spark types, and the rows, of ``sql`` over the feeds in ``source``."""
+    """The columns with their Spark types, and the rows, of ``sql`` on the tables in ``source``."""
     with duckdb.connect() as connection:
-        for table in schemas.BY_TABLE:
-            path = Path(source) / f"{table}.parquet"
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
