@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,9 +42,12 @@ def map_batches(rows: DataFrame, compute: Callable[..., Sequence], schema: str)
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
-    """``doc_id`` and the columns that ``compute`` derives from the texts, null read as empty."""
+    """``doc_id`` and the columns that ``compute`` derives from the texts.
+
+    Null is read as empty, and bytes that are no UTF-8 as U+FFFD.
+    """
     return map_batches(
-        docs.select(doc_id(), whole_text().alias("text")),
+        docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text")),
         lambda ids, texts: [ids, *compute(texts)],
         f"doc_id bigint, {schema}",
     )

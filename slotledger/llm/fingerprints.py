@@ -117,7 +117,7 @@ def compare_texts(
     empty, and every row gives one row.
     """
     kept = rows.select(doc_id(), *keep).schema
-    texts = [F.coalesce(name, F.lit("")) for name in ("text", *others)]
+    texts = [F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("text", *others)]
 
     def compare(*columns: pa.Array) -> list:
         own, *rest = map(syncmers.fingerprints, columns[len(kept) :])

@@ -6,16 +6,21 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from slotledger.cli import main
 from slotledger.llm import bpe, queries
+from slotledger.llm.fingerprints import compare_texts
 from slotledger.llm.quality_rules import text_statistics
 from slotledger.llm.sharding import assign_shards
 from slotledger.operators.frames import materialize
 from tests.builders import by_key
 from tests.llm.texts import prose
 
+# Made up for the test: a stray byte, half a surrogate pair and a cut-off character.
+DAMAGE = b" \xff a\xed\xa0\x80b \xe2\x82"
+
 
 @pytest.fixture(scope="module")
 def no_documents(corpus, tmp_path_factory) -> str:
@@ -27,6 +32,17 @@ def no_documents(corpus, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def damaged_documents(corpus, tmp_path_factory) -> str:
+    damage = F.lit(DAMAGE).cast("string")
+    docs = corpus([prose(60, at) for at in range(3)]).withColumn("text", F.concat("text", damage))
+    folder = tmp_path_factory.mktemp("damaged_documents")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
 def test_each_stage_takes_effect(spark, corpus):
     passage, own = prose(60, "passage"), prose(30, "own")
     texts = [
@@ -78,6 +94,19 @@ def test_no_documents_give_no_rows(spark, no_documents, query):
     assert query(spark, no_documents).collect() == []
 
 
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
+def test_bytes_that_are_no_utf8_lose_no_document(spark, damaged_documents, query):
+    assert {row.doc_id for row in query(spark, damaged_documents).collect()} == {0, 1, 2}
+
+
+def test_bytes_that_are_no_utf8_are_read_as_replacement_characters(spark, damaged_documents):
+    docs = queries.read_documents(spark, damaged_documents).where("doc_id = 0")
+    mended = prose(60, 0) + DAMAGE.decode(errors="replace")
+    assert bpe.round_trip(docs, queries.read_vocabulary()).first().decoded == mended
+    compared = compare_texts(docs.withColumn("mended", F.lit(mended)), ["mended"]).first()
+    assert compared.fingerprint == compared.mended_fingerprint
+
+
 def test_scans_run_without_python_or_a_shuffle(spark, sample_data, capsys):
     source = str(sample_data / "sf0.001")
     docs = queries.read_documents(spark, source)
