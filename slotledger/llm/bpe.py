@@ -6,12 +6,14 @@ its file, is broadcast.
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
 import struct
+from array import array
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -133,25 +135,29 @@ def merge_symbols(symbols: Iterable[int], merges: Merges) -> list[int]:
     The symbols form a doubly linked list, and a priority queue holds the mergeable neighbours.
     A merge leaves its neighbours' entries in the queue; they are found stale when their turn
     comes. A piece of n bytes thus takes n log n steps.
+
+    A piece can be megabytes long, so the links are packed and an entry is a single number.
     """
     # None stands before the first symbol, after the last, and for those merged away.
     nodes: list[int | None] = [None, *symbols, None]
-    before = list(range(-1, len(nodes) - 1))
-    after = list(range(1, len(nodes) + 1))
-    candidates = map(merges.get, zip(nodes, nodes[1:]))
-    queue = [(merge, left) for left, merge in enumerate(candidates) if merge]
-    heapq.heapify(queue)
+    size = len(nodes)
+    places = array("i", range(-1, size + 1))
+    before, after = places[:-2], places[2:]
+    candidates = map(merges.get, pairwise(nodes))
+    queue = [merge[0] * size + left for left, merge in enumerate(candidates) if merge]
+    heapify(queue)
     while queue:
-        merge, left = heapq.heappop(queue)
+        rank, left = divmod(heappop(queue), size)
         right = after[left]
-        if merges.get((nodes[left], nodes[right])) != merge:
+        merge = merges.get((nodes[left], nodes[right]))
+        if not merge or merge[0] != rank:
             continue
         nodes[left], nodes[right] = merge[1], None
         after[left] = after[right]
         before[after[left]] = left
         for at in (before[left], left):
             if merge := merges.get((nodes[at], nodes[after[at]])):
-                heapq.heappush(queue, (merge, at))
+                heappush(queue, merge[0] * size + at)
     return [symbol for symbol in nodes if symbol is not None]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import struct
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
@@ -46,6 +47,17 @@ def test_queue_merges_like_a_plain_loop():
         assert bpe.merge_symbols(symbols, merges) == expected
 
 
+def test_a_long_piece_takes_few_bytes_per_symbol(vocabulary):
+    symbols = [vocabulary.byte_ids[byte] for byte in b"the" * 10_000]
+    tracemalloc.start()
+    try:
+        bpe.merge_symbols(symbols, vocabulary.merges)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 90 * len(symbols)
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(corpus, vocabulary, library):
     random = Random(0)
     parts = [*" \t\n\r\x0b\x1c\x85\xa0 ᠎​\0'sStd1²½Ⅷ!é字😀́", "'ll", " the", "  "]
