@@ -39,6 +39,9 @@ MIN_LOG_RATIO = 8.0
 # The transitions of a character's class weigh as much as this many of its own.
 CLASS_WEIGHT = 100
 
+# An embedded image is one token of megabytes. It is scored in parts, which bounds the memory.
+STEPS_AT_ONCE = 256
+
 _CLASS_OF = {char: members for members in CHARACTER_CLASSES for char in members}
 _CODES = range(ord(min(_CLASS_OF)), ord(max(_CLASS_OF)) + 1)
 
@@ -59,7 +62,10 @@ class RandomnessModel:
             first, second = (F.ascii(F.substring(pair, at, 1)) - _CODES.start for at in (1, 2))
             return total + F.zeroifnull(F.get(by_pair, first * len(_CODES) + second))
 
-        return F.aggregate(_character_pairs(token), F.lit(0.0), add_step)
+        def add_part(total: Column, part: Column) -> Column:
+            return F.aggregate(_character_pairs(part), total, add_step)
+
+        return F.aggregate(_overlapping_parts(token), F.lit(0.0), add_part)
 
 
 def fit_randomness(samples: DataFrame) -> RandomnessModel:
@@ -141,6 +147,12 @@ def _spans(
     return let(matches(text, pattern), locate)
 
 
+def _overlapping_parts(token: Column) -> Column:
+    """Each part ends with the next one's first character, so every step lies in exactly one."""
+    pattern = f"(?s)(?=(.{{2,{STEPS_AT_ONCE + 1}}})).{{1,{STEPS_AT_ONCE}}}"
+    return F.regexp_extract_all(token, F.lit(pattern), 1)
+
+
 def _character_pairs(token: Column) -> Column:
     return F.regexp_extract_all(token, F.lit("(?s)(?=(..))"), 1)
 

@@ -9,6 +9,7 @@ import hashlib
 import re
 import string
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slotledger.llm.queries import read_documents, secret_findings
 from slotledger.llm.secret_samples import labelled_samples
-from slotledger.llm.secret_scan import find_secrets, fit_randomness
+from slotledger.llm.secret_scan import STEPS_AT_ONCE, find_secrets, fit_randomness
 from slotledger.operators.frames import literal_rows
 from tests.builders import by_key
 
@@ -96,6 +97,15 @@ def test_score_is_the_sum_over_the_transitions(spark, corpus):
     assert found == [("random", 2, 18)]
 
 
+def test_a_long_token_has_each_step_scored_once(corpus, model):
+    random = Random(0)
+    lengths = [0, 1, 2, *range(STEPS_AT_ONCE - 1, STEPS_AT_ONCE + 3), 400 * STEPS_AT_ONCE + 1]
+    tokens = ["".join(random.choices(string.ascii_letters, k=length)) for length in lengths]
+    scores = corpus(tokens).withColumn("score", model.log_ratio(F.col("text")))
+    expected = [sum(model.log_ratios[a + b] for a, b in pairwise(token)) for token in tokens]
+    assert by_key(scores, "doc_id", "score") == pytest.approx(dict(enumerate(expected)), abs=1e-5)
+
+
 def test_odd_rows(odd):
     found = find_secrets(odd, fit_randomness(labelled_samples(odd)))
     counts = Counter(found.select("doc_id", F.size("secrets")).collect())
