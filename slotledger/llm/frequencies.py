@@ -7,6 +7,7 @@ the rest up by a join, which the broadcast has rid of its hot keys. Both ways gi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -16,12 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.llm.batches import list_column, map_batches, sorted_distinct
-from slotledger.llm.prefixes import Threshold
-from slotledger.llm.selection import DOCUMENT_KEY, filter_by_keys
+from slotledger.llm.batches import list_column, map_batches
+from slotledger.llm.selection import DOCUMENT_KEY
 from slotledger.llm.shingles import shingle_sets
 from slotledger.operators.frames import materialize
-from slotledger.operators.joins import join_on
 from slotledger.operators.skew import shuffle_partitions
 
 MIN_FREQUENT_DOCUMENTS = 4
@@ -29,6 +28,9 @@ MIN_FREQUENT_DOCUMENTS = 4
 # Nine bytes each.
 MAX_BROADCAST_SHINGLES = 8_000_000
 
+# Documents are far fewer than shingles, so their addresses can be this much shorter than keys.
+ADDRESS_BITS_SAVED = 12
+
 
 @dataclass(frozen=True)
 class Commonest:
@@ -41,22 +43,26 @@ class Commonest:
     dropped_bits: int
     table: Broadcast[tuple[np.ndarray, np.ndarray]]
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        return _keys(shingles, self.dropped_bits)
-
-    def magnitudes(self, shingles: np.ndarray, looked_up: pa.Array | None = None) -> np.ndarray:
-        """Of one document's ``shingles``, given the entries that were ``looked_up`` for it."""
-        keys = self.keys(shingles)
-        magnitudes = _find(keys, *self.table.value)
-        if looked_up is not None:
-            magnitudes += _find(keys, *(column.to_numpy() for column in looked_up.flatten()))
-        return magnitudes
-
-
-def with_frequencies(
-    texts: DataFrame, width: int, threshold: Threshold
-) -> tuple[DataFrame, Commonest]:
-    """Add ``looked_up``: the other frequent shingles that decide on a document's prefix, if any."""
+    def keys_to_look_up(self, shingles: np.ndarray, rare_needed: int) -> np.ndarray:
+        """A prefix is made of the first rare shingles, so twice as many usually suffice."""
+        keys = _keys(shingles, self.dropped_bits)
+        return keys[_find(keys, *self.table.value) == 0][: 2 * rare_needed]
+
+    def magnitudes(
+        self, shingles: np.ndarray, looked_up: pa.Array | None, rare_needed: int
+    ) -> np.ndarray | None:
+        """Of one document's ``shingles``, or None if too few ``keys_to_look_up`` proved rare."""
+        keys = _keys(shingles, self.dropped_bits)
+        listed = _find(keys, *self.table.value)
+        if looked_up is None:
+            return listed
+        found = _find(keys, *(column.to_numpy() for column in looked_up.flatten()))
+        asked, unasked = np.split(found[listed == 0], [2 * rare_needed])
+        return None if len(unasked) and np.count_nonzero(asked) > rare_needed else listed + found
+
+
+def frequent_shingles(texts: DataFrame, width: int) -> tuple[Commonest, DataFrame | None]:
+    """The commonest shingles, and the ``key`` and ``magnitude`` of the others if there are any."""
     spark = texts.sparkSession
     partitions = 2 * shuffle_partitions(spark)
     dropped_bits = max(32 - (4 * partitions).bit_length(), 1)
@@ -69,22 +75,42 @@ def with_frequencies(
     table = frequent.where(fits).toArrow().sort_by("key")
     arrays = tuple(column.to_numpy() for column in table.columns)
     commonest = Commonest(dropped_bits, spark.sparkContext.broadcast(arrays))
-    if len(fitting) == len(histogram):
-        return texts.withColumn("looked_up", F.lit(None).cast("array<int>")), commonest
+    return commonest, frequent.where(~fits) if len(fitting) < len(histogram) else None
 
-    def look_up(rows: DataFrame, is_whole: bool) -> DataFrame:
-        return materialize(
-            _unlisted_keys(rows, commonest, width, threshold, is_whole)
-            .join(frequent.where(~fits), "key")
-            .groupBy(*DOCUMENT_KEY, "spare")
-            .agg(F.sort_array(F.collect_set(F.struct("key", "magnitude"))).alias("looked_up"))
-        )
 
-    first = look_up(texts, is_whole=False)
-    is_enough = F.size("looked_up") <= F.col("spare")
-    rest = filter_by_keys(texts, first.where(~is_enough).select(*DOCUMENT_KEY), "semi")
-    found = first.where(is_enough).unionByName(look_up(rest, is_whole=True)).drop("spare")
-    return join_on(texts, found, DOCUMENT_KEY, "left", null_safe=True), commonest
+def with_looked_up(
+    texts: DataFrame,
+    width: int,
+    commonest: Commonest,
+    others: DataFrame | None,
+    rare_needed: Callable[[int], int],
+) -> DataFrame:
+    """Add ``looked_up``: those of the ``others`` that a document asks for, or null.
+
+    Every key travels with a short address of its document. Documents that share an address also
+    get each other's answers, which are true for both.
+
+    Args:
+        rare_needed: how many rare shingles a set of a given size wants to find.
+    """
+    if others is None:
+        return texts.withColumn("looked_up", F.lit(None).cast("array<int>"))
+
+    def ask(addresses: pa.Array, batch: pa.Array) -> list:
+        sets = shingle_sets(batch, width)
+        keys = [commonest.keys_to_look_up(each, rare_needed(len(each))) for each in sets]
+        return [addresses, list_column(keys)]
+
+    shift = commonest.dropped_bits + ADDRESS_BITS_SAVED
+    addressed = texts.withColumn("address", F.shiftrightunsigned(F.xxhash64(*DOCUMENT_KEY), shift))
+    answers = materialize(
+        map_batches(addressed.select("address", "text"), ask, "address bigint, key array<bigint>")
+        .withColumn("key", F.explode("key"))
+        .join(others, "key")
+        .groupBy("address")
+        .agg(F.sort_array(F.collect_set(F.struct("key", "magnitude"))).alias("looked_up"))
+    )
+    return addressed.join(answers, "address", "left").drop("address")
 
 
 def _count(texts: DataFrame, width: int, dropped_bits: int, partitions: int) -> DataFrame:
@@ -115,30 +141,6 @@ def _count(texts: DataFrame, width: int, dropped_bits: int, partitions: int) ->
     )
 
 
-def _unlisted_keys(
-    texts: DataFrame, commonest: Commonest, width: int, threshold: Threshold, is_whole: bool
-) -> DataFrame:
-    """A row for each ``key`` that a document needs to look up.
-
-    A prefix is made of the first rare shingles, so twice its length is usually enough to ask for.
-    That holds unless more than the ``spare`` ones turn out to be frequent.
-    """
-
-    def ask(shingles: np.ndarray) -> tuple[int, np.ndarray]:
-        keys = sorted_distinct(commonest.keys(shingles)[commonest.magnitudes(shingles) == 0])
-        prefix = threshold.to_prove(len(shingles))
-        if is_whole or len(keys) <= 2 * prefix:
-            return len(keys), keys
-        return prefix, keys[: 2 * prefix]
-
-    def ask_batch(ids: pa.Array, text_hashes: pa.Array, batch: pa.Array) -> list:
-        spare, keys = zip(*map(ask, shingle_sets(batch, width)))
-        return [ids, text_hashes, spare, list_column(keys)]
-
-    schema = "doc_id bigint, text_hash bigint, spare int, key array<bigint>"
-    return map_batches(texts, ask_batch, schema).withColumn("key", F.explode("key"))
-
-
 def _keys(shingles: np.ndarray, dropped_bits: int) -> np.ndarray:
     return (shingles >> np.uint64(dropped_bits)).view(np.int64)
 

@@ -13,19 +13,22 @@ Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. No step c
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.llm import tiles
 from slotledger.llm.batches import list_column, map_batches
 from slotledger.llm.expressions import WORD, doc_id, whole_text
-from slotledger.llm.frequencies import with_frequencies
+from slotledger.llm.frequencies import frequent_shingles, with_looked_up
 from slotledger.llm.prefixes import Threshold, signatures
 from slotledger.llm.selection import DOCUMENT_KEY, filter_by_keys, text_hash, without
 from slotledger.llm.shingles import shingle_sets
@@ -34,6 +37,8 @@ from slotledger.operators.graph import connected_groups
 from slotledger.operators.joins import lookup
 from slotledger.operators.running import max_before, min_after, with_running
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def similar_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per input row: ``n_shingles`` and ``component_id``, the least id that links reach.
@@ -46,10 +51,11 @@ def similar_groups(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     links with nothing; nor does a row with a null id, whose component is null. Rows that share an
     id share their component. Other columns are ignored, and no rows give no rows.
     """
-    found = _find_candidates(docs, width, Threshold.at(similarity))
-    rows = found.membership.withColumn("label", F.col("representative"))
-    for groups in _connect(found):
-        rows = materialize(_relabel(rows, groups))
+    with _freeing_shuffles(docs.sparkSession):
+        found = _find_candidates(docs, width, Threshold.at(similarity))
+        rows = found.membership.withColumn("label", F.col("representative"))
+        for groups in _connect(found):
+            rows = materialize(_relabel(rows, groups))
     return rows.select("doc_id", "n_shingles", F.col("label").alias("component_id"), "text_hash")
 
 
@@ -68,7 +74,8 @@ def similar_pairs(
     ids among documents with equal sets. The second gives each ``doc_id`` its ``representative``.
     Odd rows fare as in ``similar_groups``, which is the one to use where near copies abound.
     """
-    found = _find_candidates(docs, width, Threshold.at(similarity))
+    with _freeing_shuffles(docs.sparkSession):
+        found = _find_candidates(docs, width, Threshold.at(similarity))
     links = found.verify(tiles.probes_against_all(found.members, F.lit(True)), spanning=False)
     return links.distinct(), found.membership.select("doc_id", "n_shingles", "representative")
 
@@ -87,10 +94,26 @@ class _Candidates:
         return tiles.verify(rows, self.texts, self.width, self.threshold, spanning)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files when it ends, unless the session has its own value.
+
+    Every step is written out, so nothing reads them again. The disk then holds one step's shuffle
+    at a time, and not all since the last garbage collection.
+    """
+    if is_unset := spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def _find_candidates(docs: DataFrame, width: int, threshold: Threshold) -> _Candidates:
     if width < 1:
         raise ValueError("a shingle has at least one word")
-    signed = materialize(_sign(docs, width, threshold))
+    signed = _sign(docs, width, threshold)
     membership = materialize(_with_representatives(signed.drop("signature", "reach")))
     copies = membership.where(F.col("doc_id") != F.col("representative"))
     postings = (
@@ -108,24 +131,42 @@ def _find_candidates(docs: DataFrame, width: int, threshold: Threshold) -> _Cand
 
 
 def _sign(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
+    """Each row's set as its size, its digest and its signatures, written out.
+
+    A document that finds too few rare shingles among its first passes its ``text`` on, and looks
+    all of them up in a second pass. So the whole corpus is shuffled once at most.
+    """
     keyed = docs.select(doc_id(), text_hash(), whole_text().alias("text"))
-    rows, commonest = with_frequencies(keyed, width, threshold)
-
-    def sign(ids: pa.Array, text_hashes: pa.Array, texts: pa.Array, looked_up: pa.Array) -> list:
-        sets = shingle_sets(texts, width)
-        prefixes = [
-            signatures(shingles, commonest.magnitudes(shingles, own.values), threshold)
-            for shingles, own in zip(sets, looked_up)
-        ]
-        digests = [xxhash.xxh3_128_digest(each.tobytes()) for each in sets]
-        return [ids, text_hashes, list(map(len, sets)), digests, *map(list_column, zip(*prefixes))]
-
-    return map_batches(
-        rows,
-        sign,
-        "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary,"
-        " signature array<bigint>, reach array<bigint>",
-    )
+    commonest, others = frequent_shingles(keyed, width)
+
+    def attempt(rows: DataFrame, rare_needed: Callable[[int], int]) -> DataFrame:
+        def sign(shingles: np.ndarray, looked_up: pa.ListScalar) -> tuple:
+            found = commonest.magnitudes(shingles, looked_up.values, rare_needed(len(shingles)))
+            if found is None:
+                return True, np.empty(0, np.int64), np.empty(0, np.int64)
+            return False, *signatures(shingles, found, threshold)
+
+        def sign_batch(ids: pa.Array, hashes: pa.Array, texts: pa.Array, answers: pa.Array) -> list:
+            sets = shingle_sets(texts, width)
+            is_open, *prefixes = zip(*map(sign, sets, answers))
+            sizes = list(map(len, sets))
+            digests = [xxhash.xxh3_128_digest(each.tobytes()) for each in sets]
+            passed_on = pc.if_else(pa.array(is_open), texts, None)
+            return [ids, hashes, sizes, digests, *map(list_column, prefixes), passed_on]
+
+        schema = (
+            "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary,"
+            " signature array<bigint>, reach array<bigint>, text string"
+        )
+        rows = with_looked_up(rows, width, commonest, others, rare_needed)
+        return materialize(map_batches(rows, sign_batch, schema))
+
+    signed = attempt(keyed, threshold.to_prove)
+    if others is not None:
+        is_signed = F.col("text").isNull()
+        rest = attempt(signed.where(~is_signed).select(keyed.columns), lambda size: size)
+        signed = signed.where(is_signed).unionByName(rest)
+    return signed.drop("text")
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:

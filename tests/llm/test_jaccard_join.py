@@ -10,7 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from slotledger.llm import frequencies, jaccard_join, tiles
+from slotledger.llm import frequencies, jaccard_join, selection, tiles
 from slotledger.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from slotledger.llm.prefixes import Threshold, signatures
 from slotledger.llm.queries import near_duplicate_groups, read_documents
@@ -132,6 +132,28 @@ def test_signatures_are_the_same_however_few_frequencies_are_broadcast(corpus, m
     for bound in (0, 700):
         monkeypatch.setattr(frequencies, "MAX_BROADCAST_SHINGLES", bound)
         assert signed() == expected
+    # So few addresses that most documents share theirs.
+    monkeypatch.setattr(frequencies, "ADDRESS_BITS_SAVED", 32)
+    assert signed() == expected
+
+
+def test_groups_equal_brute_force_where_nothing_is_broadcast(corpus, spark_at_scale, monkeypatch):
+    monkeypatch.setattr(frequencies, "MAX_BROADCAST_SHINGLES", 0)
+    monkeypatch.setattr(selection, "MAX_BROADCAST_KEYS", 0)
+    texts = [*edited_copies(2), None]
+    groups = similar_groups(corpus(texts, spark_at_scale))
+    expected = plain_groups(dict(enumerate(texts)), 5, 0.8)
+    assert by_key(groups, "doc_id", "n_shingles", "component_id") == expected
+
+
+@pytest.mark.parametrize("own", [None, "false"])
+def test_the_sessions_shuffle_cleanup_is_left_as_it_was(corpus, spark, own):
+    session = spark.newSession()
+    if own:
+        session.conf.set(jaccard_join.SHUFFLE_CLEANUP_SETTING, own)
+    with pytest.raises(ValueError, match="at least one word"):
+        similar_groups(corpus(["text"], session), width=0)
+    assert session.conf.get(jaccard_join.SHUFFLE_CLEANUP_SETTING, None) == own
 
 
 def test_whole_table_equals_brute_force(spark, sample_data):
