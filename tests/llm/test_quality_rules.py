@@ -13,7 +13,7 @@ from slotledger.llm.quality_rules import drop_rejected, fit_prior, judge_documen
 from slotledger.llm.queries import quality_verdicts, read_documents
 from slotledger.operators.frames import literal_rows
 from tests.builders import by_key
-from tests.llm.texts import invented_words, prose, words_of
+from tests.llm.texts import LONG_TEXT, invented_words, prose, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -54,6 +54,13 @@ def test_whole_table_equals_brute_force_and_agrees_with_its_labels(spark, sample
     assert labelled.where("NOT base_failed").agg(F.avg(agrees)).first()[0] > 0.98
 
 
+def test_very_long_texts_have_their_repeats_counted(corpus):
+    passage = prose(40, "passage")
+    texts = ["again " * 1_000_000, f"{passage} {LONG_TEXT} {passage}", f"{LONG_TEXT} x {LONG_TEXT}"]
+    found = by_key(judge_documents(corpus(texts)), "doc_id", "n_words", "n_repeat_words")
+    assert found == {0: (1_000_000, 1_000_000), 1: (200_080, 80), 2: (400_001, 400_000)}
+
+
 def test_a_value_on_its_limit_passes(corpus):
     passage = prose(15, "passage")
     expected = {
