@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.billing import HINT_BY_SIGNAL
 from slotledger.functions.times import day_of_week
+from slotledger.operators.blocks import IdBlocks
 from slotledger.operators.joins import is_small, lookup
 from slotledger.sources import schemas
-from slotledger.sources.layouts import Layout, by_id_range
+from slotledger.sources.layouts import by_id_range
 
 _PATIENT_CONTEXT = ("birth_year", "sex", "insurance_plan", "home_location", "age_band")
 _PROVIDER_CONTEXT = ("provider_name", "specialty", "primary_location", "is_active_provider")
 
+# Most providers have slots in every block, so one copy per executor beats one per block.
+MAX_BROADCAST_PROVIDERS = 1_000_000
+
 FACT_LAYOUT = by_id_range("appointment_id", folders_by="appointment_month")
 FACT_COLUMNS = (
     *[name for name in schemas.APPOINTMENTS.names if name != "status"],
@@ -43,26 +47,18 @@ def with_patient(
     slots: DataFrame, patients: DataFrame, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Attach the staged patient's attributes, null if the patient is unknown."""
-    context = patients.select("patient_id", *_PATIENT_CONTEXT)
-    return lookup(slots, context, ["patient_id"], keys_from=keys_from)
+    return lookup(slots, _patient_context(patients), ["patient_id"], keys_from=keys_from)
 
 
 def with_provider(
     slots: DataFrame, doctors: DataFrame, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Attach the staged provider's attributes, null if the provider is unknown."""
-    context = doctors.withColumnRenamed("is_active", "is_active_provider")
-    return lookup(
-        slots, context.select("doctor_id", *_PROVIDER_CONTEXT), ["doctor_id"], keys_from=keys_from
-    )
+    return lookup(slots, _provider_context(doctors), ["doctor_id"], keys_from=keys_from)
 
 
 def with_context(
-    slots: DataFrame,
-    patients: DataFrame,
-    doctors: DataFrame,
-    keys_from: DataFrame,
-    layout: Layout | None = None,
+    slots: DataFrame, patients: DataFrame, doctors: DataFrame, keys_from: DataFrame
 ) -> DataFrame:
     """Attach patient, provider and calendar context and the surrogate key.
 
@@ -71,8 +67,6 @@ def with_context(
 
     Args:
         keys_from: the same slots, or more, before any join.
-        layout: the one that the result will be stored in. Small dimensions are attached after the
-            rows were brought together for it, which keeps that shuffle narrow.
     """
     dimensions = {with_patient: patients, with_provider: doctors}
     large = {attach: rows for attach, rows in dimensions.items() if not is_small(rows)}
@@ -81,18 +75,30 @@ def with_context(
         for attach, dimension in large.items():
             context = attach(context, dimension, ids)
         slots = slots.join(context.drop("patient_id", "doctor_id"), "appointment_id", "left")
-    if layout:
-        slots = layout.cluster(slots)
     for attach, dimension in dimensions.items():
         if attach not in large:
             slots = attach(slots, dimension)
-    return slots.withColumns(
-        {
-            "day_of_week": day_of_week("scheduled_for"),
-            "hour_of_day": F.hour("scheduled_for"),
-            "appointment_sk": F.md5(F.col("appointment_id").cast("string")),
-        }
-    )
+    return _with_calendar_and_key(slots)
+
+
+def with_context_in_blocks(
+    slots: DataFrame,
+    patients: DataFrame,
+    doctors: DataFrame,
+    keys_from: DataFrame,
+    blocks: IdBlocks,
+) -> DataFrame:
+    """``with_context`` for slots that were dealt in ``blocks``, where they stay.
+
+    Patients grow with the slots and are always sent to their blocks; providers only if many.
+    """
+    slots = blocks.look_up(slots, _patient_context(patients), "patient_id", keys_from)
+    roster = _provider_context(doctors)
+    if is_small(roster) or roster.count() <= MAX_BROADCAST_PROVIDERS:
+        slots = slots.join(F.broadcast(roster), "doctor_id", "left")
+    else:
+        slots = blocks.look_up(slots, roster, "doctor_id", keys_from)
+    return _with_calendar_and_key(slots)
 
 
 def takes_decisions(fact: DataFrame) -> bool:
@@ -103,3 +109,22 @@ def takes_decisions(fact: DataFrame) -> bool:
 def as_appointments(fact: DataFrame) -> DataFrame:
     """The fact's slots in the shape of the raw feed; staging them again gives the same rows."""
     return fact.withColumnRenamed("raw_status", "status").select(schemas.APPOINTMENTS.names)
+
+
+def _patient_context(patients: DataFrame) -> DataFrame:
+    return patients.select("patient_id", *_PATIENT_CONTEXT)
+
+
+def _provider_context(doctors: DataFrame) -> DataFrame:
+    context = doctors.withColumnRenamed("is_active", "is_active_provider")
+    return context.select("doctor_id", *_PROVIDER_CONTEXT)
+
+
+def _with_calendar_and_key(slots: DataFrame) -> DataFrame:
+    return slots.withColumns(
+        {
+            "day_of_week": day_of_week("scheduled_for"),
+            "hour_of_day": F.hour("scheduled_for"),
+            "appointment_sk": F.md5(F.col("appointment_id").cast("string")),
+        }
+    )

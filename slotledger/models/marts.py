@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.rates import basis_points, percent, risk_tier
 from slotledger.functions.statuses import CANCELLED_STATUSES, FLAGGED, count_status
+from slotledger.operators.blocks import BLOCK, IdBlocks
+from slotledger.operators.skew import hot_key_test
 
 MONTHLY_KEY = ("appointment_month", "location", "specialty", "appointment_type")
 
@@ -50,14 +52,36 @@ def patient_engagement(slots: DataFrame, patients: DataFrame) -> DataFrame:
 
     The slots are aggregated first, so the placeholder patient is one row in the join.
     """
-    counts = slots.groupBy("patient_id").agg(
+    return _engagement(_patient_counts(slots).join(patients, "patient_id", "left"))
+
+
+def engagement_in_blocks(slots: DataFrame, patients: DataFrame) -> DataFrame:
+    """``patient_engagement`` of stored slots, in blocks of ids that are fit to be written.
+
+    A task of a large fact seldom meets a patient twice, so counting ahead of the shuffle would
+    only widen the rows. That is kept for the records with too many slots for one task.
+    """
+    is_hot = hot_key_test(slots, ["patient_id"])
+    usual = slots if is_hot is None else slots.where(~is_hot)
+    blocks = IdBlocks.fitted_to(usual, "patient_id")
+    rows = _engagement(blocks.attach(_patient_counts(blocks.deal(usual), BLOCK), patients))
+    if is_hot is None:
+        return rows
+    return rows.unionByName(patient_engagement(slots.where(is_hot), patients.where(is_hot)))
+
+
+def _patient_counts(slots: DataFrame, *within: str) -> DataFrame:
+    return slots.groupBy(*within, "patient_id").agg(
         F.struct(*_outcome_counts()).alias("counts"),
         F.max("scheduled_for").alias("last_appointment_date"),
         F.min("scheduled_for").alias("first_appointment_date"),
     )
+
+
+def _engagement(counted_patients: DataFrame) -> DataFrame:
     misses, intended = F.col("counts.true_no_show_count"), F.col("counts.intended_visits")
     moved, booked = F.col("counts.rescheduled_count"), F.col("counts.total_appointments")
-    return counts.join(patients, "patient_id", "left").select(
+    return counted_patients.select(
         "patient_id",
         "home_location",
         "insurance_plan",

@@ -13,6 +13,7 @@ from slotledger.models.queue import review_queue
 from slotledger.models.signals import lines_per_day
 from slotledger.models.views import Views
 from slotledger.operators.concurrency import side_by_side
+from slotledger.operators.joins import is_small
 from slotledger.sources.layouts import BY_SLOT, by_id_range
 from slotledger.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -34,12 +35,12 @@ _IN_STEP = "summaries_in_step"
 _LAYOUTS = {ENGAGEMENT: by_id_range("patient_id"), QUEUE: BY_SLOT}
 
 
-def stage_fact(tables: Transaction, views: Views, statuses: DataFrame | None = None) -> None:
+def stage_fact(tables: Transaction, views: Views, entries: DataFrame | None = None) -> None:
     """Write the slot fact, which is the only time that the slots are joined to anything."""
     for name in SUMMARIES:
         tables.forget(staged(name))
     writes = [
-        partial(tables.replace, staged(FACT), views.fact(statuses), FACT_LAYOUT),
+        partial(tables.replace, staged(FACT), views.fact(entries), FACT_LAYOUT),
         partial(tables.replace, staged(BILLED_DAYS), lines_per_day(views.billing)),
     ]
     side_by_side(tables.spark, writes)
@@ -47,13 +48,18 @@ def stage_fact(tables: Transaction, views: Views, statuses: DataFrame | None = N
 
 def stage_summary(tables: Transaction, views: Views, run_time: datetime, name: str) -> None:
     """Write one of the other four marts from the few columns of the staged fact that it needs."""
+    fact, layout = tables.read(staged(FACT)), _LAYOUTS.get(name)
+    is_large = not is_small(fact)
+    engagement = marts.engagement_in_blocks if is_large else marts.patient_engagement
     summarise = {
         MONTHLY_RATES: marts.monthly_rates,
-        ENGAGEMENT: partial(marts.patient_engagement, patients=views.patients),
+        ENGAGEMENT: partial(engagement, patients=views.patients),
         QUEUE: partial(review_queue, run_time=run_time),
         BRIDGE: marts.bridge,
     }[name]
-    tables.replace(staged(name), summarise(tables.read(staged(FACT))), _LAYOUTS.get(name))
+    rows = summarise(fact)
+    # The queue and the patient mart of a large fact come out by id range as it is.
+    tables.replace(staged(name), layout.label(rows) if layout and is_large else rows, layout)
 
 
 def staged_marts(tables: Snapshot) -> dict[str, DataFrame]:
@@ -91,10 +97,10 @@ def summaries_in_step(tables: Snapshot) -> list[str]:
 
 
 def build_marts(
-    tables: Transaction, views: Views, run_time: datetime, statuses: DataFrame | None = None
+    tables: Transaction, views: Views, run_time: datetime, entries: DataFrame | None = None
 ) -> None:
     """Replace all five marts without testing them."""
-    stage_fact(tables, views, statuses)
+    stage_fact(tables, views, entries)
     writes = [partial(stage_summary, tables, views, run_time, name) for name in SUMMARIES]
     side_by_side(tables.spark, writes)
     publish_staged(tables)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.billing import MONEY_TOTAL, money
 from slotledger.functions.statuses import is_true
+from slotledger.operators.blocks import BLOCK, Attach, IdBlocks, attach_by_slot
+from slotledger.operators.joins import is_small
+from slotledger.operators.skew import hot_key_test
 
 # Each signal and the column of the staged billing line that it is rolled up from.
 ATTENDANCE_FLAGS = {
@@ -22,9 +27,9 @@ _TOTALS = {
 }
 
 
-def roll_up_billing(billing: DataFrame) -> DataFrame:
+def roll_up_billing(billing: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row of signals per appointment_id in the staged lines; null ids form one row."""
-    return billing.groupBy("appointment_id").agg(
+    return billing.groupBy(*within, "appointment_id").agg(
         *[F.bool_or(flag).alias(name) for name, flag in ATTENDANCE_FLAGS.items()],
         *[F.sum(amount).cast(MONEY_TOTAL).alias(name) for name, amount in _TOTALS.items()],
         *[F.bool_or(flag).alias(name) for name, flag in _POSTING_FLAGS.items()],
@@ -32,14 +37,28 @@ def roll_up_billing(billing: DataFrame) -> DataFrame:
     )
 
 
+def roll_up_in_blocks(billing: DataFrame, blocks: IdBlocks) -> DataFrame:
+    """The signals of the lines that name a slot, in the task that has this slot.
+
+    That takes one shuffle, or two if some slot has too many lines to send them to one task.
+    """
+    lines = billing.where(F.col("appointment_id").isNotNull())
+    ids = lines.select("appointment_id")
+    if is_small(ids) or hot_key_test(ids, ids.columns) is None:
+        return roll_up_billing(blocks.deal(lines), within=[BLOCK])
+    return blocks.deal(roll_up_billing(lines))
+
+
 def lines_per_day(billing: DataFrame) -> DataFrame:
     """Stored beside signals, this tells later on which days of posting have gained lines."""
     return billing.groupBy(F.to_date("posted_at").alias("posted_on")).count()
 
 
-def with_signals(slots: DataFrame, signals: DataFrame) -> DataFrame:
+def with_signals(
+    slots: DataFrame, signals: DataFrame, attach: Attach = attach_by_slot
+) -> DataFrame:
     """Attach each slot's signals; a slot without billing gets false and 0."""
-    return slots.join(signals, "appointment_id", "left").withColumns(
+    return attach(slots, signals).withColumns(
         {
             **{name: is_true(F.col(name)) for name in (*ATTENDANCE_FLAGS, *_POSTING_FLAGS)},
             **{name: money(name) for name in _TOTALS},

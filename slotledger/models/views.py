@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import FLAGGED
 from slotledger.models import chains, marts, staging
-from slotledger.models.facts import FACT_COLUMNS, FACT_LAYOUT, with_context, with_provider
+from slotledger.models.facts import (
+    FACT_COLUMNS,
+    FACT_LAYOUT,
+    with_context,
+    with_context_in_blocks,
+    with_provider,
+)
 from slotledger.models.queue import flagged_slots, review_queue
-from slotledger.models.signals import roll_up_billing, with_signals
+from slotledger.models.signals import roll_up_billing, roll_up_in_blocks, with_signals
+from slotledger.operators.blocks import IdBlocks
+from slotledger.review.decisions import with_entries
 from slotledger.sources.feeds import Feeds
-from slotledger.sources.layouts import PARTITION
 
 
 class Views:
@@ -109,15 +116,20 @@ class Views:
         )
         return flagged_slots(with_signals(chains.with_verdicts(slots, self.moves), signals))
 
-    def fact(self, statuses: DataFrame | None = None) -> DataFrame:
+    def fact(self, entries: DataFrame | None = None) -> DataFrame:
         """The published columns of ``facts``, laid out to be stored.
 
-        Given amended ``statuses`` it is built from these, and keeps the columns that they add.
+        The slots are shuffled once, as keyed, and only widen in the task that writes them. Given
+        the audit trail's ``entries``, flagged slots take their decisions, with who and when.
         """
-        statuses = self.statuses if statuses is None else statuses
-        added = [name for name in statuses.columns if name not in self.statuses.columns]
-        facts = with_context(statuses, self.patients, self.doctors, self.slots, FACT_LAYOUT)
-        return facts.select(*FACT_COLUMNS, *added, PARTITION)
+        blocks = IdBlocks.fitted_to(self.appointments, "appointment_id")
+        slots = staging.classify_slots(blocks.deal(self.appointments))
+        slots = chains.with_verdicts(slots, self.moves, blocks.attach)
+        slots = with_signals(slots, roll_up_in_blocks(self.billing, blocks), blocks.attach)
+        decided = slots if entries is None else with_entries(slots, entries, blocks.attach)
+        added = [name for name in decided.columns if name not in slots.columns]
+        facts = with_context_in_blocks(decided, self.patients, self.doctors, self.slots, blocks)
+        return FACT_LAYOUT.label(facts.select(*FACT_COLUMNS, *added))
 
     def queue(self, run_time: datetime) -> DataFrame:
         """The review queue, without the detour over the fact."""

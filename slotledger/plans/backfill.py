@@ -13,7 +13,6 @@ from slotledger.models.views import Views
 from slotledger.operators.frames import greatest_per_key, materialize, union_all
 from slotledger.operators.joins import lookup
 from slotledger.review.audit import TRAIL
-from slotledger.review.decisions import with_entries
 from slotledger.sources import schemas
 from slotledger.sources.export import ACCEPTED, SKIPPED, parse_lines, read_text_files
 from slotledger.sources.feeds import RUN_TIME, Feeds
@@ -62,10 +61,10 @@ def backfill_exports(
         tables.replace(OLDER_SLOTS, older.select(*_SLOT_COLUMNS, *_ORIGIN))
 
         slots = union_all([current, tables.read(OLDER_SLOTS)]).select(_SLOT_COLUMNS)
-        views, statuses = Views(spark, source, slots), None
+        views, entries = Views(spark, source, slots), None
         if release.FACT in tables and takes_decisions(tables.read(release.FACT)):
-            statuses = with_entries(views.statuses, tables.read(TRAIL))
-        release.build_marts(tables, views, run_time, statuses)
+            entries = tables.read(TRAIL)
+        release.build_marts(tables, views, run_time, entries)
     origins = tables.read(OLDER_SLOTS).select("appointment_id", *_ORIGIN)
     fact = tables.read(release.FACT).join(origins, "appointment_id", "left")
     return fact.select(*origins.columns, *_REPORTED)

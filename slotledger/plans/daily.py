@@ -27,7 +27,6 @@ from slotledger.quality import data_tests
 from slotledger.quality.alerts import record_alert
 from slotledger.quality.freshness import DAILY_RULES, FreshnessRule, judge_freshness
 from slotledger.review.audit import TRAIL, append_entries, trail_entries
-from slotledger.review.decisions import with_entries
 from slotledger.review.progress import QUEUE_GROWTH_LIMIT
 from slotledger.sources.feeds import SNAPSHOT_TABLES
 from slotledger.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -171,17 +170,16 @@ class DailyRun:
 
     def _stage_fact(self, tables: Transaction) -> None:
         def stage() -> None:
-            statuses = self._decided_statuses(tables) if self.closes_loop else None
-            release.stage_fact(tables, self.views, statuses)
+            entries = self._stage_entries(tables) if self.closes_loop else None
+            release.stage_fact(tables, self.views, entries)
 
         self.stages.attempt(FACT, stage)
 
-    def _decided_statuses(self, tables: Transaction) -> DataFrame:
-        """The new entries are judged by all flagged slots, so that corrections get in too."""
+    def _stage_entries(self, tables: Transaction) -> DataFrame:
+        """The trail as it will be. Entries on any flagged slot count, so corrections get in too."""
         entries = trail_entries(self.views.flagged_with_entries, self.decisions, self.run_time)
         tables.replace(_NEW_ENTRIES, entries)
-        trail = tables.read(TRAIL, or_empty=entries.schema).unionByName(tables.read(_NEW_ENTRIES))
-        return with_entries(self.views.statuses, trail)
+        return tables.read(TRAIL, or_empty=entries.schema).unionByName(tables.read(_NEW_ENTRIES))
 
     def _stage_summaries(self, tables: Transaction) -> None:
         def in_turn(*names: str) -> None:

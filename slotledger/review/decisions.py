@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import SETTLED_STATUSES, is_flagged
+from slotledger.operators.blocks import Attach, attach_by_slot
 from slotledger.operators.concurrency import side_by_side
 from slotledger.sources.warehouse import Snapshot, Transaction
 
@@ -58,7 +59,9 @@ def with_decisions(slots: DataFrame, decisions: DataFrame) -> DataFrame:
     return slots.where(~is_flagged()).unionByName(flagged.drop("decision"))
 
 
-def with_entries(slots: DataFrame, entries: DataFrame) -> DataFrame:
+def with_entries(
+    slots: DataFrame, entries: DataFrame, attach: Attach = attach_by_slot
+) -> DataFrame:
     """Likewise for final ``entries``, as in the trail, adding who decided and when.
 
     It is one join on the slot's id, so it suits ``slots`` that are partitioned by that already.
@@ -67,7 +70,7 @@ def with_entries(slots: DataFrame, entries: DataFrame) -> DataFrame:
     status = decision["confirmed_status"]
     decided = {"final_status": status, **rate_flags(status)}
     return (
-        slots.join(_winning_entries(entries), "appointment_id", "left")
+        attach(slots, _winning_entries(entries))
         .withColumns(
             {
                 **{name: F.coalesce(value, name) for name, value in decided.items()},

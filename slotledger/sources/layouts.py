@@ -35,7 +35,11 @@ class Layout:
         """Bring each folder's rows together in as few tasks as they need, unless that is done."""
         if PARTITION in rows.columns:
             return rows
-        return rows.withColumn(PARTITION, self._number()).hint("rebalance", *self.columns)
+        return self.label(rows).hint("rebalance", *self.columns)
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Have the rows written from where they are; each task should hold few folders' rows."""
+        return rows.withColumn(PARTITION, self._number())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The folder names of the partitions that ``rows`` fall in."""

@@ -28,6 +28,9 @@ from slotledger.sources.layouts import PARTITION, Layout
 _WRITE = "write_id"
 _REMOVED = "_is_removed"
 
+# Every version of a table is kept, so small files are worth a slower codec.
+_FILE_OPTIONS = {"compression": "zstd"}
+
 
 class WriteConflict(RuntimeError):
     """Another job committed to the warehouse while this one was writing."""
@@ -181,9 +184,10 @@ class Transaction(Snapshot):
         folder = f"{name.rpartition('/')[2]}/{write}"
         target = Location(self.spark, f"{self.root}/{folder}")
         if not layout:
-            rows.write.parquet(target.path)
+            rows.write.options(**_FILE_OPTIONS).parquet(target.path)
             return [folder]
-        layout.cluster(rows).write.parquet(target.path, partitionBy=layout.columns)
+        writer = layout.cluster(rows).write.options(**_FILE_OPTIONS)
+        writer.parquet(target.path, partitionBy=layout.columns)
         return [f"{folder}/{partition}" for partition in target.subfolders()]
 
     def _content(self) -> str:

@@ -76,4 +76,4 @@ def test_blocks_are_shuffled_once_more_and_no_further(spark_at_scale, plan_of):
 def test_free_text_is_shuffled_twice_on_its_way_into_the_fact(spark_at_scale, messy, plan_of):
     plan = plan_of(Views(spark_at_scale, messy).fact())
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
-    assert sum("cancel_reason" in columns for columns in shuffled) == 2
+    assert sum("cancel_reason" in columns for columns in shuffled) == 1
