@@ -20,6 +20,7 @@ from slotledger.models.queue import review_queue
 from slotledger.models.release import BILLED_DAYS, FACT, QUEUE, summaries_in_step
 from slotledger.models.signals import lines_per_day, roll_up_billing
 from slotledger.operators.frames import materialize, union_all
+from slotledger.operators.id_sets import IdSet
 from slotledger.operators.joins import lookup
 from slotledger.sources.layouts import BY_SLOT
 from slotledger.sources.warehouse import Snapshot, Transaction
@@ -64,7 +65,8 @@ def refresh_claims(
         *_KEY, F.struct(*_IN_FACT).alias("new")
     )
     changed = (
-        tables.read(FACT, near=signals)
+        IdSet(signals.select(_KEY))
+        .keep(tables.read(FACT, near=signals))
         .join(evidence, _KEY)
         .where(F.col("new.billing_line_count") > F.col("billing_line_count"))
         .withColumns({name: F.col(f"new.{name}") for name in _IN_FACT})
@@ -124,12 +126,10 @@ def _grown_signals(
     if grown.isEmpty():
         return roll_up_billing(lines.limit(0))
 
-    def lines_of(keys: DataFrame) -> DataFrame:
-        spread_by = ["billing_id", "posted_at"]
-        return lookup(lines, keys, keys.columns, "semi", spread_by=spread_by, null_safe=True)
-
-    touched = materialize(lines_of(grown.select("posted_on")).select(_KEY).distinct())
-    return materialize(roll_up_billing(lines_of(touched)))
+    days, spread_by = grown.select("posted_on"), ["billing_id", "posted_at"]
+    on_those_days = lookup(lines, days, days.columns, "semi", spread_by=spread_by, null_safe=True)
+    touched = IdSet(materialize(on_those_days.select(_KEY).distinct()), null_safe=True)
+    return materialize(roll_up_billing(touched.keep(lines, spread_by)))
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from slotledger.operators.frames import literal_rows, materialize
-from slotledger.operators.joins import join_on
+from slotledger.operators.id_sets import IdSet
+from slotledger.operators.joins import is_small, join_on
 from slotledger.sources.files import Location, scratch_path
 from slotledger.sources.layouts import PARTITION, Layout
 
@@ -31,6 +32,9 @@ _REMOVED = "_is_removed"
 # Every version of a table is kept, so small files are worth a slower codec.
 _FILE_OPTIONS = {"compression": "zstd"}
 
+# Merges add files. Beyond this average, the next one brings each folder's rows together again.
+MAX_FILES_PER_FOLDER = 16
+
 
 class WriteConflict(RuntimeError):
     """Another job committed to the warehouse while this one was writing."""
@@ -145,8 +149,8 @@ class Transaction(Snapshot):
         if not changes.isEmpty():
             touched = table.folders_near(changes)
             stored = self._scan(table, touched)
-            kept = join_on(stored, changes.select(*key), key, "anti", null_safe=True)
-            rewritten = self._write(name, kept.unionByName(written), table.layout)
+            merged = _merged(stored, changes.select(*key), written, table.layout)
+            rewritten = self._write(name, merged, table.layout)
             untouched = sorted(set(table.folders) - set(touched))
             self._tables[name] = replace(table, folders=[*untouched, *rewritten])
         return written
@@ -267,5 +271,25 @@ class Warehouse:
         return version
 
 
+def _merged(
+    stored: DataFrame, keys: DataFrame, written: DataFrame, layout: Layout | None
+) -> DataFrame:
+    """``stored`` with ``written`` in place of its rows of these ``keys``.
+
+    Stored rows are laid out already, so where possible the task that reads them writes them too.
+    """
+    key = keys.columns
+    has_ids = len(key) == 1 and isinstance(keys.schema[0].dataType, IntegralType)
+    if not (layout and has_ids) or is_small(stored):
+        return join_on(stored, keys, key, "anti", null_safe=True).unionByName(written)
+    changed = IdSet(keys, null_safe=True)
+    kept = changed.drop(stored, spread_by=key)
+    files = stored.inputFiles()
+    folders = {file.rpartition("/")[0] for file in files}
+    if changed.is_broadcast and len(files) <= MAX_FILES_PER_FOLDER * len(folders):
+        return layout.label(kept).unionByName(layout.cluster(written))
+    return kept.unionByName(written)
+
+
 def _stored_schema(rows: DataFrame) -> dict:
     return rows.drop(PARTITION).schema.toNullable().jsonValue()

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from slotledger.models import facts, marts, release
 from slotledger.models.views import Views
-from slotledger.operators import blocks
+from slotledger.operators import blocks, id_sets
+from slotledger.operators.frames import literal_rows
+from slotledger.plans import late_billing
+from slotledger.sources import warehouse as storage
 from slotledger.sources.feeds import RUN_TIME
+from slotledger.sources.layouts import BY_SLOT
 from slotledger.sources.warehouse import Transaction, Warehouse
-from tests.builders import doctor, line, patient, slot
+from tests.builders import at, by_key, doctor, line, patient, slot
 
 
 @pytest.fixture(autouse=True)
@@ -90,3 +94,45 @@ def test_blocks_are_even_however_the_ids_are_spaced(spark, number):
     dealer = blocks.IdBlocks.fitted_to(rows, "key")
     sizes = [size for _, size in dealer.deal(rows).groupBy(blocks.BLOCK).count().collect()]
     assert len(sizes) == dealer.tasks > 1 and max(sizes) < 1.2 * 4000 / dealer.tasks
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("max_bitmaps", [0, id_sets.MAX_BITMAPS])
+def test_id_sets_are_exact(spark_at_scale, monkeypatch, null_safe, max_bitmaps):
+    monkeypatch.setattr(id_sets, "MAX_BITMAPS", max_bitmaps)
+    members = [63, 64, 1023, 1024, -1, -1025, 2**63 - 1, -(2**63)]
+    others = [0, 1, 31, 62, 65, 1087, 2047, -2, -1024, 2**63 - 2]
+    ids, rows = (
+        literal_rows(spark_at_scale, zip(numbers), "appointment_id bigint")
+        for numbers in ([*members, 63, None], [*members, *others, None])
+    )
+    (members if null_safe else others).append(None)
+    chosen = id_sets.IdSet(ids, null_safe)
+    assert chosen.is_broadcast == bool(max_bitmaps)
+    for found, expected in ((chosen.keep(rows), members), (chosen.drop(rows), others)):
+        assert sorted(repr(number) for (number,) in found.collect()) == sorted(map(repr, expected))
+
+
+def test_late_claims_move_only_the_slots_they_bill(warehouse, feeds, written, shuffles_with):
+    slots, lines = [slot(1), slot(2)], [line(1, 1), line(2, 2, posted_at=at("2025-01-20"))]
+    early, late = (
+        Views(warehouse.spark, feeds(raw_appointments=slots, raw_billing=seen))
+        for seen in (lines[:1], lines)
+    )
+    release.publish_fact(warehouse, early)
+    with warehouse.transaction() as tables:
+        late_billing.refresh_claims(tables, late.billing, RUN_TIME)
+    assert by_key(tables.read(release.FACT), "appointment_id", "billing_line_count") == {1: 1, 2: 1}
+    assert shuffles_with("booked_at", written[release.FACT]) == 1
+    unmoved_and_billed = tables.read(release.FACT).inputFiles()
+    assert len(unmoved_and_billed) == 2
+
+
+def test_files_do_not_pile_up_over_merges(warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FILES_PER_FOLDER", 2)
+    for number in range(5):
+        added = literal_rows(warehouse.spark, [(number,)], "appointment_id bigint")
+        with warehouse.transaction() as tables:
+            tables.merge("t", added, ["appointment_id"], layout=BY_SLOT)
+        assert len(tables.read("t").inputFiles()) <= 3
+    assert in_order(tables.read("t")) == list(zip(range(5)))
