@@ -20,6 +20,7 @@ from slotledger.models.facts import (
 from slotledger.models.queue import flagged_slots, review_queue
 from slotledger.models.signals import roll_up_billing, roll_up_in_blocks, with_signals
 from slotledger.operators.blocks import IdBlocks
+from slotledger.operators.id_sets import IdSet
 from slotledger.review.decisions import with_entries
 from slotledger.sources.feeds import Feeds
 
@@ -108,13 +109,13 @@ class Views:
     def flagged_with_entries(self) -> DataFrame:
         """The ``flagged`` slots that occur in the decisions.
 
-        While those ids are few enough to broadcast, no other slot's billing is rolled up.
+        They are picked in the scans, so no other slot is judged or has its billing rolled up.
         """
-        ids = self.feeds.decisions.select("appointment_id").distinct()
-        slots, signals = (
-            rows.join(ids, "appointment_id", "semi") for rows in (self._doubtful, self.signals)
-        )
-        return flagged_slots(with_signals(chains.with_verdicts(slots, self.moves), signals))
+        decided = IdSet(self.feeds.decisions.select("appointment_id"))
+        slots = decided.keep(self._doubtful)
+        moves = chains.judge_moves(slots, among=self.slots)
+        signals = roll_up_billing(decided.keep(self.billing, spread_by=["billing_id"]))
+        return flagged_slots(with_signals(chains.with_verdicts(slots, moves), signals))
 
     def fact(self, entries: DataFrame | None = None) -> DataFrame:
         """The published columns of ``facts``, laid out to be stored.

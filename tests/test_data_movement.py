@@ -17,7 +17,7 @@ from slotledger.sources import warehouse as storage
 from slotledger.sources.feeds import RUN_TIME
 from slotledger.sources.layouts import BY_SLOT
 from slotledger.sources.warehouse import Transaction, Warehouse
-from tests.builders import at, by_key, doctor, line, patient, slot
+from tests.builders import at, by_key, decision, doctor, line, patient, slot
 
 
 @pytest.fixture(autouse=True)
@@ -43,6 +43,17 @@ def shuffles_with(capsys):
     return count
 
 
+@pytest.fixture
+def filtering_joins(capsys):
+    """The ways in which the plan of some rows does its semi and anti joins."""
+
+    def ways(rows: DataFrame) -> set[str]:
+        rows.explain("formatted")
+        return set(re.findall(r"(\w+Join) Left(?:Semi|Anti)", capsys.readouterr().out))
+
+    return ways
+
+
 @pytest.fixture
 def written(monkeypatch) -> dict[str, DataFrame]:
     """Per table, the rows that were last handed to the file writer."""
@@ -136,3 +147,22 @@ def test_files_do_not_pile_up_over_merges(warehouse, monkeypatch):
             tables.merge("t", added, ["appointment_id"], layout=BY_SLOT)
         assert len(tables.read("t").inputFiles()) <= 3
     assert in_order(tables.read("t")) == list(zip(range(5)))
+
+
+def test_decisions_cost_no_shuffle_of_other_slots(
+    spark_at_scale, feeds, filtering_joins, shuffles_with
+):
+    source = feeds(
+        raw_appointments=[slot(1, "rescheduled", to=9), slot(2, "rescheduled"), slot(3)],
+        raw_billing=[line(1, 1), line(2, 2)],
+        review_decisions=[decision(1, "no_show"), decision(3, "no_show")],
+    )
+    views = Views(spark_at_scale, source)
+    assert filtering_joins(views.flagged_with_entries) == {"BroadcastHashJoin"}
+    assert by_key(views.flagged_with_entries, "appointment_id", "dq_reason", "billing_hint") == {
+        1: ("broken_chain", "likely_attended")
+    }
+    fact = views.fact(views.feeds.decisions)
+    assert shuffles_with("booked_at", fact) == 1
+    statuses = by_key(fact, "appointment_id", "final_status")
+    assert statuses == {1: "no_show", 2: "flagged_dq", 3: "attended"}
