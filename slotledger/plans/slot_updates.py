@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.statuses import is_true
 from slotledger.operators.frames import greatest_per_key
+from slotledger.operators.id_sets import IdSet
 from slotledger.sources import schemas
 from slotledger.sources.layouts import BY_SLOT
 from slotledger.sources.warehouse import Snapshot, Transaction
@@ -38,7 +39,8 @@ def surviving(changes: DataFrame) -> DataFrame:
 
 def apply_changes(appointments: DataFrame, changes: DataFrame) -> DataFrame:
     """The slots after ``changes``, one per slot, have replaced, added or removed them."""
-    return appointments.join(changes, "appointment_id", "anti").unionByName(surviving(changes))
+    unchanged = IdSet(changes.select("appointment_id")).drop(appointments)
+    return unchanged.unionByName(surviving(changes))
 
 
 def store_snapshot(tables: Transaction, appointments: DataFrame) -> None:

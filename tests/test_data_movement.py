@@ -12,12 +12,12 @@ from slotledger.models import facts, marts, release
 from slotledger.models.views import Views
 from slotledger.operators import blocks, id_sets
 from slotledger.operators.frames import literal_rows
-from slotledger.plans import late_billing
+from slotledger.plans import late_billing, slot_updates
 from slotledger.sources import warehouse as storage
 from slotledger.sources.feeds import RUN_TIME
 from slotledger.sources.layouts import BY_SLOT
 from slotledger.sources.warehouse import Transaction, Warehouse
-from tests.builders import at, by_key, decision, doctor, line, patient, slot
+from tests.builders import at, by_key, decision, doctor, line, patient, slot, update
 
 
 @pytest.fixture(autouse=True)
@@ -166,3 +166,28 @@ def test_decisions_cost_no_shuffle_of_other_slots(
     assert shuffles_with("booked_at", fact) == 1
     statuses = by_key(fact, "appointment_id", "final_status")
     assert statuses == {1: "no_show", 2: "flagged_dq", 3: "attended"}
+
+
+@pytest.fixture
+def updated(spark_at_scale, feeds) -> Views:
+    """Overnight, slot 2 is deleted, which breaks the move from 1; 3 is corrected and 5 booked."""
+    slots = [slot(1, "rescheduled", to=2), slot(2, back=1), slot(3), slot(4, patient_id=2)]
+    source = feeds(
+        raw_patients=[patient(1), patient(2)],
+        raw_appointments=slots,
+        raw_billing=[line(1, 3), line(2, 4)],
+        appointment_updates=[
+            update(1, slot(2), is_deleted=True),
+            update(2, slot(3, "no_show")),
+            update(3, slot(5)),
+        ],
+    )
+    return Views(spark_at_scale, source)
+
+
+def test_changes_are_applied_without_shuffling_the_snapshot(updated, filtering_joins):
+    changes = slot_updates.latest_changes(updated.feeds.updates)
+    slots = slot_updates.apply_changes(updated.appointments, changes)
+    assert filtering_joins(slots) == {"BroadcastHashJoin"}
+    statuses = by_key(slots, "appointment_id", "status")
+    assert statuses == {1: "rescheduled", 3: "no_show", 4: "attended", 5: "attended"}
