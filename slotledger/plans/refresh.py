@@ -34,6 +34,7 @@ from slotledger.models.staging import classify_slots
 from slotledger.models.views import Views
 from slotledger.operators.concurrency import side_by_side
 from slotledger.operators.frames import add_up, materialize, union_all
+from slotledger.operators.id_sets import IdSet
 from slotledger.operators.joins import join_on, lookup
 from slotledger.plans.slot_updates import apply_changes, merge_updates, surviving
 from slotledger.quality.alerts import record_alert
@@ -239,8 +240,8 @@ def _recount_patients(
 ) -> None:
     """First and last visits can't be subtracted, so the affected patients are counted anew."""
     key = ["patient_id"]
-    affected = union_all([before, after]).select(key).distinct()
-    slots = lookup(tables.read(FACT), affected, key, "semi", null_safe=True)
+    affected = materialize(union_all([before, after]).select(key).distinct())
+    slots = IdSet(affected, null_safe=True).keep(tables.read(FACT))
     rows = join_on(affected, marts.patient_engagement(slots, patients), key, "left", null_safe=True)
     tables.merge(ENGAGEMENT, rows, key, remove_if=F.col("total_appointments").isNull())
 

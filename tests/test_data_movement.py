@@ -12,7 +12,7 @@ from slotledger.models import facts, marts, release
 from slotledger.models.views import Views
 from slotledger.operators import blocks, id_sets
 from slotledger.operators.frames import literal_rows
-from slotledger.plans import late_billing, slot_updates
+from slotledger.plans import late_billing, refresh, slot_updates
 from slotledger.sources import warehouse as storage
 from slotledger.sources.feeds import RUN_TIME
 from slotledger.sources.layouts import BY_SLOT
@@ -67,6 +67,19 @@ def written(monkeypatch) -> dict[str, DataFrame]:
     return found
 
 
+@pytest.fixture
+def merged(monkeypatch) -> dict[str, DataFrame]:
+    """Per table, the rows that were last merged into it."""
+    found, merge = {}, Transaction.merge
+
+    def recording(tables, name, rows, *args, **options):
+        found[name] = rows
+        return merge(tables, name, rows, *args, **options)
+
+    monkeypatch.setattr(Transaction, "merge", recording)
+    return found
+
+
 def in_order(rows: DataFrame) -> list:
     return sorted(rows.collect(), key=repr)
 
@@ -191,3 +204,14 @@ def test_changes_are_applied_without_shuffling_the_snapshot(updated, filtering_j
     assert filtering_joins(slots) == {"BroadcastHashJoin"}
     statuses = by_key(slots, "appointment_id", "status")
     assert statuses == {1: "rescheduled", 3: "no_show", 4: "attended", 5: "attended"}
+
+
+def test_only_affected_patients_slots_move_for_a_recount(
+    warehouse, updated, merged, filtering_joins
+):
+    with warehouse.transaction() as tables:
+        release.build_marts(tables, updated, RUN_TIME)
+        refresh.refresh_marts(tables, updated, updated.feeds.updates, RUN_TIME)
+    assert filtering_joins(merged[release.ENGAGEMENT]) == {"BroadcastHashJoin"}
+    counts = ("total_appointments", "true_no_show_count")
+    assert by_key(tables.read(release.ENGAGEMENT), "patient_id", *counts) == {1: (3, 1), 2: (1, 0)}
