@@ -215,3 +215,19 @@ def test_only_affected_patients_slots_move_for_a_recount(
     assert filtering_joins(merged[release.ENGAGEMENT]) == {"BroadcastHashJoin"}
     counts = ("total_appointments", "true_no_show_count")
     assert by_key(tables.read(release.ENGAGEMENT), "patient_id", *counts) == {1: (3, 1), 2: (1, 0)}
+
+
+def test_a_refresh_picks_its_slots_and_their_lines_in_the_scans(
+    warehouse, updated, merged, filtering_joins
+):
+    release.publish_fact(warehouse, updated)
+    with warehouse.transaction() as tables:
+        refreshed = refresh.refresh_marts(tables, updated, updated.feeds.updates, RUN_TIME)
+    assert filtering_joins(refreshed.before) == {"BroadcastHashJoin"}
+    assert filtering_joins(merged[release.FACT]) == {"BroadcastHashJoin"}
+    assert by_key(tables.read(release.FACT), "appointment_id", "final_status", "total_billed") == {
+        1: ("flagged_dq", 0),
+        3: ("no_show", 100),
+        4: ("attended", 100),
+        5: ("attended", 0),
+    }
