@@ -123,11 +123,14 @@ class Views:
         The slots are shuffled once, as keyed, and only widen in the task that writes them. Given
         the audit trail's ``entries``, flagged slots take their decisions, with who and when.
         """
-        blocks = IdBlocks.fitted_to(self.appointments, "appointment_id")
+        blocks = self._blocks
+        # Unlike moves, billing lines and entries can name any number of slots that aren't here.
+        can_hash = self._can_hash_signals and (entries is None or blocks.can_hash(entries))
+        attach = blocks.attach_hashed if can_hash else blocks.attach
         slots = staging.classify_slots(blocks.deal(self.appointments))
-        slots = chains.with_verdicts(slots, self.moves, blocks.attach)
-        slots = with_signals(slots, roll_up_in_blocks(self.billing, blocks), blocks.attach)
-        decided = slots if entries is None else with_entries(slots, entries, blocks.attach)
+        slots = chains.with_verdicts(slots, self.moves, attach)
+        slots = with_signals(slots, roll_up_in_blocks(self.billing, blocks), attach)
+        decided = slots if entries is None else with_entries(slots, entries, attach)
         added = [name for name in decided.columns if name not in slots.columns]
         facts = with_context_in_blocks(decided, self.patients, self.doctors, self.slots, blocks)
         return FACT_LAYOUT.label(facts.select(*FACT_COLUMNS, *added))
@@ -137,6 +140,14 @@ class Views:
         facts = with_context(self.flagged, self.patients, self.doctors, keys_from=self._doubtful)
         return review_queue(facts, run_time)
 
+    @cached_property
+    def _blocks(self) -> IdBlocks:
+        return IdBlocks.fitted_to(self.appointments, "appointment_id")
+
+    @cached_property
+    def _can_hash_signals(self) -> bool:
+        return self._blocks.can_hash(self.billing)
+
     @cached_property
     def _doubtful(self) -> DataFrame:
         """The only slots that can end up flagged; leaving out the rest keeps the joins small."""

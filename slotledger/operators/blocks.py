@@ -14,11 +14,17 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotledger.operators.joins import is_small
+
 BLOCK = "_block"
 
-# Fewer rows aren't worth a task and its files; more would not be sorted in memory.
+# Fewer rows aren't worth a task and its files. More would not fit in memory: a task that writes
+# to many folders sorts its widened rows, which with their hash tables take about 1 kB each.
 MIN_TASK_ROWS = 20_000
-MAX_TASK_ROWS = 500_000
+MAX_TASK_ROWS = 300_000
+
+# A hash table cannot spill, so a task that gets more ids than this joins by sorting.
+MAX_HASHED_IDS = 2 * MAX_TASK_ROWS
 
 _QUANTILES = 1_000
 _MAX_WIDTH = 2**62
@@ -66,6 +72,22 @@ class IdBlocks:
         """Left join on the id; only ``other`` moves."""
         return dealt.join(self.deal(other), [BLOCK, self.key], "left")
 
+    def attach_hashed(self, dealt: DataFrame, other: DataFrame) -> DataFrame:
+        """``attach`` that holds only ``other`` in memory, while ``dealt`` streams past unsorted.
+
+        ``other`` has a row per id. If it has ids that ``dealt`` lacks, ask ``can_hash`` first.
+        """
+        return self.attach(dealt, self.deal(other).hint("shuffle_hash"))
+
+    def can_hash(self, rows: DataFrame) -> bool:
+        """Whether each task has room for a row per id that it would get of ``rows``.
+
+        This steers the way of joining only, never a result.
+        """
+        ids = rows.select(self.key)
+        per_task = ids.groupBy(self._task()).agg(F.approx_count_distinct(self.key).alias("ids"))
+        return is_small(ids) or per_task.where(F.col("ids") > MAX_HASHED_IDS).isEmpty()
+
     def look_up(
         self, dealt: DataFrame, dimension: DataFrame, on: str, keys_from: DataFrame
     ) -> DataFrame:

@@ -13,9 +13,10 @@ from slotledger.models.views import Views
 from slotledger.operators import blocks, id_sets
 from slotledger.operators.frames import literal_rows
 from slotledger.plans import late_billing, refresh, slot_updates
+from slotledger.review.decisions import with_entries
 from slotledger.sources import warehouse as storage
 from slotledger.sources.feeds import RUN_TIME
-from slotledger.sources.layouts import BY_SLOT
+from slotledger.sources.layouts import BY_SLOT, PARTITION
 from slotledger.sources.warehouse import Transaction, Warehouse
 from tests.builders import at, by_key, decision, doctor, line, patient, slot, update
 
@@ -112,6 +113,30 @@ def test_blocks_give_the_rows_of_plain_joins(spark, spark_at_scale, feeds, monke
     )
 
 
+@pytest.mark.parametrize(
+    ("billed", "decided", "is_sorted"), [(1, 1, False), (200, 1, True), (1, 200, True)]
+)
+def test_slots_are_sorted_only_if_too_many_other_ids_come_to_their_task(
+    spark, spark_at_scale, feeds, monkeypatch, capsys, billed, decided, is_sorted
+):
+    monkeypatch.setattr(blocks, "MAX_HASHED_IDS", 20)
+    source = feeds(
+        raw_appointments=[
+            *(slot(1, "rescheduled", to=2), slot(2, back=1), slot(None, None)),
+            *[slot(3, "void")] * 2,
+        ],
+        raw_billing=[line(1, named) for named in (*[3] * 50, None, *range(10, 10 + billed))],
+        review_decisions=[decision(named, "no_show") for named in (None, *range(3, 4 + decided))],
+    )
+    views, small = Views(spark_at_scale, source), Views(spark, source)
+    fact = views.fact(views.feeds.decisions).drop(PARTITION)
+    fact.explain("formatted")
+    sorts = re.findall(r"^\(\d+\) Sort\nInput .*", capsys.readouterr().out, re.MULTILINE)
+    assert any("booked_at" in columns for columns in sorts) == is_sorted
+    plain = with_entries(small.facts, small.feeds.decisions)
+    assert in_order(fact) == in_order(plain.select(fact.columns))
+
+
 @pytest.mark.parametrize("number", ["id", "id * 4096", "if(id < 3990, id, id * 1000000000)"])
 def test_blocks_are_even_however_the_ids_are_spaced(spark, number):
     rows = spark.range(4000).select(F.expr(number).alias("key"))
