@@ -19,6 +19,7 @@ from slotledger.functions.times import in_period
 from slotledger.models.queue import review_queue
 from slotledger.models.release import BILLED_DAYS, FACT, QUEUE, summaries_in_step
 from slotledger.models.signals import lines_per_day, roll_up_billing
+from slotledger.operators.blocks import MAX_TASK_ROWS
 from slotledger.operators.frames import materialize, union_all
 from slotledger.operators.id_sets import IdSet
 from slotledger.operators.joins import lookup
@@ -78,22 +79,41 @@ def refresh_claims(
 
 
 def evidence_then_and_now(then: Snapshot, now: Snapshot, changed: Sequence[DataFrame]) -> DataFrame:
-    """Each slot's billing in two commits, and the last of the refreshes between that changed it."""
+    """Each slot's billing in two commits, and the last of the refreshes between that changed it.
 
-    def evidence(tables: Snapshot) -> DataFrame:
-        hints = tables.read(QUEUE).select(*_KEY, "billing_hint")
-        return tables.read(FACT).select(*_KEY, "final_status", *_IN_FACT).join(hints, _KEY, "left")
-
-    old = [F.col(name).alias(f"old_{name}") for name in (*_IN_FACT[-2:], "billing_hint")]
+    ``changed`` has the rows of every refresh between the two. A slot that none of them changed and
+    that isn't queued is as it was and has no hint, so it is passed on from the scan without a join.
+    """
+    totals = _IN_FACT[-2:]
     refreshes = union_all(
         rows.select(*_KEY, F.lit(number).alias("refresh")) for number, rows in enumerate(changed, 1)
     )
-    return (
-        evidence(now)
-        .join(evidence(then).select(*_KEY, *old), _KEY, "left")
-        .join(refreshes.groupBy(_KEY).agg(F.max("refresh").alias("last_refresh")), _KEY, "left")
-        .fillna({"last_refresh": 0})
+
+    def hints(tables: Snapshot) -> DataFrame:
+        return tables.read(QUEUE).select(*_KEY, "billing_hint")
+
+    def as_old(*names: str) -> list[Column]:
+        return [F.col(name).alias(f"old_{name}") for name in names]
+
+    def joined(before: DataFrame, after: DataFrame) -> DataFrame:
+        old = before.join(hints(then), _KEY, "left").select(*_KEY, *as_old(*totals, "billing_hint"))
+        return (
+            after.join(hints(now), _KEY, "left")
+            .join(old, _KEY, "left")
+            .join(refreshes.groupBy(_KEY).agg(F.max("refresh").alias("last_refresh")), _KEY, "left")
+            .fillna({"last_refresh": 0})
+        )
+
+    before, after = (
+        tables.read(FACT).select(*_KEY, "final_status", *_IN_FACT) for tables in (then, now)
     )
+    named = (refreshes, hints(then), hints(now), _ambiguous_ids(after))
+    to_join = IdSet(union_all(rows.select(_KEY) for rows in named), null_safe=True)
+    if not to_join.is_broadcast:
+        # Picking the slots would take more shuffles than joining them all.
+        return joined(before, after)
+    unchanged = to_join.drop(after).select("*", *as_old(*totals), F.lit(0).alias("last_refresh"))
+    return union_all([joined(to_join.keep(before), to_join.keep(after)), unchanged])
 
 
 def net_changes(loads: Iterable[DataFrame]) -> DataFrame:
@@ -132,6 +152,14 @@ def _grown_signals(
     return materialize(roll_up_billing(touched.keep(lines, spread_by)))
 
 
+def _ambiguous_ids(slots: DataFrame) -> DataFrame:
+    """The ids under which a slot doesn't meet exactly itself in a join: null and repeated ones."""
+    # Ids compress so well that partitions sized by their bytes would not fit in memory.
+    tasks = 1 + slots.count() // MAX_TASK_ROWS
+    counts = slots.select(_KEY).repartition(tasks, *_KEY).groupBy(_KEY).count()
+    return counts.where(F.col("appointment_id").isNull() | (F.col("count") > 1))
+
+
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     evidence = F.struct(
         F.zeroifnull("billing_line_count").alias("line_count"),

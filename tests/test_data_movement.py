@@ -177,6 +177,60 @@ def test_late_claims_move_only_the_slots_they_bill(warehouse, feeds, written, sh
     assert len(unmoved_and_billed) == 2
 
 
+@pytest.fixture
+def then_and_now(warehouse, feeds):
+    """The report after a refresh in which slots 1 and 2 had a line, and 2 and 3 get a late one."""
+
+    def report(slots: list[dict]) -> DataFrame:
+        lines = [line(1, 1), line(2, 2)]
+        later = [line(3, billed, posted_at=at("2025-01-20")) for billed in (2, 3, None, 404)]
+        early, late = (
+            Views(warehouse.spark, feeds(raw_appointments=slots, raw_billing=seen))
+            for seen in (lines, lines + later)
+        )
+        with warehouse.transaction() as first:
+            release.build_marts(first, early, RUN_TIME)
+        with warehouse.transaction() as tables:
+            changed = late_billing.refresh_claims(tables, late.billing, RUN_TIME)
+        return late_billing.evidence_then_and_now(first, tables, [changed])
+
+    return report
+
+
+def test_unchanged_slots_are_reported_without_a_shuffle(
+    then_and_now, filtering_joins, shuffles_with
+):
+    report = then_and_now([slot(1), slot(2), slot(3, "void"), slot(4, "void"), slot(5)])
+    assert filtering_joins(report) == {"BroadcastHashJoin"}
+    for_the_picked_slots = 1
+    assert shuffles_with("final_status", report) == for_the_picked_slots
+    totals = by_key(report, "appointment_id", "old_total_billed", "total_billed")
+    assert totals == {1: (100, 100), 2: (100, 200), 3: (0, 100), 4: (0, 0), 5: (0, 0)}
+
+
+@pytest.mark.parametrize("max_bitmaps", [0, id_sets.MAX_BITMAPS])
+def test_late_claims_report_on_null_and_repeated_ids(then_and_now, monkeypatch, max_bitmaps):
+    monkeypatch.setattr(id_sets, "MAX_BITMAPS", max_bitmaps)
+    slots = [slot(1), slot(2), slot(3, "void"), slot(4, None), slot(5), slot(5), slot(None)]
+    report = then_and_now(slots).select(
+        "appointment_id",
+        *("old_billing_line_count", "billing_line_count", "old_billing_hint", "billing_hint"),
+        "last_refresh",
+    )
+    assert in_order(report) == [
+        (1, 1, 1, None, None, 0),
+        (2, 1, 2, None, None, 1),
+        (3, 0, 1, "no_billing_signal", "likely_attended", 1),
+        (4, 0, 0, "no_billing_signal", "no_billing_signal", 0),
+        *[(5, 0, 0, None, None, 0)] * 4,
+        (None, None, 0, None, None, 0),
+    ]
+
+
+def test_late_claims_report_without_slots_is_empty(then_and_now):
+    assert then_and_now([]).isEmpty()
+
+
 def test_files_do_not_pile_up_over_merges(warehouse, monkeypatch):
     monkeypatch.setattr(storage, "MAX_FILES_PER_FOLDER", 2)
     for number in range(5):
