@@ -75,6 +75,12 @@ def publish_staged(tables: Transaction) -> None:
     tables.marks[_IN_STEP] = summaries
 
 
+def restage(tables: Transaction) -> None:
+    """Leave what ``publish_staged`` has just published staged as well, without copying a file."""
+    for name in (FACT, BILLED_DAYS, *summaries_in_step(tables)):
+        tables.link(staged(name), name)
+
+
 def publish_fact(warehouse: Warehouse, views: Views) -> DataFrame:
     """Replace the fact alone, without testing it, and return it as stored."""
     with warehouse.transaction() as tables:

@@ -2,7 +2,8 @@
 
 A wrong rate in front of the board is worse than yesterday's rate, so whatever goes wrong, readers
 keep the marts of the last good run. Each step commits its tables together with a note that it is
-done. A run that died is simply started again and carries on after its last finished step.
+done. A run that died is simply started again and carries on after its last finished step. So is
+one in which a stage failed, the bridge included: it builds only the marts that are still missing.
 """
 
 from __future__ import annotations
@@ -158,11 +159,15 @@ class DailyRun:
             if step not in done:
                 with self.warehouse.transaction() as tables:
                     action(tables)
+                    if step == "summaries" and self.stages.must_halt:
+                        # Commit the finished marts before halting. They are only staged.
+                        break
                     self._halt_if_due()
                     done = [*done, step]
                     tables.marks[_PROGRESS] = {attempt: done}
             if step == stop_after:
                 return
+        self._halt_if_due()
 
     def _halt_if_due(self) -> None:
         if self.stages.must_halt:
@@ -182,10 +187,14 @@ class DailyRun:
         return tables.read(TRAIL, or_empty=entries.schema).unionByName(tables.read(_NEW_ENTRIES))
 
     def _stage_summaries(self, tables: Transaction) -> None:
+        def stage(name: str) -> None:
+            # Staging a fact drops the staged marts, so any that is there sums up this fact.
+            if release.staged(name) not in tables:
+                release.stage_summary(tables, self.views, self.run_time, name)
+
         def in_turn(*names: str) -> None:
             for name in names:
-                stage = partial(release.stage_summary, tables, self.views, self.run_time, name)
-                self.stages.attempt(name, stage)
+                self.stages.attempt(name, partial(stage, name))
 
         lanes = [(MONTHLY_RATES,), (ENGAGEMENT,), (QUEUE, BRIDGE)]
         side_by_side(tables.spark, [partial(in_turn, *lane) for lane in lanes])
@@ -200,6 +209,9 @@ class DailyRun:
             raise RunHalted(TESTS_FAILED, failures)
         earlier_queue = tables.read(QUEUE) if QUEUE in tables else None
         release.publish_staged(tables)
+        # With the loop closed, the next attempt may bring other decisions and needs its own fact.
+        if BRIDGE not in release.summaries_in_step(tables) and not self.closes_loop:
+            release.restage(tables)
         if self.decisions is not None:
             self.stages.attempt(TRAIL, partial(self._extend_trail, tables))
         if earlier_queue is not None:
@@ -222,7 +234,10 @@ class DailyRun:
             tables.append(RUN_LOG, literal_rows(tables.spark, [astuple(report)], _LOG_SCHEMA))
             for subject, reason in alerts.items():
                 record_alert(tables, self.run_time, subject, reason)
-            if report.status not in (FAILED, HALTED):
+            if report.status == PUBLISHED_WITH_ALERT:
+                # The bridge is still owed, so another attempt resumes with the summaries.
+                tables.marks[_PROGRESS] = dict.fromkeys(tables.marks[_PROGRESS], ["fact"])
+            elif report.status not in (FAILED, HALTED):
                 tables.marks.pop(_PROGRESS, None)
 
 

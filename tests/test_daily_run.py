@@ -10,10 +10,12 @@ import pytest
 from slotledger.models import release
 from slotledger.models.views import Views
 from slotledger.plans import daily, jobs, stages
+from slotledger.quality import data_tests
 from slotledger.quality.alerts import ALERTS
 from slotledger.quality.jobs import data_test_suite, population_tie_out
 from slotledger.review.audit import TRAIL
 from slotledger.sources.feeds import RUN_TIME
+from slotledger.sources.warehouse import Transaction
 from tests.builders import at, by_key, decision, patient, slot, update
 
 SLOTS = [slot(1), slot(2, "missed"), slot(3, "void")]
@@ -140,6 +142,61 @@ def test_a_failed_stage_halts_the_run_unless_it_is_the_bridge(spark, run, source
     assert alerts == dict.fromkeys(failed, "OSError: disk full")
 
 
+@pytest.fixture
+def retry(spark, warehouse, monkeypatch):
+    """Makes an attempt in which one stage fails, and tells its status and the marts it wrote."""
+    written, replace = set(), Transaction.replace
+
+    def recording(tables, name, *args):
+        written.add(name)
+        replace(tables, name, *args)
+
+    def attempt(source: str, failing=None, **options) -> tuple[str, set[str]]:
+        def on_start(stage: str) -> None:
+            if stage == failing:
+                raise OSError("disk full")
+
+        written.clear()
+        views, steps = Views(spark, source), stages.Stages(on_start)
+        options = {"decisions": views.feeds.decisions, "freshness_rules": (), **options}
+        report = daily.DailyRun(views, warehouse, RUN_TIME, stages=steps, **options).run()
+        return report.status, {name for name in release.MARTS if release.staged(name) in written}
+
+    monkeypatch.setattr(Transaction, "replace", recording)
+    return attempt
+
+
+def test_attempts_at_one_run_build_each_mart_once(retry, source, warehouse):
+    feeds, unaffected = source(), {release.FACT, release.MONTHLY_RATES, release.ENGAGEMENT}
+    assert retry(feeds, release.QUEUE) == (daily.HALTED, unaffected)
+    assert not any(name in warehouse.snapshot() for name in (*release.MARTS, TRAIL))
+    assert retry(feeds, release.BRIDGE) == (daily.PUBLISHED_WITH_ALERT, {release.QUEUE})
+    assert warehouse.read(data_tests.RESULTS).count() == 15
+    assert retry(feeds) == (daily.PUBLISHED, {release.BRIDGE})
+    assert warehouse.read(data_tests.RESULTS).count() == 16
+
+    tables = warehouse.snapshot()
+    assert release.summaries_in_step(tables) == list(release.SUMMARIES)
+    assert not release.staged_marts(tables)
+    slots = by_key(daily.published_totals(tables), "table_name", "slot_count")
+    assert slots == {**dict.fromkeys(release.MARTS, 3), release.QUEUE: 1, TRAIL: 1}
+
+
+def test_marts_kept_for_a_retry_do_not_hide_a_new_delivery(retry, source, warehouse):
+    retry(source(), release.BRIDGE)
+    odd = source([*SLOTS, slot(1), slot(None, None, patient_id=None)])
+    assert retry(odd) == (daily.TESTS_FAILED, set(release.MARTS))
+    assert warehouse.read(release.FACT).count() == 3
+
+
+def test_a_failed_bridge_does_not_hide_later_decisions(spark, retry, source, warehouse):
+    feeds = source()
+    none_yet = Views(spark, feeds).feeds.decisions.limit(0)
+    retry(feeds, release.BRIDGE, decisions=none_yet, closes_loop=True)
+    assert retry(feeds, closes_loop=True) == (daily.PUBLISHED, set(release.MARTS))
+    assert warehouse.read(release.QUEUE).isEmpty()
+
+
 def test_a_feed_that_cannot_be_opened_is_an_error(spark, source, tmp_path):
     shutil.copy(f"{source()}/review_decisions.parquet", tmp_path)
     with pytest.raises(daily.RunHalted, match="stg_patients"):
